@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.conversion import to_integer
 from starmart.functions.logic import any_of, first_label
-from starmart.functions.text import has_item_longer_than, list_items, trimmed
+from starmart.functions.text import has_item_longer_than, is_blank, list_items, trimmed
 from starmart.model import (
     ABILITIES,
     BANDS,
@@ -59,12 +59,16 @@ FEEDS = CREATURE_FEEDS | MEASURE_FEEDS | NAME_FEEDS
 
 
 def typed_rows(staging: DataFrame) -> DataFrame:
-    """Each staged row's number, name, measures and flags, with the count of ``failed_values``."""
+    """Each staged row's number, name, measures and flags, with the count of ``failed_values``.
+
+    A blank flag is false, while a value that fails to convert is null.
+    """
     feeds = {name: FEEDS[name] for name in ("catalog_number", "name", *MEASURE_FEEDS, *FLAGS)}
     problems = (domain_problem(name, field) for name, field in feeds.items() if name != "name")
     failures = sum(problem.isNotNull().cast("int") for problem in problems)
+    flags = {flag: F.coalesce(flag, F.when(is_blank(f"{SOURCE}.{flag}"), False)) for flag in FLAGS}
     converted = convert_columns(staging, feeds, keep=["raw_id"])
-    return converted.withColumn("failed_values", failures).drop(SOURCE)
+    return converted.withColumns({**flags, "failed_values": failures}).drop(SOURCE)
 
 
 def domain_findings(staging: DataFrame) -> DataFrame:

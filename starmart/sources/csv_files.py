@@ -51,12 +51,18 @@ def is_well_formed(body: str, fields: int) -> Column:
     return F.col(body).rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{fields - 1}}}\z")
 
 
-def parse_record(body: str, columns: Sequence[str]) -> Column:
-    """The fields of one well-formed record, as a struct that has ``columns`` among its own."""
-    # Behind an empty first field, the parser can't drop a leading U+FEFF as a byte order mark.
-    return F.from_csv(
-        F.concat(F.lit(","), body), text_schema(["_lead", *columns]).simpleString(), _DIALECT
-    )
+def split_fields(body: str) -> Column:
+    """The unquoted fields of one well-formed record.
+
+    ``from_csv`` would end the record at a U+FFFF and drop a U+FEFF at its start.
+    """
+
+    def unquoted(field: Column) -> Column:
+        inside = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inside).when(field != "", field)
+
+    written = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"({_FIELD}),"))
+    return F.transform(written, unquoted)
 
 
 def read_csv_files(

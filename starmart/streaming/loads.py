@@ -33,7 +33,7 @@ from starmart.operators.screening import BROKEN_RULES, is_valid, quarantined
 from starmart.operators.upsert import newest
 from starmart.plans import modelling
 from starmart.plans.maintenance import FACT_KEY, FACT_VERSION, screen_stats
-from starmart.sources.csv_files import is_well_formed, parse_record
+from starmart.sources.csv_files import is_well_formed, split_fields
 from starmart.sources.scratch import materialize
 from starmart.spec import Table
 from starmart.streaming.job import STATE_ON_DISK, StreamJob
@@ -66,10 +66,11 @@ class CsvLanding(StreamJob):
             "well_formed": is_well_formed("body", len(STAGED_COLUMNS)),
         }
         records = close_gaps(materialize(batch.withColumns(marks), "records"), "raw_id", last_id)
+        fields = (f"fields[{place}] AS {name}" for place, name in enumerate(STAGED_COLUMNS))
         landed = (
             records.where("well_formed")
-            .withColumn("fields", parse_record("body", STAGED_COLUMNS))
-            .select("*", "fields.*", F.col("delivered_at").alias("loaded_at"))
+            .withColumn("fields", split_fields("body"))
+            .selectExpr("*", *fields, "delivered_at AS loaded_at")
         )
         with self._outputs.writing(batch_id) as write:
             run_together(
