@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -19,11 +20,14 @@ MAX_CONCURRENT_ACTIONS = 8
 def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run ``actions`` concurrently and return their results in order.
 
-    They inherit the caller's job group and scheduler pool. All have ended before a failure is
-    raised, so nothing is still writing when the caller handles it.
+    They inherit the caller's job group, scheduler pool and context variables. All have ended
+    before a failure is raised, so nothing is still writing when the caller handles it.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
     return [future.result() for future in futures]
 
 

@@ -1,4 +1,4 @@
-"""Cross-fitted classifiers: each row is judged by a model that never saw its group.
+"""Cross-fitted classifiers: each row is scored by a model that never saw its group.
 
 Groups are dealt into folds by a hash, and the model for a fold is learned from the other folds.
 Near copies within a group therefore can't give the answer away.
@@ -9,19 +9,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together
 from starmart.frames import union_all
+from starmart.operators.ranking import rank_scores
 from starmart.operators.skew import salted_join
 from starmart.sources.scratch import materialize
 
 # Inputs are clipped to these quantiles, so that a few wild values can't steer the fit.
-_CLIP_LOW, _CLIP_HIGH = 0.005, 0.995
-_QUANTILE_ERROR = 0.001
+_CLIP_LOW, _CLIP_HIGH = 0.01, 0.99
+_QUANTILE_ERROR = 0.004
 _RIDGE_PENALTY = 1e-3
 _UNINFORMED_SCORE = 0.5
 
@@ -66,11 +66,18 @@ def _clipped(name: str, low: float, median: float, high: float) -> Column:
     return F.expr(f"least(greatest({value}, {low!r}D), {high!r}D)")
 
 
-def area_under_roc(rows: DataFrame, score: str, label: str) -> float:
-    """The chance that a true row outscores a false one, ties counting half."""
-    pairs = rows.select(F.col(score).cast("double"), F.col(label).cast("double"))
-    evaluator = BinaryClassificationEvaluator(rawPredictionCol=score, labelCol=label, numBins=0)
-    return evaluator.evaluate(pairs)
+def area_under_roc(rows: DataFrame, score: Column, label: str) -> DataFrame:
+    """One row with ``area_under_roc``: the chance that a true row outscores a false one.
+
+    ``score`` is a 32-bit integer, and ties count half. It is null unless both classes occur.
+    """
+    counts = rows.groupBy(score.alias("score")).agg(
+        F.count_if(label).alias("count"), F.count_if(~F.col(label)).alias("false_rows")
+    )
+    return rank_scores(counts, "score", "rank").selectExpr(
+        "try_divide(sum(false_rows * (rank - 1 + count / 2)), double(sum(count)) * sum(false_rows))"
+        " AS area_under_roc"
+    )
 
 
 def decision_list_labels(

@@ -90,7 +90,8 @@ def _merge_within_tasks(edges: DataFrame) -> DataFrame:
     # Nested, so that it is shipped by value and executors need no copy of this package.
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, BATCHES_PER_MERGE)):
-            ends = np.concatenate([side.to_numpy() for side in pa.Table.from_batches(chunk).columns])
+            sides = pa.Table.from_batches(chunk).columns
+            ends = np.concatenate([side.to_numpy() for side in sides])
             nodes, indices = np.unique(ends, return_inverse=True)
             left, right = indices.reshape(2, -1)
             root = np.arange(len(nodes))

@@ -5,12 +5,12 @@ As in SQL, a null passes a range rule, collides with no key and needs no parent.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.frames import union_all, union_labelled
+from starmart.frames import small_frame, union_all
 from starmart.functions.logic import any_of
 from starmart.operators.skew import salted_join
 from starmart.spec import Field, Table
@@ -46,7 +46,7 @@ def row_tests(table: Table) -> dict[str, dict[str, Column]]:
 
 def failing(rows: DataFrame, tests: Mapping[str, Column], label: str) -> DataFrame:
     """One row for each row and test that is true for it, with the test's name as ``label``."""
-    names = F.array(*(F.when(test, name) for name, test in tests.items())).cast("array<string>")
+    names = F.array(*(F.when(test, name) for name, test in tests.items()))
     suspects = rows.where(any_of(tests.values()))
     return suspects.withColumn(label, F.explode(names)).where(F.isnotnull(label))
 
@@ -80,7 +80,10 @@ def colliding_offers(
 
 
 def orphans(rows: DataFrame, field: Field, parents: DataFrame, row_id: str) -> DataFrame:
-    """``row_id`` and ``field`` of the rows whose foreign key is no key of ``parents``."""
+    """``row_id`` and ``field`` of the rows whose foreign key is no key of ``parents``.
+
+    The rows may repeat a key any number of times, but the parents should not.
+    """
     children = rows.select(row_id, field.name).dropna()
     keys = _parent_keys(field, parents)
     if field.parent.grows:
@@ -88,42 +91,48 @@ def orphans(rows: DataFrame, field: Field, parents: DataFrame, row_id: str) -> D
     return children.join(keys, field.name, "left_anti")
 
 
-def count_violations(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """Check every rule of ``tables``, which must include the parents of each.
+def count_violations(table: Table, tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """(rule, column_name, violations) for every rule of one of ``tables``, zeros included.
 
-    The result has (table_name, rule, column_name, violations) for each broken rule, where
-    violations counts the rows that break it. It is empty if all is well.
+    ``violations`` counts the rows that break the rule. The table's parents must be there too. Keys
+    are counted before they are shuffled, so one that is repeated en masse costs little.
     """
-    findings = union_labelled(
-        {table.name: union_all(_findings(table, tables)) for table in tables}, "table_name"
-    )
-    rules = findings.groupBy("table_name", "rule", "column_name")
-    return rules.agg(F.sum("count").alias("violations"))
-
-
-def _findings(table: Table, tables: Mapping[Table, DataFrame]) -> Iterator[DataFrame]:
-    """Frames of (rule, column_name, count). Keys are counted before they are shuffled."""
     rows = tables[table]
-
-    def finding(offenders: DataFrame, rule: str, column: Column, count: Column) -> DataFrame:
-        return offenders.select(
-            F.lit(rule).alias("rule"), column.alias("column_name"), count.alias("count")
-        )
-
-    for rule, tests in row_tests(table).items():
-        yield finding(failing(rows, tests, "_column"), rule, F.col("_column"), F.lit(1))
-
-    keys = [(PRIMARY_KEY, table.primary_key), *((UNIQUE, [c]) for c in table.unique_columns)]
-    for rule, key in keys:
-        repeated = rows.select(*key).dropna().groupBy(*key).count().where("count > 1")
-        yield finding(repeated, rule, F.lit(", ".join(key)), F.col("count"))
-
-    for field in table.foreign_keys:
-        used = rows.select(field.name, F.lit(1).alias("count")).dropna()
+    tests = {
+        f"{rule}:{column}": test
+        for rule, by_column in row_tests(table).items()
+        for column, test in by_column.items()
+    }
+    keys = {f"{PRIMARY_KEY}:{', '.join(table.primary_key)}": table.primary_key}
+    keys |= {f"{UNIQUE}:{column}": (column,) for column in table.unique_columns}
+    foreign_keys = {f"{FOREIGN_KEY}:{field.name}": field for field in table.foreign_keys}
+
+    def repeated(key: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*key).count().dropna().where("count > 1").select("count")
+
+    def parentless(field: Field) -> DataFrame:
+        used = rows.selectExpr(field.name, "1 AS count").dropna()
         if field.parent.grows:
             used = used.groupBy(field.name).count()
-        missing = used.join(_parent_keys(field, tables[field.parent]), field.name, "left_anti")
-        yield finding(missing, FOREIGN_KEY, F.lit(field.name), F.col("count"))
+        parents = _parent_keys(field, tables[field.parent])
+        return used.join(parents, field.name, "left_anti").select("count")
+
+    across_rows = {name: repeated(key) for name, key in keys.items()}
+    across_rows |= {name: parentless(field) for name, field in foreign_keys.items()}
+    zeros = ({"name": name, "count": 0} for name in (*tests, *across_rows))
+    breaches = [
+        small_frame(rows.sparkSession, zeros, "name string, count bigint"),
+        failing(rows, tests, "_test").selectExpr("_test AS name", "1 AS count"),
+        union_labelled(across_rows, "name"),
+    ]
+    return (
+        union_all(breaches)
+        .groupBy(
+            F.substring_index("name", ":", 1).alias("rule"),
+            F.substring_index("name", ":", -1).alias("column_name"),
+        )
+        .agg(F.sum("count").alias("violations"))
+    )
 
 
 def _parent_keys(field: Field, parents: DataFrame) -> DataFrame:

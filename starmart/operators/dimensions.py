@@ -21,13 +21,13 @@ def merge_members(stored: DataFrame, names: DataFrame, key: str) -> DataFrame:
 
 
 def look_up(
-    rows: DataFrame, column: str, dimension: DataFrame, match: str, **taken: str
+    rows: DataFrame, column: str, dimension: DataFrame, match: str, *taken: str, **renamed: str
 ) -> DataFrame:
-    """Add columns from the ``dimension`` row whose unique ``match`` equals the row's ``column``.
+    """Add columns of the ``dimension`` row whose unique ``match`` equals the row's ``column``.
 
-    ``taken`` maps each new column to the dimension's. Without a match they are null: a failed
-    lookup shows up instead of losing the row. Spark broadcasts the dimension if its files are small.
+    Those in ``taken`` keep their names, and ``renamed`` maps new names to the dimension's. Without
+    a match they are null, so a failed lookup shows up instead of losing the row.
     """
-    columns = (F.col(source).alias(name) for name, source in taken.items())
-    members = dimension.select(F.col(match).alias("_match"), *columns)
+    aliases = (F.col(source).alias(name) for name, source in renamed.items())
+    members = dimension.select(F.col(match).alias("_match"), *taken, *aliases)
     return rows.join(members, F.col(column) == F.col("_match"), "left").drop("_match")

@@ -1,7 +1,7 @@
 """Lloyd's k-means, started from a given grouping of the rows.
 
-Every step lowers the sum of squared distances, so the result is never worse than that grouping
-and is the same on every run. MLlib's k-means can't be given a start, and so promises neither.
+Every step lowers the sum of squared distances, so the result is never worse than that grouping.
+MLlib's k-means can't be given a start, and so can't promise that.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def kmeans(
     rows: DataFrame,
     features: Sequence[str],
     start: Column,
-    tolerance: float = 0.005,
+    tolerance: float = 0.01,
     max_steps: int = 300,
 ) -> Clustering:
     """Refine the grouping ``start`` until at most ``tolerance`` of the rows would still move.
@@ -49,26 +49,14 @@ def kmeans(
 
     allowed = tolerance * sum(cluster.size for cluster in clusters.values())
     for _ in range(max_steps):
-        distances = _squared_distances(features, clusters)
-        place = F.array_position(distances, F.array_min(distances)).cast("int")
-        nearest = F.element_at(F.lit(list(clusters)), place)
-        moved_clusters, moved = _step(rows, features, nearest, assignment)
+        nearest = _nearest(features, clusters)
+        next_clusters, moved = _step(rows, features, nearest, assignment)
         if moved <= allowed:
             break
-        assignment, clusters = nearest, moved_clusters
+        assignment, clusters = nearest, next_clusters
 
-    place = F.array_position(F.lit(list(clusters)), F.col("cluster")).cast("int")
-    distance = F.sqrt(F.element_at(_squared_distances(features, clusters), place))
-    labelled = rows.withColumn("cluster", assignment.cast("int")).withColumn("distance", distance)
-    return Clustering(labelled, clusters)
-
-
-def _squared_distances(features: Sequence[str], clusters: dict[int, Cluster]) -> Column:
-    def to(mean: tuple[float, ...]) -> str:
-        gaps = [f"({name} - {at!r}D)" for name, at in zip(features, mean)]
-        return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-    return F.expr(f"array({', '.join(to(cluster.mean) for cluster in clusters.values())})")
+    labelled = rows.withColumn("cluster", assignment.cast("int"))
+    return Clustering(labelled.withColumn("distance", _distance(features, clusters)), clusters)
 
 
 def _step(
@@ -76,10 +64,33 @@ def _step(
 ) -> tuple[dict[int, Cluster], int]:
     """The clusters of ``assignment``, and how many rows it moves from ``previous``."""
     summary = (
-        rows.select(*features, assignment.alias("_now"), previous.alias("_before"))
-        .groupBy("_now")
-        .agg(F.count_if(F.expr("_now != _before")), F.count("*"), *map(F.avg, features))
+        rows.select(*features, assignment.alias("number"), previous.alias("before"))
+        .groupBy("number")
+        .agg(
+            F.count("*").alias("size"),
+            F.array(*map(F.avg, features)).alias("mean"),
+            F.count_if(F.expr("number != before")).alias("moved"),
+        )
     )
     found = sorted(collect_small(summary, MAX_CLUSTERS, "clusters"))
-    clusters = {number: Cluster(size, tuple(mean)) for number, _, size, *mean in found}
-    return clusters, sum(row[1] for row in found)
+    clusters = {row.number: Cluster(row.size, tuple(row.mean)) for row in found}
+    return clusters, sum(row.moved for row in found)
+
+
+def _nearest(features: Sequence[str], clusters: dict[int, Cluster]) -> Column:
+    """The number of the nearest mean. The row's own length adds the same to every distance."""
+
+    def remoteness(mean: tuple[float, ...]) -> str:
+        terms = (f"{-2 * at!r}D * {name}" for name, at in zip(features, mean))
+        return " + ".join([f"{sum(at * at for at in mean)!r}D", *terms])
+
+    choices = (f"struct({remoteness(c.mean)}, {number} AS n)" for number, c in clusters.items())
+    return F.expr(f"array_min(array({', '.join(choices)})).n")
+
+
+def _distance(features: Sequence[str], clusters: dict[int, Cluster]) -> Column:
+    def squared(mean: tuple[float, ...]) -> str:
+        return " + ".join(f"pow({name} - {at!r}D, 2)" for name, at in zip(features, mean))
+
+    cases = (f"WHEN {number} THEN {squared(c.mean)}" for number, c in clusters.items())
+    return F.expr(f"sqrt(CASE cluster {' '.join(cases)} END)")

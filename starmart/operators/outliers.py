@@ -6,8 +6,7 @@ values, so each pass only sums the counts inside the current intervals and narro
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Mapping, Sequence
 from math import isqrt
 
 from pyspark.sql import DataFrame
@@ -19,8 +18,10 @@ from starmart.sources.scratch import materialize
 
 MAX_GROUPS = 100_000
 
+Interval = tuple[int, int]
 
-def kept_interval(rows: int, total: int, squares: int, deviations: int) -> tuple[int, int]:
+
+def kept_interval(rows: int, total: int, squares: int, deviations: int) -> Interval:
     """The least and greatest integer within that many population deviations of the mean."""
     reach = isqrt(deviations**2 * (rows * squares - total**2))
     return -((reach - total) // rows), (total + reach) // rows
@@ -34,37 +35,32 @@ def clip_outliers(
     A pass removes the values that are more than ``deviations`` from the mean of what is left of
     their group. A group is finished when a pass removes nothing.
     """
-    spark = rows.sparkSession
     counts = materialize(rows.groupBy(*groups, value).count(), "value-counts")
-    schema = StructType(
-        [*rows.select(*groups).schema, *StructType.fromDDL("kept array<array<bigint>>")]
-    )
-
-    def as_frame(intervals: dict[tuple, list]) -> DataFrame:
-        entries = ({**dict(zip(groups, key)), "kept": kept} for key, kept in intervals.items())
-        return small_frame(spark, entries, schema)
-
-    is_left = F.forall("kept", lambda ends: F.col(value).between(ends[0], ends[1]))
-    history: dict[tuple, list[tuple[int, int]]] = {}
+    kept_by_pass = StructType.fromDDL("kept array<array<bigint>>")
+    schema = StructType([*rows.select(*groups).schema, *kept_by_pass])
+    survived = f"transform(kept, ends -> {value} BETWEEN ends[0] AND ends[1])"
+    removed_in = F.expr(f"CAST(array_position({survived}, false) AS INT) AS {name}")
+
+    def clipped(history: Mapping[tuple, list[Interval]]) -> DataFrame:
+        """The counts of these groups, with the pass that removed each value; 0 if none did."""
+        entries = ({**dict(zip(groups, key)), "kept": kept} for key, kept in history.items())
+        intervals = small_frame(rows.sparkSession, entries, schema)
+        return counts.join(intervals, list(groups)).select(*counts.columns, removed_in)
+
+    history: dict[tuple, list[Interval]] = {}
     left = counts
-    for _ in count():
-        narrowed = _narrow(left, groups, value, deviations)
-        if not narrowed:
-            break
+    while narrowed := _narrow(left, groups, value, deviations):
         for key, interval in narrowed.items():
             history.setdefault(key, []).append(interval)
-        left = counts.join(as_frame({key: history[key] for key in narrowed}), list(groups))
-        left = left.where(is_left)
+        left = clipped({key: history[key] for key in narrowed}).where(f"{name} = 0")
 
-    survived = F.transform("kept", lambda ends: F.col(value).between(ends[0], ends[1]))
-    removed = counts.join(as_frame(history), list(groups)).where(~is_left)
-    removed = removed.select(*groups, value, F.array_position(survived, False).cast("int").alias(name))
+    removed = clipped(history).where(f"{name} > 0").drop("count")
     return rows.join(materialize(removed, "outlying-values"), [*groups, value])
 
 
 def _narrow(
     counts: DataFrame, groups: Sequence[str], value: str, deviations: int
-) -> dict[tuple, tuple[int, int]]:
+) -> dict[tuple, Interval]:
     """The interval that the next pass keeps, for each group from which it removes something."""
     weighted = F.col("count").cast("decimal(14,0)") * F.col(value)
     moments = counts.groupBy(*groups).agg(

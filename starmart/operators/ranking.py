@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.scratch import materialize
@@ -22,7 +22,7 @@ def rank_scores(counts: DataFrame, score: str, name: str, per: Sequence[str] = (
     over the blocks, so no window holds more than 2^16 scores.
     """
 
-    def greater(order: str, *groups: str):
+    def greater(order: str, *groups: str) -> Column:
         above = Window.partitionBy(*groups).orderBy(F.desc(order))
         window = above.rowsBetween(Window.unboundedPreceding, -1)
         return F.coalesce(F.sum("count").over(window), F.lit(0))

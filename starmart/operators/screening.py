@@ -13,68 +13,76 @@ from starmart.functions.conversion import convert, failure_reason
 from starmart.functions.logic import stamp
 from starmart.spec import Default, Field, Table
 
-SOURCE = "source"
 BROKEN_RULES = "broken_rules"
 
+_ORIGINAL = "original_"
+_REJECTED = "rejected"
+
 # Maps the name of a text column to the field that it feeds.
 Feeds = Mapping[str, Field]
 
 
+def original(name: str) -> str:
+    """The name under which converted rows keep an input column as it was."""
+    return f"{_ORIGINAL}{name}"
+
+
 def convert_columns(text: DataFrame, feeds: Feeds, keep: Sequence[str] = ()) -> DataFrame:
-    """The fed fields and the columns in ``keep``, with the original row in the struct ``SOURCE``.
+    """The columns in ``keep``, the fed fields, and the :func:`original` of every input column.
 
     A value that is blank or doesn't convert is null.
     """
     converted = (convert(name, field.type).alias(field.name) for name, field in feeds.items())
-    return text.select(*keep, *converted, F.struct("*").alias(SOURCE))
+    originals = (F.expr(f"{name} AS {original(name)}") for name in text.columns)
+    return text.select(*keep, *converted, *originals)
 
 
-def domain_problem(name: str, field: Field) -> Column:
-    """For converted rows, why the text column ``name`` can't become ``field``.
+def domain_problems(feeds: Feeds) -> dict[str, Column]:
+    """For converted rows, why each text column can't become its field.
 
     It is 'not_convertible', 'overflow' or 'too_long', and null if the text fits or is blank.
+    Columns that take any text are left out.
     """
-    if not isinstance(field.type, StringType):
-        failed = F.expr(f"{field.name} IS NULL AND trim({SOURCE}.{name}) != ''")
-        return F.when(failed, failure_reason(f"{SOURCE}.{name}", field.type))
-    too_long = f"length({field.name}) > {field.max_length}" if field.max_length else "false"
-    return F.expr(f"CASE WHEN {too_long} THEN 'too_long' END")
-
-
-def field_problem(name: str, field: Field) -> Column:
-    """:func:`domain_problem`, or else 'missing' or 'out_of_range'; null for a good value."""
-    missing = f"{field.name} IS NULL" if field.required and not field.default else "false"
-    out_of_range = f"NOT ({field.check or 'true'})"
-    return F.coalesce(
-        domain_problem(name, field),
-        F.expr(f"CASE WHEN {missing} THEN 'missing' WHEN {out_of_range} THEN 'out_of_range' END"),
-    )
+    problems = {}
+    for name, field in feeds.items():
+        if not isinstance(field.type, StringType):
+            failed = F.expr(f"{field.name} IS NULL AND trim({original(name)}) != ''")
+            problems[name] = F.when(failed, failure_reason(original(name), field.type))
+        elif field.max_length:
+            problems[name] = _label_if(f"length({field.name}) > {field.max_length}", "too_long")
+    return problems
 
 
-def with_broken_rules(
+def screen_rows(
     converted: DataFrame, feeds: Feeds, further: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """Add ``BROKEN_RULES``, a list of ``column:problem`` that is empty for a valid row.
+    """Test converted rows against the rules of their fields; see :func:`valid_rows` for the result.
 
-    ``further`` gives more problems by column; each is reported if the column has none of its own.
+    A column's problem is its domain problem, or else 'missing' or 'out_of_range', or else the one
+    that ``further`` gives for it. Only the rows that have a problem keep their original text.
     """
-    problems = {name: field_problem(name, field) for name, field in feeds.items()}
-    for name, problem in (further or {}).items():
-        problems[name] = F.coalesce(problems[name], problem) if name in problems else problem
+    sources = (domain_problems(feeds), _missing(feeds), _out_of_range(feeds), further or {})
+    names = dict.fromkeys(name for source in sources for name in source)
+    problems = {name: F.coalesce(*(s[name] for s in sources if name in s)) for name in names}
+
     labels = (F.concat(F.lit(f"{name}:"), problem) for name, problem in problems.items())
-    # Unlike array_compact, this way of leaving out the nulls stays in generated code.
-    broken = F.array_remove(F.split(F.concat_ws(" ", *labels), " "), "")
-    return converted.withColumn(BROKEN_RULES, broken)
+    originals = [name for name in converted.columns if name.startswith(_ORIGINAL)]
+    rejected = F.struct(
+        *(F.expr(f"{name} AS {name.removeprefix(_ORIGINAL)}") for name in originals),
+        F.array_compact(F.array(*labels)).alias(BROKEN_RULES),
+    )
+    has_problem = F.coalesce(*problems.values()).isNotNull()
+    return converted.withColumn(_REJECTED, F.when(has_problem, rejected)).drop(*originals)
 
 
-def is_valid() -> Column:
-    """Whether a screened row breaks no rule."""
-    return F.size(BROKEN_RULES) == 0
+def valid_rows(screened: DataFrame) -> DataFrame:
+    """The converted rows that break no rule."""
+    return screened.where(F.isnull(f"{_REJECTED}.{BROKEN_RULES}")).drop(_REJECTED)
 
 
-def quarantined(screened: DataFrame) -> DataFrame:
-    """The invalid rows as they were before conversion, with the rules they break."""
-    return screened.where(~is_valid()).select(f"{SOURCE}.*", BROKEN_RULES)
+def invalid_rows(screened: DataFrame) -> DataFrame:
+    """The other rows as they were before conversion, with ``BROKEN_RULES`` as column:problem."""
+    return screened.where(F.isnotnull(f"{_REJECTED}.{BROKEN_RULES}")).select(f"{_REJECTED}.*")
 
 
 def with_defaults(rows: DataFrame, table: Table, load_time: datetime | None = None) -> DataFrame:
@@ -82,3 +90,17 @@ def with_defaults(rows: DataFrame, table: Table, load_time: datetime | None = No
     values = {Default.FALSE: F.lit(False), Default.LOAD_TIME: stamp(load_time or datetime.now())}
     fields = (field for field in table.fields if field.default)
     return rows.withColumns({f.name: F.coalesce(f.name, values[f.default]) for f in fields})
+
+
+def _missing(feeds: Feeds) -> dict[str, Column]:
+    needed = {name: field for name, field in feeds.items() if field.required and not field.default}
+    return {name: _label_if(f"{field.name} IS NULL", "missing") for name, field in needed.items()}
+
+
+def _out_of_range(feeds: Feeds) -> dict[str, Column]:
+    checks = {name: field.check for name, field in feeds.items() if field.check}
+    return {name: _label_if(f"NOT ({check})", "out_of_range") for name, check in checks.items()}
+
+
+def _label_if(condition: str, label: str) -> Column:
+    return F.expr(f"if({condition}, '{label}', NULL)")

@@ -8,9 +8,10 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.frames import union_all
+from starmart.frames import small_frame, union_all
 
 OVERALL = "all"
+UNKNOWN = "unknown"
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
@@ -27,36 +28,38 @@ def _in_lanes(rows: DataFrame) -> DataFrame:
 def distinct_counts(rows: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
     """``filled_rows`` and ``approx_distinct`` per ``column_name``, for each period and overall.
 
-    The overall figure is the union of the periods' sketches, so each value is hashed once.
+    A null period is called ``UNKNOWN``. The ``OVERALL`` figure is the union of the periods'
+    sketches, so each value is read once.
     """
-
-    def sketch(name: str) -> Column:
-        # The sketch would ignore an empty string, but not its hash.
-        hashed = F.when(F.isnotnull(name), F.xxhash64(name))
-        return _sketch_of(name, F.count(name), F.hll_sketch_agg(hashed, _HLL_PRECISION))
-
-    def merged(name: str) -> Column:
-        filled = F.coalesce(F.sum(f"{name}.filled"), F.lit(0))
-        return _sketch_of(name, filled, F.hll_union_agg(f"{name}.sketch", True))
-
-    lanes = _in_lanes(rows).groupBy(period.alias("period"), "_lane").agg(*map(sketch, columns))
-    unions = [merged(name) for name in columns]
-    periods = union_all(
-        [
-            lanes.groupBy("period").agg(*unions),
-            lanes.agg(*unions).withColumn("period", F.lit(OVERALL)),
-        ]
+    # The sketch would ignore an empty string, but not its hash.
+    hashes = (F.expr(f"if({c} IS NULL, NULL, xxhash64({c})) AS {c}") for c in columns)
+    summaries = ", ".join(
+        f"struct('{c}' AS column_name, count({c}) AS filled, "
+        f"hll_sketch_agg({c}, {_HLL_PRECISION}) AS sketch)"
+        for c in columns
     )
-    return periods.unpivot("period", list(columns), "column_name", "summary").select(
-        "column_name",
-        "period",
-        F.col("summary.filled").alias("filled_rows"),
-        F.hll_sketch_estimate("summary.sketch").alias("approx_distinct"),
+    periods = f"explode(array(coalesce(CAST(period AS STRING), '{UNKNOWN}'), '{OVERALL}'))"
+    sketches = (
+        _in_lanes(rows.select(period.alias("period"), *hashes))
+        .groupBy("period", "_lane")
+        .agg(F.expr(f"array({summaries}) AS summaries"))
+        .selectExpr("period", "inline(summaries)")
+        .withColumn("period", F.expr(periods))
+    )
+    # A count of zero for every column keeps it in the overall profile of an empty table.
+    zeros = small_frame(
+        rows.sparkSession,
+        ({"column_name": name, "period": OVERALL, "filled": 0} for name in columns),
+        "column_name string, period string, filled bigint",
+    )
+    return (
+        union_all([sketches, zeros])
+        .groupBy("column_name", "period")
+        .agg(
+            F.sum("filled").alias("filled_rows"),
+            F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct"),
+        )
     )
-
-
-def _sketch_of(name: str, filled: Column, sketch: Column) -> Column:
-    return F.struct(filled.alias("filled"), sketch.alias("sketch")).alias(name)
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.01) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ACTION = "action"
@@ -16,9 +16,8 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
 
     This is an aggregate and not a window, so the revisions of a hot key shrink before the shuffle.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winner = F.max_by(F.struct(*others), F.struct(*version))
-    return rows.groupBy(*keys).agg(winner.alias("_row")).select(*keys, "_row.*").select(rows.columns)
+    winner = F.max_by(F.struct("*"), F.struct(*version))
+    return rows.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
 
 
 def upsert(
@@ -33,7 +32,7 @@ def upsert(
     def packed(rows: DataFrame, name: str) -> DataFrame:
         return rows.select(F.struct(*stored.columns).alias(name))
 
-    def version_of(side: str):
+    def version_of(side: str) -> Column:
         return F.struct(*(f"{side}.{name}" for name in version))
 
     same_key = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import LINKS
 from starmart.sources.layout import shelf_of, write_clustered
 from starmart.sources.snapshots import Snapshots
 
@@ -36,8 +35,11 @@ def store_links(links: DataFrame, target: Snapshots) -> DataFrame:
 def links_of(stored: DataFrame, ability_id: int | None) -> DataFrame:
     """The links of one ability, read from the part of one shelf that can hold them."""
     wanted = F.lit(ability_id).cast("long")
-    shelf = stored.where(F.col("shelf") == shelf_of(wanted, ABILITY_SHELVES))
-    return shelf.where(F.col("ability_id") == wanted).select(LINKS.columns)
+    return (
+        stored.where(F.col("shelf") == shelf_of(wanted, ABILITY_SHELVES))
+        .where(F.col("ability_id") == wanted)
+        .select("ability_id", "creature_id", "is_hidden")
+    )
 
 
 def commonest_and_rarest(links: DataFrame) -> list[int | None]:

@@ -24,9 +24,13 @@ from starmart.model import (
     Star,
 )
 from starmart.operators import duplicates
+from starmart.operators.bands import Bands
 from starmart.operators.constraints import failing
 from starmart.operators.profiling import missing_counts, non_digit_counts
+from starmart.operators.screening import BROKEN_RULES, invalid_rows
 from starmart.plans.cleaning import with_filled_habitat
+from starmart.plans.modelling import screen
+from starmart.sources.csv_files import is_well_formed
 from starmart.sources.snapshots import write_each
 from starmart.sources.warehouse import Warehouse
 
@@ -174,6 +178,50 @@ def audit_staging(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
     return union_all(row.unpivot([], row.columns, "check_name", "findings") for row in figures)
 
 
+def delivery_audit(records: DataFrame) -> DataFrame:
+    """For each delivered file, what would land and what looks wrong with the upload.
+
+    Landing skips the header unread, so a file with its columns in another order shows only here.
+    """
+    is_header = F.ltrim("body", F.lit("\ufeff")) == ",".join(STAGED_COLUMNS)
+    distinct = records.groupBy(
+        "file_name",
+        "record_no",
+        "delivered_at",
+        is_header.alias("is_header"),
+        is_well_formed("body", len(STAGED_COLUMNS)).alias("well_formed"),
+    ).count()
+    figures = (
+        "min(delivered_at) AS delivered_at",
+        "bool_or(record_no = 0 AND is_header) AS header_matches",
+        "count_if(record_no != 0 AND well_formed) AS landed_records",
+        "count_if(record_no != 0 AND NOT well_formed) AS rejected_records",
+        "count_if(record_no != 0 AND is_header) AS repeated_headers",
+        "sum(count - 1) AS retried_records",
+        "max(record_no) + 1 - count(*) AS missing_records",
+    )
+    return distinct.groupBy("file_name").agg(*map(F.expr, figures))
+
+
+def quarantine_summary(staging: DataFrame, generations: DataFrame, bands: DataFrame) -> DataFrame:
+    """How many staged rows a refresh would quarantine for each column and problem.
+
+    ``only_problem_rows`` counts those that mending just this problem would let in.
+    """
+    invalid = invalid_rows(screen(staging, generations, Bands.read(bands)))
+    rules = invalid.select(
+        "raw_id", F.size(BROKEN_RULES).alias("problems"), F.explode(BROKEN_RULES).alias("rule")
+    )
+    return rules.groupBy(
+        F.substring_index("rule", ":", 1).alias("column_name"),
+        F.substring_index("rule", ":", -1).alias("problem"),
+    ).agg(
+        F.count("*").alias("affected_rows"),
+        F.count_if(F.col("problems") == 1).alias("only_problem_rows"),
+        F.min("raw_id").alias("first_raw_id"),
+    )
+
+
 def staging_model_diff(staging: DataFrame, star: Star) -> DataFrame:
     """Compare the latest staged and stored row of each catalogue number and trimmed name."""
     name = trimmed("name").alias("name")
@@ -204,13 +252,15 @@ def staging_model_diff(staging: DataFrame, star: Star) -> DataFrame:
         },
         otherwise="changed",
     )
-    return staged.join(stored, list(NATURAL_KEY), "full").select(
-        *NATURAL_KEY, "raw_id", "creature_id", "staged_total", "stored_total", status.alias("status")
+    return (
+        staged.join(stored, list(NATURAL_KEY), "full")
+        .select(*NATURAL_KEY, "raw_id", "creature_id", "staged_total", "stored_total")
+        .withColumn("status", status)
     )
 
 
 def model_consistency(star: Star) -> DataFrame:
-    """One row per creature and ``issue`` that the model's rules allow but a reader wouldn't expect."""
+    """One row per creature and ``issue``: the faults that the model's rules don't forbid."""
     difference = F.col("stat_total") - sum(F.col(stat).cast("long") for stat in STATS)
     faults = {
         "total_mismatch": difference != 0,

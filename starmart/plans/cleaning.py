@@ -24,7 +24,7 @@ def with_filled_habitat(rows: DataFrame) -> DataFrame:
 
 
 def fill_habitats(warehouse: Warehouse) -> DataFrame:
-    """Fill the blank habitats of the stored staging table, and return it. The model is left alone."""
+    """Fill the blank habitats of the stored staging table, but not the model's, and return it."""
     warehouse.replace({STAGING: with_filled_habitat(warehouse.read(STAGING))})
     return warehouse.read(STAGING)
 

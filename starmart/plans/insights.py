@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.frames import union_all
@@ -35,16 +35,16 @@ QUANTILE_PERCENTS = (5, 25, 50, 75, 95)
 def wide_creatures(star: Star) -> DataFrame:
     """The star flattened to one readable row per creature, with or without a fact."""
 
-    def listed(which: str):
+    def listed(hidden: bool) -> Column:
         # A creature has each ability at most once, so the dimension's size bounds the list.
-        names = F.sort_array(F.collect_list(F.when(F.expr(which), F.col("ability_name"))))
-        return F.when(F.size(names) > 0, F.array_join(names, LIST_SEPARATOR))
+        names = F.collect_list(F.when(F.col("is_hidden") == hidden, F.col("ability_name")))
+        return F.when(F.size(names) > 0, F.array_join(F.sort_array(names), LIST_SEPARATOR))
 
     abilities = (
         star[LINKS]
         .join(star[ABILITIES], "ability_id")
         .groupBy("creature_id")
-        .agg(listed("NOT is_hidden").alias("abilities"), listed("is_hidden").alias("hidden_abilities"))
+        .agg(listed(False).alias("abilities"), listed(True).alias("hidden_abilities"))
     )
     return (
         star[CREATURES]
@@ -155,7 +155,6 @@ def ability_pairs(star: Star) -> DataFrame:
     sets = materialize(cooccurrence.member_sets(known, "creature_id", "ability_id"), "ability-sets")
     holders = cooccurrence.member_counts(sets).join(star[ABILITIES], F.expr("member = ability_id"))
     holders = holders.select("member", F.struct("ability_name", "owners"))
-    lift = F.col("owners").cast("double") * F.col("everyone") / F.col("a.owners") / F.col("b.owners")
     return (
         cooccurrence.pair_counts(sets)
         .join(holders.toDF("first", "one"), "first")
@@ -173,7 +172,7 @@ def ability_pairs(star: Star) -> DataFrame:
             F.col("owners").alias("creatures_both"),
             F.col("a.owners").alias("creatures_a"),
             F.col("b.owners").alias("creatures_b"),
-            lift.alias("lift"),
+            F.expr("double(owners) * everyone / (double(a.owners) * b.owners)").alias("lift"),
         )
     )
 
@@ -262,7 +261,7 @@ def size_power_correlation(star: Star) -> DataFrame:
 
 
 def size_power_regression(star: Star) -> DataFrame:
-    """For each primary type, the power that goes with a metre of height and a kilogram of weight."""
+    """For each primary type, the power that goes with each metre and each kilogram."""
     sized = star[FACTS].dropna(subset=SIZES).join(star[TYPES], F.expr("type_1_id = type_id"))
     return fit_plane(sized, ["type_name"], "stat_total", SIZES).withColumnsRenamed(
         {"count": "creatures", "slope_1": "per_metre", "slope_2": "per_kg"}

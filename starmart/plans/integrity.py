@@ -1,4 +1,4 @@
-"""Judge rows that are offered to the model, and let in only those that keep its rules.
+"""Check rows that are offered to the model, and let in only those that keep its rules.
 
 ``offers`` maps a model table to the rows offered to it, each with a unique ``offer_id`` in order of
 arrival. Defaults are not applied first.
@@ -6,7 +6,8 @@ arrival. Defaults are not applied first.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from starmart.operators import constraints
 from starmart.operators.constraints import CHECK, FOREIGN_KEY, NOT_NULL, PRIMARY_KEY, RULES, UNIQUE
 from starmart.sources.scratch import materialize
 from starmart.sources.warehouse import Warehouse
-from starmart.spec import Table
+from starmart.spec import Field, Table
 
 Offers = Mapping[Table, DataFrame]
 
@@ -42,7 +43,7 @@ def range_findings(offers: Offers, star: Star) -> DataFrame:
 
     def find(rows: DataFrame, table: Table) -> DataFrame:
         tests = constraints.range_tests(table)
-        values = (F.when(F.col("column_name") == name, F.col(name).cast("double")) for name in tests)
+        values = (F.expr(f"if(column_name = '{name}', double({name}), NULL)") for name in tests)
         return constraints.failing(rows, tests, "column_name").select(
             F.col(rows.columns[0]).alias("row_id"),
             "column_name",
@@ -60,13 +61,13 @@ def primary_key_findings(offers: Offers, star: Star) -> DataFrame:
 
     def find(table: Table) -> DataFrame:
         rows, key = offers[table], table.primary_key
-        nulls = rows.where(any_of(map(F.isnull, key))).select(OFFER_ID, F.lit("null_key").alias("problem"))
+        nulls = rows.where(any_of(map(F.isnull, key))).select(OFFER_ID)
         collisions = constraints.colliding_offers(rows, star[table], key, OFFER_ID).select(
             OFFER_ID,
             first_label({"stored": F.col("stored_rows") > 0}, "repeated").alias("problem"),
             F.col("offered_rows").alias("offers"),
         )
-        return union_all([collisions, nulls])
+        return union_all([collisions, nulls.withColumn("problem", F.lit("null_key"))])
 
     return _by_incoming_table(map_together(_session(offers), find, offers))
 
@@ -75,9 +76,9 @@ def unique_findings(offers: Offers, star: Star) -> DataFrame:
     """One row per value of a unique column that several stored or offered rows have."""
 
     def find(table: Table, column: str) -> DataFrame:
-        nothing = star[table].limit(0).withColumn(OFFER_ID, F.lit(0))
-        keys = constraints.contested_keys(offers.get(table, nothing), star[table], [column], OFFER_ID)
-        return keys.select(
+        no_offers = star[table].limit(0).withColumn(OFFER_ID, F.lit(0))
+        offered = offers.get(table, no_offers)
+        return constraints.contested_keys(offered, star[table], [column], OFFER_ID).select(
             F.lit(table.name).alias("table_name"),
             F.lit(column).alias("column_name"),
             F.col(column).cast("string").alias("key_value"),
@@ -92,18 +93,24 @@ def foreign_key_findings(offers: Offers, star: Star) -> DataFrame:
     """One row per offer and foreign key whose parent is neither stored nor offered."""
     parents = _stored_or_offered(offers, star)
 
+    def orphans(table: Table, field: Field) -> DataFrame:
+        found = constraints.orphans(offers[table], field, parents[field.parent], OFFER_ID)
+        return found.unpivot(OFFER_ID, field.name, "column_name", "missing_id")
+
     def find(table: Table) -> DataFrame:
-        return union_all(
-            constraints.orphans(offers[table], field, parents[field.parent], OFFER_ID).select(
-                OFFER_ID, F.lit(field.name).alias("column_name"), F.col(field.name).alias("missing_id")
-            )
-            for field in table.foreign_keys
-        )
+        return union_all(orphans(table, field) for field in table.foreign_keys)
 
     children = [table for table in offers if table.foreign_keys]
     return _by_incoming_table(map_together(_session(offers), find, children))
 
 
+def rule_report(star: Star) -> DataFrame:
+    """The number of ``violations`` of each rule in the model itself, zeros included."""
+    tables = star.frames()
+    counts = {table.name: constraints.count_violations(table, tables) for table in tables}
+    return union_labelled(counts, "table_name")
+
+
 def gate(warehouse: Warehouse, offers: Offers) -> DataFrame:
     """Add the whole batch to the model if it breaks no rule, and otherwise none of it.
 
@@ -113,12 +120,12 @@ def gate(warehouse: Warehouse, offers: Offers) -> DataFrame:
     spark, star = warehouse.spark, warehouse.star()
     parents = _stored_or_offered(offers, star)
 
-    def judge(table: Table) -> DataFrame:
+    def quarantine(table: Table) -> DataFrame:
         broken = _broken_rules(offers[table], table, star[table], parents).select(OFFER_ID, "rule")
         offenders = offers[table].join(broken.distinct(), OFFER_ID)
         return warehouse.quarantine(INCOMING[table]).write(offenders)
 
-    offenders = map_together(spark, judge, offers)
+    offenders = map_together(spark, quarantine, offers)
     published = all(rows.isEmpty() for rows in offenders.values())
     if published:
         _parents_first(spark, offers, lambda table: warehouse.append(table, offers[table]))
@@ -148,15 +155,15 @@ def insert(warehouse: Warehouse, offers: Offers) -> DataFrame:
         star = warehouse.star()
         broken = _broken_rules(offers[table], table, star[table], star)
         outcomes = broken.groupBy(OFFER_ID).agg(first_refusal.alias("outcome"))
-        judged = offers[table].join(outcomes, OFFER_ID, "left").fillna({"outcome": INSERTED})
-        judged = materialize(judged, "judged-offers")
+        decided = offers[table].join(outcomes, OFFER_ID, "left").fillna({"outcome": INSERTED})
+        decided = materialize(decided, "outcomes")
         accepted = F.col("outcome") == INSERTED
         run_together(
             warehouse.spark,
-            lambda: warehouse.quarantine(INCOMING[table]).write(judged.where(~accepted)),
-            lambda: warehouse.append(table, judged.where(accepted)),
+            lambda: warehouse.quarantine(INCOMING[table]).write(decided.where(~accepted)),
+            lambda: warehouse.append(table, decided.where(accepted)),
         )
-        return judged.select(OFFER_ID, "outcome")
+        return decided.select(OFFER_ID, "outcome")
 
     return _by_incoming_table(_parents_first(warehouse.spark, offers, insert_into))
 
@@ -170,26 +177,34 @@ def _broken_rules(rows: DataFrame, table: Table, stored: DataFrame, parents: Sta
     tests[PRIMARY_KEY] = any_of(map(F.isnull, table.primary_key))
     is_taken = (F.col("stored_rows") > 0) | (F.col("first_offer") < F.col(OFFER_ID))
 
-    def shared(key: Iterable[str], rule: str) -> DataFrame:
-        colliding = constraints.colliding_offers(rows, stored, list(key), OFFER_ID)
+    def shared(key: Sequence[str], rule: str) -> DataFrame:
+        colliding = constraints.colliding_offers(rows, stored, key, OFFER_ID)
         return colliding.select(OFFER_ID, F.lit(rule).alias("rule"), is_taken.alias("key_is_taken"))
 
-    def orphaned(field) -> DataFrame:
+    def orphaned(field: Field) -> DataFrame:
         orphans = constraints.orphans(rows, field, parents[field.parent], OFFER_ID)
         return orphans.select(OFFER_ID, F.lit(FOREIGN_KEY).alias("rule"))
 
-    return union_all(
-        [
-            constraints.failing(rows, tests, "rule").select(OFFER_ID, "rule"),
-            shared(table.primary_key, PRIMARY_KEY),
-            *(shared([column], UNIQUE) for column in table.unique_columns),
-            *map(orphaned, table.foreign_keys),
-        ]
+    across_rows = run_together(
+        rows.sparkSession,
+        partial(shared, table.primary_key, PRIMARY_KEY),
+        *(partial(shared, [column], UNIQUE) for column in table.unique_columns),
+        *(partial(orphaned, field) for field in table.foreign_keys),
     )
+    within_rows = constraints.failing(rows, tests, "rule").select(OFFER_ID, "rule")
+    return union_all([within_rows, *across_rows])
 
 
 def _stored_or_offered(offers: Offers, star: Star) -> Star:
-    return Star(lambda t: union_all([star[t], offers[t]]) if t in offers else star[t])
+    """The primary keys of each table together with those offered to it, valid or not."""
+
+    def keys(table: Table) -> DataFrame:
+        stored = star[table].select(*table.primary_key)
+        if table not in offers:
+            return stored
+        return stored.unionByName(offers[table].select(*table.primary_key).distinct())
+
+    return Star(keys)
 
 
 def _parents_first(spark: SparkSession, tables: Iterable[Table], action: Callable) -> dict:

@@ -7,8 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.concurrency import map_together
-from starmart.frames import small_frame
+from starmart.frames import small_frame, union_labelled
 from starmart.functions.text import trimmed
 from starmart.model import CREATURES, FACTS, MEASURES, STATS, TYPE_SLOTS, Star
 from starmart.operators.classifiers import area_under_roc, decision_list_labels, logistic_scores
@@ -69,17 +68,12 @@ def special_class_scores(star: Star) -> Learned:
     scored = logistic_scores(
         materialize(examples, "examples"), MEASURES, "is_special", group="catalog_number"
     )
-    scored = materialize(scored.select("creature_id", "is_special", "score", "stat_total"), "scores")
+    scored = scored.select("creature_id", "is_special", "score", "stat_total")
+    scored = materialize(scored, "scores")
 
-    spark = scored.sparkSession
-    areas = map_together(
-        spark, lambda by: area_under_roc(scored, by, "is_special"), ["score", "stat_total"]
-    )
-    summary = small_frame(
-        spark,
-        ({"ranked_by": by, "area_under_roc": area} for by, area in areas.items()),
-        "ranked_by string, area_under_roc double",
-    )
+    rankings = {"score": (F.col("score") * 10**9).cast("int"), "stat_total": F.col("stat_total")}
+    areas = {name: area_under_roc(scored, by, "is_special") for name, by in rankings.items()}
+    summary = union_labelled(areas, "ranked_by")
     return Learned(scored.drop("stat_total"), summary)
 
 
@@ -90,8 +84,11 @@ def habitat_suggestions(star: Star) -> Learned:
     are suggested rightly, which the summary gives, is a held-out accuracy.
     """
     known = F.nullif(trimmed("habitat"), F.lit(UNKNOWN_HABITAT)).alias("known_habitat")
-    examples = star[CREATURES].join(star[FACTS], "creature_id", "left")
-    examples = examples.select("creature_id", "catalog_number", known, *_LOOKS, *TYPE_SLOTS, *MEASURES)
+    examples = (
+        star[CREATURES]
+        .join(star[FACTS], "creature_id", "left")
+        .select("creature_id", "catalog_number", known, *_LOOKS, *TYPE_SLOTS, *MEASURES)
+    )
     clues = {
         "none": F.lit(0),
         **{name: F.col(name) for name in (*_LOOKS, *TYPE_SLOTS)},

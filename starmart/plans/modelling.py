@@ -34,12 +34,12 @@ from starmart.model import (
 from starmart.operators.bands import Bands
 from starmart.operators.dimensions import look_up
 from starmart.operators.screening import (
-    SOURCE,
     convert_columns,
-    domain_problem,
-    is_valid,
-    quarantined,
-    with_broken_rules,
+    domain_problems,
+    invalid_rows,
+    original,
+    screen_rows,
+    valid_rows,
     with_defaults,
 )
 
@@ -64,26 +64,26 @@ def typed_rows(staging: DataFrame) -> DataFrame:
     A blank flag is false, while a value that fails to convert is null.
     """
     feeds = {name: FEEDS[name] for name in ("catalog_number", "name", *MEASURE_FEEDS, *FLAGS)}
-    problems = (domain_problem(name, field) for name, field in feeds.items() if name != "name")
-    failures = sum(problem.isNotNull().cast("int") for problem in problems)
-    flags = {flag: F.coalesce(flag, F.when(is_blank(f"{SOURCE}.{flag}"), False)) for flag in FLAGS}
-    converted = convert_columns(staging, feeds, keep=["raw_id"])
-    return converted.withColumns({**flags, "failed_values": failures}).drop(SOURCE)
+    problems = domain_problems({name: feeds[name] for name in feeds if name != "name"})
+    failures = sum(problem.isNotNull().cast("int") for problem in problems.values())
+    flags = {flag: F.coalesce(flag, F.when(is_blank(original(flag)), False)) for flag in FLAGS}
+    return (
+        convert_columns(staging, feeds, keep=["raw_id"])
+        .withColumns({**flags, "failed_values": failures})
+        .select("raw_id", *(field.name for field in feeds.values()), "failed_values")
+    )
 
 
 def domain_findings(staging: DataFrame) -> DataFrame:
     """One row per staged value that can't become its model column, with the ``problem``."""
-    problems = {name: domain_problem(name, field) for name, field in FEEDS.items()}
-    problems["abilities"] = _overlong_ability()
-    limited = {"abilities", *(n for n, f in FEEDS.items() if f.max_length or f.type != _TYPE_NAME.type)}
+    problems = domain_problems(FEEDS) | {"abilities": _overlong_ability()}
     findings = (
         F.struct(
             F.lit(name).alias("column_name"),
             problem.alias("problem"),
-            F.col(f"{SOURCE}.{name}").alias("raw_value"),
+            F.col(original(name)).alias("raw_value"),
         )
         for name, problem in problems.items()
-        if name in limited
     )
     converted = convert_columns(staging, FEEDS, keep=["raw_id", "abilities"])
     return converted.select("raw_id", F.inline(F.array(*findings))).where(F.isnotnull("problem"))
@@ -93,12 +93,7 @@ def resolve_generations(staging: DataFrame, generations: DataFrame) -> DataFrame
     """Each staged row's generation ``label``, what it resolves to, and a ``status``."""
     labels = staging.select("raw_id", trimmed("generation").alias("label"))
     resolved = look_up(
-        labels,
-        "label",
-        generations,
-        "generation_name",
-        generation_id="generation_id",
-        main_region="main_region",
+        labels, "label", generations, "generation_name", "generation_id", "main_region"
     )
     failures = {"missing": F.isnull("label"), "unknown": F.isnull("generation_id")}
     return resolved.withColumn("status", first_label(failures, otherwise="matched"))
@@ -131,7 +126,7 @@ def named_links(rows: DataFrame) -> DataFrame:
     return (
         rows.select("raw_id", "hidden_ability", name)
         .where(F.length("ability_name") <= _ABILITY_NAME.max_length)
-        .select("raw_id", "ability_name", hidden.eqNullSafe(F.col("ability_name")).alias("is_hidden"))
+        .select("raw_id", "ability_name", F.equal_null("ability_name", hidden).alias("is_hidden"))
     )
 
 
@@ -142,19 +137,18 @@ def ability_names(rows: DataFrame) -> DataFrame:
 
 def keyed_links(rows: DataFrame, abilities: DataFrame) -> DataFrame:
     """:func:`named_links` with the ``ability_id`` of each name."""
-    links = look_up(named_links(rows), "ability_name", abilities, "ability_name", ability_id="ability_id")
+    links = look_up(named_links(rows), "ability_name", abilities, "ability_name", "ability_id")
     return links.select("raw_id", "ability_name", "ability_id", "is_hidden")
 
 
 def screen_creatures(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The creature dimension, judged by its own columns alone, and the rows that don't fit it."""
-    screened = with_broken_rules(
-        convert_columns(staging, CREATURE_FEEDS, keep=["raw_id"]), CREATURE_FEEDS
-    )
-    creatures = creature_rows(with_defaults(screened.where(is_valid()), CREATURES))
+    """The creature dimension, checked on its own columns alone, and the rows that don't fit it."""
+    converted = convert_columns(staging, CREATURE_FEEDS, keep=["raw_id"])
+    screened = screen_rows(converted, CREATURE_FEEDS)
+    creatures = creature_rows(with_defaults(valid_rows(screened), CREATURES))
     shift_to_positive = staging.select(F.greatest(1 - F.min("raw_id"), F.lit(0))).scalar()
     positive_id = F.col("creature_id") + shift_to_positive
-    return creatures.withColumn("creature_id", positive_id), quarantined(screened)
+    return creatures.withColumn("creature_id", positive_id), invalid_rows(screened)
 
 
 def candidate_facts(staging: DataFrame, star: Star, load_time: datetime | None = None) -> DataFrame:
@@ -190,8 +184,7 @@ def screen(
         "generation": F.when(F.isnull("generation_id"), "unknown"),
         "base_stat_total": F.when(bands.count_holding("stat_total") != 1, "not_in_one_band"),
     }
-    rows = with_broken_rules(rows, FEEDS, further)
-    rows = rows.withColumn(SOURCE, F.when(~is_valid(), F.col(SOURCE)))
+    rows = screen_rows(rows, FEEDS, further)
     return with_defaults(with_defaults(rows, CREATURES), FACTS, load_time)
 
 
@@ -217,10 +210,8 @@ def named_facts(star: Star) -> DataFrame:
     """Every fact with ``type_1``, ``type_2``, ``generation_name`` and ``band_name`` looked up."""
     facts = look_up(star[FACTS], "type_1_id", star[TYPES], "type_id", type_1="type_name")
     facts = look_up(facts, "type_2_id", star[TYPES], "type_id", type_2="type_name")
-    facts = look_up(facts, "band_id", star[BANDS], "band_id", band_name="band_name")
-    return look_up(
-        facts, "generation_id", star[GENERATIONS], "generation_id", generation_name="generation_name"
-    )
+    facts = look_up(facts, "band_id", star[BANDS], "band_id", "band_name")
+    return look_up(facts, "generation_id", star[GENERATIONS], "generation_id", "generation_name")
 
 
 def read_back(star: Star) -> DataFrame:
@@ -254,5 +245,5 @@ def _with_type_ids(rows: DataFrame, types: DataFrame) -> DataFrame:
 
 
 def _with_generation_and_band(rows: DataFrame, generations: DataFrame, bands: Bands) -> DataFrame:
-    rows = look_up(rows, "generation", generations, "generation_name", generation_id="generation_id")
+    rows = look_up(rows, "generation", generations, "generation_name", "generation_id")
     return rows.withColumn("band_id", bands.id_of("stat_total"))

@@ -63,7 +63,7 @@ def call_type_function(warehouse: Warehouse, type_name: str | None) -> DataFrame
     current = catalog.currentDatabase()
     catalog.setCurrentDatabase(warehouse.layer(ANALYSIS_LAYER))
     try:
-        return warehouse.spark.sql(f"SELECT * FROM {TYPE_FUNCTION}(:name)", args={"name": type_name})
+        return warehouse.spark.sql(f"SELECT * FROM {TYPE_FUNCTION}(?)", args=[type_name])
     finally:
         catalog.setCurrentDatabase(current)
 
@@ -79,7 +79,7 @@ def drop_objects(warehouse: Warehouse) -> None:
 
 
 def publish_afresh(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:
-    """Replace all that the layers hold by these tables. The old objects go once these are written."""
+    """Replace all that the layers hold by these tables, dropping nothing until they are written."""
     written = warehouse.prepare(contents)
     drop_objects(warehouse)
     warehouse.publish(written)

@@ -5,11 +5,12 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starmart.concurrency import map_together, run_together
-from starmart.frames import row_counts
+from starmart.frames import on_all_cores, row_counts
 from starmart.model import (
     ABILITIES,
     BANDS,
@@ -25,7 +26,7 @@ from starmart.model import (
 from starmart.operators.bands import Bands
 from starmart.operators.constraints import count_violations
 from starmart.operators.dimensions import build_members
-from starmart.operators.screening import BROKEN_RULES, is_valid, quarantined
+from starmart.operators.screening import BROKEN_RULES, invalid_rows, valid_rows
 from starmart.plans import modelling
 from starmart.sources.snapshots import Snapshots
 from starmart.sources.warehouse import Warehouse
@@ -71,24 +72,23 @@ class Refresh:
         screened = self.screen()
         self.build_dimensions(screened)
         self.build_facts(screened)
-        self.validate(screened)
         return self.publish(screened)
 
     def screen(self) -> DataFrame:
-        """Convert and judge the staged rows. The later steps read the result, not the text."""
-        screened = self._once(
-            "screened",
-            lambda: modelling.screen(
-                self.staging, self.generations, Bands.read(self.bands), self.load_time
-            ),
-        )
-        if self.strict and (row := quarantined(screened).select("raw_id", BROKEN_RULES).first()):
+        """Convert and check the staged rows. The later steps read the result, not the text."""
+        output = self._output("screened")
+        if output.current_path():
+            screened = output.read()
+        else:
+            rows, bands = on_all_cores(self.staging, "raw_id"), Bands.read(self.bands)
+            screened = output.write(modelling.screen(rows, self.generations, bands, self.load_time))
+        if self.strict and (row := invalid_rows(screened).select("raw_id", BROKEN_RULES).first()):
             raise RefreshRefused(f"Staged row {row.raw_id} breaks {', '.join(row[BROKEN_RULES])}")
         return screened
 
     def build_dimensions(self, screened: DataFrame) -> None:
         """Write the five dimensions."""
-        valid = screened.where(is_valid())
+        valid = valid_rows(screened)
         self._build(
             {
                 CREATURES: lambda: modelling.creature_rows(valid),
@@ -101,7 +101,7 @@ class Refresh:
 
     def build_facts(self, screened: DataFrame) -> None:
         """Write the fact table and the bridge, with the keys of the written dimensions."""
-        valid, built = screened.where(is_valid()), self._built()
+        valid, built = valid_rows(screened), self._built()
         self._build(
             {
                 FACTS: lambda: modelling.fact_rows(valid, built[TYPES]),
@@ -109,29 +109,15 @@ class Refresh:
             }
         )
 
-    def validate(self, screened: DataFrame) -> None:
-        """Check every model rule on the written tables, and that no row was lost or doubled."""
+    def publish(self, screened: DataFrame) -> Star:
+        """Validate the build. Then replace the quarantine, and all seven tables in one release."""
         built = self._built().frames()
-        counted = {
-            "staged": self.staging,
-            "quarantined": quarantined(screened),
-            "creatures": built[CREATURES],
-            "facts": built[FACTS],
-        }
-        violations, counts = run_together(
+        run_together(
             self.warehouse.spark,
-            lambda: count_violations(built).collect(),
-            lambda: dict(row_counts(counted, "what").collect()),
+            *(partial(_check_rules, table, built) for table in built),
+            partial(_reconcile, self.staging, invalid_rows(screened), built),
         )
-        if violations:
-            broken = (f"{v.table_name}({v.column_name}) {v.rule} x{v.violations}" for v in violations)
-            raise RefreshRefused(f"The model breaks its rules: {'; '.join(sorted(broken))}")
-        if not counts["staged"] - counts["quarantined"] == counts["creatures"] == counts["facts"]:
-            raise RefreshRefused(f"The row counts don't reconcile: {counts}")
-
-    def publish(self, screened: DataFrame) -> Star:
-        """Replace the quarantine, and then all seven model tables in one release."""
-        self.warehouse.quarantine(STAGING).write(quarantined(screened))
+        self.warehouse.quarantine(STAGING).write(invalid_rows(screened))
         self.warehouse.publish({t: self._output(t.name).current_path() for t in MODEL_TABLES})
         return self.warehouse.star()
 
@@ -141,12 +127,24 @@ class Refresh:
     def _built(self) -> Star:
         return Star(lambda table: self._output(table.name).read(table.schema))
 
-    def _once(self, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        output = self._output(name)
-        return output.read() if output.current_path() else output.write(compute())
-
     def _build(self, recipes: Mapping[Table, Callable[[], DataFrame]]) -> None:
-        def build(table: Table) -> DataFrame:
-            return self._once(table.name, lambda: recipes[table]().to(table.schema))
+        def build(table: Table) -> None:
+            self._output(table.name).write(recipes[table]().to(table.schema))
+
+        missing = (table for table in recipes if not self._output(table.name).current_path())
+        map_together(self.warehouse.spark, build, missing)
+
+
+def _check_rules(table: Table, built: Mapping[Table, DataFrame]) -> None:
+    broken = count_violations(table, built).where("violations > 0").collect()
+    if broken:
+        listed = sorted(f"{row.rule} on {row.column_name}" for row in broken)
+        raise RefreshRefused(f"{table.name} breaks its rules: {'; '.join(listed)}")
+
 
-        map_together(self.warehouse.spark, build, recipes)
+def _reconcile(staged: DataFrame, invalid: DataFrame, built: Mapping[Table, DataFrame]) -> None:
+    """Make sure that the build neither lost nor doubled a row."""
+    tables = {"staged": staged, "invalid": invalid, "creatures": built[CREATURES]}
+    counts = dict(row_counts({**tables, "facts": built[FACTS]}, "table").collect())
+    if not counts["staged"] - counts["invalid"] == counts["creatures"] == counts["facts"]:
+        raise RefreshRefused(f"The row counts don't reconcile: {counts}")

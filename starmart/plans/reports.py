@@ -46,7 +46,8 @@ def _means_sql(*measures: str) -> str:
 # Three reports are also published to SQL users, so they are written once, as SQL. The names in
 # braces stand for tables, or for DataFrames.
 POWER_BY_TYPE = f"""
-    SELECT type_name, count(*) AS creatures, {_means_sql("stat_total", "attack", "defense", "speed")}
+    SELECT type_name, count(*) AS creatures,
+           {_means_sql("stat_total", "attack", "defense", "speed")}
     FROM (SELECT *, explode(array(type_1_id, type_2_id)) AS type_id FROM {{facts}})
     JOIN {{types}} USING (type_id)
     GROUP BY type_name
@@ -59,19 +60,21 @@ POWER_BY_GENERATION = f"""
     GROUP BY ALL
 """
 
-_SUMMARISED = ("hp", "attack", "defense", "stat_total")
+_SUMMED = ("hp", "attack", "defense", "stat_total")
+_SUMS = ", ".join(f"{total_sql(measure)} AS {measure}" for measure in _SUMMED)
+_MEANS_OF_SUMS = ", ".join(
+    f"{ratio_sql(f'sum({measure})', 'sum(facts)')} AS {_mean_name(measure)}" for measure in _SUMMED
+)
 
 # The sums per type don't depend on the argument, so several calls in one query share their scan.
 TYPE_SUMMARY = f"""
     SELECT {{wanted}} AS type_name, figures.*
     FROM (
-        SELECT coalesce(sum(holders), 0) AS creatures,
-               {", ".join(f"{ratio_sql(f'sum({m})', 'sum(holders)')} AS {_mean_name(m)}" for m in _SUMMARISED)},
-               max(max_total) AS max_total
+        SELECT coalesce(sum(facts), 0) AS creatures, {_MEANS_OF_SUMS}, max(max_total) AS max_total
         FROM (
-            SELECT type_id, count(*) AS holders, max(stat_total) AS max_total,
-                   {", ".join(f"{total_sql(m)} AS {m}" for m in _SUMMARISED)}
-            FROM {{facts}} LATERAL VIEW explode(array(type_1_id, nullif(type_2_id, type_1_id))) AS type_id
+            SELECT type_id, count(*) AS facts, {_SUMS}, max(stat_total) AS max_total
+            FROM {{facts}}
+            LATERAL VIEW explode(array(type_1_id, nullif(type_2_id, type_1_id))) AS type_id
             GROUP BY type_id
         )
         JOIN {{types}} USING (type_id)
@@ -144,7 +147,7 @@ def top_per_generation(star: Star, places: int = 5) -> DataFrame:
     """The strongest creatures of each generation. Ties share a rank, and all of them are kept."""
     facts = star[FACTS].select("creature_id", "generation_id", "stat_total")
     return (
-        _strongest_with_names(facts, star, places, per=["generation_id"])
+        _strongest_with_names(facts, star, places, "generation_id")
         .join(star[GENERATIONS], "generation_id")
         .orderBy("generation_name", "rank", "name", "creature_id")
         .select("generation_name", "name", "stat_total", F.col("rank").alias("generation_rank"))
@@ -220,7 +223,8 @@ def generation_share(star: Star) -> DataFrame:
         .groupBy("generation_name")
         .agg(F.count("*").alias("creatures"))
         .withColumn("facts", star[FACTS].select(F.count("*")).scalar())
-        .select("generation_name", "creatures", percent("creatures", "facts").alias("percent_of_total"))
+        .withColumn("percent_of_total", percent("creatures", "facts"))
+        .drop("facts")
         .orderBy(F.desc("percent_of_total"), "generation_name")
     )
 
@@ -264,6 +268,6 @@ def _strongest_first(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("mean_total"), report.columns[0])
 
 
-def _strongest_with_names(facts: DataFrame, star: Star, places: int, per=()) -> DataFrame:
+def _strongest_with_names(facts: DataFrame, star: Star, places: int, *per: str) -> DataFrame:
     names = star[CREATURES].select("creature_id", "name")
     return leaders_with_partner(facts, names, "creature_id", "stat_total", places, per)

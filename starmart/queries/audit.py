@@ -1,11 +1,11 @@
-"""Audit and profile the staging table and the stored model."""
+"""Audit and profile the deliveries, the staging table and the stored model."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import STAGED_COLUMNS, STAGING
+from starmart.model import BANDS, CSV_RECORDS, GENERATIONS, STAGED_COLUMNS, STAGING
 from starmart.operators import profiling, sketches
 from starmart.plans import audit, cleaning
 from starmart.sources.tables import read_star, read_table
@@ -77,8 +77,8 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every staged column, per load year and overall."""
-    year = F.coalesce(F.date_format("loaded_at", "yyyy"), F.lit("unknown"))
-    return sketches.distinct_counts(read_table(spark, data_dir, STAGING), STAGED_COLUMNS, year)
+    staging = read_table(spark, data_dir, STAGING)
+    return sketches.distinct_counts(staging, STAGED_COLUMNS, F.year("loaded_at"))
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,6 +86,17 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.frequent_values(read_table(spark, data_dir, STAGING), KEY_COLUMNS)
 
 
+def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check each delivered file: its header, and its rejected, retried and missing records."""
+    return audit.delivery_audit(read_table(spark, data_dir, CSV_RECORDS))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, before a refresh, which problems would keep how many staged rows out of the model."""
+    inputs = (read_table(spark, data_dir, table) for table in (STAGING, GENERATIONS, BANDS))
+    return audit.quarantine_summary(*inputs)
+
+
 def staging_model_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which creatures of a delivery are new, changed or the same, and which it lacks."""
     staging = read_table(spark, data_dir, STAGING)

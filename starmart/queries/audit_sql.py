@@ -1,6 +1,7 @@
 """The results of the audit queries in DuckDB's SQL."""
 
 from starmart.queries.shared_sql import (
+    RECORDS,
     STAT_NAMES,
     TEXT_NAMES,
     TYPED,
@@ -87,7 +88,7 @@ FROM cells GROUP BY ALL HAVING variants > 1
 _CLEAN_ROWS = count_where("NOT (incomplete OR malformed OR repeated)")
 
 DAILY_QUALITY_TREND = f"""
-WITH judged AS (
+WITH flagged AS (
     SELECT CAST(loaded_at AS DATE) AS load_day,
            {each(blank("{0}"), ("name", "type_1", "generation", "base_stat_total"), " OR ")}
                AS incomplete,
@@ -100,7 +101,7 @@ SELECT load_day, count(*) AS loaded_rows,
        {each(count_where("{0}") + " AS {0}_rows", ("incomplete", "malformed", "repeated"))},
        {rounded(f"100 * {_CLEAN_ROWS}", "count(*)")} AS clean_percent,
        CAST(sum(count(*)) OVER (ORDER BY load_day NULLS LAST) AS BIGINT) AS rows_to_date
-FROM judged GROUP BY load_day
+FROM flagged GROUP BY load_day
 """
 
 STAGING_COLUMN_PROFILE = each(
@@ -120,6 +121,21 @@ STAGING_COLUMN_PROFILE = each(
     "UNION ALL",
 )
 
+DELIVERY_AUDIT = f"""
+WITH {RECORDS}, listed AS (
+    SELECT *, ltrim(body, chr(65279)) = '{",".join(TEXT_NAMES)}' AS is_header
+    FROM csv_records LEFT JOIN records USING (file_name, record_no, delivered_at)
+)
+SELECT file_name, min(delivered_at) AS delivered_at,
+       bool_or(is_header AND record_no = 0) AS header_matches,
+       count(DISTINCT record_no) FILTER (landed) AS landed_records,
+       count(DISTINCT record_no) FILTER (NOT landed) AS rejected_records,
+       count(DISTINCT record_no) FILTER (is_header AND record_no > 0) AS repeated_headers,
+       count(*) - count(DISTINCT record_no) AS retried_records,
+       max(record_no) + 1 - count(DISTINCT record_no) AS missing_records
+FROM listed GROUP BY file_name
+"""
+
 STAGING_MODEL_DIFF = f"""
 WITH {TYPED}, staged AS (
     SELECT catalog_number, name, raw_id, stat_total AS staged_total

@@ -6,7 +6,8 @@ CREATURE_WIDE_EXPORT = f"""
 WITH lists AS (
     SELECT creature_id,
            string_agg(ability_name, ';' ORDER BY ability_name) FILTER (NOT is_hidden) AS abilities,
-           string_agg(ability_name, ';' ORDER BY ability_name) FILTER (is_hidden) AS hidden_abilities
+           string_agg(ability_name, ';' ORDER BY ability_name) FILTER (is_hidden)
+               AS hidden_abilities
     FROM bridge_creature_ability JOIN dim_ability USING (ability_id) GROUP BY creature_id
 )
 SELECT creature_id, catalog_number, name, {", ".join(FLAG_NAMES)},

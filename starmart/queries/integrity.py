@@ -1,4 +1,4 @@
-"""Check staged and offered rows against the model's rules."""
+"""Check staged, offered and stored rows against the model's rules."""
 
 from __future__ import annotations
 
@@ -42,8 +42,13 @@ def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.domain_findings(read_table(spark, data_dir, STAGING))
 
 
+def model_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the stored model against each of its rules, since Parquet enforces none of them."""
+    return integrity.rule_report(read_star(spark, data_dir))
+
+
 def constraint_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the offered batch to a copy of the model only if it breaks no rule; count the breaches."""
+    """Count the rules that an offered batch breaks; if none, add it to a copy of the model."""
     warehouse = stored_copy(spark, data_dir, "gate", *MODEL_TABLES)
     return integrity.gate(warehouse, read_offers(spark, data_dir))
 

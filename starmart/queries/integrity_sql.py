@@ -75,7 +75,8 @@ CHECK_NOT_NULL = _UNION.join(
 
 CHECK_PRIMARY_KEY = f"""
 SELECT table_name, offer_id,
-       CASE WHEN is_null THEN 'null_key' WHEN is_stored THEN 'stored' ELSE 'repeated' END AS problem,
+       CASE WHEN is_null THEN 'null_key' WHEN is_stored THEN 'stored'
+            ELSE 'repeated' END AS problem,
        CASE WHEN NOT is_null THEN offers END AS offers
 FROM ({_KEY_USES}) WHERE rule = 'primary_key' AND (is_null OR is_stored OR offers > 1)
 """

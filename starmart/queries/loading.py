@@ -125,7 +125,7 @@ def bridge_layout_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = access_paths.store_links(links, new_output(spark, "bridge-layout"))
     wanted = zip(("commonest", "rarest"), access_paths.commonest_and_rarest(stored))
     found = {name: access_paths.links_of(stored, ability_id) for name, ability_id in wanted}
-    return union_labelled(found, "lookup").select("lookup", "ability_id", "creature_id", "is_hidden")
+    return union_labelled(found, "lookup")
 
 
 def _delivery(spark: SparkSession, data_dir: str) -> Delivery:

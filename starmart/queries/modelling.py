@@ -6,7 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.frames import union_labelled
-from starmart.model import ABILITIES, BANDS, CREATURES, FLAGS, GENERATIONS, INCOMING, LINKS, STAGING, TYPES
+from starmart.model import (
+    ABILITIES,
+    BANDS,
+    CREATURES,
+    FLAGS,
+    GENERATIONS,
+    INCOMING,
+    LINKS,
+    STAGING,
+    TYPES,
+)
 from starmart.operators.dimensions import build_members
 from starmart.operators.numbering import number_rows
 from starmart.operators.screening import with_defaults

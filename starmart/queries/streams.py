@@ -7,7 +7,16 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.frames import union_labelled
-from starmart.model import BANDS, CSV_RECORDS, FACTS, GENERATIONS, INCOMING, OFFER_ID, STAGING, TYPES
+from starmart.model import (
+    BANDS,
+    CSV_RECORDS,
+    FACTS,
+    GENERATIONS,
+    INCOMING,
+    OFFER_ID,
+    STAGING,
+    TYPES,
+)
 from starmart.plans.modelling import read_back
 from starmart.sources.scratch import run_folder
 from starmart.sources.tables import read_star, read_table
@@ -32,7 +41,8 @@ def stream_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     load = partial(ModelLoad, spark, folder, seeds[GENERATIONS], seeds[BANDS])
     job = backfill(read_table(spark, data_dir, STAGING), load)
     loaded = read_back(job.star()).withColumnRenamed("source_raw_id", "raw_id")
-    return union_labelled({True: loaded, False: job.quarantine().select("raw_id")}, "loaded").select(
+    refused = job.quarantine().select("raw_id")
+    return union_labelled({True: loaded, False: refused}, "loaded").select(
         "raw_id", "loaded", "type_1", "type_2", "stat_total", "band_name", "ability_count"
     )
 
@@ -42,7 +52,8 @@ def stream_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = read_table(spark, data_dir, FACTS)
     upsert = partial(StatsUpsert, spark, run_folder(spark, "stats-upsert"), facts)
     job = backfill(read_table(spark, data_dir, INCOMING[FACTS]), upsert)
-    return job.facts().select("creature_id", OFFER_ID, *facts.drop("stat_id", "creature_id").columns)
+    values = facts.drop("stat_id", "creature_id").columns
+    return job.facts().select("creature_id", OFFER_ID, *values)
 
 
 def stream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -65,10 +65,16 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
     move(spark, draft, path)
 
 
-def make_temporary_folder(spark: SparkSession, parent: str, label: str) -> str:
-    """Create a folder with a unique name in ``parent``. It goes when the application ends."""
-    folder = f"{parent}/{label}-{uuid.uuid4().hex}"
-    system, hadoop_path = _resolve(spark, folder)
-    system.mkdirs(hadoop_path)
-    system.deleteOnExit(hadoop_path)
-    return folder
+class TemporaryFolder:
+    """A new folder with a unique name in ``parent``. At the latest it goes with the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self._system, self._made = _resolve(spark, self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

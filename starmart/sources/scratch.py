@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.sources import files
+from starmart.sources.files import TemporaryFolder
 from starmart.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
@@ -27,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     local_temp = Path(tempfile.gettempdir()).as_uri()
-    context.setCheckpointDir(files.make_temporary_folder(spark, local_temp, "starmart"))
+    context.setCheckpointDir(TemporaryFolder(spark, local_temp, "starmart").path)
     return context.getCheckpointDir()
 
 
@@ -37,8 +42,23 @@ def run_folder(spark: SparkSession, label: str) -> str:
 
 
 def temporary_folder(spark: SparkSession, label: str) -> str:
-    """A new folder in the shared folder that lasts until the application ends."""
-    return files.make_temporary_folder(spark, f"{shared_folder(spark)}/starmart/scratch", label)
+    """A new folder that lasts to the end of the :func:`scratch_scope`, or of the application."""
+    folder = TemporaryFolder(spark, f"{shared_folder(spark)}/starmart/scratch", label)
+    _made_in_scope.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the temporary folders that the block made, so that a long job doesn't pile them up."""
+    made: list[TemporaryFolder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

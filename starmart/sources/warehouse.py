@@ -129,9 +129,12 @@ class Warehouse:
 
     def _register(self, paths: Mapping[Table, str]) -> None:
         catalog = self.spark.catalog
-        for table, path in paths.items():
-            name = self.qualified(table)
+
+        def register(table: Table) -> None:
+            name, path = self.qualified(table), paths[table]
             if catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
             else:
                 catalog.createTable(name, path, "parquet", table.schema, table.description)
+
+        map_together(self.spark, register, paths)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -29,7 +27,7 @@ from starmart.model import (
 from starmart.operators.bands import Bands
 from starmart.operators.dimensions import merge_members
 from starmart.operators.numbering import POSITION, close_gaps
-from starmart.operators.screening import BROKEN_RULES, is_valid, quarantined
+from starmart.operators.screening import BROKEN_RULES, invalid_rows, valid_rows
 from starmart.operators.upsert import newest
 from starmart.plans import modelling
 from starmart.plans.maintenance import FACT_KEY, FACT_VERSION, screen_stats
@@ -72,11 +70,12 @@ class CsvLanding(StreamJob):
             .withColumn("fields", split_fields("body"))
             .selectExpr("*", *fields, "delivered_at AS loaded_at")
         )
+        rejected = records.where("NOT well_formed").select(CSV_RECORDS.columns)
         with self._outputs.writing(batch_id) as write:
             run_together(
                 self.spark,
                 lambda: write("staging", landed.to(self._LANDED)),
-                lambda: write("quarantine", records.where("NOT well_formed").to(CSV_RECORDS.schema)),
+                lambda: write("quarantine", rejected),
                 lambda: write("ids_used", records.agg((last_id + F.count("*")).alias("last_id"))),
             )
 
@@ -106,20 +105,28 @@ class ModelLoad(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         screened = modelling.screen(batch, self._given[GENERATIONS], Bands.read(self._given[BANDS]))
         screened = materialize(screened, "screened")
-        valid = screened.where(is_valid())
+        valid = valid_rows(screened)
 
         with self._outputs.writing(batch_id) as write:
 
-            def grow(table: Table, names: Callable[[DataFrame], DataFrame]) -> DataFrame:
+            def grow(table: Table, names: DataFrame) -> DataFrame:
                 stored = self._outputs.read_last(table.name, table.schema, before=batch_id)
-                return write(table.name, merge_members(stored, names(valid), *table.primary_key))
+                return write(table.name, merge_members(stored, names, *table.primary_key))
+
+            def write_facts() -> DataFrame:
+                types = grow(TYPES, modelling.type_names(valid))
+                return write(FACTS.name, modelling.fact_rows(valid, types))
+
+            def write_links() -> DataFrame:
+                abilities = grow(ABILITIES, modelling.ability_names(valid))
+                return write(LINKS.name, modelling.link_rows(valid, abilities))
 
             run_together(
                 self.spark,
-                lambda: write("quarantine", quarantined(screened)),
+                write_facts,
+                write_links,
                 lambda: write(CREATURES.name, modelling.creature_rows(valid)),
-                lambda: write(FACTS.name, modelling.fact_rows(valid, grow(TYPES, modelling.type_names))),
-                lambda: write(LINKS.name, modelling.link_rows(valid, grow(ABILITIES, modelling.ability_names))),
+                lambda: write("quarantine", invalid_rows(screened)),
             )
 
     def star(self) -> Star:
@@ -129,7 +136,8 @@ class ModelLoad(StreamJob):
         def read(table: Table) -> DataFrame:
             if table in self._given:
                 return self._given[table]
-            return self._outputs.read(table.name, table.schema, batches if table.grows else batches[:1])
+            holding = batches if table.grows else batches[:1]
+            return self._outputs.read(table.name, table.schema, holding)
 
         return Star(read)
 
@@ -149,7 +157,9 @@ class StatsUpsert(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, facts: DataFrame):
         super().__init__(spark, folder)
         self._rejected = BatchOutputs(spark, f"{folder}/rejected")
-        self._table = KeyedOutput(spark, f"{folder}/facts", self._OFFERS.schema, FACT_KEY, FACT_VERSION)
+        self._table = KeyedOutput(
+            spark, f"{folder}/facts", self._OFFERS.schema, FACT_KEY, FACT_VERSION
+        )
         self._table.start_from(facts.withColumn(OFFER_ID, F.lit(None).cast(BIGINT)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

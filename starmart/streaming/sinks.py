@@ -25,7 +25,7 @@ class BatchOutputs:
 
     @contextmanager
     def writing(self, batch_id: int) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
-        """Yield ``write(name, rows)``. If the block ends well, it supersedes any earlier attempt."""
+        """Yield ``write(name, rows)``. A block that ends well supersedes earlier attempts."""
         path = Snapshots(self.spark, f"{self.folder}/{_BATCH}{batch_id:012d}").next_path()
         yield lambda name, rows: write_parquet(rows, f"{path}/{name}")
         files.write_text(self.spark, f"{path}/{COMPLETE}", "")
@@ -37,7 +37,9 @@ class BatchOutputs:
                 if path := Snapshots(self.spark, f"{self.folder}/{name}").current_path():
                     yield path
 
-    def read(self, name: str, schema: StructType, batches: Sequence[str] | None = None) -> DataFrame:
+    def read(
+        self, name: str, schema: StructType, batches: Sequence[str] | None = None
+    ) -> DataFrame:
         """What ``batches``, by default all complete ones, wrote as ``name``."""
         batches = self.completed() if batches is None else batches
         return read_parquet(self.spark, schema, *(f"{path}/{name}" for path in batches))

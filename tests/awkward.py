@@ -32,18 +32,19 @@ STAMPS = [
     datetime(2024, 3, 10, 2, 30),
     datetime(2025, 6, 30, 23, 59, 59, 999999),
 ]
-NAMES = ["ana", "Ana", " ana ", "bru", "Émil", "émil", "Émil", "\U0001f409", "￮", "z"]
+NAMES = ["ana", "Ana", " ana ", "bru", "Émil", "émil", "E\u0301mil", "\U0001f409", "\uffee", "z"]
 
 _INTEGERS = [
     *("0", "-0", "-3", "+5", "007", " 12", "12\n", "\t12\r\n", "\x0b12", "1 2", "\t", "+"),
-    *("12.5", "45.0", "1e2", "n/a", "４５", "2147483647", "2147483648", "-2147483648", "9" * 30),
+    *("12.5", "45.0", "1e2", "n/a", "\uff14\uff15", "1,200"),
+    *("2147483647", "2147483648", "-2147483648", "9" * 30),
 ]
 _DECIMALS = [
     *("0", "-0.0", "-0.004", "-0.005", "1.005", "2.675", ".5", "2.", "1.2e1", "12E-1", "\t1.5\n"),
     *("9999.994", "9999.995", "999999.995", "-1e7", "NaN", "Infinity", "1,5", "1.5d", ".", "1e"),
 ]
 _FLAGS = ["True", "FALSE", " yes ", "\tN\n", "1", "0", "t", "maybe", "on", "\t", "01"]
-_TEXTS = ["\t", " ", " padded ", 'a "b", c', "two\nlines", "a\r\nb", "back\\", '"', "﻿x"]
+_TEXTS = ["\t", "\xa0", " padded ", 'a "b", c', "two\nlines", "a\r\nb", "back\\", '"', "\ufeffx"]
 _LONG = [text * n for n in (30, 50, 80, 120, 200) for text in ("\U0001f409", "xy")]
 _LONG += [" " + "x" * n + " " for n in (31, 50, 51, 81, 120, 121, 201)]
 _DIRT = {
@@ -98,7 +99,7 @@ def _records(chance, staging):
     good = csv_body(staged(1))
     malformed = ["", "# note", good + ",", good[: good.rindex(",")], '"open' + good, 'a"b' + good]
     malformed += ['"a"' + good, ' "a"' + good[1:], "a\nb" + good, good + "\r"]
-    unusual = [header, "﻿" + header, "#" + good, "," * 30, '""' + "," * 30, "￿" + good]
+    unusual = [header, "\ufeff" + header, "#" + good, "," * 30, '""' + "," * 30, "\uffff" + good]
     bodies = [*map(csv_body, staging), *malformed, *unusual]
     chance.shuffle(bodies)
 
@@ -129,7 +130,8 @@ def _fact(chance, number):
         return LARGEST if chance.random() < 0.03 else chance.randint(40, 60)
 
     def size(largest):
-        return chance.choice([None, Decimal(0), largest, *[Decimal(chance.randint(1, 999)) / 100] * 6])
+        usual = Decimal(chance.randint(1, 999)) / 100
+        return chance.choice([None, Decimal(0), largest, *[usual] * 6])
 
     return fact(
         number,
@@ -161,9 +163,10 @@ def _offers(chance):
     creature_faults += [("color", "\U0001f409" * 50), ("genus", "x" * 121), ("source_raw_id", 900)]
     stat_faults = [("hp", 0), ("attack", 0), ("speed", -1), ("stat_total", 0), ("stat_id", 1010)]
     stat_faults += [("height_m", Decimal("-0.01")), ("stat_id", 1)]
+    link_faults = [("ability_id", 99)]
     offers = {
         CREATURES: [spoil(_creature(chance, some_id()), creature_faults) for _ in range(110)],
         FACTS: [spoil(_fact(chance, some_id()), stat_faults) for _ in range(160)],
-        LINKS: [spoil(link(some_id(), chance.randint(1, 9)), [("ability_id", 99)]) for _ in range(160)],
+        LINKS: [spoil(link(some_id(), chance.randint(1, 9)), link_faults) for _ in range(160)],
     }
     return {INCOMING[table]: offered(rows) for table, rows in offers.items()}

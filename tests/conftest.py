@@ -36,7 +36,7 @@ def sample_dir():
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
-    """Sample tables with enough rows to judge estimates and learned models."""
+    """Sample tables with enough rows to test estimates and learned models."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
@@ -59,3 +59,17 @@ def hot_keys(monkeypatch):
 @pytest.fixture
 def warehouse(spark):
     return Warehouse.for_run(spark, "test")
+
+
+@pytest.fixture
+def as_on_a_cluster(spark):
+    """Keep Spark from broadcasting small tables, or merging their partitions into one."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    yield
+    for key in settings:
+        spark.conf.unset(key)
