@@ -10,7 +10,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.frames import small_frame, union_all
+from starmart.frames import small_frame, union_all, union_labelled
 from starmart.functions.logic import any_of
 from starmart.operators.skew import salted_join
 from starmart.spec import Field, Table

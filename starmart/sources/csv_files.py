@@ -24,6 +24,8 @@ _DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    # Left unset, this is the NUL character, which would then vanish from quoted fields.
+    "charToEscapeQuoteEscaping": '"',
     # Spark reads the text named here as null. By default that is the empty string, which must
     # survive when it is quoted, so name noncharacters that no text contains.
     "nullValue": "\ufdd0null\ufdd1",
