@@ -44,15 +44,6 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     return collected
 
 
-def on_all_cores(table: DataFrame, key: str) -> DataFrame:
-    """Spread a table by its unique ``key`` if its files have too few splits to use the cluster.
-
-    It pays before heavy work on each row. A large table has splits enough and isn't shuffled.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table.repartition(cores, key) if 2 * table.rdd.getNumPartitions() < cores else table
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the frame's session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.concurrency import run_together
 from starmart.sources.scratch import materialize
 
 _BLOCK_BITS = 16
@@ -64,7 +65,6 @@ def leaders_with_partner(
     partner; otherwise the join is ranked in full.
     """
     candidates = materialize(leaders(rows, score, places, per), "leaders")
-    joined = candidates.join(partners, key)
-    if joined.count() == candidates.count():
-        return joined
-    return leaders(rows.join(partners, key), score, places, per)
+    joined = materialize(candidates.join(partners, key), "leaders")
+    wanted, found = run_together(rows.sparkSession, candidates.count, joined.count)
+    return joined if found == wanted else leaders(rows.join(partners, key), score, places, per)

@@ -70,12 +70,18 @@ def call_type_function(warehouse: Warehouse, type_name: str | None) -> DataFrame
 
 def drop_objects(warehouse: Warehouse) -> None:
     """Take the function, views and tables out of the catalog, dependants first. No file goes."""
-    sql = warehouse.spark.sql
+    sql, catalog = warehouse.spark.sql, warehouse.spark.catalog
+    names = map(warehouse.qualified, reversed(WAREHOUSE_TABLES))
+    tables = [name for name in names if catalog.tableExists(name)]
+    for name in tables:
+        if catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is not the warehouse's own, and dropping it could lose data")
+
     sql(f"DROP FUNCTION IF EXISTS {analysis_name(warehouse, TYPE_FUNCTION)}")
     for name in VIEWS:
         sql(f"DROP VIEW IF EXISTS {analysis_name(warehouse, name)}")
-    for table in reversed(WAREHOUSE_TABLES):
-        sql(f"DROP TABLE IF EXISTS {warehouse.qualified(table)}")
+    for name in tables:
+        sql(f"DROP TABLE {name}")
 
 
 def publish_afresh(warehouse: Warehouse, contents: Mapping[Table, DataFrame]) -> None:

@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmart.concurrency import map_together, run_together
-from starmart.frames import on_all_cores, row_counts
+from starmart.frames import row_counts
 from starmart.model import (
     ABILITIES,
     BANDS,
@@ -80,8 +80,10 @@ class Refresh:
         if output.current_path():
             screened = output.read()
         else:
-            rows, bands = on_all_cores(self.staging, "raw_id"), Bands.read(self.bands)
-            screened = output.write(modelling.screen(rows, self.generations, bands, self.load_time))
+            bands = Bands.read(self.bands)
+            screened = output.write(
+                modelling.screen(self.staging, self.generations, bands, self.load_time)
+            )
         if self.strict and (row := invalid_rows(screened).select("raw_id", BROKEN_RULES).first()):
             raise RefreshRefused(f"Staged row {row.raw_id} breaks {', '.join(row[BROKEN_RULES])}")
         return screened

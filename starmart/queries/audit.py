@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.model import BANDS, CSV_RECORDS, GENERATIONS, STAGED_COLUMNS, STAGING
 from starmart.operators import profiling, sketches
 from starmart.plans import audit, cleaning
-from starmart.sources.tables import read_star, read_table
+from starmart.sources.tables import read_on_all_cores, read_star, read_table
 from starmart.sources.warehouse import Warehouse
 
 KEY_COLUMNS = ("catalog_number", "name", "type_1", "generation", "hidden_ability")
@@ -72,7 +72,7 @@ def daily_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every staged text column exactly: gaps, digits, values, length, commonest value."""
-    return profiling.profile_text(read_table(spark, data_dir, STAGING), STAGED_COLUMNS)
+    return profiling.profile_text(read_on_all_cores(spark, data_dir, STAGING), STAGED_COLUMNS)
 
 
 def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from starmart.model import STAGING
 from starmart.sources.scratch import run_folder
 from starmart.sources.snapshots import Snapshots
-from starmart.sources.tables import read_table
+from starmart.sources.tables import read_on_all_cores, read_table
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import Table
 
@@ -16,10 +17,16 @@ from starmart.spec import Table
 LOAD_TIME = datetime(2025, 7, 1)
 
 
+def tables_to_copy(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
+    """The contents of ``tables``. Only staging is wide enough for copying to be heavy work."""
+    readers = {table: read_on_all_cores if table is STAGING else read_table for table in tables}
+    return {table: read(spark, data_dir, table) for table, read in readers.items()}
+
+
 def stored_copy(spark: SparkSession, data_dir: str, label: str, *tables: Table) -> Warehouse:
     """A new warehouse with copies of ``tables``, for a job that changes what is stored."""
     warehouse = Warehouse.for_run(spark, label)
-    warehouse.replace({table: read_table(spark, data_dir, table) for table in tables})
+    warehouse.replace(tables_to_copy(spark, data_dir, *tables))
     return warehouse
 
 

@@ -26,10 +26,10 @@ from starmart.plans.full_run import load_and_analyse
 from starmart.plans.landing import land
 from starmart.plans.modelling import read_back
 from starmart.plans.refresh import Refresh
-from starmart.queries.inputs import LOAD_TIME, new_output, stored_copy
+from starmart.queries.inputs import LOAD_TIME, new_output, stored_copy, tables_to_copy
 from starmart.sources.csv_files import Delivery, read_csv_records
 from starmart.sources.scratch import materialize, temporary_folder
-from starmart.sources.tables import read_star, read_table
+from starmart.sources.tables import read_on_all_cores, read_star, read_table
 from starmart.sources.warehouse import Warehouse
 
 TYPE_ARGUMENTS = ("Dragon", "dRaGoN", "ÉTER", " Dragon", "Nothing", None)
@@ -65,8 +65,7 @@ def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the eight described tables in their layers, and count what each column holds there."""
     warehouse = Warehouse.for_run(spark, "layers")
-    contents = {table: read_table(spark, data_dir, table) for table in WAREHOUSE_TABLES}
-    publishing.publish_afresh(warehouse, contents)
+    publishing.publish_afresh(warehouse, tables_to_copy(spark, data_dir, *WAREHOUSE_TABLES))
     return publishing.column_inventory(warehouse)
 
 
@@ -134,5 +133,8 @@ def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
 
 
 def _refresh(warehouse: Warehouse, data_dir: str, build_id: str | None = None) -> Refresh:
-    inputs = (read_table(warehouse.spark, data_dir, t) for t in (STAGING, GENERATIONS, BANDS))
-    return Refresh(warehouse, *inputs, build_id=build_id, load_time=LOAD_TIME)
+    staging = read_on_all_cores(warehouse.spark, data_dir, STAGING)
+    seeds = read_star(warehouse.spark, data_dir)
+    return Refresh(
+        warehouse, staging, seeds[GENERATIONS], seeds[BANDS], build_id=build_id, load_time=LOAD_TIME
+    )

@@ -24,7 +24,7 @@ from starmart.plans import modelling
 from starmart.queries.inputs import LOAD_TIME, new_output
 from starmart.sources.scratch import run_folder
 from starmart.sources.snapshots import write_each
-from starmart.sources.tables import read_star, read_table
+from starmart.sources.tables import read_on_all_cores, read_star, read_table
 from starmart.spec import Table
 
 
@@ -55,7 +55,7 @@ def typed_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def creature_dimension_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the creature dimension from staging, and quarantine the rows that don't fit it."""
-    creatures, misfits = modelling.screen_creatures(read_table(spark, data_dir, STAGING))
+    creatures, misfits = modelling.screen_creatures(read_on_all_cores(spark, data_dir, STAGING))
     outputs = {CREATURES.name: creatures, "quarantine": misfits}
     return write_each(spark, run_folder(spark, "creatures"), outputs)[CREATURES.name]
 
@@ -93,6 +93,6 @@ def bridge_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a fact per staged row with the stored dimensions' keys; failed lookups go apart."""
-    staging = read_table(spark, data_dir, STAGING)
+    staging = read_on_all_cores(spark, data_dir, STAGING)
     facts = modelling.candidate_facts(staging, read_star(spark, data_dir), LOAD_TIME)
     return new_output(spark, "facts").write(facts, partition_by=["lookup_failed"])

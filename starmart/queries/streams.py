@@ -19,7 +19,7 @@ from starmart.model import (
 )
 from starmart.plans.modelling import read_back
 from starmart.sources.scratch import run_folder
-from starmart.sources.tables import read_star, read_table
+from starmart.sources.tables import read_on_all_cores, read_star, read_table
 from starmart.streaming.backfill import backfill
 from starmart.streaming.loads import CsvLanding, ModelLoad, StatsUpsert
 from starmart.streaming.monitors import DuplicateWatch, LoadAudit, TypePower
@@ -39,7 +39,7 @@ def stream_model_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the star as staged rows arrive, and read each row back from it or the quarantine."""
     seeds, folder = read_star(spark, data_dir), run_folder(spark, "model-load")
     load = partial(ModelLoad, spark, folder, seeds[GENERATIONS], seeds[BANDS])
-    job = backfill(read_table(spark, data_dir, STAGING), load)
+    job = backfill(read_on_all_cores(spark, data_dir, STAGING), load)
     loaded = read_back(job.star()).withColumnRenamed("source_raw_id", "raw_id")
     refused = job.quarantine().select("raw_id")
     return union_labelled({True: loaded, False: refused}, "loaded").select(

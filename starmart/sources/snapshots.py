@@ -2,7 +2,7 @@
 
 Overwriting a folder deletes it first, so a stop would lose its rows. A snapshot goes to a new
 folder instead and becomes current when Spark marks that folder as complete. Nothing is ever
-deleted; old versions are left to the storage's retention policy.
+deleted, so a reader of an earlier version is not disturbed.
 """
 
 from __future__ import annotations

@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.frames import small_frame
 from starmart.model import INCOMING, Star
 from starmart.spec import Table
 
+ROWS_WORTH_SPREADING = 50_000
+
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The rows under ``paths``; an empty frame if there are no paths."""
@@ -31,6 +34,21 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return read_parquet(spark, table.schema, f"{data_dir}/{table.name}.parquet")
 
 
+def read_on_all_cores(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """:func:`read_table` ahead of heavy work on every row.
+
+    A Parquet row group can't be split, so a table of very few would leave most cores idle, and is
+    dealt out by its key first. A large table has enough of them and is not shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, table), spark.sparkContext.defaultParallelism
+    if rows.rdd.getNumPartitions() > 2 * cores:
+        return rows
+    busy = rows.groupBy(F.spark_partition_id()).count().collect()
+    if 2 * len(busy) < cores and any(size >= ROWS_WORTH_SPREADING for _, size in busy):
+        return rows.repartition(cores, *table.primary_key)
+    return rows
+
+
 def read_star(spark: SparkSession, data_dir: str) -> Star:
     """The model tables of ``data_dir``. Only those that a job uses need to be there."""
     return Star(lambda table: read_table(spark, data_dir, table))

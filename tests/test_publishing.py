@@ -1,5 +1,7 @@
 """The catalog as a SQL user sees it."""
 
+import pytest
+
 from starmart.model import ANALYSIS_LAYER, FACTS, LAYERS, STAGING, WAREHOUSE_TABLES
 from starmart.plans import publishing, reports
 from tests.support import fact, frame, rows_of, staged, star_of
@@ -30,6 +32,13 @@ def test_publishing_again_replaces_all_described_objects(spark, warehouse):
     assert rows_of(warehouse.read(FACTS), "creature_id") == [(3,)]
 
 
+def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.qualified(FACTS))
+    with pytest.raises(ValueError, match="could lose data"):
+        publishing.drop_objects(warehouse)
+    assert warehouse.read(FACTS).count() == 3
+
+
 def test_views_and_the_function_follow_the_fact_table(spark, warehouse):
     def assert_current(dragons):
         star = warehouse.star()

@@ -10,6 +10,7 @@ from starmart.model import FACTS, TYPES
 from starmart.sources import files
 from starmart.sources.scratch import scratch_scope, shared_folder, temporary_folder
 from starmart.sources.snapshots import Snapshots
+from starmart.sources.tables import ROWS_WORTH_SPREADING, read_on_all_cores, read_table
 from starmart.sources.warehouse import Warehouse
 from tests.support import fact, frame, rows_of
 
@@ -67,6 +68,17 @@ def test_a_warehouse_is_found_again_from_its_folder_alone(spark, tmp_path):
     assert rows_of(Warehouse.open(spark, f"{root}/", "second_").read(TYPES)) == [(1, "a"), (2, "b")]
 
 
+def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    for row_groups in (1, cores):
+        rows = spark.range(0, ROWS_WORTH_SPREADING * row_groups, 1, row_groups)
+        rows.toDF("stat_id").write.parquet(f"{tmp_path}/{row_groups}/{FACTS.name}.parquet")
+        table = read_on_all_cores(spark, f"{tmp_path}/{row_groups}", FACTS)
+        as_stored = read_table(spark, f"{tmp_path}/{row_groups}", FACTS)
+        assert table.count() == rows.count()
+        assert table.sameSemantics(as_stored) == (2 * row_groups >= cores)
+
+
 def test_a_prefix_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="prefix"):
         Warehouse(spark, str(tmp_path), "x; DROP TABLE y")
