@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of ``frames``, matched by column name; a column that a frame lacks is null."""
@@ -46,4 +48,9 @@ def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the frame's session gives a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+
+
+def partitions_to_hold(table: DataFrame) -> int:
+    """As many partitions as a stored table has splits, and at least one for each core."""
+    return max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)

@@ -46,15 +46,20 @@ def cluster_by_shared_keys(rows: DataFrame, row_id: str, keys: Sequence[str]) ->
         rows = salted_join(rows, firsts, [key], row_id, "left").drop(key)
         rows = materialize(rows.withColumnRenamed("first_id", key), "keyed-rows")
 
-    rows = rows.withColumn("node", F.coalesce(*keys, row_id))
-    roots = connected_components(rows.select("node", F.explode(F.array(*keys))))
+    rows = rows.withColumn("node", F.coalesce(*keys))
+    connected = rows.where(F.isnotnull("node"))
+    roots = connected_components(connected.select("node", F.explode(F.array(*keys))))
 
-    nodes = rows.groupBy("node").count().join(roots, "node", "left")
+    nodes = connected.groupBy("node").count().join(roots, "node", "left")
     nodes = nodes.select("node", "count", F.coalesce("root", "node").alias("cluster_id"))
     nodes = materialize(nodes, "nodes")
     sizes = nodes.groupBy("cluster_id").agg(F.sum("count").alias("cluster_rows"))
     nodes = salted_join(nodes, sizes, ["cluster_id"], "node")
-    return salted_join(rows, nodes, ["node"], row_id).select(row_id, "cluster_id", "cluster_rows")
+
+    own_cluster = {"cluster_id": F.col(row_id), "cluster_rows": F.lit(1)}
+    alone = rows.where(F.isnull("node")).withColumns(own_cluster)
+    clustered = union_all([salted_join(connected, nodes, ["node"], row_id), alone])
+    return clustered.select(row_id, "cluster_id", "cluster_rows")
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -9,8 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.frames import partitions_to_hold
 from starmart.sources import files
 from starmart.sources.scratch import temporary_folder
+from starmart.sources.tables import write_parquet
 from starmart.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
@@ -33,11 +35,12 @@ def backfill(rows: DataFrame, open_job: Callable[[], Job], instalments: int = 3)
     spark = rows.sparkSession
     folder = temporary_folder(spark, "backfill")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    in_turn = F.monotonically_increasing_id() % instalments
-    rows.withColumn("instalment", in_turn).write.parquet(waiting, partitionBy="instalment")
+    in_turn = rows.withColumn("instalment", F.monotonically_increasing_id() % instalments)
+    partitions = partitions_to_hold(write_parquet(in_turn, waiting, partition_by=["instalment"]))
 
     files.make_folder(spark, inbox)
     for number, name in enumerate(files.list_names(spark, waiting, "instalment=")):
         files.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
-        open_job().start(read_inbox(spark, inbox, rows.schema)).awaitTermination()
+        stream = read_inbox(spark, inbox, rows.schema)
+        open_job().start(stream, partitions=partitions).awaitTermination()
     return open_job()

@@ -9,16 +9,19 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.frames import SHUFFLE_PARTITIONS
 from starmart.sources.scratch import scratch_scope
 
-# Keeps state that grows with the data on the executors' disks instead of their heaps.
-STATE_ON_DISK = {
+# For state that grows with the data: keep it on the executors' disks instead of their heaps.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+# For a few groups: every partition of the state costs a checkpoint file in every batch.
+SMALL_STATE = {SHUFFLE_PARTITIONS: "4"}
 
 
 class StreamJob(ABC):
@@ -42,10 +45,16 @@ class StreamJob(ABC):
 
     @abstractmethod
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Store one batch of the transformed stream."""
+        """Store one batch of the transformed stream. Its temporary tables go afterwards."""
 
-    def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        """Process ``stream`` every ``interval``, or by default until it has nothing new."""
+    def start(
+        self, stream: DataFrame, interval: str | None = None, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process ``stream`` every ``interval``, or by default until it has nothing new.
+
+        The first start fixes the number of ``partitions`` of a large state for good. By default it
+        is the session's number of shuffle partitions.
+        """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = (
             self.transform(stream)
@@ -54,18 +63,22 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(scratch_scope()(self.write_batch))
         )
-        with _defaults(stream.sparkSession, self.settings):
+        chosen = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        with _applied(stream.sparkSession, {**chosen, **self.settings}):
             return writer.start()
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query keeps those it was started with."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings for a moment. A query keeps those it was started with."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

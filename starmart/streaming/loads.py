@@ -34,7 +34,7 @@ from starmart.plans.maintenance import FACT_KEY, FACT_VERSION, screen_stats
 from starmart.sources.csv_files import is_well_formed, split_fields
 from starmart.sources.scratch import materialize
 from starmart.spec import Table
-from starmart.streaming.job import STATE_ON_DISK, StreamJob
+from starmart.streaming.job import LARGE_STATE, StreamJob
 from starmart.streaming.sinks import BatchOutputs, KeyedOutput
 
 
@@ -44,7 +44,7 @@ class CsvLanding(StreamJob):
     Rows are stamped with their time of delivery. Their ids rise from batch to batch, with gaps.
     """
 
-    settings = STATE_ON_DISK
+    settings = LARGE_STATE
 
     _LANDED = STAGING.schema.add("file_name", TEXT).add("record_no", BIGINT)
     _IDS_USED = StructType().add("last_id", BIGINT)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from starmart.model import FACTS, NATURAL_KEY, STAGING
 from starmart.operators.profiling import missing_counts
@@ -13,7 +12,7 @@ from starmart.plans.reports import type_power
 from starmart.sources.snapshots import Snapshots
 from starmart.sources.tables import read_parquet
 from starmart.spec import Table
-from starmart.streaming.job import STATE_ON_DISK, StreamJob
+from starmart.streaming.job import LARGE_STATE, SMALL_STATE, StreamJob
 from starmart.streaming.sinks import KeyedOutput
 
 
@@ -21,6 +20,7 @@ class SmallReport(StreamJob):
     """A running aggregate of ``source`` with few groups, written whole after every batch."""
 
     output_mode = "complete"
+    settings = SMALL_STATE
     source: Table
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -69,12 +69,12 @@ class DuplicateWatch(StreamJob):
     """
 
     output_mode = "update"
-    settings = STATE_ON_DISK
+    settings = LARGE_STATE
     columns = ("raw_id", *NATURAL_KEY, "loaded_at")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema: StructType = self.transform(read_parquet(spark, STAGING.schema)).schema
+        schema = self.transform(read_parquet(spark, STAGING.schema)).schema
         self._list = KeyedOutput(spark, f"{folder}/report", schema, NATURAL_KEY, ["occurrences"])
 
     def transform(self, stream: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from starmart.model import BANDS, CSV_RECORDS, FACTS, GENERATIONS, INCOMING, STAGING, TYPES
 from starmart.plans.modelling import read_back
 from starmart.streaming.backfill import read_inbox
-from starmart.streaming.job import STATE_ON_DISK
+from starmart.streaming.job import LARGE_STATE
 from starmart.streaming.loads import CsvLanding, ModelLoad, StatsUpsert
 from starmart.streaming.monitors import DuplicateWatch, LoadAudit, TypePower
 from starmart.streaming.sinks import BatchOutputs, KeyedOutput
@@ -60,7 +60,7 @@ def test_each_record_lands_once_with_a_rising_id(spark, folder, deliver):
     assert 0 < one.raw_id < three.raw_id
     assert (one.habitat, three.habitat, three.name) == (None, "", "creature-3")
     assert rows_of(job.quarantine()) == [record(2, "too,few")]
-    assert not any(spark.conf.get(key, None) for key in STATE_ON_DISK)
+    assert not any(spark.conf.get(key, None) for key in LARGE_STATE)
 
 
 def test_the_model_grows_and_keeps_the_ids_it_gave(spark, folder, deliver):
