@@ -21,17 +21,21 @@ POSITION = "_position"
 _ROW_BITS = 33
 
 
+def with_position(rows: DataFrame) -> DataFrame:
+    """Add ``POSITION``, which rises in the rows' present order, with gaps between partitions."""
+    return rows.withColumn(POSITION, F.monotonically_increasing_id())
+
+
 def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows sorted by ``order``, with a ``POSITION`` that rises with it but has gaps."""
-    ranges = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return ranges.withColumn(POSITION, F.monotonically_increasing_id())
+    """The rows sorted by ``order``, with their ``POSITION``."""
+    return with_position(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
 def close_gaps(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Replace ``POSITION`` by ``name``, which counts on from ``after`` without gaps.
 
-    ``stored`` must be all rows of :func:`in_order`, read back from storage. The ranges are drawn
-    from a sample, so computing them a second time would give other positions.
+    ``stored`` must be all the rows that were given positions, read back from storage: computing
+    them a second time could give other positions.
     """
     part = F.shiftright(POSITION, _ROW_BITS).cast("int")
     sizes = dict(stored.groupBy(part).count().collect())

@@ -15,8 +15,8 @@ UNKNOWN = "unknown"
 
 # 2^14 registers give a standard error of 0.8%.
 _HLL_PRECISION = 14
-# A quantile is off by at most a thousandth of the rows.
-_QUANTILE_ACCURACY = 1_000
+# With sketches of this size a quantile is off by about a thousandth of the rows.
+_KLL_SIZE = 2_048
 # Sketches are merged in lanes first, so that no task merges one from every input partition.
 _PARTITIONS_PER_LANE = 512
 
@@ -90,17 +90,27 @@ def quantiles(
     rows: DataFrame, group: str, measures: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
     """``value_count`` and ``approx_value`` per group, ``measure`` and ``percent``; nulls aside."""
-    fractions = [percent / 100 for percent in percents]
-
-    def summary(name: str) -> Column:
-        values = F.percentile_approx(F.col(name).cast("double"), fractions, _QUANTILE_ACCURACY)
-        return F.struct(F.count(name).alias("value_count"), values.alias("values")).alias(name)
-
-    by_percent = F.map_from_arrays(F.lit(list(percents)), "summary.values")
+    summaries = (
+        F.struct(
+            F.lit(name).alias("measure"),
+            F.count(name).alias("filled"),
+            F.kll_sketch_agg_double(F.col(name).cast("double"), _KLL_SIZE).alias("sketch"),
+        )
+        for name in measures
+    )
+    fractions = F.lit([percent / 100 for percent in percents])
+    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), fractions)
     return (
-        rows.groupBy(group)
-        .agg(*map(summary, measures))
-        .unpivot(group, list(measures), "measure", "summary")
-        .select("*", F.explode(by_percent).alias("percent", "approx_value"))
-        .select(group, "measure", "percent", "summary.value_count", "approx_value")
+        _in_lanes(rows)
+        .groupBy(group, "_lane")
+        .agg(F.array(*summaries).alias("summaries"))
+        .select(group, F.inline("summaries"))
+        .where("filled > 0")
+        .groupBy(group, "measure")
+        .agg(
+            F.sum("filled").alias("value_count"),
+            F.map_from_arrays(F.lit(list(percents)), values).alias("by_percent"),
+        )
+        .select("*", F.explode("by_percent").alias("percent", "approx_value"))
+        .select(group, "measure", "percent", "value_count", "approx_value")
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.skew import null_safe_join
+
 ACTION = "action"
 INSERTED, UPDATED, KEPT = "inserted", "updated", "kept"
 
@@ -26,12 +28,19 @@ def upsert(
     """``stored`` with ``changes`` applied, and with the ``ACTION`` taken for each key.
 
     Both have one row per key, in which null equals null. A change wins unless the stored row has
-    a greater ``version``, so a late revision never overwrites a newer one.
+    a greater ``version``, so a late revision never overwrites a newer one. If the changed keys are
+    few enough for Spark to broadcast, the stored rows that they don't touch are not shuffled.
     """
+    changed_keys = changes.select(*keys)
+    touched = null_safe_join(stored, changed_keys, keys, "left_semi")
+    untouched = null_safe_join(stored, changed_keys, keys, "left_anti")
+    merged = _merge(touched, changes.select(stored.columns), keys, version)
+    return untouched.withColumn(ACTION, F.lit(KEPT)).unionByName(merged)
 
-    def packed(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select(F.struct(*stored.columns).alias(name))
 
+def _merge(
+    old: DataFrame, new: DataFrame, keys: Sequence[str], version: Sequence[str]
+) -> DataFrame:
     def version_of(side: str) -> Column:
         return F.struct(*(f"{side}.{name}" for name in version))
 
@@ -42,8 +51,8 @@ def upsert(
         .otherwise(KEPT)
     )
     return (
-        packed(stored, "old")
-        .join(packed(changes, "new"), same_key, "full")
+        old.select(F.struct("*").alias("old"))
+        .join(new.select(F.struct("*").alias("new")), same_key, "full")
         .withColumn(ACTION, action)
         .withColumn("winner", F.when(F.col(ACTION) == KEPT, F.col("old")).otherwise(F.col("new")))
         .select("winner.*", ACTION)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +24,8 @@ LARGE_STATE = {
 # For a few groups: every partition of the state costs a checkpoint file in every batch.
 SMALL_STATE = {SHUFFLE_PARTITIONS: "4"}
 
+_CHANGING_SETTINGS = Lock()
+
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and outputs all lie in ``folder``.
@@ -71,14 +74,15 @@ class StreamJob(ABC):
 @contextmanager
 def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change the session's settings for a moment. A query keeps those it was started with."""
-    earlier = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    with _CHANGING_SETTINGS:
+        earlier = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in earlier.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

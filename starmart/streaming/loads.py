@@ -26,7 +26,7 @@ from starmart.model import (
 )
 from starmart.operators.bands import Bands
 from starmart.operators.dimensions import merge_members
-from starmart.operators.numbering import POSITION, close_gaps
+from starmart.operators.numbering import close_gaps, with_position
 from starmart.operators.screening import BROKEN_RULES, invalid_rows, valid_rows
 from starmart.operators.upsert import newest
 from starmart.plans import modelling
@@ -59,11 +59,9 @@ class CsvLanding(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         used = self._outputs.read_last("ids_used", self._IDS_USED, before=batch_id).first()
         last_id = used.last_id if used else 0
-        marks = {
-            POSITION: F.monotonically_increasing_id(),
-            "well_formed": is_well_formed("body", len(STAGED_COLUMNS)),
-        }
-        records = close_gaps(materialize(batch.withColumns(marks), "records"), "raw_id", last_id)
+        checked = batch.withColumn("well_formed", is_well_formed("body", len(STAGED_COLUMNS)))
+        records = close_gaps(materialize(with_position(checked), "records"), "raw_id", last_id)
+
         fields = (f"fields[{place}] AS {name}" for place, name in enumerate(STAGED_COLUMNS))
         landed = (
             records.where("well_formed")

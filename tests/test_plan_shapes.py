@@ -60,6 +60,7 @@ def test_power_by_type_reads_six_fact_columns_once(plan_of):
     "name",
     [
         "above_average",
+        "approx_hot_keys",
         "check_domain",
         "check_foreign_key",
         "check_primary_key",
