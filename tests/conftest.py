@@ -9,7 +9,7 @@ from starmart.operators import skew
 from starmart.session import build_session
 from starmart.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import write_tables
+from tests.support import HOT_KEY_ROWS, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -18,6 +18,7 @@ def spark(tmp_path_factory):
     session = build_session(
         "local[*]",
         {
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
@@ -52,8 +53,7 @@ def empty_dir(tmp_path_factory):
 
 @pytest.fixture
 def hot_keys(monkeypatch):
-    """Treat a key of three rows as hot, so that small tables take the paths for skewed ones."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", HOT_KEY_ROWS)
 
 
 @pytest.fixture

@@ -26,6 +26,8 @@ from starmart.model import (
 
 ALL_TABLES = (CSV_RECORDS, *WAREHOUSE_TABLES, *INCOMING.values())
 NOON = datetime(2024, 3, 1, 12)
+# So few rows for a hot key that small tables take the paths meant for skewed ones.
+HOT_KEY_ROWS = 3
 
 LOOKUPS = {
     TYPES: [(1, "Moss"), (2, "Ember"), (3, "Dragon"), (4, "dragon"), (5, "Éter"), (7, "Unused")],

@@ -1,11 +1,13 @@
 """Every query whose result SQL can state is compared with DuckDB, on three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
+from starmart.operators import skew
 from starmart.queries import all_queries
-from tests.support import assert_matches_sql
+from tests.support import HOT_KEY_ROWS, assert_matches_sql
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -15,16 +17,22 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+@pytest.fixture(scope="module", params=["sample_dir", "awkward_dir", "empty_dir"])
+def comparisons(request, spark):
+    """The selected tests' comparisons, run side by side: one small query leaves most cores idle."""
+    data_dir = request.getfixturevalue(request.param)
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    names = [test["name"] for test in selected if test["comparisons"] == request.param]
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_tables_with_hot_keys(spark, awkward_dir, hot_keys, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(6) as pool:
+        if request.param == "awkward_dir":
+            patch.setattr(skew, "HOT_KEY_ROWS", HOT_KEY_ROWS)
+        yield {name: pool.submit(compare, name) for name in names}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_empty_tables(spark, empty_dir, name):
-    assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, STATEMENTS[name])
+def test_query_matches_its_sql(comparisons, name):
+    comparisons[name].result()
