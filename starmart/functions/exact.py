@@ -1,6 +1,6 @@
 """Sums, means and percentages that are exact before they are rounded.
 
-A mean in doubles takes 201/200 to 1.00, and Spark's decimal ``avg`` rounds twice, which takes
+A mean in doubles takes 201/200 to 1.00, and Spark's decimal ``avg`` is rounded twice, which takes
 202/201 to 1.01. Here the rows are added up in 64-bit integers, and decimals are used only once per
 group, for one division with enough places to settle the rounding for up to 10^14 rows.
 

@@ -1,16 +1,37 @@
-"""Copies of the fact table and the bridge that are laid out for their commonest lookups."""
+"""Copies of the large model tables that are laid out for their commonest lookups and joins."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.sources.layout import shelf_of, write_clustered
+from starmart.concurrency import map_together
+from starmart.model import CREATURES, FACTS, LINKS, Star
+from starmart.sources.layout import shelf_of, write_bucketed, write_clustered
 from starmart.sources.snapshots import Snapshots
+from starmart.sources.warehouse import Warehouse
+from starmart.spec import Table
 
 ABILITY_SHELVES = 16
 
 
+def colocate_by_creature(warehouse: Warehouse, buckets: int) -> Star:
+    """A copy of the published model in which creatures, facts and links join without a shuffle.
+
+    It costs one shuffle of each table, so it pays ahead of a series of analyses that join them.
+    """
+    star, suffix = warehouse.star(), f"by_creature_{uuid.uuid4().hex[:8]}"
+
+    def store(table: Table) -> DataFrame:
+        name = f"{warehouse.qualified(table)}_{suffix}"
+        path = warehouse.output("layouts", suffix, table.name).next_path()
+        return write_bucketed(star[table], name, path, "creature_id", buckets)
+
+    return Star.of(star.frames() | map_together(warehouse.spark, store, (CREATURES, FACTS, LINKS)))
+
+
 def store_facts(facts: DataFrame, target: Snapshots) -> DataFrame:
     """Store the facts in a folder per generation and primary type; a filter on either prunes."""
     return write_clustered(facts, target, folders=["generation_id", "type_1_id"], order=["stat_id"])
@@ -20,7 +41,7 @@ def has_member(key: str, dimension: DataFrame, name: str) -> Column:
     """Whether ``key`` is the id of the member with that unique name; false if there is none.
 
     The first two columns of ``dimension`` are its id and name. The id is looked up at once, because
-    as a literal it prunes folders before any is listed for reading.
+    as a literal it is sure to prune folders.
     """
     member = dimension.where(F.col(dimension.columns[1]) == name).first()
     return F.col(key) == member[0] if member else F.lit(False)

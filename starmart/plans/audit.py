@@ -137,6 +137,7 @@ def daily_quality_trend(staging: DataFrame) -> DataFrame:
             percent("count_if(first_is_clean)", "count(raw_id)").alias("clean_percent"),
         )
     )
+    # The window holds one row per day.
     by_day = F.asc_nulls_last("load_day")
     to_date = F.sum("loaded_rows").over(Window.orderBy(by_day))
     return days.withColumn("rows_to_date", to_date).orderBy(by_day)

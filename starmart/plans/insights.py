@@ -90,6 +90,7 @@ def power_cube(star: Star) -> DataFrame:
         F.min("least").alias("min_total"),
         F.max("greatest").alias("max_total"),
     )
+    # The greatest count among the cube's few rows is the grand total.
     return cube.withColumn("percent_of_total", percent("creatures", "max(creatures) OVER ()"))
 
 
@@ -100,6 +101,7 @@ def type_pair_summary(star: Star) -> DataFrame:
         F.least("type_1", "type_2").alias("type_a"),
         F.when(F.isnotnull("type_2"), F.greatest("type_1", "type_2")).alias("type_b"),
     ).agg(*count_and_means("stat_total"), F.max("stat_total").alias("max_total"))
+    # The window holds one row per pair of types.
     rank = F.rank().over(Window.orderBy(F.desc("mean_total")))
     return pairs.withColumn("pair_rank", rank.cast("long"))
 

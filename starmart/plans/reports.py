@@ -156,6 +156,7 @@ def top_per_generation(star: Star, places: int = 5) -> DataFrame:
 
 def type_ranking(star: Star) -> DataFrame:
     """The types ranked by their rounded mean total, so that those equal to two places tie."""
+    # The window holds one row per type.
     rank = F.rank().over(Window.orderBy(F.desc("mean_total"))).cast("long")
     return (
         type_power(star[FACTS], star[TYPES])

@@ -72,8 +72,9 @@ def read_csv_files(
 ) -> Delivery:
     """Read delivered files, each of which starts with a header.
 
-    Records with the wrong number of fields are rejected. Spark can't split a file whose fields
-    may hold line breaks, so pass ``multi_line=False`` for very large files that have none.
+    Records with the wrong number of fields are rejected, while a stray quote is read as text.
+    Spark can't split a file whose fields may hold line breaks, so pass ``multi_line=False`` for
+    very large files that have none.
     """
     parsed = spark.read.options(**_DIALECT).csv(
         path,

@@ -1,4 +1,4 @@
-"""File layouts that let a lookup skip most of a table, where a database would use an index."""
+"""File layouts that speed up lookups and joins, where a database would use an index."""
 
 from __future__ import annotations
 
@@ -25,6 +25,16 @@ def write_clustered(
     return target.write(ranges, partition_by=folders)
 
 
+def write_bucketed(rows: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:
+    """Store a new catalog table at ``path``, with one sorted file for each bucket of ``key``.
+
+    Tables with the same key and number of buckets are joined and grouped on it without a shuffle.
+    """
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, format="parquet", path=path)
+    return rows.sparkSession.table(name)
+
+
 def shelf_of(key: Column, shelves: int) -> Column:
     """The folder of a key that has too many values for a folder each. Constant for a literal."""
     return F.pmod(F.xxhash64(key), F.lit(shelves)).cast("int")

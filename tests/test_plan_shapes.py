@@ -4,7 +4,10 @@ import re
 
 import pytest
 
+from starmart.model import CREATURES, FACTS, LINKS
+from starmart.plans.access_paths import colocate_by_creature
 from starmart.queries import all_queries
+from tests.support import creature, fact, link, rows_of, star_of
 
 QUERIES = all_queries()
 
@@ -89,6 +92,17 @@ def test_calls_of_the_type_function_share_their_scan(plan_of):
     assert "ReusedExchange" in plan_of("type_summary_function", run=True)
 
 
+def test_colocated_tables_are_joined_without_a_shuffle(spark, warehouse, as_on_a_cluster, capsys):
+    rows = {CREATURES: [creature(1)], FACTS: [fact(1)], LINKS: [link(1, 1), link(1, 2)]}
+    warehouse.replace(star_of(spark, rows).frames())
+    star = colocate_by_creature(warehouse, buckets=4)
+    links = star[LINKS].groupBy("creature_id").count()
+    joined = star[CREATURES].join(star[FACTS], "creature_id").join(links, "creature_id")
+    joined.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert rows_of(joined, "name", "stat_total", "count") == [("creature-1", 300, 2)]
+
+
 def test_fact_lookups_prune_folders(plan_of):
     filters = re.findall(r"PartitionFilters: (.*)", plan_of("fact_layout_lookup"))
     pruned_by = [set(re.findall(r"(\w+)#\d+L = \d+", text)) for text in filters]

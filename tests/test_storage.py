@@ -70,7 +70,7 @@ def test_a_warehouse_is_found_again_from_its_folder_alone(spark, tmp_path):
 
 def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
-    for row_groups in (1, cores):
+    for row_groups in {1, cores}:
         rows = spark.range(0, ROWS_WORTH_SPREADING * row_groups, 1, row_groups)
         rows.toDF("stat_id").write.parquet(f"{tmp_path}/{row_groups}/{FACTS.name}.parquet")
         table = read_on_all_cores(spark, f"{tmp_path}/{row_groups}", FACTS)
