@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             print(f"{name:26} {query.__doc__}")
         return
 
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         result = args.job(build_session(args.master), args)
     except RefreshRefused as refusal:

@@ -6,12 +6,14 @@ its fact take their key from the staged row, and names are resolved against smal
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.frames import union_labelled
 from starmart.functions.conversion import to_integer
 from starmart.functions.logic import any_of, first_label
 from starmart.functions.text import has_item_longer_than, is_blank, list_items, trimmed
@@ -22,10 +24,13 @@ from starmart.model import (
     FACTS,
     FLAGS,
     GENERATIONS,
+    INCOMING,
     LINKS,
     MEASURES,
+    OFFER_ID,
     SIZES,
     STAGED_COLUMNS,
+    STAGING,
     STATS,
     TYPE_SLOTS,
     TYPES,
@@ -42,6 +47,7 @@ from starmart.operators.screening import (
     valid_rows,
     with_defaults,
 )
+from starmart.spec import Table
 
 _TYPE_NAME = TYPES.field("type_name")
 _ABILITY_NAME = ABILITIES.field("ability_name")
@@ -58,6 +64,24 @@ NAME_FEEDS = {
 FEEDS = CREATURE_FEEDS | MEASURE_FEEDS | NAME_FEEDS
 
 
+def defaulted_values(
+    staging: DataFrame, offers: Mapping[Table, DataFrame], load_time: datetime | None = None
+) -> DataFrame:
+    """For every staged and offered row, its columns that have a default, with that applied.
+
+    All missing stamps get the same load time, by default the current time.
+    """
+    load_time = load_time or datetime.now()
+
+    def filled(rows: DataFrame, row_id: str, target: Table) -> DataFrame:
+        shown = (field.name for field in target.fields if field.default)
+        return with_defaults(rows, target, load_time).select(F.col(row_id).alias("row_id"), *shown)
+
+    tables = {INCOMING[t].name: filled(rows, OFFER_ID, t) for t, rows in offers.items()}
+    tables[STAGING.name] = filled(staging, "raw_id", STAGING)
+    return union_labelled(tables, "table_name")
+
+
 def typed_rows(staging: DataFrame) -> DataFrame:
     """Each staged row's number, name, measures and flags, with the count of ``failed_values``.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import datetime
@@ -32,6 +33,8 @@ from starmart.sources.snapshots import Snapshots
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import Table
 
+_log = logging.getLogger(__name__)
+
 
 class RefreshRefused(RuntimeError):
     """The new model is not fit to be published. The earlier one is still in place."""
@@ -69,6 +72,7 @@ class Refresh:
 
     def run(self) -> Star:
         """Take all the steps that are left, and return the published model."""
+        _log.info("Refreshing %s under the build id %s", self.warehouse.root, self.build_id)
         screened = self.screen()
         self.build_dimensions(screened)
         self.build_facts(screened)

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans import insights, learning
 from starmart.queries.inputs import new_output
+from starmart.sources.snapshots import Snapshots
 from starmart.sources.tables import read_star
 
 
-def creature_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the star as one readable row per creature, for reporting tools."""
-    return new_output(spark, "export").write(insights.wide_creatures(read_star(spark, data_dir)))
+def creature_wide_export(
+    spark: SparkSession, data_dir: str, folder: str | None = None
+) -> DataFrame:
+    """Write or replace an export with one readable row per creature, for reporting tools."""
+    export = Snapshots(spark, folder) if folder else new_output(spark, "export")
+    return export.write(insights.wide_creatures(read_star(spark, data_dir)))
 
 
 def power_cube(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,29 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from starmart.frames import union_labelled
-from starmart.model import (
-    ABILITIES,
-    BANDS,
-    CREATURES,
-    FLAGS,
-    GENERATIONS,
-    INCOMING,
-    LINKS,
-    STAGING,
-    TYPES,
-)
+
+from starmart.model import ABILITIES, BANDS, CREATURES, FLAGS, GENERATIONS, LINKS, STAGING, TYPES
 from starmart.operators.dimensions import build_members
 from starmart.operators.numbering import number_rows
-from starmart.operators.screening import with_defaults
 from starmart.plans import modelling
 from starmart.queries.inputs import LOAD_TIME, new_output
 from starmart.sources.scratch import run_folder
 from starmart.sources.snapshots import write_each
-from starmart.sources.tables import read_on_all_cores, read_star, read_table
-from starmart.spec import Table
+from starmart.sources.tables import read_offers, read_on_all_cores, read_star, read_table
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,15 +22,8 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give missing flags and stamps their defaults, in staging and in the offered rows."""
-
-    def filled(source: Table, target: Table) -> DataFrame:
-        rows = with_defaults(read_table(spark, data_dir, source), target, LOAD_TIME)
-        defaulted = (field.name for field in target.fields if field.default)
-        return rows.select(F.col(*source.primary_key).alias("row_id"), *defaulted)
-
-    sources = {STAGING: STAGING, **INCOMING}
-    tables = {source.name: filled(source, target) for target, source in sources.items()}
-    rows = union_labelled(tables, "table_name")
+    staging, offers = read_table(spark, data_dir, STAGING), read_offers(spark, data_dir)
+    rows = modelling.defaulted_values(staging, offers, LOAD_TIME)
     return rows.select("table_name", "row_id", *FLAGS, "is_hidden", "loaded_at")
 
 

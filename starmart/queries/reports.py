@@ -9,9 +9,9 @@ from starmart.sources.scratch import run_folder
 from starmart.sources.tables import read_star
 
 
-def analysis_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all fourteen standard reports from one state of the model, and list their sizes."""
-    return reports.write_reports(read_star(spark, data_dir), run_folder(spark, "reports"))
+def analysis_report_run(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write or replace all fourteen standard reports, and list their sizes."""
+    return reports.write_reports(read_star(spark, data_dir), folder or run_folder(spark, "reports"))
 
 
 def global_summary(spark: SparkSession, data_dir: str) -> DataFrame:

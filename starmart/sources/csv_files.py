@@ -36,7 +36,7 @@ class Delivery(NamedTuple):
     """The records of some CSV files.
 
     ``rows`` has ``row_no``, from 1 in order of file and record, and then the text columns.
-    ``rejected`` has the ``file_name`` and ``body`` of each record that isn't well formed.
+    ``rejected`` has the ``file_name``, ``body`` and ``reason`` of each malformed record.
     """
 
     rows: DataFrame
@@ -53,6 +53,12 @@ def is_well_formed(body: str, fields: int) -> Column:
     return F.col(body).rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{fields - 1}}}\z")
 
 
+def with_reason(rejected: DataFrame) -> DataFrame:
+    """Add the ``reason`` why each ``body`` was rejected: 'field_count' or 'bad_quoting'."""
+    is_fields = F.col("body").rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
+    return rejected.withColumn("reason", F.when(is_fields, "field_count").otherwise("bad_quoting"))
+
+
 def split_fields(body: str) -> Column:
     """The unquoted fields of one well-formed record.
 
@@ -90,10 +96,9 @@ def read_csv_files(
     }
     records = materialize(parsed.withColumns(place), "parsed-csv")
     accepted = records.where(F.col("body").isNull()).drop("body")
-    return Delivery(
-        rows=number_rows(accepted, list(place), "row_no").select("row_no", *columns),
-        rejected=records.where(F.col("body").isNotNull()).select("file_name", "body"),
-    )
+    rejected = records.where(F.col("body").isNotNull()).select("file_name", "body")
+    rows = number_rows(accepted, list(place), "row_no")
+    return Delivery(rows.select("row_no", *columns), with_reason(rejected))
 
 
 def read_csv_records(records: DataFrame, columns: Sequence[str], folder: str) -> Delivery:
@@ -115,4 +120,5 @@ def read_csv_records(records: DataFrame, columns: Sequence[str], folder: str) ->
         folder, schema=text_schema([POSITION, *columns]), multiLine=True, lineSep="\n"
     )
     rows = close_gaps(parsed.withColumn(POSITION, F.col(POSITION).cast("long")), "row_no")
-    return Delivery(rows.select("row_no", *columns), data.where(~well_formed).distinct())
+    rejected = data.where(~well_formed).distinct()
+    return Delivery(rows.select("row_no", *columns), with_reason(rejected))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -16,6 +17,7 @@ from starmart.sources.tables import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_log = logging.getLogger(__name__)
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
@@ -38,7 +40,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder, used by no other run, for the outputs of a job."""
-    return f"{shared_folder(spark)}/starmart/{label}-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/starmart/{label}-{uuid.uuid4().hex}"
+    _log.info("Outputs go to %s", folder)
+    return folder
 
 
 def temporary_folder(spark: SparkSession, label: str) -> str:

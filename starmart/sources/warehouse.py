@@ -9,6 +9,7 @@ were, and a session without a lasting metastore finds them again through the rel
 from __future__ import annotations
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Mapping
@@ -25,6 +26,8 @@ from starmart.spec import Table
 
 _RELEASE = "release-"
 
+_log = logging.getLogger(__name__)
+
 
 class Warehouse:
     """A warehouse with one writer at a time. ``prefix`` keeps its layers apart in the catalog."""
@@ -115,6 +118,7 @@ class Warehouse:
         path = f"{self.root}/releases/{_RELEASE}{latest + 1:08d}"
         files.write_text(self.spark, path, json.dumps(release, indent=2))
         self._register(paths)
+        _log.info("Published %s in %s", ", ".join(table.name for table in paths), path)
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace the contents of tables, which the new contents may be computed from."""

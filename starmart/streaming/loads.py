@@ -31,7 +31,7 @@ from starmart.operators.screening import BROKEN_RULES, invalid_rows, valid_rows
 from starmart.operators.upsert import newest
 from starmart.plans import modelling
 from starmart.plans.maintenance import FACT_KEY, FACT_VERSION, screen_stats
-from starmart.sources.csv_files import is_well_formed, split_fields
+from starmart.sources.csv_files import is_well_formed, split_fields, with_reason
 from starmart.sources.scratch import materialize
 from starmart.spec import Table
 from starmart.streaming.job import LARGE_STATE, StreamJob
@@ -68,7 +68,7 @@ class CsvLanding(StreamJob):
             .withColumn("fields", split_fields("body"))
             .selectExpr("*", *fields, "delivered_at AS loaded_at")
         )
-        rejected = records.where("NOT well_formed").select(CSV_RECORDS.columns)
+        rejected = with_reason(records.where("NOT well_formed").select(CSV_RECORDS.columns))
         with self._outputs.writing(batch_id) as write:
             run_together(
                 self.spark,
@@ -82,8 +82,8 @@ class CsvLanding(StreamJob):
         return self._outputs.read("staging", self._LANDED)
 
     def quarantine(self) -> DataFrame:
-        """The rejected records, with their bodies."""
-        return self._outputs.read("quarantine", CSV_RECORDS.schema)
+        """The rejected records, each with its ``body`` and the ``reason``."""
+        return self._outputs.read("quarantine", CSV_RECORDS.schema.add("reason", TEXT))
 
 
 class ModelLoad(StreamJob):

@@ -52,11 +52,12 @@ def test_any_text_survives_splitting_a_record(spark):
     assert rows_of(split) == [(number, list(row)) for number, row in enumerate(rows)]
 
 
-def test_a_very_long_field_full_of_quotes(spark, tmp_path):
+def test_very_long_records(spark, tmp_path):
     long = 'a "b",\n' * 200_000
-    records = as_records(spark, ["header", f"1,{csv_field(long)},3"])
+    records = as_records(spark, ["header", f"1,{csv_field(long)},3", '"a",' * 200_000])
     delivery = read_csv_records(records, COLUMNS, str(tmp_path / "csv"))
     assert rows_of(delivery.rows) == [(1, "1", long, "3")]
+    assert rows_of(delivery.rejected, "record_no", "reason") == [(2, "field_count")]
 
 
 def test_landing_quarantines_and_stamps_with_one_current_time(spark, tmp_path, warehouse):
@@ -70,7 +71,10 @@ def test_landing_quarantines_and_stamps_with_one_current_time(spark, tmp_path, w
     earliest, latest = staging.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     assert started <= earliest == latest <= datetime.now()
     rejected = warehouse.quarantine(CSV_RECORDS).read()
-    assert rows_of(rejected) == [("f.csv", 2, '"unclosed'), ("f.csv", 4, "too,few")]
+    assert rows_of(rejected) == [
+        ("f.csv", 2, '"unclosed', "bad_quoting"),
+        ("f.csv", 4, "too,few", "field_count"),
+    ]
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
@@ -88,7 +92,7 @@ def test_delivered_files_are_numbered_by_name_and_place(spark, tmp_path, line_en
         (2, "2", "two\nlines", " z "),
         *((number, str(number), None, None) for number in range(3, 60)),
     ]
-    rejected = [(path.rpartition("/")[2], body) for path, body in rows_of(delivery.rejected)]
+    rejected = [(path.rpartition("/")[2], body) for path, body, _ in rows_of(delivery.rejected)]
     assert rejected == [("1.csv", "# note"), ("2.csv", "one,too,many,here")]
 
 

@@ -154,6 +154,12 @@ def test_a_second_run_replaces_the_reports(spark, tmp_path):
     assert Snapshots(spark, f"{tmp_path}/global_summary").read().first().creatures == 1
 
 
+def test_a_second_export_replaces_the_first(spark, sample_dir, empty_dir, tmp_path):
+    for data_dir, is_empty in ((sample_dir, False), (empty_dir, True)):
+        all_queries()["creature_wide_export"](spark, data_dir, folder=str(tmp_path))
+        assert Snapshots(spark, str(tmp_path)).read().isEmpty() == is_empty
+
+
 def test_queries_are_listed_and_run_by_name(spark, sample_dir, capsys):
     cli.main(["list"])
     listed = [line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines()]

@@ -59,7 +59,7 @@ def test_each_record_lands_once_with_a_rising_id(spark, folder, deliver):
     one, three = job.staging().orderBy("record_no").collect()
     assert 0 < one.raw_id < three.raw_id
     assert (one.habitat, three.habitat, three.name) == (None, "", "creature-3")
-    assert rows_of(job.quarantine()) == [record(2, "too,few")]
+    assert rows_of(job.quarantine()) == [(*record(2, "too,few"), "field_count")]
     assert not any(spark.conf.get(key, None) for key in LARGE_STATE)
 
 
