@@ -18,11 +18,11 @@ _HLL_PRECISION = 14
 # With sketches of this size a quantile is off by about a thousandth of the rows.
 _KLL_SIZE = 2_048
 # Sketches are merged in lanes first, so that no task merges one from every input partition.
-_PARTITIONS_PER_LANE = 512
+PARTITIONS_PER_LANE = 512
 
 
 def _in_lanes(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("_lane", F.floor(F.spark_partition_id() / _PARTITIONS_PER_LANE))
+    return rows.withColumn("_lane", F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE))
 
 
 def distinct_counts(rows: DataFrame, columns: Sequence[str], period: Column) -> DataFrame:
@@ -99,7 +99,8 @@ def quantiles(
         for name in measures
     )
     fractions = F.lit([percent / 100 for percent in percents])
-    values = F.kll_sketch_get_quantile_double(F.kll_merge_agg_double("sketch"), fractions)
+    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE)
+    values = F.kll_sketch_get_quantile_double(merged, fractions)
     return (
         _in_lanes(rows)
         .groupBy(group, "_lane")

@@ -1,4 +1,4 @@
-"""The quality audit of the staging table, and of the model beyond what its rules cover."""
+"""The quality audit of the staging table."""
 
 from __future__ import annotations
 
@@ -6,31 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
-from starmart.frames import row_counts, union_all
+from starmart.frames import union_all
 from starmart.functions.conversion import is_decimal, is_negative_decimal, to_integer
 from starmart.functions.exact import percent
 from starmart.functions.logic import any_of, first_label, holds
-from starmart.functions.text import is_blank, is_digits, trimmed
-from starmart.model import (
-    BANDS,
-    CREATURES,
-    FACTS,
-    LINKS,
-    NATURAL_KEY,
-    SIZES,
-    STAGED_COLUMNS,
-    STAGING,
-    STATS,
-    Star,
-)
+from starmart.functions.text import is_blank, is_digits
+from starmart.model import NATURAL_KEY, SIZES, STAGED_COLUMNS, STAGING
 from starmart.operators import duplicates
-from starmart.operators.bands import Bands
-from starmart.operators.constraints import failing
 from starmart.operators.profiling import missing_counts, non_digit_counts
-from starmart.operators.screening import BROKEN_RULES, invalid_rows
 from starmart.plans.cleaning import with_filled_habitat
-from starmart.plans.modelling import screen
-from starmart.sources.csv_files import is_well_formed
 from starmart.sources.snapshots import write_each
 from starmart.sources.warehouse import Warehouse
 
@@ -46,12 +30,6 @@ def figure_names(prefix: str, columns: tuple[str, ...]) -> dict[str, str]:
     return {f"{prefix}_{column.removeprefix('base_stat_')}": column for column in columns}
 
 
-def layer_row_counts(staging: DataFrame, star: Star) -> DataFrame:
-    """The sizes of the staging table, the creature dimension and the fact table."""
-    tables = {STAGING: staging, CREATURES: star[CREATURES], FACTS: star[FACTS]}
-    return row_counts({f"{t.layer}.{t.name}": rows for t, rows in tables.items()}, "table_name")
-
-
 def load_audit(staging: DataFrame) -> DataFrame:
     """Rows per load date, oldest first; rows without a stamp come last."""
     days = staging.groupBy(F.to_date("loaded_at").alias("load_day")).count()
@@ -156,13 +134,10 @@ def audit_staging(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
         duplicate_rows,
         range_violations,
     )
+    findings = {audit.__name__: audit(staging) for audit in audits}
     reports, _ = run_together(
         warehouse.spark,
-        lambda: write_each(
-            warehouse.spark,
-            warehouse.output("audit").folder,
-            {audit.__name__: audit(staging) for audit in audits},
-        ),
+        lambda: write_each(warehouse.spark, warehouse.folder("audit"), findings),
         lambda: warehouse.replace({STAGING: with_filled_habitat(staging)}),
     )
 
@@ -177,108 +152,3 @@ def audit_staging(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
         reports["range_violations"].agg(rows.alias("out_of_range")),
     ]
     return union_all(row.unpivot([], row.columns, "check_name", "findings") for row in figures)
-
-
-def delivery_audit(records: DataFrame) -> DataFrame:
-    """For each delivered file, what would land and what looks wrong with the upload.
-
-    Landing skips the header unread, so a file with its columns in another order shows only here.
-    """
-    is_header = F.ltrim("body", F.lit("\ufeff")) == ",".join(STAGED_COLUMNS)
-    distinct = records.groupBy(
-        "file_name",
-        "record_no",
-        "delivered_at",
-        is_header.alias("is_header"),
-        is_well_formed("body", len(STAGED_COLUMNS)).alias("well_formed"),
-    ).count()
-    figures = (
-        "min(delivered_at) AS delivered_at",
-        "bool_or(record_no = 0 AND is_header) AS header_matches",
-        "count_if(record_no != 0 AND well_formed) AS landed_records",
-        "count_if(record_no != 0 AND NOT well_formed) AS rejected_records",
-        "count_if(record_no != 0 AND is_header) AS repeated_headers",
-        "sum(count - 1) AS retried_records",
-        "max(record_no) + 1 - count(*) AS missing_records",
-    )
-    return distinct.groupBy("file_name").agg(*map(F.expr, figures))
-
-
-def quarantine_summary(staging: DataFrame, generations: DataFrame, bands: DataFrame) -> DataFrame:
-    """How many staged rows a refresh would quarantine for each column and problem.
-
-    ``only_problem_rows`` counts those that mending just this problem would let in.
-    """
-    invalid = invalid_rows(screen(staging, generations, Bands.read(bands)))
-    rules = invalid.select(
-        "raw_id", F.size(BROKEN_RULES).alias("problems"), F.explode(BROKEN_RULES).alias("rule")
-    )
-    return rules.groupBy(
-        F.substring_index("rule", ":", 1).alias("column_name"),
-        F.substring_index("rule", ":", -1).alias("problem"),
-    ).agg(
-        F.count("*").alias("affected_rows"),
-        F.count_if(F.col("problems") == 1).alias("only_problem_rows"),
-        F.min("raw_id").alias("first_raw_id"),
-    )
-
-
-def staging_model_diff(staging: DataFrame, star: Star) -> DataFrame:
-    """Compare the latest staged and stored row of each catalogue number and trimmed name."""
-    name = trimmed("name").alias("name")
-    staged = (
-        staging.select(
-            "raw_id",
-            to_integer("catalog_number").alias("catalog_number"),
-            name,
-            to_integer("base_stat_total").alias("total"),
-        )
-        .groupBy(*NATURAL_KEY)
-        .agg(F.max("raw_id").alias("raw_id"), F.max_by("total", "raw_id").alias("staged_total"))
-        .dropna(subset=NATURAL_KEY)
-    )
-    totals = star[FACTS].select("creature_id", F.col("stat_total").alias("stored_total"))
-    stored = (
-        star[CREATURES]
-        .groupBy("catalog_number", name)
-        .agg(F.max("creature_id").alias("creature_id"))
-        .dropna(subset=NATURAL_KEY)
-        .join(totals, "creature_id", "left")
-    )
-    status = first_label(
-        {
-            "new": F.isnull("creature_id"),
-            "absent": F.isnull("raw_id"),
-            "same": F.equal_null("staged_total", "stored_total"),
-        },
-        otherwise="changed",
-    )
-    return (
-        staged.join(stored, list(NATURAL_KEY), "full")
-        .select(*NATURAL_KEY, "raw_id", "creature_id", "staged_total", "stored_total")
-        .withColumn("status", status)
-    )
-
-
-def model_consistency(star: Star) -> DataFrame:
-    """One row per creature and ``issue``: the faults that the model's rules don't forbid."""
-    difference = F.col("stat_total") - sum(F.col(stat).cast("long") for stat in STATS)
-    faults = {
-        "total_mismatch": difference != 0,
-        "wrong_band": ~holds(F.expr("stat_total BETWEEN stat_min AND stat_max")),
-        "equal_types": F.col("type_1_id") == F.col("type_2_id"),
-    }
-    faulty = failing(star[FACTS].join(star[BANDS], "band_id", "left"), faults, "issue")
-    shown = F.when(F.col("issue") == "total_mismatch", difference).alias("difference")
-
-    def lacking(rows: DataFrame, issue: str) -> DataFrame:
-        lonely = star[CREATURES].join(rows, "creature_id", "left_anti")
-        return lonely.select("creature_id", F.lit(issue).alias("issue"))
-
-    return union_all(
-        [
-            faulty.select("creature_id", "issue", shown),
-            lacking(star[FACTS], "no_fact"),
-            lacking(star[LINKS], "no_ability"),
-        ]
-    )

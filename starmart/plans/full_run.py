@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
-from starmart.plans import audit, publishing, reports
+from starmart.plans import audit, publishing, reconciliation, reports
 from starmart.plans.landing import land
 from starmart.plans.refresh import Refresh
 from starmart.sources.csv_files import Delivery
@@ -41,8 +41,8 @@ def load_and_analyse(
     run_together(
         warehouse.spark,
         lambda: write_audit("scorecard", audit.audit_staging(warehouse, staging)),
-        lambda: write_audit("layer_row_counts", audit.layer_row_counts(staging, star)),
-        lambda: reports.write_reports(star, warehouse.output("reports").folder),
+        lambda: write_audit("layer_row_counts", reconciliation.layer_row_counts(staging, star)),
+        lambda: reports.write_reports(star, warehouse.folder("reports")),
     )
     flagship = publishing.read_view(warehouse, "power_by_type")
     return flagship.orderBy(F.desc("mean_total"), "type_name")

@@ -1,17 +1,20 @@
-"""Land a CSV delivery in the staging table."""
+"""Check a CSV delivery and land it in the staging table."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
 from starmart.functions.logic import stamp
-from starmart.model import CSV_RECORDS, STAGING
-from starmart.sources.csv_files import Delivery
+from starmart.model import CSV_RECORDS, STAGED_COLUMNS, STAGING
+from starmart.sources.csv_files import Delivery, is_well_formed
 from starmart.sources.warehouse import Warehouse
 
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 def land(warehouse: Warehouse, delivery: Delivery, load_time: datetime | None = None) -> DataFrame:
     """Replace the staging table by the delivery's records, and return what it then holds.
@@ -27,3 +30,28 @@ def land(warehouse: Warehouse, delivery: Delivery, load_time: datetime | None =
         lambda: warehouse.replace({STAGING: staged}),
     )
     return warehouse.read(STAGING)
+
+
+def delivery_audit(records: DataFrame) -> DataFrame:
+    """For each delivered file, what would land and what looks wrong with the upload.
+
+    Landing skips the header unread, so a file with its columns in another order shows only here.
+    """
+    is_header = F.ltrim("body", F.lit(_BYTE_ORDER_MARK)) == ",".join(STAGED_COLUMNS)
+    distinct = records.groupBy(
+        "file_name",
+        "record_no",
+        "delivered_at",
+        is_header.alias("is_header"),
+        is_well_formed("body", len(STAGED_COLUMNS)).alias("well_formed"),
+    ).count()
+    figures = (
+        "min(delivered_at) AS delivered_at",
+        "bool_or(record_no = 0 AND is_header) AS header_matches",
+        "count_if(record_no != 0 AND well_formed) AS landed_records",
+        "count_if(record_no != 0 AND NOT well_formed) AS rejected_records",
+        "count_if(record_no != 0 AND is_header) AS repeated_headers",
+        "sum(count - 1) AS retried_records",
+        "max(record_no) + 1 - count(*) AS missing_records",
+    )
+    return distinct.groupBy("file_name").agg(*map(F.expr, figures))

@@ -6,6 +6,8 @@ a dimension that have no facts give no row.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -90,7 +92,7 @@ def count_and_means(*measures: str) -> list[Column]:
 
 def type_power(facts: DataFrame, types: DataFrame) -> DataFrame:
     """:func:`power_by_type` in no particular order. ``facts`` may be a stream."""
-    return facts.sparkSession.sql(POWER_BY_TYPE, facts=facts, types=types)
+    return _run_sql(POWER_BY_TYPE, {"facts": facts, "types": types})
 
 
 def global_summary(star: Star) -> DataFrame:
@@ -111,10 +113,8 @@ def power_by_type(star: Star) -> DataFrame:
 
 def power_by_generation(star: Star) -> DataFrame:
     """The number of facts and their mean, greatest and least total per generation."""
-    spark = star[FACTS].sparkSession
-    return _strongest_first(
-        spark.sql(POWER_BY_GENERATION, facts=star[FACTS], generations=star[GENERATIONS])
-    )
+    tables = {"facts": star[FACTS], "generations": star[GENERATIONS]}
+    return _strongest_first(_run_sql(POWER_BY_GENERATION, tables))
 
 
 def flag_category_summary(star: Star) -> DataFrame:
@@ -208,12 +208,8 @@ def top_with_types(star: Star, places: int = 50) -> DataFrame:
 
 def type_summary(star: Star, type_name: str | None = FEATURED_TYPE) -> DataFrame:
     """One row on the creatures of a type, named in any case. Equal slots count once."""
-    return star[FACTS].sparkSession.sql(
-        TYPE_SUMMARY.replace("{wanted}", "CAST(:wanted AS STRING)"),
-        args={"wanted": type_name},
-        facts=star[FACTS],
-        types=star[TYPES],
-    )
+    query = TYPE_SUMMARY.replace("{wanted}", "CAST(:wanted AS STRING)")
+    return _run_sql(query, {"facts": star[FACTS], "types": star[TYPES]}, wanted=type_name)
 
 
 def generation_share(star: Star) -> DataFrame:
@@ -265,6 +261,12 @@ def write_reports(star: Star, folder: str) -> DataFrame:
     return row_counts(map_together(spark, write, REPORTS), "report")
 
 
+def _run_sql(query: str, tables: Mapping[str, DataFrame], **args: object) -> DataFrame:
+    # Spark uncaches a DataFrame that it was given by name, so it is given a projection of each.
+    projections = {name: rows.select("*") for name, rows in tables.items()}
+    return tables["facts"].sparkSession.sql(query, args or None, **projections)
+
+
 def _strongest_first(report: DataFrame) -> DataFrame:
     return report.orderBy(F.desc("mean_total"), report.columns[0])
 

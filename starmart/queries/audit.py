@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.model import BANDS, CSV_RECORDS, GENERATIONS, STAGED_COLUMNS, STAGING
 from starmart.operators import profiling, sketches
-from starmart.plans import audit, cleaning
+from starmart.plans import audit, cleaning, landing, reconciliation
 from starmart.sources.tables import read_on_all_cores, read_star, read_table
 from starmart.sources.warehouse import Warehouse
 
@@ -22,7 +22,8 @@ def staging_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the sizes of the staging table, the creature dimension and the fact table."""
-    return audit.layer_row_counts(read_table(spark, data_dir, STAGING), read_star(spark, data_dir))
+    staging = read_table(spark, data_dir, STAGING)
+    return reconciliation.layer_row_counts(staging, read_star(spark, data_dir))
 
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,21 +89,21 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each delivered file: its header, and its rejected, retried and missing records."""
-    return audit.delivery_audit(read_table(spark, data_dir, CSV_RECORDS))
+    return landing.delivery_audit(read_table(spark, data_dir, CSV_RECORDS))
 
 
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, before a refresh, which problems would keep how many staged rows out of the model."""
     inputs = (read_table(spark, data_dir, table) for table in (STAGING, GENERATIONS, BANDS))
-    return audit.quarantine_summary(*inputs)
+    return reconciliation.quarantine_summary(*inputs)
 
 
 def staging_model_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell which creatures of a delivery are new, changed or the same, and which it lacks."""
     staging = read_table(spark, data_dir, STAGING)
-    return audit.staging_model_diff(staging, read_star(spark, data_dir))
+    return reconciliation.staging_model_diff(staging, read_star(spark, data_dir))
 
 
 def model_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find wrong totals and bands, doubled types, and creatures without facts or abilities."""
-    return audit.model_consistency(read_star(spark, data_dir))
+    return reconciliation.model_consistency(read_star(spark, data_dir))

@@ -65,9 +65,13 @@ class Warehouse:
         """The catalog's name for a table."""
         return f"{self.layer(table.layer)}.{table.name}"
 
+    def folder(self, *path: str) -> str:
+        """A path under the root."""
+        return "/".join((self.root, *path))
+
     def output(self, *path: str) -> Snapshots:
         """A dataset that is kept beside the tables, such as a report."""
-        return Snapshots(self.spark, "/".join((self.root, *path)))
+        return Snapshots(self.spark, self.folder(*path))
 
     def versions(self, table: Table) -> Snapshots:
         """Where new contents of a table are written before they are published."""
@@ -82,8 +86,8 @@ class Warehouse:
         releases = self._releases()
         if not releases:
             return {}
-        paths = json.loads(files.read_text(self.spark, f"{self.root}/releases/{releases[-1]}"))
-        return {t: f"{self.root}/{paths[t.name]}" for t in WAREHOUSE_TABLES if t.name in paths}
+        paths = json.loads(files.read_text(self.spark, self.folder("releases", releases[-1])))
+        return {t: self.folder(paths[t.name]) for t in WAREHOUSE_TABLES if t.name in paths}
 
     def read(self, table: Table) -> DataFrame:
         """A published table, by its qualified name."""
@@ -112,10 +116,13 @@ class Warehouse:
 
     def publish(self, paths: Mapping[Table, str]) -> None:
         """Make written folders under the root the current contents of their tables."""
+        for path in paths.values():
+            if not path.startswith(f"{self.root}/"):
+                raise ValueError(f"{path} lies outside the warehouse {self.root}")
         current = {**self.published(), **paths}
         release = {t.name: path.removeprefix(f"{self.root}/") for t, path in current.items()}
         latest = max((int(name.removeprefix(_RELEASE)) for name in self._releases()), default=0)
-        path = f"{self.root}/releases/{_RELEASE}{latest + 1:08d}"
+        path = self.folder("releases", f"{_RELEASE}{latest + 1:08d}")
         files.write_text(self.spark, path, json.dumps(release, indent=2))
         self._register(paths)
         _log.info("Published %s in %s", ", ".join(table.name for table in paths), path)
@@ -129,7 +136,7 @@ class Warehouse:
         rows.to(table.schema).write.insertInto(self.qualified(table))
 
     def _releases(self) -> list[str]:
-        return files.list_names(self.spark, f"{self.root}/releases", _RELEASE)
+        return files.list_names(self.spark, self.folder("releases"), _RELEASE)
 
     def _register(self, paths: Mapping[Table, str]) -> None:
         catalog = self.spark.catalog

@@ -7,7 +7,7 @@ import pytest
 
 from starmart.model import BANDS, CREATURES, FACTS, GENERATIONS, LINKS, MODEL_TABLES, STAGING
 from starmart.operators.bands import OverlappingBands
-from starmart.plans import audit, modelling
+from starmart.plans import modelling, reconciliation
 from starmart.plans.refresh import Refresh, RefreshRefused
 from starmart.sources.warehouse import Warehouse
 from tests.support import LOOKUPS, NOON, frame, rows_of, staged
@@ -101,7 +101,7 @@ def test_the_quarantine_can_be_foreseen(spark):
     totals = [staged(6, base_stat_total="400"), staged(7, base_stat_total="501")]
     staging = frame(spark, STAGING, [*ROWS[:4], *totals])
     generations = frame(spark, GENERATIONS, LOOKUPS[GENERATIONS])
-    assert rows_of(audit.quarantine_summary(staging, generations, overlapping)) == [
+    assert rows_of(reconciliation.quarantine_summary(staging, generations, overlapping)) == [
         ("base_stat_total", "not_in_one_band", 2, 2, 6),
         ("height_m", "overflow", 1, 0, 3),
         ("hp", "out_of_range", 2, 1, 3),

@@ -7,6 +7,7 @@ from starmart.model import BANDS, CREATURES, FACTS, GENERATIONS, STAGED_COLUMNS,
 from starmart.plans import reports
 from starmart.queries import all_queries
 from starmart.sources.snapshots import Snapshots
+from starmart.sources.tables import read_star
 from starmart.sources.warehouse import Warehouse
 from tests.support import LOOKUPS, csv_body, fact, rows_of, staged, star_of, write_tables
 
@@ -148,6 +149,25 @@ def test_loading_again_leaves_the_same_model_whether_refused_or_not(loaded, load
     assert rows_of(loaded.read(CREATURES)) == creatures
 
 
+def test_types_that_agree_to_two_places_share_a_rank(spark):
+    totals = {1: [401] + [400] * 299, 2: [401] + [400] * 249, 3: [399]}
+    pairs = ((type_id, total) for type_id in totals for total in totals[type_id])
+    facts = [fact(i, type_1_id=t, stat_total=total) for i, (t, total) in enumerate(pairs)]
+    ranking = reports.type_ranking(star_of(spark, {FACTS: facts}))
+    assert rows_of(ranking, "type_rank", "type_name") == [(1, "Ember"), (1, "Moss"), (3, "Dragon")]
+
+
+@pytest.mark.parametrize("name", ["power_by_type", "power_by_generation", "type_summary"])
+def test_reports_written_in_sql_leave_the_callers_cache_alone(spark, sample_dir, name):
+    star = read_star(spark, sample_dir)
+    facts = star[FACTS].cache()
+    try:
+        reports.REPORTS[name](star)
+        assert facts.storageLevel.useMemory
+    finally:
+        facts.unpersist()
+
+
 def test_a_second_run_replaces_the_reports(spark, tmp_path):
     for facts in ([fact(1), fact(2)], [fact(1)]):
         reports.write_reports(star_of(spark, {FACTS: facts}), str(tmp_path))

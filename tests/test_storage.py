@@ -79,6 +79,11 @@ def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
         assert table.sameSemantics(as_stored) == (2 * row_groups >= cores)
 
 
+def test_a_folder_outside_the_warehouse_cannot_be_published(warehouse, sample_dir):
+    with pytest.raises(ValueError, match="outside the warehouse"):
+        warehouse.publish({TYPES: f"{sample_dir}/{TYPES.name}.parquet"})
+
+
 def test_a_prefix_cannot_carry_sql(spark, tmp_path):
     with pytest.raises(ValueError, match="prefix"):
         Warehouse(spark, str(tmp_path), "x; DROP TABLE y")
