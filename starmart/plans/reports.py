@@ -262,9 +262,9 @@ def write_reports(star: Star, folder: str) -> DataFrame:
 
 
 def _run_sql(query: str, tables: Mapping[str, DataFrame], **args: object) -> DataFrame:
-    # Spark uncaches a DataFrame that it was given by name, so it is given a projection of each.
-    projections = {name: rows.select("*") for name, rows in tables.items()}
-    return tables["facts"].sparkSession.sql(query, args or None, **projections)
+    # Spark uncaches a DataFrame that it is given by name. A filter that keeps all rows shields it.
+    shielded = {name: rows.where("true") for name, rows in tables.items()}
+    return tables["facts"].sparkSession.sql(query, args or None, **shielded)
 
 
 def _strongest_first(report: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.types import StructType
 
 from starmart.model import BANDS, CSV_RECORDS, FACTS, GENERATIONS, INCOMING, STAGING, TYPES
+from starmart.plans.integrity import rule_report
 from starmart.plans.modelling import read_back
 from starmart.streaming.backfill import read_inbox
 from starmart.streaming.job import LARGE_STATE
@@ -63,7 +64,7 @@ def test_each_record_lands_once_with_a_rising_id(spark, folder, deliver):
     assert not any(spark.conf.get(key, None) for key in LARGE_STATE)
 
 
-def test_the_model_grows_and_keeps_the_ids_it_gave(spark, folder, deliver):
+def test_the_model_grows_and_keeps_the_ids_it_gave(spark, folder, deliver, warehouse):
     job = ModelLoad(spark, folder, *(frame(spark, t, LOOKUPS[t]) for t in (GENERATIONS, BANDS)))
     deliver(job, STAGING, [staged(1, abilities="grow"), staged(2, hp="0", type_1="Alloy")])
     assert rows_of(job.star()[TYPES]) == [(1, "Moss")]
@@ -74,6 +75,9 @@ def test_the_model_grows_and_keeps_the_ids_it_gave(spark, folder, deliver):
     assert loaded == [(1, "Moss", None, 1), (3, "Moss", "Ember", 2)]
     assert rows_of(job.quarantine(), "raw_id", "broken_rules") == [(2, ["hp:out_of_range"])]
 
+    warehouse.replace(job.star().frames())
+    assert rule_report(warehouse.star()).where("violations > 0").isEmpty()
+
 
 def test_late_stats_never_replace_newer_ones(spark, folder, deliver):
     def offer(offer_id, creature_id, **changes):
