@@ -51,6 +51,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
 
 
-def partitions_to_hold(table: DataFrame) -> int:
-    """As many partitions as a stored table has splits, and at least one for each core."""
-    return max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)
+def partitions_for(table: DataFrame) -> int:
+    """One partition per split of a stored table or per core, up to the shuffle partitions."""
+    useful = max(table.rdd.getNumPartitions(), table.sparkSession.sparkContext.defaultParallelism)
+    return min(useful, shuffle_partitions(table))

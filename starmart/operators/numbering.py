@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import hot_key_test, null_safe_join
+from starmart.operators.skew import HotKeys, null_safe_join
 from starmart.sources.scratch import materialize
 
 POSITION = "_position"
@@ -56,12 +56,12 @@ def number_within_groups(rows: DataFrame, keys: Sequence[str], order: str, name:
     A window would sort each group in one task, so hot groups are sorted in ranges instead.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(order)).cast("long")
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    hot_keys = HotKeys.find(rows, keys)
+    if not hot_keys:
         return rows.withColumn(name, place)
 
-    hot = number_rows(rows.where(is_hot), [*keys, order], name)
+    hot = number_rows(rows.where(hot_keys.is_hot()), [*keys, order], name)
     starts = materialize(hot.groupBy(*keys).agg(F.min(name).alias("_start")), "group-starts")
     hot = null_safe_join(hot, starts, keys, "inner")
     hot = hot.withColumn(name, F.col(name) - F.col("_start") + 1).drop("_start")
-    return rows.where(~is_hot).withColumn(name, place).unionByName(hot)
+    return rows.where(~hot_keys.is_hot()).withColumn(name, place).unionByName(hot)

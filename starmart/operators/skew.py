@@ -7,6 +7,8 @@ case here, rows joined to a summary of their own keys, is not of that kind, so i
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,27 +18,51 @@ from starmart.functions.logic import all_of
 
 HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
-SALTS_PER_PARTITION = 4
+SALTS_PER_PARTITION = 8
 
 _SIGHTINGS_OF_A_HOT_KEY = 20
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A predicate for the heaviest keys of about ``HOT_KEY_ROWS`` rows or more; None if none is.
+@dataclass(frozen=True)
+class HotKeys:
+    """The heaviest keys of a table, by a hash of each, with how often a sample showed it.
 
-    The keys are found in a sample. That decides only how work is spread, never what a result
-    holds. A key that misses the list has at most a thousandth of the rows.
+    They decide only how work is spread, never what a result holds. False if there are none.
     """
-    fingerprint = F.xxhash64(*keys)
-    heaviest = (
-        rows.sample(min(1.0, _SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS), seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
-        .count()
-        .where(F.col("count") >= min(_SIGHTINGS_OF_A_HOT_KEY, HOT_KEY_ROWS))
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
-    )
-    return fingerprint.isin([key.fingerprint for key in heaviest]) if heaviest else None
+
+    fingerprint: Column
+    sightings: dict[int, int]
+
+    @classmethod
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+        """The keys of about ``HOT_KEY_ROWS`` rows or more.
+
+        One that ``MAX_HOT_KEYS`` heavier ones keep off the list has too small a share to matter.
+        """
+        fingerprint = F.xxhash64(*keys)
+        heaviest = (
+            rows.sample(min(1.0, _SIGHTINGS_OF_A_HOT_KEY / HOT_KEY_ROWS), seed=0)
+            .groupBy(fingerprint)
+            .count()
+            .where(F.col("count") >= min(_SIGHTINGS_OF_A_HOT_KEY, HOT_KEY_ROWS))
+            .orderBy(F.desc("count"))
+            .take(MAX_HOT_KEYS)
+        )
+        return cls(fingerprint, dict(heaviest))
+
+    def __bool__(self) -> bool:
+        return bool(self.sightings)
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the keys."""
+        return self.fingerprint.isin(list(self.sightings))
+
+    def salts(self, in_all: int) -> Column:
+        """A row's number of salts: its hot key's share of ``in_all``, or 1 for any other key."""
+        per_sighting = in_all / sum(self.sightings.values())
+        shares = (f"{key}L, {ceil(seen * per_sighting)}" for key, seen in self.sightings.items())
+        by_key = F.expr(f"map({', '.join(shares)})")
+        return F.when(self.is_hot(), by_key[self.fingerprint]).otherwise(1)
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -52,12 +78,13 @@ def salted_join(
     """:func:`null_safe_join` of ``rows`` to a frame that has at most one row for each key.
 
     The rows of a hot key are dealt over many tasks by ``row_id``, and its partner is copied to
-    each of them. ``rows`` is read twice, so it should be cheap to compute.
+    each of them; all copies together come to a few per shuffle partition. ``rows`` is read twice,
+    so it should be cheap to compute.
     """
-    is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
+    hot_keys = HotKeys.find(rows, keys)
+    if not hot_keys:
         return null_safe_join(rows, per_key, keys, how)
-    salts = F.when(is_hot, SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    salts = hot_keys.salts(SALTS_PER_PARTITION * shuffle_partitions(rows))
     dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return null_safe_join(dealt, copied, [*keys, "_salt"], how).drop("_salt")

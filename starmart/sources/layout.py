@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.frames import partitions_to_hold
+from starmart.frames import partitions_for
 from starmart.sources.snapshots import Snapshots
 
 
@@ -21,7 +21,7 @@ def write_clustered(
     value that holds much of the table is written by many tasks.
     """
     keys = [*folders, *order]
-    ranges = rows.repartitionByRange(partitions_to_hold(rows), *keys).sortWithinPartitions(*keys)
+    ranges = rows.repartitionByRange(partitions_for(rows), *keys).sortWithinPartitions(*keys)
     return target.write(ranges, partition_by=folders)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starmart.frames import partitions_to_hold
+from starmart.frames import partitions_for
 from starmart.sources import files
 from starmart.sources.scratch import temporary_folder
 from starmart.sources.tables import write_parquet
@@ -36,7 +36,7 @@ def backfill(rows: DataFrame, open_job: Callable[[], Job], instalments: int = 3)
     folder = temporary_folder(spark, "backfill")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
     in_turn = rows.withColumn("instalment", F.monotonically_increasing_id() % instalments)
-    partitions = partitions_to_hold(write_parquet(in_turn, waiting, partition_by=["instalment"]))
+    partitions = partitions_for(write_parquet(in_turn, waiting, partition_by=["instalment"]))
 
     files.make_folder(spark, inbox)
     for number, name in enumerate(files.list_names(spark, waiting, "instalment=")):

@@ -13,7 +13,7 @@ from starmart.operators.bands import Band, Bands, OverlappingBands
 from starmart.operators.dimensions import merge_members
 from starmart.operators.numbering import number_rows, number_within_groups
 from starmart.operators.ranking import leaders, leaders_with_partner, rank_scores
-from starmart.operators.skew import hot_key_test, null_safe_join, salted_join
+from starmart.operators.skew import HotKeys, null_safe_join, salted_join
 from starmart.operators.upsert import newest, upsert
 from tests.brute_force import least_connected
 from tests.support import frame, rows_of
@@ -34,9 +34,15 @@ def largest_share(rows):
 
 def test_only_heavy_keys_are_hot(spark):
     rows = skewed(spark)
-    hot = rows.where(hot_key_test(rows, ["key"])).select("key").distinct()
+    hot = rows.where(HotKeys.find(rows, ["key"]).is_hot()).select("key").distinct()
     assert rows_of(hot) == [(-1,), (None,)]
-    assert hot_key_test(rows, ["id"]) is None
+    assert not HotKeys.find(rows, ["id"])
+
+
+def test_hot_keys_share_their_salts_by_weight(spark, hot_keys):
+    rows = frame(spark, "key int", [(1,)] * 30 + [(2,)] * 10 + [(3,)])
+    salts = HotKeys.find(rows, ["key"]).salts(in_all=8)
+    assert rows_of(rows.distinct(), "key", salts) == [(1, 6), (2, 2), (3, 1)]
 
 
 def test_a_salted_join_spreads_hot_keys(spark):

@@ -11,7 +11,8 @@ from starmart.sources.tables import read_star
 from starmart.sources.warehouse import Warehouse
 from tests.support import LOOKUPS, csv_body, fact, rows_of, staged, star_of, write_tables
 
-# Both sides of every band's edge, a repeat, equal type slots, and a creature with two flags.
+# Made up for the tests: both sides of every band's edge, a repeat, equal type slots, and a creature
+# with two flags.
 _COLUMNS = ("name", "type_1", "type_2", "hp", "attack", "speed", "base_stat_total", "height_m")
 _CATALOGUE = [
     ("ana", "Grass", None, "55", "55", "55", "330", "0.70", "grow", {"is_baby": "True"}),
