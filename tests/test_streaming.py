@@ -126,6 +126,23 @@ def test_power_by_type_is_current_after_every_batch(spark, folder, deliver):
     assert rows_of(job.report(), "creatures", "mean_total") == [(3, 300.33)]
 
 
+def test_with_an_interval_a_job_keeps_running(spark, folder, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    job = LoadAudit(spark, folder)
+    query = job.start(read_inbox(spark, str(inbox), STAGING.schema), interval="200 milliseconds")
+    try:
+        for number in (1, 2):
+            frame(spark, STAGING, [staged(number)]).write.parquet(f"{tmp_path}/{number}")
+            (tmp_path / str(number)).rename(inbox / str(number))
+            # The first wait can be ended by a look at the inbox that began before the delivery.
+            query.processAllAvailable()
+            query.processAllAvailable()
+            assert rows_of(job.report(), "loaded_rows") == [(number,)]
+    finally:
+        query.stop()
+
+
 def test_a_batch_that_stops_half_way_shows_nothing(spark, folder):
     outputs, rows = BatchOutputs(spark, folder), spark.range(2)
     with pytest.raises(RuntimeError), outputs.writing(0) as write:
