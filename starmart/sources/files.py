@@ -57,11 +57,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file, which readers see whole or not at all."""
+    """:func:`write_bytes` in UTF-8."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which readers see whole or not at all."""
     draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
     system, draft_path = _resolve(spark, draft)
     with closing(system.create(draft_path, False)) as stream:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     move(spark, draft, path)
 
 
