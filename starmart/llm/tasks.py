@@ -6,6 +6,7 @@ import io
 import re
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -28,6 +29,8 @@ SLICE_BYTES = 1 << 19
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
@@ -49,6 +52,20 @@ def ship_library(spark: SparkSession) -> None:
         _shipped_to.add(context.applicationId)
 
 
+@contextmanager
+def without_lingering_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, and not at some later time.
+
+    For steps that store their results. Other queries of the session at worst repeat a shuffle.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Successive rows with about ``size`` bytes of text. A longer text is never cut."""
     starts = offsets_of(pc.binary_length(texts).to_numpy() + _ROW_BYTES)[:-1]

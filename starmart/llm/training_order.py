@@ -11,7 +11,6 @@ import hashlib
 import json
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from itertools import groupby, pairwise
 
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from starmart.llm.columns import ids_and_texts
 from starmart.llm.ragged import Ragged, offsets_of, run_offsets
 from starmart.llm.shingles import mix
-from starmart.llm.tasks import map_batches, open_store, text_slices
+from starmart.llm.tasks import map_batches, open_store, text_slices, without_lingering_shuffles
 from starmart.llm.tokenizer import BpeTokenizer
 from starmart.sources import files
 from starmart.sources.scratch import scratch_scope, temporary_folder
@@ -35,7 +34,6 @@ _FEISTEL_STEPS = 8
 _ENCODE_BYTES = 1 << 21
 _BLOCK_TOKENS = 1 << 13
 _READ_SEQUENCES = 256
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def permute(numbers: np.ndarray, size: int, key: str, inverse: bool = False) -> np.ndarray:
@@ -140,7 +138,7 @@ def write_shards(
         raise FileExistsError(folder)
     token_type = "<u2" if tokenizer.size <= 1 << 16 else "<u4"
     texts, end_id = ids_and_texts(docs, id_column, text_column), tokenizer.id_of(end_token)
-    with scratch_scope(), _without_lingering_shuffles(spark):
+    with scratch_scope(), without_lingering_shuffles(spark):
         blocks = _store_tokens(texts, tokenizer, end_id, token_type)
         sizes = dict(blocks.groupBy("part").agg(F.max("end")).collect())
         starts = offsets_of([sizes.get(part, 0) for part in range(max(sizes, default=0) + 1)])
@@ -184,17 +182,6 @@ def read_shards(spark: SparkSession, shards: Shards, start: int = 0) -> DataFram
     )
 
 
-@contextmanager
-def _without_lingering_shuffles(spark: SparkSession) -> Iterator[None]:
-    """Have Spark free each query's shuffle files when it ends, and not at some later time."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
-
-
 def _store_tokens(texts: DataFrame, tokenizer: BpeTokenizer, end_id: int, kind: str) -> DataFrame:
     """Stored blocks of ``tokens``, with the ``part`` of the corpus and their ``end`` within it."""
     spark = texts.sparkSession
