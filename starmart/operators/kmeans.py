@@ -32,15 +32,12 @@ class Clustering(NamedTuple):
 
 
 def kmeans(
-    rows: DataFrame,
-    features: Sequence[str],
-    start: Column,
-    tolerance: float = 0.01,
-    max_steps: int = 300,
+    rows: DataFrame, features: Sequence[str], start: Column, tolerance: float = 0.01
 ) -> Clustering:
     """Refine the grouping ``start`` until at most ``tolerance`` of the rows would still move.
 
-    Each step is one scan with a partial aggregate; only the cluster means are collected.
+    Each step is one scan with a partial aggregate; only the cluster means are collected. No
+    grouping can come twice, so the steps end without a limit on their number.
     """
     assignment = start
     clusters, _ = _step(rows, features, assignment, assignment)
@@ -48,7 +45,7 @@ def kmeans(
         return Clustering(rows.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)}), {})
 
     allowed = tolerance * sum(cluster.size for cluster in clusters.values())
-    for _ in range(max_steps):
+    while True:
         nearest = _nearest(features, clusters)
         next_clusters, moved = _step(rows, features, nearest, assignment)
         if moved <= allowed:

@@ -17,6 +17,7 @@ from starmart.model import (
     STATS,
     TYPES,
 )
+from starmart.operators.kmeans import kmeans
 from starmart.plans import insights, learning
 from starmart.queries import all_queries
 from starmart.queries.audit import KEY_COLUMNS
@@ -252,3 +253,9 @@ def test_a_mass_of_copies_does_not_outvote_other_species(spark, hot_keys):
     others = [creature(i, habitat="cave") for i in range(1, 30)]
     learned = learning.habitat_suggestions(star_of(spark, {CREATURES: copies + others}))
     assert rows_of(learned.rows.select("predicted_habitat").distinct()) == [("cave",)]
+
+
+def test_clustering_goes_on_until_it_is_settled(spark):
+    points = spark.range(0, 256, 1, 1).selectExpr("double(id) AS x")
+    found = kmeans(points, ["x"], start=(points.x > 0).cast("int"), tolerance=0)
+    assert [cluster.size for cluster in found.clusters.values()] == [128, 128]
