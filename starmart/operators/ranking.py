@@ -5,15 +5,26 @@ A rank window over the rows would sort a whole group in one task, and there are
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.concurrency import run_together
+from starmart.frames import collect_small
+from starmart.functions.logic import all_of, any_of
 from starmart.sources.scratch import materialize
 
+MAX_LEADING_SCORES = 1_000_000
+# The best rows are counted before they are joined, and broadcast only up to this many.
+MAX_BROADCAST_LEADERS = 100_000
+
 _BLOCK_BITS = 16
+_RESERVE_FACTOR = 4
+
+# For each group, its best scores in falling order with their numbers of rows.
+_Standings = dict[tuple, dict[int, int]]
 
 
 def rank_scores(counts: DataFrame, score: str, name: str, per: Sequence[str] = ()) -> DataFrame:
@@ -37,18 +48,11 @@ def rank_scores(counts: DataFrame, score: str, name: str, per: Sequence[str] = (
 
 
 def leaders(rows: DataFrame, score: str, places: int, per: Sequence[str] = ()) -> DataFrame:
-    """The rows that fewer than ``places`` rows of their group outscore, with their ``rank``."""
-    best_first = Window.partitionBy(*per).orderBy(F.desc(score))
-    # The filter on row_number lets every task keep just its own best scores before the shuffle.
-    best_scores = (
-        rows.groupBy(*per, score)
-        .count()
-        .withColumn("_place", F.row_number().over(best_first))
-        .where(F.col("_place") <= places)
-    )
-    rank = 1 + F.sum("count").over(best_first) - F.col("count")
-    ranks = best_scores.select(*per, score, rank.alias("rank")).where(F.col("rank") <= places)
-    return rows.join(materialize(ranks, "best-scores"), [*per, score])
+    """The rows that fewer than ``places`` rows of their group outscore, with their ``rank``.
+
+    The groups must be few, since their cut-off scores and ranks become literals of the plan.
+    """
+    return _ranked(rows, _standings(rows, score, places, per), score, per)
 
 
 def leaders_with_partner(
@@ -61,10 +65,60 @@ def leaders_with_partner(
 ) -> DataFrame:
     """:func:`leaders` of ``rows`` joined to ``partners``, in which ``key`` is unique.
 
-    Ranking first spares the shuffle of two large tables. It is right if every leader has a
-    partner; otherwise the join is ranked in full.
+    Only the best rows are joined, which spares the shuffle of two large tables. They include a
+    reserve for leaders without a partner, which is widened should it ever run out.
     """
-    candidates = materialize(leaders(rows, score, places, per), "leaders")
-    joined = materialize(candidates.join(partners, key), "leaders")
-    wanted, found = run_together(rows.sparkSession, candidates.count, joined.count)
-    return joined if found == wanted else leaders(rows.join(partners, key), score, places, per)
+    wanted = places
+    while True:
+        wanted *= _RESERVE_FACTOR
+        standings = _standings(rows, score, wanted, per)
+        best = rows.where(_reaches(standings, score, per))
+        sizes = {group: sum(counts.values()) for group, counts in standings.items()}
+        if sum(sizes.values()) <= MAX_BROADCAST_LEADERS:
+            best = F.broadcast(best)
+        joined = materialize(best.join(partners, key), "leaders")
+        found = _standings(joined, score, places, per)
+        cut_short = (group for group, size in sizes.items() if size >= wanted)
+        if all(sum(found.get(group, {}).values()) >= places for group in cut_short):
+            return _ranked(joined, found, score, per)
+
+
+def _standings(rows: DataFrame, score: str, places: int, per: Sequence[str]) -> _Standings:
+    """The scores that fewer than ``places`` rows of their group beat."""
+    best_first = Window.partitionBy(*per).orderBy(F.desc(score))
+    # The filter on row_number lets every task keep just its own best scores before the shuffle.
+    best = (
+        rows.dropna(subset=[*per, score])
+        .groupBy(*per, score)
+        .count()
+        .withColumn("_place", F.row_number().over(best_first))
+        .where(F.col("_place") <= places)
+    )
+    found = collect_small(best, MAX_LEADING_SCORES, "leading scores")
+    standings, ahead = defaultdict(dict), defaultdict(int)
+    for *group, value, count, _ in sorted(found, key=lambda row: row["_place"]):
+        if ahead[tuple(group)] < places:
+            standings[tuple(group)][value] = count
+        ahead[tuple(group)] += count
+    return standings
+
+
+def _is(per: Sequence[str], group: tuple) -> Column:
+    return all_of(F.col(name) == value for name, value in zip(per, group))
+
+
+def _reaches(standings: _Standings, score: str, per: Sequence[str]) -> Column:
+    """Whether a row has its group's cut-off score or more, in a form that reaches the scan."""
+    cuts = {group: min(counts) for group, counts in standings.items()}
+    return any_of(_is(per, group) & (F.col(score) >= cut) for group, cut in cuts.items())
+
+
+def _ranked(rows: DataFrame, standings: _Standings, score: str, per: Sequence[str]) -> DataFrame:
+    def rank_in(counts: dict[int, int]) -> Column:
+        ranks = zip(counts, accumulate(counts.values(), initial=1))
+        entries = ", ".join(f"{value}, {rank}L" for value, rank in ranks)
+        return F.expr(f"map({entries})[{score}]")
+
+    ranks = (F.when(_is(per, group), rank_in(counts)) for group, counts in standings.items())
+    rank = F.coalesce(*ranks, F.lit(None).cast("long"))
+    return rows.where(_reaches(standings, score, per)).withColumn("rank", rank)

@@ -146,9 +146,9 @@ def above_average(star: Star) -> DataFrame:
 def top_per_generation(star: Star, places: int = 5) -> DataFrame:
     """The strongest creatures of each generation. Ties share a rank, and all of them are kept."""
     facts = star[FACTS].select("creature_id", "generation_id", "stat_total")
+    facts = facts.join(star[GENERATIONS].drop("main_region"), "generation_id")
     return (
         _strongest_with_names(facts, star, places, "generation_id")
-        .join(star[GENERATIONS], "generation_id")
         .orderBy("generation_name", "rank", "name", "creature_id")
         .select("generation_name", "name", "stat_total", F.col("rank").alias("generation_rank"))
     )

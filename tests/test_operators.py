@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.frames import collect_small
 from starmart.operators import components, cooccurrence
+from starmart.operators import ranking
 from starmart.operators.bands import Band, Bands, OverlappingBands
 from starmart.operators.dimensions import merge_members
 from starmart.operators.numbering import number_rows, number_within_groups
@@ -98,6 +99,22 @@ def test_a_leader_without_a_partner_gives_up_its_place(spark):
     assert rows_of(ranked, "name", "rank") == [("b", 1), ("c", 2)]
 
 
+def test_the_reserve_of_leaders_is_widened_until_enough_have_partners(spark):
+    rows = spark.range(200).selectExpr("id", "id % 2 AS side", "int(id) AS score")
+    ranked = leaders_with_partner(rows, spark.range(150), "id", "score", places=1, per=["side"])
+    assert rows_of(ranked, "id", "rank") == [(148, 1), (149, 1)]
+
+
+def test_a_third_of_the_rows_tied_at_the_cut_are_stored_once(spark, monkeypatch):
+    stored, store = [], ranking.materialize
+    monkeypatch.setattr(ranking, "materialize", lambda *args: stored.append(args) or store(*args))
+    score = "CASE WHEN id < 3 THEN 1000 - int(id) WHEN id % 3 = 0 THEN 500 ELSE 1 END AS score"
+    rows = spark.range(30_000).selectExpr("id", score)
+    ranked = leaders_with_partner(rows, spark.range(1, 30_000), "id", "score", places=5)
+    assert rows_of(ranked.groupBy("rank").count()) == [(1, 1), (2, 1), (3, 9_999)]
+    assert len(stored) == 1
+
+
 def test_bands_include_both_bounds_and_prefer_the_lowest_id(spark):
     bands = Bands([Band(7, "low", 0, 10), Band(3, "high", 10, 20)])
     values = frame(spark, "v int", [(-1,), (0,), (10,), (20,), (None,)])
