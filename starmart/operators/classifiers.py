@@ -87,49 +87,66 @@ def decision_list_labels(
     group: str,
     row_id: str,
     folds: int = 5,
+    clues_used: int = 2,
 ) -> DataFrame:
     """``row_id``, ``label`` and ``prediction`` for every row; ``label`` is null where unknown.
 
-    Each value of each clue gives a rule: the label that most groups with that value have. A row
-    gets the label of its most reliable rule (Yarowsky, "Decision Lists for Lexical Ambiguity
-    Resolution", 1994). The work per row doesn't depend on the number of labels. The prediction is
-    null only if no other group has a label. ``rows`` is read several times.
+    Each value of each clue gives a rule: the label that most groups with that value have. A fold
+    keeps the ``clues_used`` whose rules are best on the whole. A row gets the label of its most
+    reliable rule among them (Yarowsky, "Decision Lists for Lexical Ambiguity Resolution", 1994), or
+    the commonest label if that is more reliable. The prediction is null only if no other group has
+    a label. ``rows`` is read several times, but never multiplied or regrouped for predicting.
     """
-    hashed = F.array(*(F.xxhash64(F.lit(name), clue) for name, clue in clues.items()))
-    observed = [F.explode(hashed).alias("clue"), fold_of(group, folds).alias("fold")]
+    # Clue 0 is the same for all rows. It is counted like the others, but never joined.
+    values = [F.lit(0).cast("long"), *map(F.xxhash64, clues.values())]
+    rows = rows.withColumn("fold", fold_of(group, folds))
 
     known = rows.where(F.isnotnull(label))
     # A group has one vote in all, so that a mass of copies can't outvote the other groups.
     shares = known.groupBy(group).agg((1 / F.count("*")).alias("votes"))
-    ballots = salted_join(known, shares, [group], row_id).select(label, "votes", *observed)
+    observed = F.posexplode(F.array(*values)).alias("clue", "value")
+    ballots = salted_join(known, shares, [group], row_id).select(label, "votes", "fold", observed)
     rules = materialize(_rules(ballots, label, folds), "decision-rules")
 
-    best = F.max(F.struct("reliability", "prediction"))["prediction"]
-    return (
-        rows.select(row_id, label, group, *observed)
-        .join(rules, ["clue", "fold"], "left")
-        .groupBy(row_id, label, group)
-        .agg(F.coalesce(best, _label_of_another_group(known, label, group)).alias("prediction"))
-        .drop(group)
-    )
+    merit = F.sum(F.col("votes") * F.col("rule.reliability")).alias("merit")
+    merits = rules.groupBy("fold", "clue").agg(merit, F.max("rule").alias("rule")).collect()
+    merits.sort(key=lambda row: (-round(row.merit, 6), row.clue))
+    candidates = [
+        F.when(F.col("fold") == row.fold, _rule(*map(F.lit, row.rule)))
+        for row in merits
+        if row.clue == 0
+    ]
+    ranked = [[row.clue for row in merits if row.fold == n and row.clue] for n in range(folds)]
+    for place in range(min(clues_used, len(clues))):
+        clue = F.lit([best[place] if best else 1 for best in ranked])[F.col("fold")]
+        asked = rows.withColumns({"clue": clue, "value": F.array(*values)[clue]})
+        answers = rules.drop("votes").withColumnRenamed("rule", f"rule_{place}")
+        rows = salted_join(asked, answers, ["fold", "clue", "value"], row_id, "left")
+        candidates.append(F.col(f"rule_{place}"))
+
+    best = F.array_max(F.array(*candidates))["prediction"]
+    prediction = F.coalesce(best, _label_of_another_group(known, label, group))
+    return rows.select(row_id, label, prediction.alias("prediction"))
+
+
+def _rule(reliability: Column, prediction: Column) -> Column:
+    return F.struct(reliability.alias("reliability"), prediction.alias("prediction"))
 
 
 def _rules(ballots: DataFrame, label: str, folds: int) -> DataFrame:
-    """For each clue and fold, the ``prediction`` and ``reliability`` that the other folds give."""
+    """For each fold, clue and value, the ``rule`` that the other folds give, and their ``votes``."""
     votes = F.sum("votes").alias("votes")
     other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
     winner = F.max(F.struct("votes", label))
+    rule = _rule(winner["votes"] / (F.sum("votes") + _DOUBT), winner[label])
     return (
-        ballots.groupBy("clue", "fold", label)
+        ballots.groupBy("fold", "clue", "value", label)
         .agg(votes)
         .withColumn("fold", F.explode(other_folds))
-        .groupBy("clue", "fold", label)
+        .groupBy("fold", "clue", "value", label)
         .agg(votes)
-        .groupBy("clue", "fold")
-        .agg(
-            winner[label].alias("prediction"),
-            (winner["votes"] / (F.sum("votes") + _DOUBT)).alias("reliability"),
-        )
+        .groupBy("fold", "clue", "value")
+        .agg(rule.alias("rule"), votes)
     )
 
 

@@ -90,7 +90,6 @@ def habitat_suggestions(star: Star) -> Learned:
         .select("creature_id", "catalog_number", known, *_LOOKS, *TYPE_SLOTS, *MEASURES)
     )
     clues = {
-        "none": F.lit(0),
         **{name: F.col(name) for name in (*_LOOKS, *TYPE_SLOTS)},
         "type_and_shape": F.struct("type_1_id", "shape"),
         **{name: _magnitude(name) for name in MEASURES},
