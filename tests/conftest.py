@@ -29,16 +29,22 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_sample_dir():
     """Sample tables with enough rows to test estimates and learned models."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
