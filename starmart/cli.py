@@ -5,16 +5,19 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import BANDS, GENERATIONS, STAGED_COLUMNS
+from starmart.model import BANDS, GENERATIONS, STAGED_COLUMNS, STAGING
+from starmart.plans import audit, landing, reconciliation, reports
+from starmart.plans.directory import NAMED_REPORTS, run_report
 from starmart.plans.full_run import load_and_analyse
-from starmart.plans.refresh import RefreshRefused
-from starmart.plans.reports import REPORTS
+from starmart.plans.publishing import open_warehouse, publish_analyses
+from starmart.plans.refresh import Refresh, RefreshRefused
 from starmart.queries import all_queries
 from starmart.session import build_session
-from starmart.sources.csv_files import read_csv_files
+from starmart.sources.csv_files import DeliveryRefused, read_csv_files, records_in_files
 from starmart.sources.tables import read_star
 from starmart.sources.warehouse import Warehouse
 
@@ -31,8 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("starmart").setLevel(logging.INFO)
     try:
         result = args.job(build_session(args.master), args)
-    except RefreshRefused as refusal:
-        raise SystemExit(f"The model was not published. {refusal}") from None
+    except (DeliveryRefused, RefreshRefused) as refusal:
+        raise SystemExit(f"Nothing was published. {refusal}") from None
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -44,45 +47,72 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    seeds = read_star(spark, args.seeds)
-    generations, bands = seeds[GENERATIONS], seeds[BANDS]
-    warehouse = Warehouse.open(spark, args.warehouse, args.prefix)
+    warehouse = open_warehouse(spark, args.warehouse, args.prefix)
     delivery = read_csv_files(spark, args.files, STAGED_COLUMNS, multi_line=not args.single_line)
-    return load_and_analyse(warehouse, delivery, generations, bands, strict=args.strict)
+    options = {"load_time": args.load_time, "strict": args.strict, "buckets": args.buckets}
+    return load_and_analyse(warehouse, delivery, *_seeds(spark, args), **options)
+
+
+def _append(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = open_warehouse(spark, args.warehouse, args.prefix)
+    records = records_in_files(spark, args.files, multi_line=not args.single_line)
+    return audit.load_audit(landing.append(warehouse, records, args.load_time, args.strict))
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = open_warehouse(spark, args.warehouse, args.prefix)
+    staging, options = warehouse.read(STAGING), {"load_time": args.load_time, "strict": args.strict}
+    star = Refresh(warehouse, staging, *_seeds(spark, args), **options).run()
+    publish_analyses(warehouse)
+    return reconciliation.layer_row_counts(staging, star)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return REPORTS[args.report](Warehouse(spark, args.warehouse).star())
+    return run_report(Warehouse(spark, args.warehouse), args.report, args.type)
+
+
+def _seeds(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, DataFrame]:
+    seeds = read_star(spark, args.seeds)
+    return seeds[GENERATIONS], seeds[BANDS]
 
 
 def _parser() -> argparse.ArgumentParser:
-    common = argparse.ArgumentParser(add_help=False)
+    common, reading, writing, modelling = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     common.add_argument("--master", help="the Spark master; by default that of spark-submit")
     common.add_argument("--output", help="a new folder to write the whole result to as Parquet")
     common.add_argument("--show", type=int, default=50, help="rows to print without --output")
+    reading.add_argument("files", help="a CSV file, or a folder or pattern of them")
+    reading.add_argument(
+        "--single-line", action="store_true", help="no field holds a line break, so split the files"
+    )
+    writing.add_argument("warehouse", help="the warehouse's root folder")
+    writing.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
+    writing.add_argument("--strict", action="store_true", help="stop on any bad record or row")
+    writing.add_argument(
+        "--load-time", type=datetime.fromisoformat, help="the load's stamp; by default the time now"
+    )
+    modelling.add_argument("--seeds", required=True, help="a folder with the generations and bands")
 
     parser = argparse.ArgumentParser(prog="starmart", description="A star-schema warehouse.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the queries and what they do")
 
-    run = commands.add_parser("run", parents=[common], help="run a query on a folder of tables")
+    def command(name: str, job, purpose: str, *options: argparse.ArgumentParser):
+        added = commands.add_parser(name, parents=[common, *options], help=purpose)
+        added.set_defaults(job=job)
+        return added
+
+    run = command("run", _run, "run a query on a folder of tables")
     run.add_argument("query", choices=all_queries(), metavar="query", help="a name from 'list'")
     run.add_argument("data_dir", help="a folder with the tables as <name>.parquet")
-    run.set_defaults(job=_run)
-
-    load = commands.add_parser("load", parents=[common], help="build a warehouse from CSV files")
-    load.add_argument("files", help="a CSV file, or a folder or pattern of them")
-    load.add_argument("warehouse", help="the warehouse's root folder")
-    load.add_argument("--seeds", required=True, help="a folder with the generations and bands")
-    load.add_argument("--prefix", default="", help="put before the layers' names in the catalog")
-    load.add_argument("--strict", action="store_true", help="stop on any invalid row")
-    load.add_argument(
-        "--single-line", action="store_true", help="no field holds a line break, so split the files"
-    )
-    load.set_defaults(job=_load)
 
-    report = commands.add_parser("report", parents=[common], help="report on a loaded warehouse")
-    report.add_argument("report", choices=REPORTS)
+    load = command("load", _load, "build a warehouse from CSV files", reading, writing, modelling)
+    load.add_argument("--buckets", type=int, help="report on a copy bucketed by creature")
+    command("append", _append, "add the new records of CSV files to staging", reading, writing)
+    command("refresh", _refresh, "rebuild the model from staging, or resume", writing, modelling)
+
+    report = command("report", _report, "run an audit or analysis on a loaded warehouse")
+    report.add_argument("report", choices=NAMED_REPORTS)
     report.add_argument("warehouse", help="the warehouse's root folder")
-    report.set_defaults(job=_report)
+    report.add_argument("--type", default=reports.FEATURED_TYPE, help="the type of type_summary")
     return parser

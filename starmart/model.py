@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -70,6 +71,26 @@ CSV_RECORDS = Table(
     ),
 )
 
+DAMAGED_RECORDS = replace(
+    CSV_RECORDS, name="damaged_records", description="One record of a file damaged on its way."
+)
+
+TAKEN_RECORDS = Table(
+    name="taken_records",
+    layer=RAW_LAYER,
+    description="One record that a load has landed or rejected, and that later loads skip.",
+    primary_key=CSV_RECORDS.primary_key,
+    fields=tuple(map(CSV_RECORDS.field, CSV_RECORDS.primary_key)),
+)
+
+REJECTED_RECORDS = Table(
+    name="rejected_records",
+    layer=RAW_LAYER,
+    description="One malformed record in quarantine, as it was delivered.",
+    primary_key=CSV_RECORDS.primary_key,
+    fields=(*TAKEN_RECORDS.fields, CSV_RECORDS.field("body"), Field("reason", TEXT, required=True)),
+)
+
 STAGING = Table(
     name="stg_creature_raw",
     layer=RAW_LAYER,
@@ -160,6 +181,8 @@ FACTS = Table(
     layer=MODEL_LAYER,
     description="The stats, height and weight of one creature, keyed to its dimensions.",
     primary_key=("stat_id",),
+    partitioned_by=("generation_id", "type_1_id"),
+    sorted_by=("stat_id",),
     fields=(
         Field("stat_id", BIGINT, required=True),
         Field("creature_id", BIGINT, required=True, unique=True, parent=CREATURES),
@@ -181,6 +204,7 @@ LINKS = Table(
     layer=MODEL_LAYER,
     description="One ability of one creature.",
     primary_key=("creature_id", "ability_id"),
+    sorted_by=("ability_id", "creature_id"),
     fields=(
         Field("creature_id", BIGINT, required=True, parent=CREATURES),
         Field("ability_id", BIGINT, required=True, parent=ABILITIES),
@@ -214,6 +238,53 @@ INCOMING = {
     LINKS: _offers_to(LINKS, "incoming_links"),
 }
 
+# The large tables of a model that was restored from a backup, and never checked.
+RESTORED = {
+    CREATURES: replace(CREATURES, name="restored_creatures"),
+    FACTS: replace(FACTS, name="restored_stats"),
+    LINKS: replace(LINKS, name="restored_links"),
+}
+
+# A change in any of these begins a new period in the history of a creature's stats.
+TRACKED = (*TYPE_SLOTS, "generation_id", "band_id", *MEASURES)
+
+STAT_VERSIONS = Table(
+    name="stat_versions",
+    layer=RAW_LAYER,
+    description="One version of a creature's stats: an offer, or a fact that the history began with.",
+    primary_key=("stat_id", OFFER_ID),
+    fields=(Field(OFFER_ID, BIGINT), *FACTS.fields),
+)
+
+REJECTED_STATS = Table(
+    name="rejected_stats",
+    layer=RAW_LAYER,
+    description="One offer of stats that was kept out of the history, with the rule it breaks.",
+    primary_key=(OFFER_ID,),
+    fields=(*INCOMING[FACTS].fields, Field("rule", TEXT, required=True)),
+)
+
+STATS_HISTORY = Table(
+    name="stats_history",
+    layer=MODEL_LAYER,
+    description="The stats of one creature during one period; the current period has no end.",
+    primary_key=("creature_id", "version_no"),
+    fields=(
+        Field("creature_id", BIGINT, required=True),
+        Field("version_no", BIGINT, required=True),
+        Field("valid_from", STAMP, required=True),
+        Field("valid_to", STAMP),
+        *map(FACTS.field, TRACKED),
+    ),
+)
+
+# All that a warehouse can hold.
+PUBLISHABLE_TABLES = (
+    *WAREHOUSE_TABLES,
+    *(TAKEN_RECORDS, REJECTED_RECORDS),
+    *(STAT_VERSIONS, REJECTED_STATS, STATS_HISTORY),
+)
+
 
 class Star:
     """The seven model tables, wherever they are kept. Each is opened once, on first use."""

@@ -5,13 +5,16 @@ As in SQL, a null passes a range rule, collides with no key and needs no parent.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.frames import small_frame, union_all, union_labelled
-from starmart.functions.logic import any_of
+from starmart.concurrency import map_together
+from starmart.frames import union_all
+from starmart.functions.logic import all_of, any_of
 from starmart.operators.skew import salted_join
 from starmart.spec import Field, Table
 
@@ -92,49 +95,74 @@ def orphans(rows: DataFrame, field: Field, parents: DataFrame, row_id: str) -> D
 
 
 def count_violations(table: Table, tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """(rule, column_name, violations) for every rule of one of ``tables``, zeros included.
+    """(rule, column_name, violations, checked_rows) for every rule of one of ``tables``.
 
-    ``violations`` counts the rows that break the rule. The table's parents must be there too. Keys
-    are counted before they are shuffled, so one that is repeated en masse costs little.
+    ``violations`` counts the rows that break the rule. The table's parents must be there too. One
+    scan serves the rules of single rows and the references to small parents. Each key takes one
+    more, which also serves a reference from that key; it is counted before it is shuffled.
     """
-    rows = tables[table]
-    tests = {
+
+    def read(source: Table) -> DataFrame:
+        # A lookup that doesn't grow is checked in one task, and so needs no shuffle.
+        return tables[source] if source.grows else tables[source].coalesce(1)
+
+    def count(rows: DataFrame, tests: dict[str, Column], references: Sequence[Field]) -> DataFrame:
+        for field in references:
+            match = f"_parent_{field.name}"
+            parents = _parent_keys(field, read(field.parent)).distinct().toDF(match)
+            rows = rows.join(parents, F.col(field.name) == F.col(match), "left")
+            tests[f"{FOREIGN_KEY}:{field.name}"] = F.isnotnull(field.name) & F.isnull(match)
+        sums = (_rows_where(test).alias(name) for name, test in tests.items())
+        counts = rows.agg(_rows_where(F.lit(True)).alias("checked_rows"), *sums)
+        return counts.unpivot("checked_rows", list(tests), "name", "violations")
+
+    keys = {f"{PRIMARY_KEY}:{', '.join(table.primary_key)}": table.primary_key}
+    keys |= {f"{UNIQUE}:{column}": (column,) for column in table.unique_columns}
+    parts, references = [], table.foreign_keys
+    for name, key in keys.items():
+        from_key = [field for field in references if field.parent.grows and field.name in key]
+        references = [field for field in references if field not in from_key]
+        is_repeated = (F.col("count") > 1) & all_of(map(F.isnotnull, key))
+        parts.append(count(read(table).groupBy(*key).count(), {name: is_repeated}, from_key))
+
+    of_single_rows = {
         f"{rule}:{column}": test
         for rule, by_column in row_tests(table).items()
         for column, test in by_column.items()
     }
-    keys = {f"{PRIMARY_KEY}:{', '.join(table.primary_key)}": table.primary_key}
-    keys |= {f"{UNIQUE}:{column}": (column,) for column in table.unique_columns}
-    foreign_keys = {f"{FOREIGN_KEY}:{field.name}": field for field in table.foreign_keys}
-
-    def repeated(key: Sequence[str]) -> DataFrame:
-        return rows.groupBy(*key).count().dropna().where("count > 1").select("count")
-
-    def parentless(field: Field) -> DataFrame:
-        used = rows.selectExpr(field.name, "1 AS count").dropna()
-        if field.parent.grows:
-            used = used.groupBy(field.name).count()
-        parents = _parent_keys(field, tables[field.parent])
-        return used.join(parents, field.name, "left_anti").select("count")
-
-    across_rows = {name: repeated(key) for name, key in keys.items()}
-    across_rows |= {name: parentless(field) for name, field in foreign_keys.items()}
-    zeros = ({"name": name, "count": 0} for name in (*tests, *across_rows))
-    breaches = [
-        small_frame(rows.sparkSession, zeros, "name string, count bigint"),
-        failing(rows, tests, "_test").selectExpr("_test AS name", "1 AS count"),
-        union_labelled(across_rows, "name"),
-    ]
-    return (
-        union_all(breaches)
-        .groupBy(
-            F.substring_index("name", ":", 1).alias("rule"),
-            F.substring_index("name", ":", -1).alias("column_name"),
-        )
-        .agg(F.sum("count").alias("violations"))
+    parts.append(count(read(table).withColumn("count", F.lit(1)), of_single_rows, references))
+    return union_all(parts).select(
+        F.substring_index("name", ":", 1).alias("rule"),
+        F.substring_index("name", ":", -1).alias("column_name"),
+        "violations",
+        "checked_rows",
     )
 
 
+class Inspection(NamedTuple):
+    """The rows of each table, and the violations of each broken rule by its description."""
+
+    sizes: dict[Table, int]
+    breaches: Counter[str]
+
+
+def inspect_tables(tables: Mapping[Table, DataFrame]) -> Inspection:
+    """Check every rule of ``tables`` now."""
+    spark = next(iter(tables.values())).sparkSession
+    found = map_together(spark, lambda table: count_violations(table, tables).collect(), tables)
+    breaches = {
+        f"{table.name} fails {row.rule} on {row.column_name}": row.violations
+        for table, rows in found.items()
+        for row in rows
+        if row.violations
+    }
+    return Inspection({t: rows[0].checked_rows for t, rows in found.items()}, Counter(breaches))
+
+
+def _rows_where(test: Column) -> Column:
+    return F.coalesce(F.sum(F.when(test, F.col("count"))), F.lit(0))
+
+
 def _parent_keys(field: Field, parents: DataFrame) -> DataFrame:
     (key,) = field.parent.primary_key
     return parents.select(F.col(key).alias(field.name))

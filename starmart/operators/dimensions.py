@@ -16,8 +16,12 @@ def build_members(names: DataFrame, key: str, after: int = 0) -> DataFrame:
 def merge_members(stored: DataFrame, names: DataFrame, key: str) -> DataFrame:
     """``stored`` with the ``names`` that it lacks, whose ids follow the greatest one so far."""
     unseen = names.distinct().join(stored, names.columns, "left_anti")
-    greatest = stored.agg(F.max(key)).first()[0]
-    return stored.unionByName(build_members(unseen, key, after=max(greatest or 0, 0)))
+    return stored.unionByName(build_members(unseen, key, after=greatest_id(stored, key)))
+
+
+def greatest_id(stored: DataFrame, key: str) -> int:
+    """The id that new ones must follow: the greatest so far, or 0 if none is positive."""
+    return max(stored.agg(F.max(key)).first()[0] or 0, 0)
 
 
 def look_up(

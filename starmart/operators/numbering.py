@@ -31,23 +31,23 @@ def in_order(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return with_position(rows.repartitionByRange(*order).sortWithinPartitions(*order))
 
 
-def close_gaps(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
-    """Replace ``POSITION`` by ``name``, which counts on from ``after`` without gaps.
+def serial_number(stored: DataFrame, after: int = 0) -> Column:
+    """For a row's ``POSITION``, a number that counts on from ``after`` without gaps.
 
     ``stored`` must be all the rows that were given positions, read back from storage: computing
-    them a second time could give other positions.
+    them a second time could give other positions. Those at the end of a partition may be null.
     """
     part = F.shiftright(POSITION, _ROW_BITS).cast("int")
-    sizes = dict(stored.groupBy(part).count().collect())
+    sizes = dict(stored.dropna(subset=POSITION).groupBy(part).count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=after + 1)
     first_number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})")[part]
-    place = F.col(POSITION).bitwiseAND((1 << _ROW_BITS) - 1)
-    return stored.withColumn(name, first_number + place).drop(POSITION)
+    return first_number + F.col(POSITION).bitwiseAND((1 << _ROW_BITS) - 1)
 
 
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add ``name``: ``after`` + 1, ``after`` + 2 and so on, by ``order``, which must be unique."""
-    return close_gaps(materialize(in_order(rows, order), "numbered"), name, after)
+    stored = materialize(in_order(rows, order), "numbered")
+    return stored.withColumn(name, serial_number(stored, after)).drop(POSITION)
 
 
 def number_within_groups(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:

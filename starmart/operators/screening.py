@@ -11,9 +11,11 @@ from pyspark.sql.types import StringType
 
 from starmart.functions.conversion import convert, failure_reason
 from starmart.functions.logic import stamp
+from starmart.sources.scratch import materialize
 from starmart.spec import Default, Field, Table
 
 BROKEN_RULES = "broken_rules"
+IS_VALID = "is_valid"
 
 _ORIGINAL = "original_"
 _REJECTED = "rejected"
@@ -27,14 +29,16 @@ def original(name: str) -> str:
     return f"{_ORIGINAL}{name}"
 
 
-def convert_columns(text: DataFrame, feeds: Feeds, keep: Sequence[str] = ()) -> DataFrame:
+def convert_columns(text: DataFrame, feeds: Feeds, keep: Sequence[Column | str] = ()) -> DataFrame:
     """The columns in ``keep``, the fed fields, and the :func:`original` of every input column.
 
     A value that is blank or doesn't convert is null.
     """
     converted = (convert(name, field.type).alias(field.name) for name, field in feeds.items())
     originals = (F.expr(f"{name} AS {original(name)}") for name in text.columns)
-    return text.select(*keep, *converted, *originals)
+    # Spark derives a constraint for every mix of an expression's inputs with their later aliases,
+    # so an expression over many columns has to come last.
+    return text.select(*converted, *originals, *keep)
 
 
 def domain_problems(feeds: Feeds) -> dict[str, Column]:
@@ -65,24 +69,38 @@ def screen_rows(
     names = dict.fromkeys(name for source in sources for name in source)
     problems = {name: F.coalesce(*(s[name] for s in sources if name in s)) for name in names}
 
+    # A projection of its own, which Spark won't merge into those that use it several times.
     labels = (F.concat(F.lit(f"{name}:"), problem) for name, problem in problems.items())
+    judged = converted.withColumn(BROKEN_RULES, F.concat_ws(",", *labels))
+    is_valid = F.col(BROKEN_RULES) == ""
+
     originals = [name for name in converted.columns if name.startswith(_ORIGINAL)]
     rejected = F.struct(
         *(F.expr(f"{name} AS {name.removeprefix(_ORIGINAL)}") for name in originals),
-        F.array_compact(F.array(*labels)).alias(BROKEN_RULES),
+        F.split(BROKEN_RULES, ",").alias(BROKEN_RULES),
     )
-    has_problem = F.coalesce(*problems.values()).isNotNull()
-    return converted.withColumn(_REJECTED, F.when(has_problem, rejected)).drop(*originals)
+    verdict = {_REJECTED: F.when(~is_valid, rejected), IS_VALID: is_valid}
+    return judged.withColumns(verdict).drop(*originals, BROKEN_RULES)
+
+
+def store_screened(screened: DataFrame) -> DataFrame:
+    """Compute screened rows once, the valid ones apart. A filter before that converts text again."""
+    return materialize(screened, "screened", partition_by=[IS_VALID])
 
 
 def valid_rows(screened: DataFrame) -> DataFrame:
     """The converted rows that break no rule."""
-    return screened.where(F.isnull(f"{_REJECTED}.{BROKEN_RULES}")).drop(_REJECTED)
+    return screened.where(IS_VALID).drop(_REJECTED, IS_VALID)
 
 
 def invalid_rows(screened: DataFrame) -> DataFrame:
     """The other rows as they were before conversion, with ``BROKEN_RULES`` as column:problem."""
-    return screened.where(F.isnotnull(f"{_REJECTED}.{BROKEN_RULES}")).select(f"{_REJECTED}.*")
+    return screened.where(~F.col(IS_VALID)).select(f"{_REJECTED}.*")
+
+
+def rules_broken() -> Column:
+    """The ``BROKEN_RULES`` of a screened row; null if it is valid."""
+    return F.col(f"{_REJECTED}.{BROKEN_RULES}")
 
 
 def with_defaults(rows: DataFrame, table: Table, load_time: datetime | None = None) -> DataFrame:

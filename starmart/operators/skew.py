@@ -65,6 +65,15 @@ class HotKeys:
         return F.when(self.is_hot(), by_key[self.fingerprint]).otherwise(1)
 
 
+def without_mass_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` with one of each hot key, ahead of a shuffle that would put them all in one task."""
+    hot_keys = HotKeys.find(rows.select(*keys), keys)
+    if not hot_keys:
+        return rows
+    single = rows.where(hot_keys.is_hot()).dropDuplicates(list(keys))
+    return rows.where(~hot_keys.is_hot()).union(single)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided join in which null equals null; the keys appear once."""
     twins = {key: f"_other_{key}" for key in keys}

@@ -1,4 +1,4 @@
-"""Copies of the large model tables that are laid out for their commonest lookups and joins."""
+"""Lookups in the published model, and copies of its large tables laid out for lookups and joins."""
 
 from __future__ import annotations
 
@@ -8,13 +8,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together
-from starmart.model import CREATURES, FACTS, LINKS, Star
+from starmart.frames import collect_small, union_labelled
+from starmart.model import BANDS, CREATURES, FACTS, GENERATIONS, LINKS, TYPES, Star
 from starmart.sources.layout import shelf_of, write_bucketed, write_clustered
 from starmart.sources.snapshots import Snapshots
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import Table
 
 ABILITY_SHELVES = 16
+MAX_NAMESAKES = 1_000
+
+
+def look_up_facts(
+    warehouse: Warehouse, generation: str, primary_type: str, ability_id: int | None
+) -> DataFrame:
+    """The facts of a generation, of a primary type and of an ability, each under its ``lookup``.
+
+    They are read in SQL from the published tables. Names are resolved first, since an id that is a
+    literal is sure to prune folders and files.
+    """
+    sql, named = warehouse.spark.sql, warehouse.qualified
+
+    def ids(table: Table, name: str) -> str:
+        key, label = table.columns[:2]
+        members = sql(f"SELECT {key} FROM {named(table)} WHERE {label} = ?", [name])
+        found = collect_small(members, MAX_NAMESAKES, f"members called {name}")
+        return ", ".join(f"{row[key]}L" for row in found) or "NULL"
+
+    holders = f"SELECT creature_id FROM {named(LINKS)} WHERE ability_id = :ability"
+    conditions = {
+        "generation": f"generation_id IN ({ids(GENERATIONS, generation)})",
+        "type": f"type_1_id IN ({ids(TYPES, primary_type)})",
+        "ability": f"creature_id IN ({holders})",
+    }
+    query = f"""
+        SELECT stat_id, creature_id, name, band_name, stat_total FROM {named(FACTS)}
+        LEFT JOIN {named(CREATURES)} USING (creature_id)
+        LEFT JOIN {named(BANDS)} USING (band_id)
+    """
+    found = {
+        lookup: sql(f"{query} WHERE {condition}", {"ability": ability_id})
+        for lookup, condition in conditions.items()
+    }
+    return union_labelled(found, "lookup")
 
 
 def colocate_by_creature(warehouse: Warehouse, buckets: int) -> Star:

@@ -121,12 +121,9 @@ def daily_quality_trend(staging: DataFrame) -> DataFrame:
     return days.withColumn("rows_to_date", to_date).orderBy(by_day)
 
 
-def audit_staging(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
-    """Write every audit report on ``staging``, and return one scorecard of their findings.
-
-    The rows are also stored as the warehouse's staging table with their blank habitats filled.
-    """
-    audits = (
+AUDITS = {
+    audit.__name__: audit
+    for audit in (
         load_audit,
         missing_profile,
         format_profile,
@@ -134,7 +131,15 @@ def audit_staging(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
         duplicate_rows,
         range_violations,
     )
-    findings = {audit.__name__: audit(staging) for audit in audits}
+}
+
+
+def audit_staging(warehouse: Warehouse, staging: DataFrame) -> DataFrame:
+    """Write every audit report on ``staging``, and return one scorecard of their findings.
+
+    The rows are also stored as the warehouse's staging table with their blank habitats filled.
+    """
+    findings = {name: audit(staging) for name, audit in AUDITS.items()}
     reports, _ = run_together(
         warehouse.spark,
         lambda: write_each(warehouse.spark, warehouse.folder("audit"), findings),

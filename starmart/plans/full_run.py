@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
+from starmart.model import STAGING
 from starmart.plans import audit, publishing, reconciliation, reports
-from starmart.plans.landing import land
+from starmart.plans.access_paths import colocate_by_creature
+from starmart.plans.landing import landed_tables
 from starmart.plans.refresh import Refresh
 from starmart.sources.csv_files import Delivery
 from starmart.sources.warehouse import Warehouse
@@ -23,17 +25,21 @@ def load_and_analyse(
     *,
     load_time: datetime | None = None,
     strict: bool = False,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Land the delivery, rebuild the model, and write the audit and the standard reports.
 
     It starts from the delivery alone, so it runs the same on an empty warehouse and on a used one.
-    Blank habitats are filled in staging only after the model is loaded, so the model keeps them
-    null. Returns the published report of power by type.
+    Staging and model appear in one release, so a refused load changes neither. Blank habitats are
+    filled in staging only afterwards, so the model keeps them null. With ``buckets``, the reports
+    share a copy of the model that joins without shuffles. Returns the report of power by type.
     """
-    staging = land(warehouse, delivery, load_time)
-    star = Refresh(warehouse, staging, generations, bands, strict=strict).run()
-    publishing.publish_views(warehouse)
-    publishing.publish_type_function(warehouse)
+    landed = warehouse.prepare(landed_tables(delivery, load_time, strict))
+    staging = warehouse.star(landed)[STAGING]
+    star = Refresh(warehouse, staging, generations, bands, strict=strict).run(alongside=landed)
+    publishing.publish_analyses(warehouse)
+    if buckets:
+        star = colocate_by_creature(warehouse, buckets)
 
     def write_audit(name: str, report: DataFrame) -> DataFrame:
         return warehouse.output("audit", name).write(report)

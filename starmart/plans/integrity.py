@@ -19,7 +19,7 @@ from starmart.model import CREATURES, INCOMING, MODEL_TABLES, OFFER_ID, Star
 from starmart.operators import constraints
 from starmart.operators.constraints import CHECK, FOREIGN_KEY, NOT_NULL, PRIMARY_KEY, RULES, UNIQUE
 from starmart.sources.scratch import materialize
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Folders, Warehouse
 from starmart.spec import Field, Table
 
 Offers = Mapping[Table, DataFrame]
@@ -108,7 +108,7 @@ def rule_report(star: Star) -> DataFrame:
     """The number of ``violations`` of each rule in the model itself, zeros included."""
     tables = star.frames()
     counts = {table.name: constraints.count_violations(table, tables) for table in tables}
-    return union_labelled(counts, "table_name")
+    return union_labelled(counts, "table_name").drop("checked_rows")
 
 
 def gate(warehouse: Warehouse, offers: Offers) -> DataFrame:
@@ -128,7 +128,7 @@ def gate(warehouse: Warehouse, offers: Offers) -> DataFrame:
     offenders = map_together(spark, quarantine, offers)
     published = all(rows.isEmpty() for rows in offenders.values())
     if published:
-        _parents_first(spark, offers, lambda table: warehouse.append(table, offers[table]))
+        warehouse.append(offers)
 
     per_rule = [F.count_if(F.col("rule") == rule).alias(rule) for rule in RULES]
     counts = _by_incoming_table({table: rows.agg(*per_rule) for table, rows in offenders.items()})
@@ -140,8 +140,8 @@ def insert(warehouse: Warehouse, offers: Offers) -> DataFrame:
     """Add each offer that keeps the rules, quarantine the others, and return every ``outcome``.
 
     Of offers with the same key only the first can get in. Creatures go first, so refusing a
-    creature refuses its facts and links too. Offering a batch again adds only what is still
-    missing, which is also how a stopped insert is finished.
+    creature refuses its facts and links too. All that gets in appears in one release, and
+    offering a batch again adds nothing.
     """
     refusals = {
         NOT_NULL: F.col("rule") == NOT_NULL,
@@ -151,8 +151,10 @@ def insert(warehouse: Warehouse, offers: Offers) -> DataFrame:
     }
     first_refusal = first_label({name: F.bool_or(test) for name, test in refusals.items()})
 
+    prepared: Folders = {}
+
     def insert_into(table: Table) -> DataFrame:
-        star = warehouse.star()
+        star = warehouse.star(prepared)
         broken = _broken_rules(offers[table], table, star[table], star)
         outcomes = broken.groupBy(OFFER_ID).agg(first_refusal.alias("outcome"))
         decided = offers[table].join(outcomes, OFFER_ID, "left").fillna({"outcome": INSERTED})
@@ -161,11 +163,13 @@ def insert(warehouse: Warehouse, offers: Offers) -> DataFrame:
         run_together(
             warehouse.spark,
             lambda: warehouse.quarantine(INCOMING[table]).write(decided.where(~accepted)),
-            lambda: warehouse.append(table, decided.where(accepted)),
+            lambda: prepared.update(warehouse.prepare_additions({table: decided.where(accepted)})),
         )
         return decided.select(OFFER_ID, "outcome")
 
-    return _by_incoming_table(_parents_first(warehouse.spark, offers, insert_into))
+    outcomes = _parents_first(warehouse.spark, offers, insert_into)
+    warehouse.publish(prepared)
+    return _by_incoming_table(outcomes)
 
 
 def _broken_rules(rows: DataFrame, table: Table, stored: DataFrame, parents: Star) -> DataFrame:

@@ -7,31 +7,68 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.concurrency import run_together
 from starmart.functions.logic import stamp
-from starmart.model import CSV_RECORDS, STAGED_COLUMNS, STAGING
-from starmart.sources.csv_files import Delivery, is_well_formed
+from starmart.model import REJECTED_RECORDS, STAGED_COLUMNS, STAGING, TAKEN_RECORDS
+from starmart.sources.csv_files import (
+    RECORD_KEY,
+    Delivery,
+    DeliveryRefused,
+    is_well_formed,
+    split_records,
+)
+from starmart.sources.scratch import materialize, scratch_scope
 from starmart.sources.warehouse import Warehouse
+from starmart.spec import Table
 
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
+def landed_tables(
+    delivery: Delivery, load_time: datetime | None = None, strict: bool = False, after: int = 0
+) -> dict[Table, DataFrame]:
+    """What a delivery gives staging, the quarantine and the list of records taken.
+
+    Rows get the ids that follow ``after`` in order of delivery, and one load stamp, by default the
+    current time. If ``strict``, a rejected record refuses the whole delivery.
+    """
+    if strict and (bad := delivery.rejected.drop("body").first()):
+        raise DeliveryRefused(f"Record {bad.record_no} of {bad.file_name} has a fault: {bad.reason}")
+    added = {"raw_id": F.col("row_no") + after, "loaded_at": stamp(load_time or datetime.now())}
+    return {
+        STAGING: delivery.rows.withColumns(added),
+        REJECTED_RECORDS: delivery.rejected,
+        TAKEN_RECORDS: delivery.keys,
+    }
+
+
 def land(warehouse: Warehouse, delivery: Delivery, load_time: datetime | None = None) -> DataFrame:
-    """Replace the staging table by the delivery's records, and return what it then holds.
+    """Replace staging by the delivery's :func:`landed_tables`, and return what it then holds."""
+    warehouse.replace(landed_tables(delivery, load_time))
+    return warehouse.read(STAGING)
 
-    Rows get ids from 1 in order of delivery and one load stamp, by default the current time.
-    Rejected records go to the quarantine with the name of their file.
+
+@scratch_scope()
+def append(
+    warehouse: Warehouse, records: DataFrame, load_time: datetime | None = None, strict: bool = False
+) -> DataFrame:
+    """Add the records that no load has taken yet to staging, and return what it then holds.
+
+    The next id and the records taken come from the current release, and the load is one new
+    release. So a load may be repeated, also after a stop, without losing or doubling a record.
     """
-    staged = delivery.rows.withColumnRenamed("row_no", "raw_id")
-    staged = staged.withColumn("loaded_at", stamp(load_time or datetime.now()))
-    run_together(
-        warehouse.spark,
-        lambda: warehouse.quarantine(CSV_RECORDS).write(delivery.rejected),
-        lambda: warehouse.replace({STAGING: staged}),
-    )
+    new = not_yet_taken(records.select(*RECORD_KEY, "body"), warehouse.stored(TAKEN_RECORDS))
+    last_id = warehouse.stored(STAGING).agg(F.max("raw_id")).first()[0] or 0
+    warehouse.append(landed_tables(split_records(new, STAGED_COLUMNS), load_time, strict, last_id))
     return warehouse.read(STAGING)
 
 
+def not_yet_taken(records: DataFrame, taken: DataFrame) -> DataFrame:
+    """The records whose key ``taken`` lacks. Only the keys of the same files take part."""
+    names = materialize(records.select("file_name").distinct(), "file-names")
+    of_same_files = materialize(taken.join(names, "file_name", "semi"), "taken")
+    return records.join(of_same_files, list(RECORD_KEY), "anti")
+
+
 def delivery_audit(records: DataFrame) -> DataFrame:
     """For each delivered file, what would land and what looks wrong with the upload.
 

@@ -16,6 +16,8 @@ from starmart.operators.constraints import row_tests
 from starmart.operators.dimensions import merge_members
 from starmart.operators.upsert import newest, upsert
 from starmart.plans.modelling import ability_names
+from starmart.sources.layout import write_table
+from starmart.sources.tables import read_parquet
 from starmart.sources.warehouse import Warehouse
 
 FACT_KEY = ("creature_id",)
@@ -38,14 +40,13 @@ def merge_stats(warehouse: Warehouse, offers: DataFrame) -> DataFrame:
     revisions = newest(usable, FACT_KEY, FACT_VERSION)
     merged = upsert(warehouse.read(FACTS), revisions, FACT_KEY, ["loaded_at"])
     # The action is kept in the files as an audit trail; the table's schema leaves it out.
-    versions = warehouse.versions(FACTS)
-    written, _ = run_together(
+    folder, _ = run_together(
         warehouse.spark,
-        lambda: versions.write(merged),
+        lambda: write_table(merged, FACTS, warehouse.versions(FACTS)),
         lambda: warehouse.quarantine(INCOMING[FACTS]).write(rejected),
     )
-    warehouse.publish({FACTS: versions.current_path()})
-    return written
+    warehouse.publish({FACTS: [folder]})
+    return read_parquet(warehouse.spark, merged.schema, folder).select(merged.columns)
 
 
 def merge_abilities(warehouse: Warehouse, staging: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ its fact take their key from the staged row, and names are resolved against smal
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -44,6 +44,7 @@ from starmart.operators.screening import (
     invalid_rows,
     original,
     screen_rows,
+    store_screened,
     valid_rows,
     with_defaults,
 )
@@ -168,9 +169,9 @@ def keyed_links(rows: DataFrame, abilities: DataFrame) -> DataFrame:
 def screen_creatures(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The creature dimension, checked on its own columns alone, and the rows that don't fit it."""
     converted = convert_columns(staging, CREATURE_FEEDS, keep=["raw_id"])
-    screened = screen_rows(converted, CREATURE_FEEDS)
+    screened = store_screened(screen_rows(converted, CREATURE_FEEDS))
     creatures = creature_rows(with_defaults(valid_rows(screened), CREATURES))
-    shift_to_positive = staging.select(F.greatest(1 - F.min("raw_id"), F.lit(0))).scalar()
+    shift_to_positive = screened.select(F.greatest(1 - F.min("raw_id"), F.lit(0))).scalar()
     positive_id = F.col("creature_id") + shift_to_positive
     return creatures.withColumn("creature_id", positive_id), invalid_rows(screened)
 
@@ -178,7 +179,7 @@ def screen_creatures(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
 def candidate_facts(staging: DataFrame, star: Star, load_time: datetime | None = None) -> DataFrame:
     """A fact for every staged row, keyed to the dimensions of ``star``, with ``lookup_failed``."""
     rows = convert_columns(staging, MEASURE_FEEDS | NAME_FEEDS, keep=["raw_id", "loaded_at"])
-    rows = _with_type_ids(rows, star[TYPES])
+    rows = with_type_ids(rows, star[TYPES])
     rows = _with_generation_and_band(rows, star[GENERATIONS], Bands.read(star[BANDS]))
     failed = any_of(map(F.isnull, ("type_1_id", "generation_id", "band_id")))
     failed |= F.isnotnull("type_2") & F.isnull("type_2_id")
@@ -194,14 +195,18 @@ def candidate_facts(staging: DataFrame, star: Star, load_time: datetime | None =
 
 
 def screen(
-    staging: DataFrame, generations: DataFrame, bands: Bands, load_time: datetime | None = None
+    staging: DataFrame,
+    generations: DataFrame,
+    bands: Bands,
+    load_time: datetime | None = None,
+    keep: Sequence[Column] = (),
 ) -> DataFrame:
     """Convert every staged row for the whole model, with defaults, and list the rules it breaks.
 
-    Only invalid rows keep their original text. Store the result before filtering it, or each
-    filter converts the text again.
+    ``keep`` is computed from the text and passed on; only invalid rows keep the text itself. Store
+    the result before filtering it, or each filter converts the text again.
     """
-    rows = convert_columns(staging, FEEDS, keep=["raw_id", "abilities", "loaded_at"])
+    rows = convert_columns(staging, FEEDS, keep=["raw_id", "abilities", "loaded_at", *keep])
     rows = _with_generation_and_band(rows, generations, bands)
     further = {
         "abilities": _overlong_ability(),
@@ -221,7 +226,7 @@ def creature_rows(valid: DataFrame) -> DataFrame:
 def fact_rows(valid: DataFrame, types: DataFrame) -> DataFrame:
     """The facts of valid screened rows."""
     keys = {"stat_id": F.col("raw_id"), "creature_id": F.col("raw_id")}
-    return _with_type_ids(valid, types).withColumns(keys).select(FACTS.columns)
+    return with_type_ids(valid, types).withColumns(keys).select(FACTS.columns)
 
 
 def link_rows(valid: DataFrame, abilities: DataFrame) -> DataFrame:
@@ -259,15 +264,16 @@ def read_back(star: Star) -> DataFrame:
     )
 
 
-def _overlong_ability() -> Column:
-    return F.when(has_item_longer_than("abilities", _ABILITY_NAME.max_length), "too_long")
-
-
-def _with_type_ids(rows: DataFrame, types: DataFrame) -> DataFrame:
+def with_type_ids(rows: DataFrame, types: DataFrame) -> DataFrame:
+    """Add the ids of the types named in ``type_1`` and ``type_2``."""
     rows = look_up(rows, "type_1", types, "type_name", type_1_id="type_id")
     return look_up(rows, "type_2", types, "type_name", type_2_id="type_id")
 
 
+def _overlong_ability() -> Column:
+    return F.when(has_item_longer_than("abilities", _ABILITY_NAME.max_length), "too_long")
+
+
 def _with_generation_and_band(rows: DataFrame, generations: DataFrame, bands: Bands) -> DataFrame:
     rows = look_up(rows, "generation", generations, "generation_name", "generation_id")
     return rows.withColumn("band_id", bands.id_of("stat_total"))

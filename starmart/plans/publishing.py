@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.frames import union_all
@@ -25,12 +26,28 @@ VIEWS = {
 }
 TYPE_FUNCTION = "type_summary"
 
+_SWITCHING_LAYER = Lock()
+
 
 def analysis_name(warehouse: Warehouse, name: str) -> str:
     """The catalog's name for a view or function of the analysis layer."""
     return f"{warehouse.layer(ANALYSIS_LAYER)}.{name}"
 
 
+def open_warehouse(spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
+    """Restore the layers, tables, views and function from ``root`` alone. No file is written."""
+    warehouse = Warehouse.open(spark, root, prefix)
+    if {FACTS, TYPES, GENERATIONS} <= warehouse.published().keys():
+        publish_analyses(warehouse)
+    return warehouse
+
+
+def publish_analyses(warehouse: Warehouse) -> None:
+    """Create or replace all that the analysis layer holds."""
+    publish_views(warehouse)
+    publish_type_function(warehouse)
+
+
 def publish_views(warehouse: Warehouse) -> None:
     """Create or replace the described views. They store no rows, so they follow the tables."""
     for name, (query, description) in VIEWS.items():
@@ -58,14 +75,26 @@ def publish_type_function(warehouse: Warehouse) -> None:
 
 def call_type_function(warehouse: Warehouse, type_name: str | None) -> DataFrame:
     """Call the published table function in SQL."""
+    return _with_type_function(warehouse, f"SELECT * FROM {TYPE_FUNCTION}(?)", type_name)
+
+
+def call_type_function_for_all(warehouse: Warehouse) -> DataFrame:
+    """Call the published table function in SQL, once with the name of each type."""
+    names = f"SELECT DISTINCT type_name AS chosen FROM {warehouse.qualified(TYPES)}"
+    query = f"SELECT summary.* FROM ({names}), LATERAL {TYPE_FUNCTION}(chosen) AS summary"
+    return _with_type_function(warehouse, query)
+
+
+def _with_type_function(warehouse: Warehouse, query: str, *args: object) -> DataFrame:
     # Spark takes no qualified name for a table function, so its layer must be the current one.
     catalog = warehouse.spark.catalog
-    current = catalog.currentDatabase()
-    catalog.setCurrentDatabase(warehouse.layer(ANALYSIS_LAYER))
-    try:
-        return warehouse.spark.sql(f"SELECT * FROM {TYPE_FUNCTION}(?)", args=[type_name])
-    finally:
-        catalog.setCurrentDatabase(current)
+    with _SWITCHING_LAYER:
+        current = catalog.currentDatabase()
+        catalog.setCurrentDatabase(warehouse.layer(ANALYSIS_LAYER))
+        try:
+            return warehouse.spark.sql(query, args=list(args))
+        finally:
+            catalog.setCurrentDatabase(current)
 
 
 def drop_objects(warehouse: Warehouse) -> None:

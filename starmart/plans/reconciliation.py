@@ -12,7 +12,7 @@ from starmart.functions.text import trimmed
 from starmart.model import BANDS, CREATURES, FACTS, LINKS, NATURAL_KEY, STAGING, STATS, Star
 from starmart.operators.bands import Bands
 from starmart.operators.constraints import failing
-from starmart.operators.screening import BROKEN_RULES, invalid_rows
+from starmart.operators.screening import rules_broken
 from starmart.plans.modelling import screen
 
 
@@ -27,11 +27,12 @@ def quarantine_summary(staging: DataFrame, generations: DataFrame, bands: DataFr
 
     ``only_problem_rows`` counts those that mending just this problem would let in.
     """
-    invalid = invalid_rows(screen(staging, generations, Bands.read(bands)))
-    rules = invalid.select(
-        "raw_id", F.size(BROKEN_RULES).alias("problems"), F.explode(BROKEN_RULES).alias("rule")
+    # A filter below the explode would convert the text again, and a plain explode implies one.
+    broken = rules_broken()
+    rules = screen(staging, generations, Bands.read(bands)).select(
+        "raw_id", F.size(broken).alias("problems"), F.explode_outer(broken).alias("rule")
     )
-    return rules.groupBy(
+    return rules.dropna(subset="rule").groupBy(
         F.substring_index("rule", ":", 1).alias("column_name"),
         F.substring_index("rule", ":", -1).alias("problem"),
     ).agg(

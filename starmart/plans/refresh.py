@@ -6,12 +6,13 @@ import logging
 import uuid
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from functools import partial
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together, run_together
-from starmart.frames import row_counts
+from starmart.frames import collect_small
 from starmart.model import (
     ABILITIES,
     BANDS,
@@ -25,14 +26,20 @@ from starmart.model import (
     Star,
 )
 from starmart.operators.bands import Bands
-from starmart.operators.constraints import count_violations
+from starmart.operators.constraints import inspect_tables
 from starmart.operators.dimensions import build_members
-from starmart.operators.screening import BROKEN_RULES, invalid_rows, valid_rows
+from starmart.operators.screening import BROKEN_RULES, IS_VALID, invalid_rows, valid_rows
 from starmart.plans import modelling
+from starmart.sources.journal import Journal
+from starmart.sources.layout import write_table
 from starmart.sources.snapshots import Snapshots
-from starmart.sources.warehouse import Warehouse
+from starmart.sources.warehouse import Folders, Warehouse
 from starmart.spec import Table
 
+MAX_GENERATIONS = 1_000
+
+_ROW_HASH = "row_hash"
+
 _log = logging.getLogger(__name__)
 
 
@@ -43,9 +50,10 @@ class RefreshRefused(RuntimeError):
 class Refresh:
     """One refresh of the model, in steps that can be stopped and taken up again.
 
-    Each step stores its output under ``build_id`` and is skipped once that is complete. A new
-    object with the same id and inputs, in any session, therefore goes on where the last one
-    stopped. Readers see nothing of the build before :meth:`publish`.
+    Each step stores its output in a build and is skipped once that is complete. A new refresh, in
+    any session, goes on with the warehouse's unfinished build if that was begun on the very same
+    inputs, and otherwise begins another. A ``build_id`` names the build instead; other inputs than
+    it was begun on are then refused. Readers see nothing of a build before :meth:`publish`.
 
     Invalid staged rows are quarantined with the rules they break. If ``strict``, the first of them
     refuses the refresh instead.
@@ -66,28 +74,37 @@ class Refresh:
         self.staging = staging
         self.generations = generations
         self.bands = bands
-        self.build_id = build_id or uuid.uuid4().hex
         self.load_time = load_time
         self.strict = strict
-
-    def run(self) -> Star:
+        self._named_build = build_id
+        self._progress = Journal(warehouse.spark, warehouse.folder("builds", "progress"))
+
+    @cached_property
+    def build_id(self) -> str:
+        """The build that this refresh works on. Asking for it begins one, if need be."""
+        build_id = self._named_build or self._progress.latest().get("unfinished")
+        if not build_id or not self._fits(build_id):
+            if self._named_build:
+                raise RefreshRefused(f"The build {build_id} was begun on other inputs")
+            build_id = uuid.uuid4().hex
+        self._manifest(build_id).add(self._small_inputs)
+        self._progress.add({"unfinished": build_id})
+        return build_id
+
+    def run(self, alongside: Folders | None = None) -> Star:
         """Take all the steps that are left, and return the published model."""
         _log.info("Refreshing %s under the build id %s", self.warehouse.root, self.build_id)
         screened = self.screen()
         self.build_dimensions(screened)
         self.build_facts(screened)
-        return self.publish(screened)
+        return self.publish(screened, alongside)
 
     def screen(self) -> DataFrame:
         """Convert and check the staged rows. The later steps read the result, not the text."""
         output = self._output("screened")
-        if output.current_path():
-            screened = output.read()
-        else:
-            bands = Bands.read(self.bands)
-            screened = output.write(
-                modelling.screen(self.staging, self.generations, bands, self.load_time)
-            )
+        if not output.current_path():
+            output.write(self._screening, partition_by=[IS_VALID])
+        screened = output.read(self._screening.schema)
         if self.strict and (row := invalid_rows(screened).select("raw_id", BROKEN_RULES).first()):
             raise RefreshRefused(f"Staged row {row.raw_id} breaks {', '.join(row[BROKEN_RULES])}")
         return screened
@@ -107,7 +124,7 @@ class Refresh:
 
     def build_facts(self, screened: DataFrame) -> None:
         """Write the fact table and the bridge, with the keys of the written dimensions."""
-        valid, built = valid_rows(screened), self._built()
+        valid, built = valid_rows(screened), self.warehouse.star(self._folders(TYPES, ABILITIES))
         self._build(
             {
                 FACTS: lambda: modelling.fact_rows(valid, built[TYPES]),
@@ -115,42 +132,78 @@ class Refresh:
             }
         )
 
-    def publish(self, screened: DataFrame) -> Star:
-        """Validate the build. Then replace the quarantine, and all seven tables in one release."""
-        built = self._built().frames()
-        run_together(
+    def publish(self, screened: DataFrame, alongside: Folders | None = None) -> Star:
+        """Validate the build. Then replace the quarantine, and all seven tables in one release.
+
+        Tables prepared ``alongside``, such as the staging table itself, are in that release too.
+        """
+        folders, invalid = self._folders(*MODEL_TABLES), invalid_rows(screened)
+        found, staged, refused = run_together(
             self.warehouse.spark,
-            *(partial(_check_rules, table, built) for table in built),
-            partial(_reconcile, self.staging, invalid_rows(screened), built),
+            lambda: inspect_tables(self.warehouse.star(folders).frames()),
+            self.staging.count,
+            invalid.count,
         )
-        self.warehouse.quarantine(STAGING).write(invalid_rows(screened))
-        self.warehouse.publish({t: self._output(t.name).current_path() for t in MODEL_TABLES})
+        if found.breaches:
+            raise RefreshRefused(f"The model breaks its rules: {'; '.join(sorted(found.breaches))}")
+        if not staged - refused == found.sizes[CREATURES] == found.sizes[FACTS]:
+            raise RefreshRefused(f"{staged - refused} valid rows don't reconcile: {found.sizes}")
+        self.warehouse.quarantine(STAGING).write(invalid)
+        self.warehouse.publish({**(alongside or {}), **folders})
+        self._progress.add({"published": self.build_id})
         return self.warehouse.star()
 
+    @cached_property
+    def _bands(self) -> Bands:
+        return Bands.read(self.bands)
+
+    @cached_property
+    def _small_inputs(self) -> dict:
+        """All that the result depends on but staging, whose hashes the screened rows hold."""
+        generations = collect_small(self.generations, MAX_GENERATIONS, "generations")
+        return {
+            "generations": sorted(map(str, generations)),
+            "bands": list(map(str, self._bands.bands)),
+            "load_time": str(self.load_time),
+        }
+
+    @cached_property
+    def _screening(self) -> DataFrame:
+        keep = [_row_hash().alias(_ROW_HASH)]
+        return modelling.screen(self.staging, self.generations, self._bands, self.load_time, keep)
+
+    def _fits(self, build_id: str) -> bool:
+        """Whether all that a build has stored comes from this refresh's inputs."""
+        if self._manifest(build_id).latest() not in ({}, self._small_inputs):
+            return False
+        screened = self.warehouse.output("builds", build_id, "screened")
+        if not screened.current_path():
+            return True
+        stored = _checksum(screened.read(self._screening.schema), F.col(_ROW_HASH))
+        return stored == _checksum(self.staging, _row_hash())
+
+    def _manifest(self, build_id: str) -> Journal:
+        return Journal(self.warehouse.spark, self.warehouse.folder("builds", build_id, "inputs"))
+
     def _output(self, name: str) -> Snapshots:
         return self.warehouse.output("builds", self.build_id, name)
 
-    def _built(self) -> Star:
-        return Star(lambda table: self._output(table.name).read(table.schema))
+    def _folders(self, *tables: Table) -> Folders:
+        return {table: [self._output(table.name).current_path()] for table in tables}
 
     def _build(self, recipes: Mapping[Table, Callable[[], DataFrame]]) -> None:
         def build(table: Table) -> None:
-            self._output(table.name).write(recipes[table]().to(table.schema))
+            write_table(recipes[table]().to(table.schema), table, self._output(table.name))
 
         missing = (table for table in recipes if not self._output(table.name).current_path())
         map_together(self.warehouse.spark, build, missing)
 
 
-def _check_rules(table: Table, built: Mapping[Table, DataFrame]) -> None:
-    broken = count_violations(table, built).where("violations > 0").collect()
-    if broken:
-        listed = sorted(f"{row.rule} on {row.column_name}" for row in broken)
-        raise RefreshRefused(f"{table.name} breaks its rules: {'; '.join(listed)}")
+def _row_hash() -> Column:
+    # The hash skips nulls, so it needs telling where they are.
+    hashed = ", ".join(f"{name}, isnull({name})" for name in STAGING.columns)
+    return F.expr(f"xxhash64({hashed})")
 
 
-def _reconcile(staged: DataFrame, invalid: DataFrame, built: Mapping[Table, DataFrame]) -> None:
-    """Make sure that the build neither lost nor doubled a row."""
-    tables = {"staged": staged, "invalid": invalid, "creatures": built[CREATURES]}
-    counts = dict(row_counts({**tables, "facts": built[FACTS]}, "table").collect())
-    if not counts["staged"] - counts["invalid"] == counts["creatures"] == counts["facts"]:
-        raise RefreshRefused(f"The row counts don't reconcile: {counts}")
+def _checksum(rows: DataFrame, row_hash: Column) -> Row:
+    return rows.agg(F.count("*"), F.sum(row_hash.cast("decimal(38,0)"))).first()

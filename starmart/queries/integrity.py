@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import CREATURES, FACTS, MODEL_TABLES, STAGING
+from starmart.model import CREATURES, FACTS, MODEL_TABLES, RESTORED, STAGING, Star
 from starmart.plans import integrity, modelling
 from starmart.queries.inputs import stored_copy
 from starmart.sources.tables import read_offers, read_star, read_table
@@ -47,6 +47,12 @@ def model_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.rule_report(read_star(spark, data_dir))
 
 
+def restored_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check a model that was restored from a backup against each rule, before it is relied on."""
+    restored = Star(lambda table: read_table(spark, data_dir, RESTORED.get(table, table)))
+    return integrity.rule_report(restored)
+
+
 def constraint_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rules that an offered batch breaks; if none, add it to a copy of the model."""
     warehouse = stored_copy(spark, data_dir, "gate", *MODEL_TABLES)

@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.frames import row_counts, union_labelled
+from starmart.frames import row_counts, union_all, union_labelled
 from starmart.functions.logic import stamp
 from starmart.model import (
     BANDS,
     CSV_RECORDS,
+    DAMAGED_RECORDS,
     FACTS,
     GENERATIONS,
     LINKS,
@@ -21,9 +22,8 @@ from starmart.model import (
     TYPES,
     WAREHOUSE_TABLES,
 )
-from starmart.plans import access_paths, publishing
+from starmart.plans import access_paths, landing, maintenance, publishing
 from starmart.plans.full_run import load_and_analyse
-from starmart.plans.landing import land
 from starmart.plans.modelling import read_back
 from starmart.plans.refresh import Refresh
 from starmart.queries.inputs import LOAD_TIME, new_output, stored_copy, tables_to_copy
@@ -37,7 +37,19 @@ TYPE_ARGUMENTS = ("Dragon", "dRaGoN", "ÉTER", " Dragon", "Nothing", None)
 
 def csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivered CSV records in staging as text, with a row id and a load stamp."""
-    return land(Warehouse.for_run(spark, "landing"), _delivery(spark, data_dir), LOAD_TIME)
+    return landing.land(Warehouse.for_run(spark, "landing"), _delivery(spark, data_dir), LOAD_TIME)
+
+
+def staging_append(
+    spark: SparkSession, data_dir: str, second_delivery: datetime = datetime(2025, 1, 1)
+) -> DataFrame:
+    """Add three daily loads of CSV records, the second repeating the first, to a copy of staging."""
+    warehouse = stored_copy(spark, data_dir, "append", STAGING)
+    records = read_table(spark, data_dir, CSV_RECORDS)
+    early = records.where(F.col("delivered_at") < stamp(second_delivery))
+    for day, load in enumerate((early, records, read_table(spark, data_dir, DAMAGED_RECORDS))):
+        landing.append(warehouse, load, LOAD_TIME + timedelta(days=day))
+    return warehouse.read(STAGING)
 
 
 def full_run_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +66,12 @@ def warehouse_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rebuild_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh after its dimensions, finish it from what is stored, and size the tables."""
-    first = _refresh(Warehouse.for_run(spark, "rebuild"), data_dir)
-    first.build_dimensions(first.screen())
+    warehouse = Warehouse.for_run(spark, "rebuild")
+    stopped = _refresh(warehouse, data_dir)
+    stopped.build_dimensions(stopped.screen())
 
-    reopened = Warehouse.open(spark, first.warehouse.root, first.warehouse.prefix)
-    _refresh(reopened, data_dir, first.build_id).run()
+    reopened = Warehouse.open(spark, warehouse.root, warehouse.prefix)
+    _refresh(reopened, data_dir).run()
     return row_counts({table.name: reopened.read(table) for table in MODEL_TABLES}, "table_name")
 
 
@@ -75,24 +88,13 @@ def publish_views(
     """Publish the two summary views, and read them before and after the later facts are added."""
     star, warehouse = read_star(spark, data_dir), Warehouse.for_run(spark, "views")
     is_early = F.col("loaded_at") < stamp(second_load)
-    members = {"power_by_type": "type_name", "power_by_generation": "generation_name"}
-
-    def read_views() -> DataFrame:
-        shown = {
-            view: publishing.read_view(warehouse, view).select(
-                F.col(member).alias("member_name"), "creatures", "mean_total"
-            )
-            for view, member in members.items()
-        }
-        return union_labelled(shown, "view_name")
-
     warehouse.replace(
         {FACTS: star[FACTS].where(is_early), TYPES: star[TYPES], GENERATIONS: star[GENERATIONS]}
     )
     publishing.publish_views(warehouse)
-    before = materialize(read_views(), "views")
-    warehouse.append(FACTS, star[FACTS].where(~is_early))
-    return union_labelled({"before": before, "after": read_views()}, "stage")
+    before = materialize(_read_views(warehouse, "view_name"), "views")
+    warehouse.append({FACTS: star[FACTS].where(~is_early)})
+    return union_labelled({"before": before, "after": _read_views(warehouse, "view_name")}, "stage")
 
 
 def type_summary_function(
@@ -105,6 +107,41 @@ def type_summary_function(
     return union_labelled(dict(enumerate(calls, start=1)), "call_no")
 
 
+def warehouse_reopen(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a warehouse, reopen it from its folder alone, and read all its objects by name."""
+    first = stored_copy(spark, data_dir, "reopen", *WAREHOUSE_TABLES)
+    publishing.publish_analyses(first)
+    publishing.drop_objects(first)
+
+    # Sessions share their catalog, so only other names make the layers as unknown as the rest.
+    warehouse = publishing.open_warehouse(spark, first.root, f"reopened_{first.prefix}")
+    sizes = row_counts({t.name: warehouse.read(t) for t in WAREHOUSE_TABLES}, "object_name")
+    summaries = _by_member(publishing.call_type_function_for_all(warehouse), "type_name")
+    parts = [
+        _read_views(warehouse, "object_name"),
+        union_labelled({publishing.TYPE_FUNCTION: summaries}, "object_name"),
+        sizes.withColumnRenamed("total_rows", "creatures"),
+    ]
+    return union_all(parts).withColumnRenamed("creatures", "counted")
+
+
+def access_path_upkeep(
+    spark: SparkSession,
+    data_dir: str,
+    second_load: datetime = datetime(2024, 1, 1),
+    generation: str = "Gen III",
+    primary_type: str = "Dragon",
+) -> DataFrame:
+    """Publish, extend and update the model, then look up a generation, a type and an ability."""
+    star, warehouse = read_star(spark, data_dir), Warehouse.for_run(spark, "access-paths")
+    comes_first = {FACTS: F.col("loaded_at") < stamp(second_load), LINKS: ~F.col("is_hidden")}
+    warehouse.replace(star.frames() | {t: star[t].where(test) for t, test in comes_first.items()})
+    warehouse.append({t: star[t].where(~test) for t, test in comes_first.items()})
+    maintenance.repair_bands(warehouse, warehouse.read(BANDS))
+    commonest, _ = access_paths.commonest_and_rarest(warehouse.read(LINKS))
+    return access_paths.look_up_facts(warehouse, generation, primary_type, commonest)
+
+
 def fact_layout_lookup(
     spark: SparkSession, data_dir: str, generation: str = "Gen III", primary_type: str = "Dragon"
 ) -> DataFrame:
@@ -132,9 +169,17 @@ def _delivery(spark: SparkSession, data_dir: str) -> Delivery:
     return read_csv_records(read_table(spark, data_dir, CSV_RECORDS), STAGED_COLUMNS, folder)
 
 
-def _refresh(warehouse: Warehouse, data_dir: str, build_id: str | None = None) -> Refresh:
+def _by_member(summary: DataFrame, member: str) -> DataFrame:
+    return summary.select(F.col(member).alias("member_name"), "creatures", "mean_total")
+
+
+def _read_views(warehouse: Warehouse, label: str) -> DataFrame:
+    members = {"power_by_type": "type_name", "power_by_generation": "generation_name"}
+    shown = {v: _by_member(publishing.read_view(warehouse, v), m) for v, m in members.items()}
+    return union_labelled(shown, label)
+
+
+def _refresh(warehouse: Warehouse, data_dir: str) -> Refresh:
     staging = read_on_all_cores(warehouse.spark, data_dir, STAGING)
     seeds = read_star(warehouse.spark, data_dir)
-    return Refresh(
-        warehouse, staging, seeds[GENERATIONS], seeds[BANDS], build_id=build_id, load_time=LOAD_TIME
-    )
+    return Refresh(warehouse, staging, seeds[GENERATIONS], seeds[BANDS], load_time=LOAD_TIME)

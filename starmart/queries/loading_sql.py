@@ -10,6 +10,12 @@ from starmart.queries.shared_sql import (
     VALID,
     each,
     mean,
+    records_of,
+)
+
+_TABLES = (
+    *("stg_creature_raw", "dim_creature", "fact_stats", "bridge_creature_ability"),
+    *("dim_type", "dim_ability", "dim_generation", "dim_power_band"),
 )
 
 CSV_TO_STAGING = f"""
@@ -19,6 +25,24 @@ SELECT row_number() OVER (ORDER BY file_name, record_no) AS raw_id,
 FROM records WHERE landed
 """
 
+STAGING_APPEND = f"""
+WITH listed AS (
+    SELECT *, if(delivered_at < TIMESTAMP '2025-01-01', 0, 1) AS day FROM csv_records
+    UNION ALL
+    SELECT *, 2 FROM damaged_records
+), taken AS (
+    SELECT file_name, record_no, arg_min(body, day) AS body,
+           {LOAD_TIME} + to_days(min(day)) AS delivered_at
+    FROM listed GROUP BY file_name, record_no
+), {records_of("taken")}
+SELECT * FROM stg_creature_raw
+UNION ALL
+SELECT row_number() OVER (ORDER BY delivered_at, file_name, record_no)
+           + (SELECT coalesce(max(raw_id), 0) FROM stg_creature_raw),
+       {", ".join(TEXT_NAMES)}, delivered_at
+FROM records WHERE landed
+"""
+
 FULL_RUN_FROM_CSV = f"""
 WITH stg_creature_raw AS MATERIALIZED ({CSV_TO_STAGING}), {VALID}, slots AS (
     SELECT *, type_1 AS type_name FROM valid
@@ -52,10 +76,7 @@ PUBLISH_LAYERS = each(
            column_name, (SELECT count(*) FROM {0}) AS total_rows, filled_rows
     FROM (SELECT count(COLUMNS(*)) FROM {0}) UNPIVOT (filled_rows FOR column_name IN (COLUMNS(*)))
     """,
-    (
-        *("stg_creature_raw", "dim_creature", "fact_stats", "bridge_creature_ability"),
-        *("dim_type", "dim_ability", "dim_generation", "dim_power_band"),
-    ),
+    _TABLES,
     "UNION ALL",
 )
 
@@ -86,6 +107,47 @@ LEFT JOIN fact_stats ON type_id IN (type_1_id, type_2_id)
 GROUP BY call_no, wanted
 """
 
+_SIZES = each("SELECT '{0}', NULL, count(*), NULL FROM {0}", _TABLES, " UNION ALL ")
+
+WAREHOUSE_REOPEN = f"""
+WITH {SLOTS}, members AS (
+    SELECT 'power_by_type' AS object_name, type_name AS member_name, stat_total FROM slots
+    UNION ALL
+    SELECT 'power_by_generation', generation_name, stat_total
+    FROM fact_stats JOIN dim_generation USING (generation_id)
+    UNION ALL
+    SELECT 'type_summary', wanted, stat_total
+    FROM (SELECT DISTINCT type_name AS wanted FROM dim_type)
+    JOIN dim_type ON lower(type_name) = lower(wanted)
+    LEFT JOIN fact_stats ON type_id IN (type_1_id, type_2_id)
+)
+SELECT object_name, member_name, count(stat_total) AS counted, {mean("stat_total")} AS mean_total
+FROM members GROUP BY ALL
+UNION ALL {_SIZES}
+"""
+
+ACCESS_PATH_UPKEEP = """
+WITH found AS (
+    SELECT 'generation' AS lookup, * FROM fact_stats WHERE generation_id IN (
+        SELECT generation_id FROM dim_generation WHERE generation_name = 'Gen III')
+    UNION ALL
+    SELECT 'type', * FROM fact_stats WHERE type_1_id IN (
+        SELECT type_id FROM dim_type WHERE type_name = 'Dragon')
+    UNION ALL
+    SELECT 'ability', * FROM fact_stats WHERE creature_id IN (
+        SELECT creature_id FROM bridge_creature_ability WHERE ability_id = (
+            SELECT ability_id FROM bridge_creature_ability
+            GROUP BY ability_id ORDER BY count(*) DESC, ability_id LIMIT 1))
+), repaired AS (
+    SELECT * REPLACE (coalesce(
+        (SELECT min(band_id) FROM dim_power_band WHERE stat_total BETWEEN stat_min AND stat_max),
+        band_id) AS band_id)
+    FROM found
+)
+SELECT lookup, stat_id, creature_id, name, band_name, stat_total
+FROM repaired LEFT JOIN dim_creature USING (creature_id) LEFT JOIN dim_power_band USING (band_id)
+"""
+
 FACT_LAYOUT_LOOKUP = """
 WITH facts AS (
     SELECT stat_id, creature_id, generation_id, type_1_id, stat_total FROM fact_stats

@@ -155,19 +155,24 @@ VALID = f"""{TYPED}, {NAMED}, valid AS (
 _FIELD = r'("(?:[^"]|"")*"|[^",\r\n]*),'
 _FIELDS_BY_NAME = ", ".join(f"fields[{i}] AS {name}" for i, name in enumerate(TEXT_NAMES, start=1))
 
-# Each delivered record once, with its fields if it is well formed.
-RECORDS = f"""split AS (
-    SELECT *, regexp_extract_all(body || ',', '{_FIELD}', 1) AS written
-    FROM (SELECT DISTINCT * FROM csv_records WHERE record_no != 0)
-), unquoted AS (
-    SELECT *, len(written) = 31 AND array_to_string(written, ',') = body AS landed,
-           CASE WHEN landed THEN [
-               if(f LIKE '"%', replace(substr(f, 2, length(f) - 2), '""', '"'), nullif(f, ''))
-               FOR f IN written] END AS fields
-    FROM split
-), records AS (
-    SELECT file_name, record_no, delivered_at, landed, {_FIELDS_BY_NAME} FROM unquoted
-)"""
+
+def records_of(source: str) -> str:
+    """Each record of ``source`` once, with its fields if it is well formed."""
+    return f"""split AS (
+        SELECT *, regexp_extract_all(body || ',', '{_FIELD}', 1) AS written
+        FROM (SELECT DISTINCT * FROM {source} WHERE record_no != 0)
+    ), unquoted AS (
+        SELECT *, len(written) = 31 AND array_to_string(written, ',') = body AS landed,
+               CASE WHEN landed THEN [
+                   if(f LIKE '"%', replace(substr(f, 2, length(f) - 2), '""', '"'), nullif(f, ''))
+                   FOR f IN written] END AS fields
+        FROM split
+    ), records AS (
+        SELECT file_name, record_no, delivered_at, landed, {_FIELDS_BY_NAME} FROM unquoted
+    )"""
+
+
+RECORDS = records_of("csv_records")
 
 # A fact once per filled type slot, with the type's name.
 SLOTS = """slots AS (
@@ -192,16 +197,18 @@ REQUIRED = {
 }
 STAT_OUT_OF_RANGE = f"coalesce(least(hp, stat_total) < 1 OR least({MEASURE_LIST}) < 0, false)"
 
-# For each creature, the stored fact or usable offer that wins.
+# The stored facts and the usable offers.
+STAT_VERSIONS = f"""
+    SELECT CAST(NULL AS BIGINT) AS offer_id, * FROM fact_stats
+    UNION ALL
+    SELECT * FROM incoming_stats
+    WHERE NOT {STAT_OUT_OF_RANGE} AND {each("{0} IS NOT NULL", REQUIRED["incoming_stats"], " AND ")}
+"""
+
+# For each creature, the version that wins.
 NEWEST_STATS = f"""newest AS (
     SELECT *, bool_or(offer_id IS NULL) OVER (PARTITION BY creature_id) AS was_stored
-    FROM (
-        SELECT CAST(NULL AS BIGINT) AS offer_id, * FROM fact_stats
-        UNION ALL
-        SELECT * FROM incoming_stats
-        WHERE NOT {STAT_OUT_OF_RANGE}
-          AND {each("{0} IS NOT NULL", REQUIRED["incoming_stats"], " AND ")}
-    )
+    FROM ({STAT_VERSIONS})
     QUALIFY 1 = row_number() OVER (
         PARTITION BY creature_id ORDER BY loaded_at DESC, offer_id DESC NULLS LAST)
 )"""

@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.model import ABILITIES, BANDS, FACTS, INCOMING, STAGING
-from starmart.plans import cleaning, maintenance
-from starmart.queries.inputs import new_output, stored_copy
-from starmart.sources.tables import read_table
+from starmart.model import (
+    ABILITIES,
+    BANDS,
+    FACTS,
+    INCOMING,
+    MODEL_TABLES,
+    OFFER_ID,
+    STAGING,
+    STATS_HISTORY,
+)
+from starmart.plans import cleaning, history, maintenance, merging
+from starmart.queries.inputs import LOAD_TIME, new_output, stored_copy
+from starmart.sources.tables import read_on_all_cores, read_table
+from starmart.sources.warehouse import Warehouse
 
 
 def impute_habitat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,3 +50,21 @@ def band_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the facts to the power bands that hold their totals, and list the moves."""
     warehouse = stored_copy(spark, data_dir, "bands", FACTS)
     return maintenance.repair_bands(warehouse, read_table(spark, data_dir, BANDS))
+
+
+def model_delivery_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the staged creatures into the model, keeping its keys, and read each creature back."""
+    warehouse = stored_copy(spark, data_dir, "merge", *MODEL_TABLES)
+    staging = read_on_all_cores(spark, data_dir, STAGING)
+    actions = merging.merge_delivery(warehouse, staging, LOAD_TIME)
+    return merging.merge_report(warehouse.star(), actions)
+
+
+def stats_history(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
+    """Build the dated history of every creature's stats from the offers, taken in several loads."""
+    warehouse = Warehouse.for_run(spark, "history")
+    history.begin_history(warehouse, read_table(spark, data_dir, FACTS))
+    offers = read_table(spark, data_dir, INCOMING[FACTS])
+    for load in range(loads):
+        history.record_revisions(warehouse, offers.where(F.pmod(F.hash(OFFER_ID), loads) == load))
+    return warehouse.read(STATS_HISTORY)

@@ -1,6 +1,13 @@
 """The results of the upkeep queries in DuckDB's SQL."""
 
-from starmart.queries.shared_sql import MEASURE_LIST, NAMED, NEWEST_STATS, blank
+from starmart.queries.shared_sql import (
+    MEASURE_LIST,
+    NAMED,
+    NEWEST_STATS,
+    STAT_VERSIONS,
+    VALID,
+    blank,
+)
 
 IMPUTE_HABITAT = f"""
 SELECT * REPLACE (if({blank("habitat")}, 'Desconocido', habitat) AS habitat) FROM stg_creature_raw
@@ -41,3 +48,47 @@ FROM fact_stats f JOIN dim_power_band b ON stat_total BETWEEN stat_min AND stat_
 GROUP BY stat_id, creature_id, stat_total, f.band_id
 HAVING new_band_id != old_band_id
 """
+
+MODEL_DELIVERY_MERGE = f"""
+WITH {VALID}, winners AS (
+    SELECT * FROM valid QUALIFY raw_id = max(raw_id) OVER (PARTITION BY catalog_number, name)
+), known AS (
+    SELECT catalog_number, name, max(creature_id) AS stored_id FROM dim_creature GROUP BY ALL
+), merged AS (
+    SELECT *, row_number() OVER (ORDER BY raw_id)
+                  + (SELECT greatest(max(creature_id), 0) FROM dim_creature) AS new_id
+    FROM winners LEFT JOIN known USING (catalog_number, name)
+)
+SELECT raw_id AS source_raw_id, coalesce(stored_id, new_id) AS creature_id, stored_id,
+       if(stored_id IS NULL, 'inserted', 'updated') AS action, catalog_number, name, habitat,
+       type_1, type_2, generation AS generation_name, band_name, hp, stat_total, ability_count
+FROM merged
+UNION ALL
+SELECT source_raw_id, c.creature_id, c.creature_id, 'kept', catalog_number, name, habitat,
+       one.type_name, two.type_name, generation_name, band_name, hp, stat_total,
+       (SELECT count(*) FROM bridge_creature_ability b WHERE b.creature_id = c.creature_id)
+FROM dim_creature c
+LEFT JOIN fact_stats USING (creature_id)
+LEFT JOIN dim_type one ON one.type_id = type_1_id
+LEFT JOIN dim_type two ON two.type_id = type_2_id
+LEFT JOIN dim_generation USING (generation_id)
+LEFT JOIN dim_power_band USING (band_id)
+WHERE c.creature_id NOT IN (SELECT stored_id FROM merged WHERE stored_id IS NOT NULL)
+"""
+
+_TRACKED = f"type_1_id, type_2_id, generation_id, band_id, {MEASURE_LIST}"
+
+STATS_HISTORY = f"""
+WITH counted AS (
+    SELECT * FROM ({STAT_VERSIONS})
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY creature_id, loaded_at ORDER BY offer_id DESC NULLS LAST, stat_id DESC)
+), changes AS (
+    SELECT * FROM counted
+    QUALIFY ({_TRACKED}) IS DISTINCT FROM
+        lag(({_TRACKED})) OVER (PARTITION BY creature_id ORDER BY loaded_at)
+)
+SELECT creature_id, row_number() OVER in_time AS version_no, loaded_at AS valid_from,
+       lead(loaded_at) OVER in_time AS valid_to, {_TRACKED}
+FROM changes WINDOW in_time AS (PARTITION BY creature_id ORDER BY loaded_at)
+"""

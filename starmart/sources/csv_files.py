@@ -2,7 +2,8 @@
 
 Commas separate fields. Only a field in double quotes may hold commas, line breaks or quotes, and
 a quote inside it is written twice. A backslash is plain text. An unquoted empty field is null,
-while a quoted one is the empty string.
+while a quoted one is the empty string. Each record is judged alone, whether it comes from a file or
+from a table of records.
 """
 
 from __future__ import annotations
@@ -10,15 +11,23 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.operators.numbering import POSITION, close_gaps, in_order, number_rows
+from starmart.concurrency import run_together
+from starmart.operators.numbering import POSITION, serial_number, with_position
+from starmart.operators.skew import without_mass_copies
 from starmart.sources.scratch import materialize
 
+RECORD_KEY = ("file_name", "record_no")
+# A quoted field that runs on for more lines than this counts as unclosed.
+MAX_RECORD_LINES = 1_000_000
+
 # One field of a record: quoted, or free of quotes, commas and line breaks.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",\r\n]*+'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_FIELD = rf'"{_QUOTED_TEXT}"|[^",\r\n]*+'
+_ENDS_IN_QUOTES = rf'\A(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
 
 _DIALECT = {
     "encoding": "UTF-8",
@@ -28,19 +37,25 @@ _DIALECT = {
     "charToEscapeQuoteEscaping": '"',
     # Spark reads the text named here as null. By default that is the empty string, which must
     # survive when it is quoted, so name noncharacters that no text contains.
-    "nullValue": "\ufdd0null\ufdd1",
+    "nullValue": "﷐null﷑",
 }
 
 
 class Delivery(NamedTuple):
-    """The records of some CSV files.
+    """The records of some CSV files, without their headers.
 
     ``rows`` has ``row_no``, from 1 in order of file and record, and then the text columns.
-    ``rejected`` has the ``file_name``, ``body`` and ``reason`` of each malformed record.
+    ``rejected`` has the ``file_name``, ``record_no``, ``body`` and ``reason`` of each malformed
+    record: 'field_count' or 'bad_quoting'. ``keys`` has the file and number of all records.
     """
 
     rows: DataFrame
     rejected: DataFrame
+    keys: DataFrame
+
+
+class DeliveryRefused(RuntimeError):
+    """A delivery can't be landed as it is. Nothing of it has been published."""
 
 
 def text_schema(columns: Sequence[str]) -> T.StructType:
@@ -48,15 +63,10 @@ def text_schema(columns: Sequence[str]) -> T.StructType:
     return T.StructType([T.StructField(name, T.StringType()) for name in columns])
 
 
-def is_well_formed(body: str, fields: int) -> Column:
-    """Whether a record is exactly that many fields. Spark's parser lets stray quotes through."""
-    return F.col(body).rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){{{fields - 1}}}\z")
-
-
-def with_reason(rejected: DataFrame) -> DataFrame:
-    """Add the ``reason`` why each ``body`` was rejected: 'field_count' or 'bad_quoting'."""
-    is_fields = F.col("body").rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z")
-    return rejected.withColumn("reason", F.when(is_fields, "field_count").otherwise("bad_quoting"))
+def is_well_formed(body: str, fields: int | None = None) -> Column:
+    """Whether a record is so many fields, or any number. Spark's parser lets stray quotes pass."""
+    further = "*+" if fields is None else f"{{{fields - 1}}}"
+    return F.col(body).rlike(rf"\A(?:{_FIELD})(?:,(?:{_FIELD})){further}\z")
 
 
 def split_fields(body: str) -> Column:
@@ -73,52 +83,130 @@ def split_fields(body: str) -> Column:
     return F.transform(written, unquoted)
 
 
-def read_csv_files(
-    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True
-) -> Delivery:
-    """Read delivered files, each of which starts with a header.
+def judge_records(records: DataFrame, fields: int) -> DataFrame:
+    """Store each record but the headers once, with the ``reason`` to reject it or its position.
 
-    Records with the wrong number of fields are rejected, while a stray quote is read as text.
-    Spark can't split a file whose fields may hold line breaks, so pass ``multi_line=False`` for
-    very large files that have none.
+    Bodies are shuffled once, into ranges of their key. Copies meet there, and the good records of
+    a range come first, so that their positions have no gaps.
     """
-    parsed = spark.read.options(**_DIALECT).csv(
-        path,
-        schema=text_schema([*columns, "body"]),
-        header=True,
-        multiLine=multi_line,
-        columnNameOfCorruptRecord="body",
+    data = without_mass_copies(records.where("record_no != 0"), RECORD_KEY)
+    fault = F.when(is_well_formed("body"), "field_count").otherwise("bad_quoting")
+    judged = (
+        data.repartitionByRange(*RECORD_KEY)
+        .dropDuplicates(list(RECORD_KEY))
+        .withColumn("reason", F.when(~is_well_formed("body", fields), fault))
+        .sortWithinPartitions("reason", *RECORD_KEY)
+    )
+    placed = with_position(judged).withColumn(POSITION, F.when(F.isnull("reason"), F.col(POSITION)))
+    return materialize(placed, "records")
+
+
+def split_records(records: DataFrame, columns: Sequence[str]) -> Delivery:
+    """The delivery in a table of (file_name, record_no, body); its rows keep the other columns."""
+    judged = judge_records(records, len(columns))
+    good = judged.dropna(subset=POSITION).withColumns(
+        {"row_no": serial_number(judged), "fields": split_fields("body")}
     )
-    place = {
-        "file_name": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_record": F.monotonically_increasing_id(),
-    }
-    records = materialize(parsed.withColumns(place), "parsed-csv")
-    accepted = records.where(F.col("body").isNull()).drop("body")
-    rejected = records.where(F.col("body").isNotNull()).select("file_name", "body")
-    rows = number_rows(accepted, list(place), "row_no")
-    return Delivery(rows.select("row_no", *columns), with_reason(rejected))
+    fields = (F.col("fields")[place].alias(name) for place, name in enumerate(columns))
+    return _delivery(good.select("row_no", *fields, *records.drop("body").columns), judged)
 
 
 def read_csv_records(records: DataFrame, columns: Sequence[str], folder: str) -> Delivery:
     """Lay out a table of (file_name, record_no, body) as CSV files in ``folder``, and read those.
 
-    Headers (record 0) are skipped and a record that is listed twice counts once. The files are cut
-    to an even size, whatever the size of the delivered ones, and each line starts with its place
-    in the delivery. Rejected records stay out of them: one stray quote would swallow its
-    neighbours.
+    The files are cut to an even size, whatever the size of the delivered ones, and each line starts
+    with its place in the delivery. Only records with bad quoting stay out of them, as one stray
+    quote would swallow its neighbours.
+    """
+    spark = records.sparkSession
+    judged = judge_records(records.select(*RECORD_KEY, "body"), len(columns))
+    lines = judged.where("reason IS DISTINCT FROM 'bad_quoting'")
+    lines = lines.select(F.concat_ws("", POSITION, F.lit(","), "body"))
+    longest_misfit = judged.where("reason = 'field_count'").agg(F.max(F.length("body")))
+    _, row_no, (widest,) = run_together(
+        spark, lambda: lines.write.text(folder), lambda: serial_number(judged), longest_misfit.first
+    )
+
+    parsed = spark.read.options(**_DIALECT).csv(
+        folder,
+        schema=text_schema([POSITION, *columns]),
+        multiLine=True,
+        lineSep="\n",
+        mode="DROPMALFORMED",
+        maxColumns=len(columns) + (widest or 0) + 2,
+    )
+    parsed = parsed.withColumn(POSITION, F.col(POSITION).cast("long")).dropna(subset=POSITION)
+    return _delivery(parsed.select(row_no.alias("row_no"), *columns), judged)
+
+
+def read_csv_files(
+    spark: SparkSession, path: str, columns: Sequence[str], multi_line: bool = True
+) -> Delivery:
+    """The delivery in the files at ``path``; see :func:`records_in_files`."""
+    delivery = split_records(records_in_files(spark, path, multi_line), columns)
+    return delivery._replace(rows=delivery.rows.drop(*RECORD_KEY))
+
+
+def records_in_files(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """(file_name, record_no, body) of UTF-8 files that start with a header, record 0.
+
+    Lines end with LF or CRLF. With ``multi_line`` a record goes on while a quoted field is open,
+    and one task follows each file. If such a record has bad quoting, a stray quote may have
+    swallowed good records, so the delivery is refused. Without it every line is a record, and a
+    file of any size is split among tasks.
     """
-    key = ["file_name", "record_no"]
-    data = records.where(F.col("record_no") != 0).select(*key, "body")
-    well_formed = is_well_formed("body", len(columns))
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("value").alias("body"),
+    )
+    lines = materialize(with_position(lines), "lines")
+    records = _join_lines(lines) if multi_line else _number_lines(lines)
+    records = records.select(*RECORD_KEY, F.regexp_replace("body", r"\r\z", "").alias("body"))
+
+    # A file whose lines end with CR alone would pass for one long header.
+    is_long_header = (F.col("record_no") == 0) & F.col("body").contains("\r")
+    spans_lines = F.col("body").contains("\n") | is_long_header
+    if tangled := records.where(spans_lines & ~is_well_formed("body")).drop("body").first():
+        raise DeliveryRefused(
+            f"Record {tangled.record_no} of {tangled.file_name} has bad quoting and spans lines"
+        )
+    return records
 
-    lines = in_order(data.where(well_formed).distinct(), key)
-    lines.select(F.concat_ws(",", POSITION, "body")).write.text(folder)
 
-    parsed = records.sparkSession.read.options(**_DIALECT).csv(
-        folder, schema=text_schema([POSITION, *columns]), multiLine=True, lineSep="\n"
+def _delivery(rows: DataFrame, judged: DataFrame) -> Delivery:
+    return Delivery(rows, judged.dropna(subset="reason").drop(POSITION), judged.select(*RECORD_KEY))
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    splits = lines.groupBy("file_name", "split").agg(
+        F.count("*").alias("lines"), F.max(POSITION).alias("last")
+    )
+    so_far = F.sum("lines").over(Window.partitionBy("file_name").orderBy("split"))
+    shifts = splits.select("file_name", "split", (so_far - 1 - F.col("last")).alias("shift"))
+    numbered = lines.join(materialize(shifts, "splits"), ["file_name", "split"])
+    return numbered.withColumn("record_no", F.col(POSITION) + F.col("shift"))
+
+
+def _join_lines(lines: DataFrame) -> DataFrame:
+    in_file = Window.partitionBy("file_name").orderBy("split", POSITION)
+    so_far, before = (in_file.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    # A line keeps, flips or sets whether a quoted field is open. Only the flips after the last
+    # line that sets it count.
+    flips = F.sum((opens > stays_open).cast("int")).over(so_far)
+    last_set = F.last(F.when(opens == stays_open, opens + F.col("flips")), True).over(so_far)
+    ends_record = (F.coalesce(last_set, F.lit(0)) + F.col("flips")) % 2 == 0
+    previous_end = F.coalesce(F.max(F.when(F.col("ends"), F.col("line"))).over(before), F.lit(0))
+    records = (
+        lines.withColumn("opens", F.col("body").rlike(_ENDS_IN_QUOTES).cast("int"))
+        .withColumn("stays_open", F.concat(F.lit('"'), "body").rlike(_ENDS_IN_QUOTES).cast("int"))
+        .withColumns({"flips": flips, "line": F.count("*").over(so_far)})
+        .withColumn("ends", ends_record)
+        .withColumns({"record_no": F.count_if("ends").over(before), "start": previous_end})
+        .where(F.col("line") - F.col("start") <= MAX_RECORD_LINES)
+        .groupBy(*RECORD_KEY)
+        .agg(F.sort_array(F.collect_list(F.struct("line", "body"))).alias("lines"))
     )
-    rows = close_gaps(parsed.withColumn(POSITION, F.col(POSITION).cast("long")), "row_no")
-    rejected = data.where(~well_formed).distinct()
-    return Delivery(rows.select("row_no", *columns), with_reason(rejected))
+    joined = records.select(*RECORD_KEY, F.array_join("lines.body", "\n").alias("body"))
+    return materialize(joined, "records")

@@ -7,8 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.frames import partitions_for
+from starmart.frames import shuffle_partitions
 from starmart.sources.snapshots import Snapshots
+from starmart.sources.tables import save_parquet
+from starmart.spec import Table
+
+# Even a small table is cut into so many ranges, so that a lookup can skip most of it.
+MIN_RANGES = 8
+
+
+def write_table(rows: DataFrame, table: Table, target: Snapshots) -> str:
+    """Write a new version in the table's declared layout, and return its folder."""
+    keys, path = [*table.partitioned_by, *table.sorted_by], target.next_path()
+    save_parquet(_in_ranges(rows, keys) if keys else rows, path, table.partitioned_by)
+    return path
 
 
 def write_clustered(
@@ -20,9 +32,14 @@ def write_clustered(
     by their statistics. End ``order`` with a unique key: the ranges are then of even size, and a
     value that holds much of the table is written by many tasks.
     """
-    keys = [*folders, *order]
-    ranges = rows.repartitionByRange(partitions_for(rows), *keys).sortWithinPartitions(*keys)
-    return target.write(ranges, partition_by=folders)
+    return target.write(_in_ranges(rows, [*folders, *order]), partition_by=folders)
+
+
+def _in_ranges(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sorted ranges: one for each core or each file read, up to the shuffle partitions."""
+    useful = max(len(rows.inputFiles()), rows.sparkSession.sparkContext.defaultParallelism)
+    count = max(min(useful, shuffle_partitions(rows)), MIN_RANGES)
+    return rows.repartitionByRange(count, *keys).sortWithinPartitions(*keys)
 
 
 def write_bucketed(rows: DataFrame, name: str, path: str, key: str, buckets: int) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
@@ -65,10 +65,10 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
+def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute ``rows`` once into a temporary table and return that table.
 
     This cuts the lineage in a way that survives lost executors. It also shows Spark the true size,
     so a later join broadcasts the table only if it is small and shuffles it otherwise.
     """
-    return write_parquet(rows, f"{temporary_folder(rows.sparkSession, label)}/rows")
+    return write_parquet(rows, f"{temporary_folder(rows.sparkSession, label)}/rows", partition_by)

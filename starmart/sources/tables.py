@@ -13,19 +13,26 @@ from starmart.model import INCOMING, Star
 from starmart.spec import Table
 
 ROWS_WORTH_SPREADING = 50_000
+# Lets each of the folders that are read together have partition folders of its own.
+SEVERAL_ROOTS = {"ignoreInvalidPartitionPaths": "true"}
 
 
 def read_parquet(spark: SparkSession, schema: StructType, *paths: str) -> DataFrame:
     """The rows under ``paths``; an empty frame if there are no paths."""
     if not paths:
         return small_frame(spark, [], schema).limit(0)
-    return spark.read.schema(schema).parquet(*paths)
+    return spark.read.schema(schema).options(**SEVERAL_ROOTS).parquet(*paths)
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write ``rows`` to a new folder, mark it as complete, and return what it holds."""
+def save_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` to a new folder, and mark it as complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
     writer.parquet(path, partitionBy=list(partition_by) or None)
+
+
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """:func:`save_parquet`, and return what the folder holds."""
+    save_parquet(rows, path, partition_by)
     return read_parquet(rows.sparkSession, rows.schema, path)
 
 

@@ -1,30 +1,37 @@
 """The warehouse: three catalog layers over Parquet folders under one root.
 
-Tables are external, so replacing or dropping one deletes no data. New contents are written to a
-new folder first. Publishing then records the current folder of every table in one small release
-file and points the catalog at them. A job that stops earlier leaves the published tables as they
-were, and a session without a lasting metastore finds them again through the release file.
+Tables are external, so replacing or dropping one deletes no data. New and added rows are written to
+a new folder first, and no published folder ever changes. Publishing then records the folders of
+every table in one small release file and points the catalog at them. A job that stops earlier
+leaves the published tables as they were, and a session without a lasting metastore finds them again
+through the release file.
 """
 
 from __future__ import annotations
 
-import json
 import logging
 import re
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.concurrency import map_together
-from starmart.model import LAYERS, WAREHOUSE_TABLES, Star
+from starmart.model import LAYERS, PUBLISHABLE_TABLES, Star
 from starmart.sources import files
+from starmart.sources.journal import Journal
+from starmart.sources.layout import write_table
 from starmart.sources.scratch import run_folder
 from starmart.sources.snapshots import Snapshots
-from starmart.sources.tables import read_parquet, write_parquet
+from starmart.sources.tables import SEVERAL_ROOTS, read_parquet
 from starmart.spec import Table
 
-_RELEASE = "release-"
+# For each table, the folders that together hold its rows.
+Folders = dict[Table, list[str]]
+
+# An append that would give a table more folders merges all but its first.
+MAX_FOLDERS = 32
 
 _log = logging.getLogger(__name__)
 
@@ -38,6 +45,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.prefix = prefix
+        self._releases = Journal(spark, self.folder("releases", "release"))
 
     @classmethod
     def open(cls, spark: SparkSession, root: str, prefix: str = "") -> Warehouse:
@@ -81,71 +89,93 @@ class Warehouse:
         """The rows of ``source`` that were refused, one version for each load."""
         return self.output("quarantine", source.name)
 
-    def published(self) -> dict[Table, str]:
-        """The current folder of every published table."""
-        releases = self._releases()
-        if not releases:
-            return {}
-        paths = json.loads(files.read_text(self.spark, self.folder("releases", releases[-1])))
-        return {t: self.folder(paths[t.name]) for t in WAREHOUSE_TABLES if t.name in paths}
+    def published(self) -> Folders:
+        """The current folders of every published table."""
+        release = self._releases.latest()
+
+        def folders(listed: str | list[str]) -> list[str]:
+            return list(map(self.folder, [listed] if isinstance(listed, str) else listed))
+
+        return {t: folders(release[t.name]) for t in PUBLISHABLE_TABLES if t.name in release}
 
     def read(self, table: Table) -> DataFrame:
         """A published table, by its qualified name."""
-        return self.spark.table(self.qualified(table))
+        return self.spark.table(self.qualified(table)).select(table.columns)
 
-    def star(self) -> Star:
-        """The model of the current release, whatever is published later."""
-        paths = self.published()
+    def stored(self, table: Table) -> DataFrame:
+        """What the current release holds for a table; no rows if it was never published."""
+        return self._read_folders(table, self.published().get(table, []))
+
+    def star(self, prepared: Folders | None = None) -> Star:
+        """The current release, whatever is published later, with any ``prepared`` tables in it."""
+        folders = self.published() | (prepared or {})
 
         def read(table: Table) -> DataFrame:
-            if table not in paths:
+            if table not in folders:
                 raise LookupError(f"{table.name} has not been published in {self.root}")
-            return read_parquet(self.spark, table.schema, paths[table])
+            return self._read_folders(table, folders[table])
 
         return Star(read)
 
-    def prepare(self, contents: Mapping[Table, DataFrame]) -> dict[Table, str]:
-        """Write new contents with the declared schemas, unseen so far, and return their folders."""
+    def prepare(self, contents: Mapping[Table, DataFrame]) -> Folders:
+        """Write new contents with the declared schemas and layouts, unseen so far."""
 
-        def write(table: Table) -> str:
-            path = self.versions(table).next_path()
-            write_parquet(contents[table].to(table.schema), path)
-            return path
+        def write(table: Table) -> list[str]:
+            return [write_table(contents[table].to(table.schema), table, self.versions(table))]
 
         return map_together(self.spark, write, contents)
 
-    def publish(self, paths: Mapping[Table, str]) -> None:
-        """Make written folders under the root the current contents of their tables."""
-        for path in paths.values():
+    def prepare_additions(self, additions: Mapping[Table, DataFrame]) -> Folders:
+        """Write rows to be added, unseen so far, and return all the folders of their tables."""
+        current = self.published()
+        kept, contents = {table: current.get(table, []) for table in additions}, dict(additions)
+        for table, folders in kept.items():
+            if len(folders) >= MAX_FOLDERS:
+                added_before = self._read_folders(table, folders[1:])
+                contents[table] = added_before.union(contents[table].to(table.schema))
+                kept[table] = folders[:1]
+        return {table: kept[table] + new for table, new in self.prepare(contents).items()}
+
+    def publish(self, folders: Folders) -> None:
+        """Make written folders under the root the contents of their tables, all at once."""
+
+        def relative(path: str) -> str:
             if not path.startswith(f"{self.root}/"):
                 raise ValueError(f"{path} lies outside the warehouse {self.root}")
-        current = {**self.published(), **paths}
-        release = {t.name: path.removeprefix(f"{self.root}/") for t, path in current.items()}
-        latest = max((int(name.removeprefix(_RELEASE)) for name in self._releases()), default=0)
-        path = self.folder("releases", f"{_RELEASE}{latest + 1:08d}")
-        files.write_text(self.spark, path, json.dumps(release, indent=2))
-        self._register(paths)
-        _log.info("Published %s in %s", ", ".join(table.name for table in paths), path)
+            return path.removeprefix(f"{self.root}/")
+
+        current = self.published() | folders
+        path = self._releases.add({t.name: list(map(relative, current[t])) for t in current})
+        self._register(folders)
+        _log.info("Published %s in %s", ", ".join(table.name for table in folders), path)
 
     def replace(self, contents: Mapping[Table, DataFrame]) -> None:
         """Replace the contents of tables, which the new contents may be computed from."""
         self.publish(self.prepare(contents))
 
-    def append(self, table: Table, rows: DataFrame) -> None:
-        """Add rows to a published table without rewriting what it holds."""
-        rows.to(table.schema).write.insertInto(self.qualified(table))
+    def append(self, additions: Mapping[Table, DataFrame]) -> None:
+        """Add rows to all these tables or to none, without rewriting what they hold."""
+        self.publish(self.prepare_additions(additions))
 
-    def _releases(self) -> list[str]:
-        return files.list_names(self.spark, self.folder("releases"), _RELEASE)
+    def _read_folders(self, table: Table, folders: Sequence[str]) -> DataFrame:
+        return read_parquet(self.spark, table.schema, *folders).select(table.columns)
 
-    def _register(self, paths: Mapping[Table, str]) -> None:
+    def _register(self, folders: Folders) -> None:
         catalog = self.spark.catalog
 
         def register(table: Table) -> None:
-            name, path = self.qualified(table), paths[table]
+            name, path = self.qualified(table), self._location(folders[table])
             if catalog.tableExists(name):
                 self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", args={"path": path})
-            else:
-                catalog.createTable(name, path, "parquet", table.schema, table.description)
-
-        map_together(self.spark, register, paths)
+                return
+            # Spark shows the columns that name folders last.
+            in_files = (column for column in table.columns if column not in table.partitioned_by)
+            schema = StructType([table.schema[c] for c in (*in_files, *table.partitioned_by)])
+            catalog.createTable(name, path, "parquet", schema, table.description, **SEVERAL_ROOTS)
+
+        map_together(self.spark, register, folders)
+
+    def _location(self, folders: Sequence[str]) -> str:
+        """The one folder of a table, or a pattern that matches just its folders."""
+        choices = ",".join(folder.removeprefix(f"{self.root}/") for folder in folders)
+        return folders[0] if len(folders) == 1 else self.folder(f"{{{choices}}}")

@@ -39,7 +39,11 @@ class Field:
 
 @dataclass(frozen=True, eq=False, repr=False)
 class Table:
-    """One table. ``grows`` is false for lookups whose size doesn't follow the data."""
+    """One table. ``grows`` is false for lookups whose size doesn't follow the data.
+
+    Where a database would have indexes, the table is stored in a folder for each value of
+    ``partitioned_by``, in files that cover ranges of ``sorted_by``.
+    """
 
     name: str
     description: str
@@ -47,6 +51,8 @@ class Table:
     primary_key: tuple[str, ...]
     layer: str | None = None
     grows: bool = True
+    partitioned_by: tuple[str, ...] = ()
+    sorted_by: tuple[str, ...] = ()
 
     def __repr__(self) -> str:
         return f"Table({self.name})"

@@ -30,7 +30,7 @@ def backfill(rows: DataFrame, open_job: Callable[[], Job], instalments: int = 3)
     """Feed all ``rows`` to a job in instalments, and return the job for its outputs to be read.
 
     The job is opened anew for each instalment and stops after it, as it would on a schedule, so
-    all that it remembers comes from its folder.
+    all that it remembers comes from its folder. Its outputs are compacted at the end.
     """
     spark = rows.sparkSession
     folder = temporary_folder(spark, "backfill")
@@ -43,4 +43,6 @@ def backfill(rows: DataFrame, open_job: Callable[[], Job], instalments: int = 3)
         files.move(spark, f"{waiting}/{name}", f"{inbox}/{number}")
         stream = read_inbox(spark, inbox, rows.schema)
         open_job().start(stream, partitions=partitions).awaitTermination()
-    return open_job()
+    job = open_job()
+    job.compact()
+    return job

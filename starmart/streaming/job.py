@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import uuid
+import zlib
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
-from threading import Lock
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,8 +24,6 @@ LARGE_STATE = {
 # For a few groups: every partition of the state costs a checkpoint file in every batch.
 SMALL_STATE = {SHUFFLE_PARTITIONS: "4"}
 
-_CHANGING_SETTINGS = Lock()
-
 
 class StreamJob(ABC):
     """A streaming job whose checkpoint and outputs all lie in ``folder``.
@@ -42,6 +40,13 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def default_view(self, label: str) -> str:
+        """A name in the catalog that is the same whenever this job's folder is opened."""
+        return f"{label}_{zlib.crc32(self.folder.encode()):08x}"
+
+    def compact(self) -> None:
+        """Tidy the outputs when a run has ended. Most jobs leave nothing to tidy."""
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, with state."""
         return stream
@@ -59,30 +64,26 @@ class StreamJob(ABC):
         is the session's number of shuffle partitions.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.transform(stream)
+        chosen = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
+        return (
+            _in_own_session(self.transform(stream), {**chosen, **self.settings})
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .foreachBatch(scratch_scope()(self.write_batch))
+            .start()
         )
-        chosen = {SHUFFLE_PARTITIONS: str(partitions)} if partitions else {}
-        with _applied(stream.sparkSession, {**chosen, **self.settings}):
-            return writer.start()
-
-
-@contextmanager
-def _applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session's settings for a moment. A query keeps those it was started with."""
-    with _CHANGING_SETTINGS:
-        earlier = {key: spark.conf.get(key, None) for key in settings}
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        try:
-            yield
-        finally:
-            for key, value in earlier.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+
+
+def _in_own_session(stream: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The stream in a copy of its session with further ``settings``; the original is untouched."""
+    spark = stream.sparkSession
+    own = spark.newSession()
+    for key, value in [*(spark.conf.getAll.items() - own.conf.getAll.items()), *settings.items()]:
+        own.conf.set(key, value)
+    name = f"stream_{uuid.uuid4().hex}"
+    stream.createGlobalTempView(name)
+    try:
+        return own.readStream.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)

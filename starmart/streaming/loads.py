@@ -20,32 +20,32 @@ from starmart.model import (
     OFFER_ID,
     STAGED_COLUMNS,
     STAGING,
+    TAKEN_RECORDS,
     TEXT,
     TYPES,
     Star,
 )
 from starmart.operators.bands import Bands
 from starmart.operators.dimensions import merge_members
-from starmart.operators.numbering import close_gaps, with_position
-from starmart.operators.screening import BROKEN_RULES, invalid_rows, valid_rows
+from starmart.operators.screening import BROKEN_RULES, invalid_rows, store_screened, valid_rows
 from starmart.operators.upsert import newest
 from starmart.plans import modelling
+from starmart.plans.landing import not_yet_taken
 from starmart.plans.maintenance import FACT_KEY, FACT_VERSION, screen_stats
-from starmart.sources.csv_files import is_well_formed, split_fields, with_reason
-from starmart.sources.scratch import materialize
+from starmart.sources.csv_files import split_records
 from starmart.spec import Table
-from starmart.streaming.job import LARGE_STATE, StreamJob
+from starmart.streaming.job import StreamJob
 from starmart.streaming.sinks import BatchOutputs, KeyedOutput
 
 
 class CsvLanding(StreamJob):
     """Land a stream of CSV records in staging, each (file_name, record_no) exactly once.
 
-    Rows are stamped with their time of delivery. Their ids rise from batch to batch, with gaps.
+    Rows are stamped with their time of delivery, and their ids go on from batch to batch. The job
+    keeps no state but its outputs: Spark's own deduplication of a stream would send all copies of
+    a record, bodies and all, to one task.
     """
 
-    settings = LARGE_STATE
-
     _LANDED = STAGING.schema.add("file_name", TEXT).add("record_no", BIGINT)
     _IDS_USED = StructType().add("last_id", BIGINT)
 
@@ -53,37 +53,29 @@ class CsvLanding(StreamJob):
         super().__init__(spark, folder)
         self._outputs = BatchOutputs(spark, f"{folder}/outputs")
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.where("record_no != 0").dropDuplicates(list(CSV_RECORDS.primary_key))
-
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        used = self._outputs.read_last("ids_used", self._IDS_USED, before=batch_id).first()
-        last_id = used.last_id if used else 0
-        checked = batch.withColumn("well_formed", is_well_formed("body", len(STAGED_COLUMNS)))
-        records = close_gaps(materialize(with_position(checked), "records"), "raw_id", last_id)
-
-        fields = (f"fields[{place}] AS {name}" for place, name in enumerate(STAGED_COLUMNS))
-        landed = (
-            records.where("well_formed")
-            .withColumn("fields", split_fields("body"))
-            .selectExpr("*", *fields, "delivered_at AS loaded_at")
-        )
-        rejected = with_reason(records.where("NOT well_formed").select(CSV_RECORDS.columns))
-        with self._outputs.writing(batch_id) as write:
+        with self._outputs.writing(batch_id) as outputs:
+            used = outputs.read("ids_used", self._IDS_USED).first()
+            last_id = used.last_id if used else 0
+            new = not_yet_taken(batch, outputs.read("taken", TAKEN_RECORDS.schema))
+            rows, rejected, keys = split_records(new, STAGED_COLUMNS)
+            added = {"raw_id": F.col("row_no") + last_id, "loaded_at": F.col("delivered_at")}
+            ids_used = rows.agg((last_id + F.count("*")).alias("last_id"))
             run_together(
                 self.spark,
-                lambda: write("staging", landed.to(self._LANDED)),
-                lambda: write("quarantine", rejected),
-                lambda: write("ids_used", records.agg((last_id + F.count("*")).alias("last_id"))),
+                lambda: outputs.add("staging", rows.withColumns(added).to(self._LANDED)),
+                lambda: outputs.add("quarantine", rejected),
+                lambda: outputs.add("taken", keys),
+                lambda: outputs.replace("ids_used", ids_used),
             )
 
     def staging(self) -> DataFrame:
         """The landed rows: the staging table's columns, ``file_name`` and ``record_no``."""
-        return self._outputs.read("staging", self._LANDED)
+        return self._outputs.current().read("staging", self._LANDED)
 
     def quarantine(self) -> DataFrame:
         """The rejected records, each with its ``body`` and the ``reason``."""
-        return self._outputs.read("quarantine", CSV_RECORDS.schema.add("reason", TEXT))
+        return self._outputs.current().read("quarantine", CSV_RECORDS.schema.add("reason", TEXT))
 
 
 class ModelLoad(StreamJob):
@@ -102,77 +94,81 @@ class ModelLoad(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         screened = modelling.screen(batch, self._given[GENERATIONS], Bands.read(self._given[BANDS]))
-        screened = materialize(screened, "screened")
+        screened = store_screened(screened)
         valid = valid_rows(screened)
 
-        with self._outputs.writing(batch_id) as write:
+        with self._outputs.writing(batch_id) as outputs:
 
             def grow(table: Table, names: DataFrame) -> DataFrame:
-                stored = self._outputs.read_last(table.name, table.schema, before=batch_id)
-                return write(table.name, merge_members(stored, names, *table.primary_key))
+                stored = outputs.read(table.name, table.schema)
+                return outputs.replace(table.name, merge_members(stored, names, *table.primary_key))
 
-            def write_facts() -> DataFrame:
+            def add_facts() -> None:
                 types = grow(TYPES, modelling.type_names(valid))
-                return write(FACTS.name, modelling.fact_rows(valid, types))
+                outputs.add(FACTS.name, modelling.fact_rows(valid, types))
 
-            def write_links() -> DataFrame:
+            def add_links() -> None:
                 abilities = grow(ABILITIES, modelling.ability_names(valid))
-                return write(LINKS.name, modelling.link_rows(valid, abilities))
+                outputs.add(LINKS.name, modelling.link_rows(valid, abilities))
 
             run_together(
                 self.spark,
-                write_facts,
-                write_links,
-                lambda: write(CREATURES.name, modelling.creature_rows(valid)),
-                lambda: write("quarantine", invalid_rows(screened)),
+                add_facts,
+                add_links,
+                lambda: outputs.add(CREATURES.name, modelling.creature_rows(valid)),
+                lambda: outputs.add("quarantine", invalid_rows(screened)),
             )
 
     def star(self) -> Star:
         """The model after all complete batches."""
-        batches = list(self._outputs.completed())
+        outputs = self._outputs.current()
 
         def read(table: Table) -> DataFrame:
             if table in self._given:
                 return self._given[table]
-            holding = batches if table.grows else batches[:1]
-            return self._outputs.read(table.name, table.schema, holding)
+            return outputs.read(table.name, table.schema)
 
         return Star(read)
 
     def quarantine(self) -> DataFrame:
         """The invalid staged rows, with the rules they break."""
-        return self._outputs.read("quarantine", self._QUARANTINED)
+        return self._outputs.current().read("quarantine", self._QUARANTINED)
 
 
 class StatsUpsert(StreamJob):
     """Apply a stream of offered stats to a fact table, so each creature has its newest version.
 
-    ``facts`` is the table before the first batch; it is copied when the job first runs.
+    ``facts`` is the table before the first batch; it is copied when the job first runs. The catalog
+    shows the current facts as ``view``.
     """
 
     _OFFERS = INCOMING[FACTS]
 
-    def __init__(self, spark: SparkSession, folder: str, facts: DataFrame):
+    def __init__(self, spark: SparkSession, folder: str, facts: DataFrame, view: str | None = None):
         super().__init__(spark, folder)
+        self.view = view or self.default_view("current_stats")
         self._rejected = BatchOutputs(spark, f"{folder}/rejected")
+        initial = facts.withColumn(OFFER_ID, F.lit(None).cast(BIGINT)).to(self._OFFERS.schema)
         self._table = KeyedOutput(
-            spark, f"{folder}/facts", self._OFFERS.schema, FACT_KEY, FACT_VERSION
+            spark, f"{folder}/facts", self.view, initial, FACT_KEY, FACT_VERSION
         )
-        self._table.start_from(facts.withColumn(OFFER_ID, F.lit(None).cast(BIGINT)))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         usable, rejected = screen_stats(batch)
-        with self._rejected.writing(batch_id) as write:
+        with self._rejected.writing(batch_id) as outputs:
             run_together(
                 self.spark,
-                lambda: write("quarantine", rejected),
+                lambda: outputs.add("quarantine", rejected),
                 lambda: self._table.merge(newest(usable, FACT_KEY, FACT_VERSION), batch_id),
             )
 
+    def compact(self) -> None:
+        self._table.compact()
+
     def facts(self) -> DataFrame:
         """The fact table, with the ``offer_id`` that gave each fact; null for an original one."""
         return self._table.read()
 
     def quarantine(self) -> DataFrame:
         """The rejected offers, with the ``rule`` that each breaks."""
-        return self._rejected.read("quarantine", self._OFFERS.schema.add("rule", TEXT))
+        return self._rejected.current().read("quarantine", self._OFFERS.schema.add("rule", TEXT))

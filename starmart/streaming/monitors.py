@@ -66,16 +66,20 @@ class DuplicateWatch(StreamJob):
     """The raw catalogue number and name pairs that were staged more than once, however far apart.
 
     The state has one small row per pair ever seen, and a batch writes only the pairs it touched.
+    The catalog shows the current list as ``view``.
     """
 
     output_mode = "update"
     settings = LARGE_STATE
     columns = ("raw_id", *NATURAL_KEY, "loaded_at")
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, view: str | None = None):
         super().__init__(spark, folder)
-        schema = self.transform(read_parquet(spark, STAGING.schema)).schema
-        self._list = KeyedOutput(spark, f"{folder}/report", schema, NATURAL_KEY, ["occurrences"])
+        self.view = view or self.default_view("duplicates")
+        empty = self.transform(read_parquet(spark, STAGING.schema))
+        self._list = KeyedOutput(
+            spark, f"{folder}/report", self.view, empty, NATURAL_KEY, ["occurrences"]
+        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         pairs = stream.groupBy(*NATURAL_KEY).agg(
@@ -89,6 +93,9 @@ class DuplicateWatch(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._list.merge(batch, batch_id)
 
+    def compact(self) -> None:
+        self._list.compact()
+
     def report(self) -> DataFrame:
         """The list of duplicates after the latest batch."""
         return self._list.read()

@@ -2,110 +2,166 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import uuid
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.operators.upsert import ACTION, newest, upsert
 from starmart.sources import files
-from starmart.sources.snapshots import COMPLETE, Snapshots
+from starmart.sources.journal import Journal
 from starmart.sources.tables import read_parquet, write_parquet
 
-_BATCH = "batch-"
+FOLDERS_PER_MERGE = 8
+
+
+class Contents:
+    """Named datasets as one manifest lists them: each is some folders, with the batches in each."""
+
+    def __init__(self, spark: SparkSession, root: str, listed: dict[str, dict[str, int]]):
+        self.spark = spark
+        self.root = root
+        self.listed = listed
+
+    def folders(self, name: str) -> list[str]:
+        """The folders of a dataset, oldest first."""
+        return [f"{self.root}/{folder}" for folder in self.listed.get(name, {})]
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """The rows of a dataset; none if it was never written."""
+        return read_parquet(self.spark, schema, *self.folders(name))
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` all of a dataset, and return what it holds."""
+        self.listed[name] = {self._write(name, rows): 1}
+        return self.read(name, rows.schema)
+
+    def add(self, name: str, rows: DataFrame) -> None:
+        """Add a batch of rows to a dataset.
+
+        Folders with equally many batches are merged like the digits of a counter carry. So the
+        number of folders, and of times that a row is written, grows only with the logarithm.
+        """
+        folders, batches = dict(self.listed.get(name, {})), 1
+        while list(folders.values()).count(batches) == FOLDERS_PER_MERGE - 1:
+            merged = [f"{self.root}/{folder}" for folder in folders if folders[folder] == batches]
+            rows = rows.unionByName(read_parquet(rows.sparkSession, rows.schema, *merged))
+            folders = {folder: held for folder, held in folders.items() if held != batches}
+            batches *= FOLDERS_PER_MERGE
+        self.listed[name] = {**folders, self._write(name, rows): batches}
+
+    def _write(self, name: str, rows: DataFrame) -> str:
+        folder = f"{name}/{uuid.uuid4().hex}"
+        write_parquet(rows, f"{self.root}/{folder}")
+        return folder
 
 
 class BatchOutputs:
-    """Named outputs with a snapshot per batch. Those of one batch appear together or not at all."""
+    """The datasets of a streaming job. A batch's changes to them appear together or not at all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.folder = files.qualify(spark, folder)
+        self._manifests = Journal(spark, f"{self.folder}/manifests/manifest")
+
+    def current(self) -> Contents:
+        """The datasets after the last complete batch."""
+        return Contents(self.spark, self.folder, self._manifests.latest().get("after", {}))
 
     @contextmanager
-    def writing(self, batch_id: int) -> Iterator[Callable[[str, DataFrame], DataFrame]]:
-        """Yield ``write(name, rows)``. A block that ends well supersedes earlier attempts."""
-        path = Snapshots(self.spark, f"{self.folder}/{_BATCH}{batch_id:012d}").next_path()
-        yield lambda name, rows: write_parquet(rows, f"{path}/{name}")
-        files.write_text(self.spark, f"{path}/{COMPLETE}", "")
-
-    def completed(self, before: int | None = None) -> Iterator[str]:
-        """The folders of the complete batches, newest first; with ``before``, of earlier ones."""
-        for name in reversed(files.list_names(self.spark, self.folder, _BATCH)):
-            if before is None or int(name.removeprefix(_BATCH)) < before:
-                if path := Snapshots(self.spark, f"{self.folder}/{name}").current_path():
-                    yield path
-
-    def read(
-        self, name: str, schema: StructType, batches: Sequence[str] | None = None
-    ) -> DataFrame:
-        """What ``batches``, by default all complete ones, wrote as ``name``."""
-        batches = self.completed() if batches is None else batches
-        return read_parquet(self.spark, schema, *(f"{path}/{name}" for path in batches))
-
-    def read_last(self, name: str, schema: StructType, before: int | None = None) -> DataFrame:
-        """What the newest complete batch wrote as ``name``; empty if there is none."""
-        last = next(self.completed(before), None)
-        return self.read(name, schema, [last] if last else [])
+    def writing(self, batch_id: int | None = None) -> Iterator[Contents]:
+        """Yield the datasets to be changed, and commit them if the block ends well.
+
+        A batch that is repeated starts from what its first attempt started from. Without a
+        ``batch_id``, the change counts as part of the last batch.
+        """
+        last = {"batch_id": None, "before": {}, "after": {}} | self._manifests.latest()
+        if batch_id not in (None, last["batch_id"]):
+            last |= {"batch_id": batch_id, "before": last["after"]}
+        start = last["after" if batch_id is None else "before"]
+        contents = Contents(self.spark, self.folder, dict(start))
+        yield contents
+        self._manifests.add(last | {"after": contents.listed})
 
 
 class KeyedOutput:
-    """A table that holds the newest version of each key, kept current batch by batch.
+    """A table that holds the newest version of each key, and that the catalog knows as ``view``.
 
     Rewriting a large table for every small batch would cost far more than the batch. So a batch
-    stores only its own changes, which :meth:`read` lays over the table, and the table is rewritten
-    with them once in ``rewrite_every`` batches.
+    stores only its own changes, and the view lays them over the table. They are written into it by
+    :meth:`compact`, and once in ``rewrite_every`` batches.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
-        schema: StructType,
+        view: str,
+        initial: DataFrame,
         keys: Sequence[str],
         version: Sequence[str],
         rewrite_every: int = 16,
     ):
         self.spark = spark
-        self.schema = schema
+        self.view = view
+        self.schema = initial.schema.toNullable()
         self.keys = keys
         self.version = version
         self.rewrite_every = rewrite_every
-        self._initial = Snapshots(spark, f"{folder}/initial")
-        self._batches = BatchOutputs(spark, folder)
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Store the table's contents before the first batch, unless that was done already."""
-        if not self._initial.current_path():
-            self._initial.write(rows.to(self.schema))
+        self._outputs = BatchOutputs(spark, folder)
+        if not self._outputs.current().listed:
+            with self._outputs.writing() as contents:
+                contents.replace("table", initial)
+        self._publish()
 
     def merge(self, changes: DataFrame, batch_id: int) -> None:
         """Apply one batch of new and revised rows."""
-        table, pending = self._state(before=batch_id)
-        with self._batches.writing(batch_id) as write:
-            changes = write("changes", changes.to(self.schema))
-            if len(pending) + 1 >= self.rewrite_every:
-                write("table", self._apply(table, self._changes(pending).unionByName(changes)))
+        with self._outputs.writing(batch_id) as contents:
+            contents.add("changes", changes.to(self.schema))
+            if sum(contents.listed["changes"].values()) >= self.rewrite_every:
+                self._rewrite(contents)
+        self._publish()
+
+    def compact(self) -> None:
+        """Write the waiting changes into the table. No batch may be running."""
+        with self._outputs.writing() as contents:
+            self._rewrite(contents)
+        self._publish()
 
     def read(self) -> DataFrame:
         """The table after all complete batches."""
-        table, pending = self._state()
-        return self._apply(table, self._changes(pending)) if pending else table
-
-    def _state(self, before: int | None = None) -> tuple[DataFrame, list[str]]:
-        """The table as it was last written whole, and the batches since."""
-        pending = []
-        for path in self._batches.completed(before):
-            if files.exists(self.spark, f"{path}/table"):
-                return self._batches.read("table", self.schema, [path]), pending
-            pending.append(path)
-        initial = self._initial.current_path()
-        return read_parquet(self.spark, self.schema, *filter(None, [initial])), pending
-
-    def _changes(self, batches: Sequence[str]) -> DataFrame:
-        return self._batches.read("changes", self.schema, batches)
-
-    def _apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
-        latest = newest(changes, self.keys, self.version)
-        return upsert(table, latest, self.keys, self.version).drop(ACTION)
+        return self.spark.table(self.view)
+
+    def _rewrite(self, contents: Contents) -> None:
+        if "changes" in contents.listed:
+            contents.replace("table", self.spark.sql(self._query(contents)))
+            del contents.listed["changes"]
+
+    def _publish(self) -> None:
+        query = self._query(self._outputs.current())
+        self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS {query}", {"view": self.view})
+
+    def _query(self, contents: Contents) -> str:
+        """If the changes are few enough to broadcast, rows that they don't touch aren't shuffled."""
+
+        def rows_in(name: str) -> str:
+            paths = (path.replace("`", "``") for path in contents.folders(name))
+            return " UNION ALL ".join(f"SELECT * FROM parquet.`{path}`" for path in paths)
+
+        if "changes" not in contents.listed:
+            return rows_in("table")
+        stored, changes = f"({rows_in('table')}) AS old", f"({rows_in('changes')}) AS new"
+        same_key = " AND ".join(f"old.{key} <=> new.{key}" for key in self.keys)
+        return f"""
+            SELECT * FROM {stored} ANTI JOIN {changes} ON {same_key}
+            UNION ALL
+            SELECT winner.* FROM (
+                SELECT max_by(struct(*), struct({", ".join(self.version)})) AS winner
+                FROM (
+                    SELECT * FROM {stored} SEMI JOIN {changes} ON {same_key}
+                    UNION ALL SELECT * FROM {changes}
+                )
+                GROUP BY {", ".join(self.keys)}
+            )
+        """

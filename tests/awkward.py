@@ -13,6 +13,7 @@ from starmart.model import (
     BANDS,
     CREATURES,
     CSV_RECORDS,
+    DAMAGED_RECORDS,
     FACTS,
     FLAGS,
     INCOMING,
@@ -58,7 +59,7 @@ _DIRT = {
 
 
 def catalogue(seed=1):
-    """Rows for all twelve tables."""
+    """Rows for the warehouse and its feeds."""
     chance = random.Random(seed)
     staging = [_staged_row(chance, raw_id) for raw_id in chance.sample(range(-50, 5000), 700)]
     pairs = {(chance.randint(1, 135), chance.randint(1, 9)) for _ in range(330)}
@@ -71,6 +72,8 @@ def catalogue(seed=1):
         FACTS: [_fact(chance, number) for number in range(8, 141)],
         LINKS: [link(*pair, chance.random() < 0.3) for pair in sorted(pairs)],
         **_offers(chance),
+        # Longer files of the same names, so that only their last records are new.
+        DAMAGED_RECORDS: _records(chance, staging[200:]),
     }
 
 
@@ -117,6 +120,7 @@ def _records(chance, staging):
 def _creature(chance, number):
     return creature(
         number,
+        source_raw_id=10_000 + number,
         catalog_number=chance.choice([7, chance.randint(1, 40)]),
         name=chance.choice([*NAMES, "", " "]),
         **{flag: chance.random() < 0.25 for flag in FLAGS},
@@ -159,7 +163,7 @@ def _offers(chance):
     def some_id():
         return chance.choice([150, *[chance.randint(120, 260)] * 5])
 
-    creature_faults = [("catalog_number", 0), ("name", "x" * 120 + " "), ("source_raw_id", 5)]
+    creature_faults = [("catalog_number", 0), ("name", "x" * 120 + " "), ("source_raw_id", 10_005)]
     creature_faults += [("color", "\U0001f409" * 50), ("genus", "x" * 121), ("source_raw_id", 900)]
     stat_faults = [("hp", 0), ("attack", 0), ("speed", -1), ("stat_total", 0), ("stat_id", 1010)]
     stat_faults += [("height_m", Decimal("-0.01")), ("stat_id", 1)]

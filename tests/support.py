@@ -14,9 +14,11 @@ from starmart.model import (
     ABILITIES,
     BANDS,
     CSV_RECORDS,
+    DAMAGED_RECORDS,
     FLAGS,
     GENERATIONS,
     INCOMING,
+    RESTORED,
     STAGED_COLUMNS,
     STATS,
     TYPES,
@@ -24,7 +26,8 @@ from starmart.model import (
     Star,
 )
 
-ALL_TABLES = (CSV_RECORDS, *WAREHOUSE_TABLES, *INCOMING.values())
+FEEDS = (CSV_RECORDS, DAMAGED_RECORDS, *INCOMING.values(), *RESTORED.values())
+ALL_TABLES = (*WAREHOUSE_TABLES, *FEEDS)
 NOON = datetime(2024, 3, 1, 12)
 # So few rows for a hot key that small tables take the paths meant for skewed ones.
 HOT_KEY_ROWS = 3

@@ -4,10 +4,11 @@ from collections import Counter
 
 import pytest
 
-from starmart.model import BANDS, CREATURES, FACTS, INCOMING, LINKS, TYPES
+from starmart.model import BANDS, CREATURES, FACTS, INCOMING, LINKS, RESTORED, TYPES
 from starmart.plans import integrity
-from starmart.queries.integrity import model_rule_report
-from tests.support import LOOKUPS, creature, fact, frame, link, offered, rows_of, star_of
+from starmart.queries.integrity import model_rule_report, restored_rule_report
+from starmart.sources.layout import write_table
+from tests.support import LOOKUPS, creature, fact, frame, link, offered, read_rows, rows_of, star_of
 
 STORED = {CREATURES: [creature(1)], FACTS: [fact(1)], LINKS: [link(1, 1)]}
 GOOD_BATCH = {CREATURES: [creature(2)], FACTS: [fact(2)], LINKS: [link(2, 1), link(1, 2)]}
@@ -34,6 +35,24 @@ def test_the_gate_adds_a_clean_batch(spark, model):
     assert creature_ids(model) == WITH_GOOD_BATCH
 
 
+@pytest.mark.parametrize("load", [integrity.gate, integrity.insert])
+def test_a_stop_between_two_tables_shows_nothing_and_a_rerun_all(spark, model, monkeypatch, load):
+    def all_but_links(rows, table, target):
+        if table is LINKS:
+            raise InterruptedError
+        return write_table(rows, table, target)
+
+    earlier = model.star()
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr("starmart.sources.warehouse.write_table", all_but_links)
+        load(model, offers(spark, GOOD_BATCH))
+    assert creature_ids(model) == {CREATURES: [1], FACTS: [1], LINKS: [1]}
+
+    load(model, offers(spark, GOOD_BATCH))
+    assert creature_ids(model) == WITH_GOOD_BATCH
+    assert [earlier[table].count() for table in STORED] == [1, 1, 1]
+
+
 def test_one_bad_offer_keeps_the_whole_batch_out(spark, model):
     batch = {**GOOD_BATCH, LINKS: [link(2, 1), link(2, 99, is_hidden=None)]}
     counts = integrity.gate(model, offers(spark, batch))
@@ -75,6 +94,16 @@ def test_the_sample_model_keeps_every_rule(spark, sample_dir):
     assert (rules["primary_key"], rules["unique"], rules["foreign_key"]) == (7, 6, 7)
 
 
+def test_a_restored_model_is_checked_against_its_own_creatures(spark, sample_dir):
+    creatures, facts, _ = (read_rows(sample_dir, table) for table in RESTORED.values())
+    known = {row["creature_id"] for row in creatures}
+    uses = Counter(row["creature_id"] for row in facts if row["creature_id"] is not None)
+    report = {row[:3]: row.violations for row in restored_rule_report(spark, sample_dir).collect()}
+    orphans = sum(count for key, count in uses.items() if key not in known)
+    assert report[FACTS.name, "foreign_key", "creature_id"] == orphans > 0
+    assert report[FACTS.name, "unique", "creature_id"] == sum(n for n in uses.values() if n > 1)
+
+
 def test_the_rule_report_counts_each_kind_of_breach(spark):
     broken = {
         TYPES: [*LOOKUPS[TYPES], (8, "Moss")],

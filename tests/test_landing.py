@@ -9,9 +9,10 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.model import CSV_RECORDS, STAGED_COLUMNS
-from starmart.plans.landing import land
+from starmart.model import CSV_RECORDS, REJECTED_RECORDS, STAGED_COLUMNS, STAGING
+from starmart.plans.landing import append, land
 from starmart.sources.csv_files import (
+    DeliveryRefused,
     is_well_formed,
     read_csv_files,
     read_csv_records,
@@ -70,7 +71,7 @@ def test_landing_quarantines_and_stamps_with_one_current_time(spark, tmp_path, w
     assert rows_of(staging, "raw_id", "name") == [(1, "creature-1"), (2, "creature-2")]
     earliest, latest = staging.agg(F.min("loaded_at"), F.max("loaded_at")).first()
     assert started <= earliest == latest <= datetime.now()
-    rejected = warehouse.quarantine(CSV_RECORDS).read()
+    rejected = warehouse.read(REJECTED_RECORDS)
     assert rows_of(rejected) == [
         ("f.csv", 2, '"unclosed', "bad_quoting"),
         ("f.csv", 4, "too,few", "field_count"),
@@ -92,8 +93,8 @@ def test_delivered_files_are_numbered_by_name_and_place(spark, tmp_path, line_en
         (2, "2", "two\nlines", " z "),
         *((number, str(number), None, None) for number in range(3, 60)),
     ]
-    rejected = [(path.rpartition("/")[2], body) for path, body, _ in rows_of(delivery.rejected)]
-    assert rejected == [("1.csv", "# note"), ("2.csv", "one,too,many,here")]
+    rejected = rows_of(delivery.rejected, F.right("file_name", F.lit(5)), "record_no", "body")
+    assert rejected == [("1.csv", 2, "# note"), ("2.csv", 58, "one,too,many,here")]
 
 
 def test_a_file_of_single_lines_keeps_its_order_when_it_is_split(spark, tmp_path):
@@ -102,3 +103,54 @@ def test_a_file_of_single_lines_keeps_its_order_when_it_is_split(spark, tmp_path
     (tmp_path / "big.csv").write_text("a,b,c\n" + "".join(f"{n},x,y\n" for n in range(1, 2001)))
     delivery = read_csv_files(session, str(tmp_path), COLUMNS, multi_line=False)
     assert rows_of(delivery.rows, "row_no", "a") == [(n, str(n)) for n in range(1, 2001)]
+
+
+def test_any_text_survives_a_real_file(spark, tmp_path):
+    rows = random_rows(3000)
+    lines = ["a,b,c", *(",".join(map(csv_field, row)) for row in rows)]
+    (tmp_path / "f.csv").write_bytes("\n".join(lines).encode())
+    delivery = read_csv_files(spark, str(tmp_path), COLUMNS)
+    assert rows_of(delivery.rows) == [(number, *row) for number, row in enumerate(rows, start=1)]
+
+
+@pytest.mark.parametrize(
+    ("multi_line", "bad"),
+    [(True, ['x,cre"ature,z', "", '"x"y,,']), (False, ['x,cre"ature,z', "", 'x,"unclosed,z'])],
+)
+def test_a_bad_record_in_a_file_costs_no_other(spark, tmp_path, multi_line, bad):
+    (tmp_path / "f.csv").write_text("\n".join(["a,b,c", "1,,", *bad, '2,"q",', "3,,", ""]))
+    delivery = read_csv_files(spark, str(tmp_path), COLUMNS, multi_line)
+    assert rows_of(delivery.rows, "row_no", "a") == [(1, "1"), (2, "2"), (3, "3")]
+    assert rows_of(delivery.rejected, "record_no", "body") == list(enumerate(bad, start=2))
+
+
+@pytest.mark.parametrize("content", ['a,b,c\n1,"unclosed,\n2,,\n3,"q",\n', "a,b,c\r1,,\r2,,\r"])
+def test_a_file_whose_records_cannot_be_told_apart_is_refused(spark, tmp_path, content):
+    (tmp_path / "tangled.csv").write_bytes(content.encode())
+    with pytest.raises(DeliveryRefused, match="tangled.csv"):
+        read_csv_files(spark, str(tmp_path), COLUMNS)
+
+
+def test_records_with_a_wrong_number_of_fields_stay_in_the_files(spark, tmp_path):
+    records = as_records(spark, ["header", "too,few", "1,2,3", '"unclosed', "1,2,3,4"])
+    delivery = read_csv_records(records, COLUMNS, str(tmp_path / "csv"))
+    laid_out = "".join(path.read_text() for path in (tmp_path / "csv").glob("part-*"))
+    assert rows_of(delivery.rows, "row_no") == [(1,)]
+    assert "too,few" in laid_out and "1,2,3,4" in laid_out and "unclosed" not in laid_out
+
+
+def test_a_load_that_is_stopped_or_repeated_lands_once(spark, warehouse, monkeypatch):
+    def stop(folders):
+        raise InterruptedError
+
+    warehouse.replace({STAGING: frame(spark, STAGING, [staged(40)])})
+    records = as_records(spark, ["header", csv_body(staged(1)), "too,few", csv_body(staged(2))])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(warehouse, "publish", stop)
+        append(warehouse, records)
+    assert warehouse.read(STAGING).count() == 1
+
+    append(warehouse, records.where("record_no < 3"))
+    staging = append(warehouse, records)
+    assert rows_of(staging, "raw_id", "catalog_number") == [(40, "40"), (41, "1"), (42, "2")]
+    assert rows_of(warehouse.read(REJECTED_RECORDS)) == [("f.csv", 2, "too,few", "field_count")]

@@ -4,9 +4,13 @@ import re
 
 import pytest
 
-from starmart.model import CREATURES, FACTS, LINKS
+from starmart.model import BANDS, CREATURES, CSV_RECORDS, FACTS, GENERATIONS, LINKS, STAGING
+from starmart.operators.bands import Bands
+from starmart.plans import maintenance, modelling
 from starmart.plans.access_paths import colocate_by_creature
 from starmart.queries import all_queries
+from starmart.sources import csv_files
+from starmart.sources.tables import read_star, read_table
 from tests.support import creature, fact, link, rows_of, star_of
 
 QUERIES = all_queries()
@@ -24,6 +28,17 @@ def plan_of(spark, sample_dir, capsys):
     return plan_of
 
 
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan()
+
+
+def scanned(rows):
+    """The files and the rows that a filter on one table has to read."""
+    rows.collect()
+    metrics = physical_plan(rows).collectLeaves().head().metrics()
+    return [metrics.apply(name).value() for name in ("numFiles", "numOutputRows")]
+
+
 def columns_read(plan):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
@@ -113,3 +128,55 @@ def test_link_lookups_prune_shelves_and_row_groups(plan_of):
     plan = plan_of("bridge_layout_lookup")
     assert len(re.findall(r"PartitionFilters: .*shelf#\d+ = \d+", plan)) == 2
     assert len(re.findall(r"PushedFilters: .*EqualTo\(ability_id", plan)) == 2
+
+
+def test_all_rules_of_the_facts_take_three_scans(plan_of):
+    assert len(re.findall(rf"Location: .*{FACTS.name}", plan_of("model_rule_report"))) == 3
+
+
+def test_landing_shuffles_and_tests_each_body_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(csv_files, "materialize", lambda rows, label: rows)
+    judged = csv_files.judge_records(read_table(spark, sample_dir, CSV_RECORDS), 31)
+    plan = physical_plan(judged).toString()
+    assert plan.count("Exchange") == plan.count("FileScan") == plan.count("{30}") == 1
+
+
+def test_staged_text_is_converted_once(spark, sample_dir, plan_of, capsys):
+    seeds = read_star(spark, sample_dir)
+    modelling.screen(seeds[STAGING], seeds[GENERATIONS], Bands.read(seeds[BANDS])).explain("formatted")
+    matches_in_screening = capsys.readouterr().out.count("RLIKE")
+    assert 0 < plan_of("quarantine_summary").count("RLIKE") <= matches_in_screening
+    for built in modelling.screen_creatures(seeds[STAGING]):
+        assert STAGING.name not in "".join(built.inputFiles())
+
+
+def test_the_published_model_keeps_its_access_paths(spark, warehouse):
+    def facts(ids):
+        varied = {"generation_id": "id % 3 + 1", "type_1_id": "id % 4 + 1", "stat_id": "id"}
+        rows = ids.join(star_of(spark, {FACTS: [fact(1)]})[FACTS].drop("creature_id", *varied))
+        return rows.selectExpr("*", "id AS creature_id", *(f"{v} AS {k}" for k, v in varied.items()))
+
+    def model(ids):
+        links = ids.selectExpr("id AS creature_id", "id % 50 AS ability_id", "false AS is_hidden")
+        return {FACTS: facts(ids), LINKS: links}
+
+    def assert_lookups_read_little():
+        for table, key in ((FACTS, "generation_id"), (FACTS, "type_1_id"), (LINKS, "ability_id")):
+            whole = spark.sql(f"SELECT creature_id, {key} FROM {warehouse.qualified(table)}")
+            (all_files, all_rows), (files, rows) = scanned(whole), scanned(whole.where(f"{key} = 2"))
+            assert 0 < rows < 0.4 * all_rows
+            assert table is LINKS or files < all_files / 2
+
+    warehouse.replace(model(spark.range(600)))
+    assert_lookups_read_little()
+    warehouse.append(model(spark.range(600, 1800)))
+    assert_lookups_read_little()
+    maintenance.merge_stats(warehouse, facts(spark.range(5)).withColumnRenamed("id", "offer_id"))
+    assert_lookups_read_little()
+    maintenance.repair_bands(warehouse, star_of(spark, {})[BANDS])
+    assert_lookups_read_little()
+
+
+def test_a_hot_generation_is_written_by_many_tasks(spark, warehouse):
+    warehouse.replace({FACTS: star_of(spark, {FACTS: map(fact, range(100))})[FACTS]})
+    assert len(warehouse.read(FACTS).inputFiles()) > 4

@@ -1,5 +1,7 @@
 """The catalog as a SQL user sees it."""
 
+from pathlib import Path
+
 import pytest
 
 from starmart.model import ANALYSIS_LAYER, FACTS, LAYERS, STAGING, WAREHOUSE_TABLES
@@ -11,8 +13,7 @@ def publish_everything(warehouse, facts):
     spark = warehouse.spark
     contents = star_of(spark, {FACTS: facts}).frames()
     publishing.publish_afresh(warehouse, {**contents, STAGING: frame(spark, STAGING, [staged(1)])})
-    publishing.publish_views(warehouse)
-    publishing.publish_type_function(warehouse)
+    publishing.publish_analyses(warehouse)
 
 
 def test_publishing_again_replaces_all_described_objects(spark, warehouse):
@@ -32,11 +33,25 @@ def test_publishing_again_replaces_all_described_objects(spark, warehouse):
     assert rows_of(warehouse.read(FACTS), "creature_id") == [(3,)]
 
 
+def test_reopening_restores_views_and_function_and_writes_nothing(spark, warehouse):
+    def stored_files():
+        found = Path(warehouse.root.removeprefix("file:")).rglob("*")
+        return {path: path.stat().st_mtime_ns for path in found if path.is_file()}
+
+    publish_everything(warehouse, [fact(1, type_1_id=2)])
+    before = stored_files()
+    for _ in range(2):
+        reopened = publishing.open_warehouse(spark, warehouse.root, f"new_{warehouse.prefix}")
+    assert rows_of(publishing.read_view(reopened, "power_by_type"), "type_name") == [("Ember",)]
+    assert publishing.call_type_function(reopened, "ember").first().creatures == 1
+    assert stored_files() == before
+
+
 def test_a_managed_table_of_the_same_name_is_never_dropped(spark, warehouse):
     spark.range(3).write.saveAsTable(warehouse.qualified(FACTS))
     with pytest.raises(ValueError, match="could lose data"):
         publishing.drop_objects(warehouse)
-    assert warehouse.read(FACTS).count() == 3
+    assert spark.table(warehouse.qualified(FACTS)).count() == 3
 
 
 def test_views_and_the_function_follow_the_fact_table(spark, warehouse):
@@ -50,7 +65,7 @@ def test_views_and_the_function_follow_the_fact_table(spark, warehouse):
 
     publish_everything(warehouse, [fact(1)])
     assert_current(dragons=0)
-    warehouse.append(FACTS, frame(spark, FACTS, [fact(2, type_1_id=3, type_2_id=4)]))
+    warehouse.append({FACTS: frame(spark, FACTS, [fact(2, type_1_id=3, type_2_id=4)])})
     assert_current(dragons=2)
     warehouse.replace({FACTS: frame(spark, FACTS, [fact(3, type_1_id=3, type_2_id=3)])})
     assert_current(dragons=1)

@@ -73,9 +73,9 @@ def test_a_broken_rule_leaves_the_earlier_model_in_place(loaded):
 
 
 def test_a_stopped_refresh_is_unseen_and_ends_like_an_unbroken_one(spark, loaded, warehouse):
-    stopped = refresh(warehouse, build_id="nightly")
+    stopped = refresh(warehouse)
     stopped.build_dimensions(stopped.screen())
-    build = Path(warehouse.root.removeprefix("file:"), "builds", "nightly")
+    build = Path(warehouse.root.removeprefix("file:"), "builds", stopped.build_id)
     half_written = build / FACTS.name / "version-00000001"
     half_written.mkdir(parents=True)
     (half_written / "part-00000.parquet").write_text("cut off")
@@ -83,16 +83,34 @@ def test_a_stopped_refresh_is_unseen_and_ends_like_an_unbroken_one(spark, loaded
     assert not spark.catalog.tableExists(warehouse.qualified(CREATURES))
 
     reopened = Warehouse.open(spark, warehouse.root, f"again_{warehouse.prefix}")
-    refresh(reopened, build_id="nightly").run()
+    refresh(reopened).run()
     assert model_of(reopened) == model_of(loaded)
     assert rows_of(reopened.quarantine(STAGING).read(), "raw_id") == [(3,), (4,), (5,)]
     assert len(list((build / CREATURES.name).iterdir())) == 1
 
 
-def test_a_build_is_not_published_if_staging_grew_while_it_stood(warehouse):
+@pytest.mark.parametrize(
+    ("rows", "lookups"),
+    [
+        ([*ROWS, staged(6)], LOOKUPS),
+        ([{**ROWS[0], "hp": "99"}, *ROWS[1:]], LOOKUPS),
+        (ROWS, {**LOOKUPS, BANDS: LOOKUPS[BANDS][:2]}),
+    ],
+)
+def test_a_build_is_never_taken_up_with_other_inputs(warehouse, rows, lookups):
     refresh(warehouse, build_id="nightly").screen()
+    with pytest.raises(RefreshRefused, match="begun on other inputs"):
+        refresh(warehouse, rows, lookups, build_id="nightly").run()
+    assert warehouse.published() == {}
+    assert refresh(warehouse, rows, lookups).build_id != "nightly"
+
+
+def test_a_build_that_lost_rows_is_not_published(warehouse):
+    lossy = refresh(warehouse)
+    lossy.build_dimensions(lossy.screen())
+    lossy.build_facts(lossy.screen().where("raw_id != 2"))
     with pytest.raises(RefreshRefused, match="don't reconcile"):
-        refresh(warehouse, [*ROWS, staged(6)], build_id="nightly").run()
+        lossy.run()
     assert warehouse.published() == {}
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmart.concurrency import run_together
 from starmart.model import FACTS, TYPES
 from starmart.sources import files
+from starmart.sources.journal import Journal
 from starmart.sources.scratch import scratch_scope, shared_folder, temporary_folder
 from starmart.sources.snapshots import Snapshots
 from starmart.sources.tables import ROWS_WORTH_SPREADING, read_on_all_cores, read_table
@@ -60,11 +61,30 @@ def test_a_star_keeps_to_the_release_it_was_taken_from(spark, warehouse):
     assert rows_of(warehouse.star()[TYPES]) == rows_of(warehouse.read(TYPES)) == [(1, "new")]
 
 
+def test_appends_change_no_earlier_release_and_are_merged_in_time(spark, warehouse, monkeypatch):
+    monkeypatch.setattr("starmart.sources.warehouse.MAX_FOLDERS", 3)
+    stars = []
+    for number in range(4):
+        warehouse.append({TYPES: frame(spark, TYPES, [(number, "type")])})
+        stars.append(warehouse.star())
+    assert [star[TYPES].count() for star in stars] == [1, 2, 3, 4]
+    assert rows_of(warehouse.read(TYPES), "type_id") == [(0,), (1,), (2,), (3,)]
+    assert len(warehouse.published()[TYPES]) == 2
+
+
+def test_a_journal_finds_its_last_entry(spark, tmp_path):
+    journal = Journal(spark, str(tmp_path / "entry"))
+    assert journal.latest() == {}
+    for number in range(10):
+        journal.add({"number": number})
+        assert journal.latest() == {"number": number}
+
+
 def test_a_warehouse_is_found_again_from_its_folder_alone(spark, tmp_path):
     root = str(tmp_path / "the team's warehouse")
     first = Warehouse.open(spark, root, "first_")
     first.replace({TYPES: frame(spark, TYPES, [(1, "a")])})
-    first.append(TYPES, frame(spark, "type_name string, type_id bigint", [("b", 2)]))
+    first.append({TYPES: frame(spark, "type_name string, type_id bigint", [("b", 2)])})
     assert rows_of(Warehouse.open(spark, f"{root}/", "second_").read(TYPES)) == [(1, "a"), (2, "b")]
 
 
@@ -81,7 +101,7 @@ def test_only_a_table_with_too_few_row_groups_is_spread(spark, tmp_path):
 
 def test_a_folder_outside_the_warehouse_cannot_be_published(warehouse, sample_dir):
     with pytest.raises(ValueError, match="outside the warehouse"):
-        warehouse.publish({TYPES: f"{sample_dir}/{TYPES.name}.parquet"})
+        warehouse.publish({TYPES: [f"{sample_dir}/{TYPES.name}.parquet"]})
 
 
 def test_a_prefix_cannot_carry_sql(spark, tmp_path):

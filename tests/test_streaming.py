@@ -5,12 +5,11 @@ from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql.types import StructType
 
 from starmart.model import BANDS, CSV_RECORDS, FACTS, GENERATIONS, INCOMING, STAGING, TYPES
 from starmart.plans.integrity import rule_report
 from starmart.plans.modelling import read_back
-from starmart.streaming.backfill import read_inbox
+from starmart.streaming.backfill import backfill, read_inbox
 from starmart.streaming.job import LARGE_STATE
 from starmart.streaming.loads import CsvLanding, ModelLoad, StatsUpsert
 from starmart.streaming.monitors import DuplicateWatch, LoadAudit, TypePower
@@ -61,7 +60,6 @@ def test_each_record_lands_once_with_a_rising_id(spark, folder, deliver):
     assert 0 < one.raw_id < three.raw_id
     assert (one.habitat, three.habitat, three.name) == (None, "", "creature-3")
     assert rows_of(job.quarantine()) == [(*record(2, "too,few"), "field_count")]
-    assert not any(spark.conf.get(key, None) for key in LARGE_STATE)
 
 
 def test_the_model_grows_and_keeps_the_ids_it_gave(spark, folder, deliver, warehouse):
@@ -85,7 +83,7 @@ def test_late_stats_never_replace_newer_ones(spark, folder, deliver):
 
     job = StatsUpsert(spark, folder, frame(spark, FACTS, [fact(1), fact(2)]))
     deliver(job, INCOMING[FACTS], [offer(5, 1, hp=75)])
-    assert rows_of(job.facts(), "creature_id", "offer_id") == [(1, 5), (2, None)]
+    assert rows_of(spark.table(job.view), "creature_id", "offer_id") == [(1, 5), (2, None)]
 
     late = [offer(4, 1, hp=74), offer(6, 2, loaded_at=LONG_AGO), offer(7, 3), offer(8, 3, hp=0)]
     deliver(job, INCOMING[FACTS], late, crash=True)
@@ -113,7 +111,7 @@ def test_the_duplicate_watch_remembers_pairs_seen_once(spark, folder, deliver):
 
     job = DuplicateWatch(spark, folder)
     deliver(job, STAGING, [pair(5, "a"), pair(6, None), pair(7, None)])
-    assert rows_of(job.report()) == [("1", None, 2, 6, 7, None)]
+    assert rows_of(spark.newSession().table(job.view)) == [("1", None, 2, 6, 7, None)]
     deliver(job, STAGING, [pair(1, "a"), pair(2, None), pair(3, "")], crash=True)
     assert rows_of(job.report()) == [("1", "a", 2, 1, 5, None), ("1", None, 3, 2, 7, None)]
 
@@ -143,19 +141,54 @@ def test_with_an_interval_a_job_keeps_running(spark, folder, tmp_path):
         query.stop()
 
 
+def test_a_job_has_its_settings_in_a_session_of_its_own(spark, folder, tmp_path, monkeypatch):
+    session, seen = spark.newSession(), {}
+    session.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    frame(spark, STAGING, [staged(1)]).write.parquet(f"{tmp_path}/inbox")
+    job = DuplicateWatch(session, folder)
+
+    def note_settings(batch, batch_id):
+        seen.update(batch.sparkSession.conf.getAll)
+        DuplicateWatch.write_batch(job, batch, batch_id)
+
+    job.write_batch = note_settings
+    monkeypatch.setattr(session.conf, "set", lambda *_: pytest.fail("The session was changed"))
+    job.start(read_inbox(session, f"{tmp_path}/inbox", STAGING.schema)).awaitTermination()
+    assert seen.items() >= {**LARGE_STATE, "spark.sql.session.timeZone": "Asia/Tokyo"}.items()
+    assert not any(session.conf.get(key, None) for key in LARGE_STATE)
+
+
+def test_a_backfill_ends_with_one_merged_table(spark, folder):
+    offers = frame(spark, INCOMING[FACTS], [{"offer_id": 1, **fact(1, hp=75)}])
+    facts = frame(spark, FACTS, [fact(1), fact(2)])
+    job = backfill(offers, lambda: StatsUpsert(spark, folder, facts))
+    assert rows_of(job.facts(), "creature_id", "hp") == [(1, 75), (2, 50)]
+    assert all("/table/" in path for path in job.facts().inputFiles())
+
+
 def test_a_batch_that_stops_half_way_shows_nothing(spark, folder):
     outputs, rows = BatchOutputs(spark, folder), spark.range(2)
-    with pytest.raises(RuntimeError), outputs.writing(0) as write:
-        write("numbers", rows)
+    with pytest.raises(RuntimeError), outputs.writing(0) as contents:
+        contents.add("numbers", rows)
         raise RuntimeError("stopped between two outputs")
-    assert outputs.read("numbers", rows.schema).isEmpty()
+    assert outputs.current().read("numbers", rows.schema).isEmpty()
+
+
+def test_the_folders_of_many_batches_are_merged(spark, folder, monkeypatch):
+    monkeypatch.setattr("starmart.streaming.sinks.FOLDERS_PER_MERGE", 3)
+    outputs = BatchOutputs(spark, folder)
+    for batch_id in (*range(9), 8, 9):
+        with outputs.writing(batch_id) as contents:
+            contents.add("numbers", spark.range(batch_id, batch_id + 1, 1, 1))
+    numbers = outputs.current().read("numbers", spark.range(0).schema)
+    assert rows_of(numbers) == [(number,) for number in range(10)]
+    assert len(outputs.current().folders("numbers")) == 2
 
 
 def test_a_keyed_output_is_the_same_before_and_after_a_rewrite(spark, folder):
-    ddl = "key int, version int"
-    output = KeyedOutput(spark, folder, StructType.fromDDL(ddl), ["key"], ["version"], 2)
-    expected = {1: 5, 2: 5}
-    output.start_from(frame(spark, ddl, expected.items()))
+    ddl, expected = "key int, version int", {1: 5, 2: 5}
+    initial = frame(spark, ddl, expected.items())
+    output = KeyedOutput(spark, folder, "keyed_output", initial, ["key"], ["version"], 2)
     batches = [{1: 4, 3: 1}, {2: 6}, {3: 2, 2: 1}, {4: 1}]
     for batch_id in (0, 1, 1, 2, 3):
         output.merge(frame(spark, ddl, batches[batch_id].items()), batch_id)

@@ -4,10 +4,34 @@ from datetime import timedelta
 
 import pytest
 
-from starmart.model import ABILITIES, BANDS, CREATURES, FACTS, INCOMING, STAGING
-from starmart.plans import audit, cleaning, maintenance
+from starmart.model import (
+    ABILITIES,
+    BANDS,
+    CREATURES,
+    FACTS,
+    INCOMING,
+    LINKS,
+    MODEL_TABLES,
+    REJECTED_STATS,
+    STAGING,
+    STAT_VERSIONS,
+    STATS_HISTORY,
+)
+from starmart.plans import audit, cleaning, history, maintenance, merging, reports
+from starmart.plans.refresh import RefreshRefused
 from starmart.sources.snapshots import Snapshots
-from tests.support import LOOKUPS, NOON, creature, fact, frame, offered, rows_of, staged
+from tests.support import (
+    LOOKUPS,
+    NOON,
+    creature,
+    fact,
+    frame,
+    link,
+    offered,
+    rows_of,
+    staged,
+    star_of,
+)
 
 
 def test_filling_habitats_changes_only_staging_and_only_once(spark, warehouse):
@@ -90,3 +114,50 @@ def test_the_strict_range_check_stops_on_text_that_is_no_number(spark):
     assert audit.range_violations(spoiled).count() == 1
     with pytest.raises(Exception, match="weight_kg of staged row 3"):
         audit.range_violations(spoiled, strict=True).count()
+
+
+def test_a_delivery_is_merged_whole_and_keeps_its_keys_when_repeated(spark, warehouse):
+    def model():
+        return {table: rows_of(warehouse.read(table)) for table in MODEL_TABLES}
+
+    stored = {CREATURES: [creature(1), creature(2)], FACTS: [fact(1, stat_id=70)]}
+    warehouse.replace(star_of(spark, {**stored, LINKS: [link(1, 1), link(2, 1)]}).frames())
+    release = warehouse.published()
+    # This row's id is already the source of another creature.
+    with pytest.raises(RefreshRefused, match="unique on source_raw_id"):
+        merging.merge_delivery(warehouse, frame(spark, STAGING, [staged(2, name="other")]))
+    assert warehouse.published() == release
+
+    known = {"catalog_number": "1", "name": "creature-1"}
+    rows = [staged(10, **known), staged(11, **known, hp="61", abilities="dive"), staged(12)]
+    delivery = frame(spark, STAGING, [*rows, staged(13, **known, hp="0")])
+    assert rows_of(merging.merge_delivery(warehouse, delivery)) == [(1, "updated"), (4, "inserted")]
+    assert rows_of(warehouse.read(FACTS), "stat_id", "hp") == [(70, 61), (72, 50)]
+    assert rows_of(warehouse.quarantine(STAGING).read(), "raw_id") == [(13,)]
+
+    merged = model()
+    assert merged[LINKS] == [(1, 10, False), (2, 1, False)]
+    merging.merge_delivery(warehouse, delivery)
+    assert model() == merged
+
+
+def test_a_late_offer_corrects_the_history_and_a_repeated_load_does_not(spark, warehouse):
+    def day(number):
+        return NOON + timedelta(days=number)
+
+    offers = offered([fact(1, loaded_at=day(4)), fact(1, hp=60, loaded_at=day(2)), fact(1, hp=0)])
+    history.begin_history(warehouse, frame(spark, FACTS, [fact(1), fact(2, hp=10)]))
+    history.record_revisions(warehouse, frame(spark, INCOMING[FACTS], offers[:1]))
+    assert rows_of(warehouse.read(STATS_HISTORY), "valid_to") == [(None,), (None,)]
+
+    for _ in range(2):
+        history.record_revisions(warehouse, frame(spark, INCOMING[FACTS], offers[1:]))
+    assert rows_of(warehouse.read(STATS_HISTORY), *STATS_HISTORY.columns[:4], "hp") == [
+        (1, 1, day(0), day(2), 50),
+        (1, 2, day(2), day(4), 60),
+        (1, 3, day(4), None, 50),
+        (2, 1, day(0), None, 10),
+    ]
+    assert warehouse.read(STAT_VERSIONS).count() == 4
+    assert rows_of(warehouse.read(REJECTED_STATS), "offer_id", "rule") == [(3, "check")]
+    assert reports.global_summary(history.star_as_of(warehouse, day(2))).first().mean_hp == 35
