@@ -10,10 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
-# What is believed before any vote is seen, and for how many candidates that belief counts.
+# What is believed before any vote is seen, and for how many candidates that belief counts. Labelers
+# are taken to be precise but often silent, so that one undisputed vote is enough.
 PRIOR_SHARE = 0.2
-PRIOR_RIGHT_VOTE = 0.6
-PRIOR_WRONG_VOTE = 0.02
+PRIOR_RIGHT_VOTE = 0.4
+PRIOR_WRONG_VOTE = 0.005
 PRIOR_WEIGHT = 20.0
 
 _TOLERANCE = 1e-7
@@ -45,14 +46,15 @@ def estimate_reliabilities(
     """Expectation-maximisation after Dawid and Skene (1979); also each pattern's chance to be true.
 
     A candidate with no vote in its favour is held to be false, which keeps the two classes from
-    trading places or splitting the false candidates between them.
+    trading places or splitting the false candidates between them. A rare pattern says little about
+    its labelers, so its chance is drawn to the plain rule that an undisputed vote is right.
     """
 
     def rate(weights: np.ndarray, events: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
         return (weights @ events + PRIOR_WEIGHT * prior) / (weights.sum() + PRIOR_WEIGHT)
 
     supported = votes[:, in_favour].any(axis=1)
-    chance = votes[:, in_favour].sum(axis=1) / np.maximum(votes.sum(axis=1), 1)
+    chance = undisputed = (supported & ~votes[:, ~in_favour].any(axis=1)).astype(float)
     right, wrong = PRIOR_RIGHT_VOTE, PRIOR_WRONG_VOTE
     while True:
         found = Reliabilities(
@@ -61,7 +63,8 @@ def estimate_reliabilities(
             rate(counts * (1 - chance), votes, np.where(in_favour, wrong, right)),
         )
         weights = found.weights()
-        chance, before = supported * _sigmoid(votes @ weights[:-1] + weights[-1]), chance
+        expected, before = supported * _sigmoid(votes @ weights[:-1] + weights[-1]), chance
+        chance = (counts * expected + PRIOR_WEIGHT * undisputed) / (counts + PRIOR_WEIGHT)
         if np.abs(chance - before).max(initial=0) < _TOLERANCE:
             return found, chance
 
