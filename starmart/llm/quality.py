@@ -47,7 +47,8 @@ NOTICES = (
 )
 
 _RUN_LINES = 8
-_RUNS_PER_CHAIN = 4
+_MEAN_RUN_LINES = 3
+_RUNS_PER_CHAIN = 8
 _LONGEST_NOTICE_WORDS = 20
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -147,7 +148,9 @@ def fit_line_model(
             lines = Lines.of(Ragged.of_bytes(batch["text"]))
             rows = lines.numbers.owners
             places = np.arange(len(rows)) - lines.numbers.starts[rows]
-            runs = run_offsets(rows, places // _RUN_LINES)
+            seeds = mix(batch["doc_id"].to_numpy().view(np.uint64))
+            draws = mix(seeds[rows] + places.view(np.uint64))
+            runs = run_offsets(rows, places // _RUN_LINES, np.cumsum(draws % _MEAN_RUN_LINES == 0))
             features = Ragged(lines.features.ravel(), runs * len(FEATURES)).to_lists()
             heads = batch.select(["doc_id", "good"]).take(rows[runs[:-1]])
             yield heads.append_column("features", features)
