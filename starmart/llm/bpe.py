@@ -143,10 +143,10 @@ def shared_chunks(texts: DataFrame, tokenizer: Broadcast, limit: int) -> SharedC
 
     distinct = map_batches(texts, fetch, "text binary").distinct()
     table = map_batches(distinct, encode, "text binary, ids array<array<int>>").toArrow()
-    chunks, ids = (column.combine_chunks() for column in table.columns)
+    chunks, ids = table["text"].combine_chunks(), table["ids"].combine_chunks().cast(pa.list_(IDS))
     fingerprints = _fingerprints(Ragged.of_bytes(chunks))
     order = fingerprints.argsort()
-    return SharedChunks(fingerprints[order], chunks.take(order), ids.take(order).cast(pa.list_(IDS)))
+    return SharedChunks(fingerprints[order], chunks.take(order), ids.take(order))
 
 
 def encode_by_chunks(texts: Ragged, tokenizer: BpeTokenizer, shared: SharedChunks) -> pa.ListArray:

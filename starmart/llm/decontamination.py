@@ -164,7 +164,8 @@ def _searches(items: DataFrame, rule: Containment) -> list[Callable[[Column], Co
         blocks = ceil(1.1 * blocks * largest / BLOCK_BYTES)
 
     def search_for(number: int) -> Callable[[Column], Column]:
-        index = spark.sparkContext.broadcast(ItemIndex(items.where(block == number).toArrow(), rule))
+        members = items.where(block == number).toArrow()
+        index = spark.sparkContext.broadcast(ItemIndex(members, rule))
         return text_function(spark, lambda texts: index.value.search(texts), _MATCHES)
 
     return [search_for(number) for number in range(blocks)]

@@ -88,9 +88,9 @@ class LanguageModel:
         """:meth:`predict` as a column."""
         model = spark.sparkContext.broadcast(self)
         fields = "lang_pred string, score double"
-        predict = text_function(spark, lambda texts: model.value.predict(texts), fields, _SLICE_BYTES)
+        find = text_function(spark, lambda texts: model.value.predict(texts), fields, _SLICE_BYTES)
         # Or else a filter on the result would have it computed a second time.
-        return predict.asNondeterministic()(text_of(text))
+        return find.asNondeterministic()(text_of(text))
 
 
 def fit_language_model(

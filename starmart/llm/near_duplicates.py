@@ -203,8 +203,9 @@ def _candidate_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
         for band in range(similarity.bands)
     ]
     buckets = nodes.select(F.explode(F.array(*bands)), "node", F.lit(0.0))
+    buckets = buckets.toDF("group", "node", "weight")
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
-    edges = link_within_groups(buckets.toDF("group", "node", "weight"), sketches, similarity.may_link)
+    edges = link_within_groups(buckets, sketches, similarity.may_link)
     stars = connected_components(edges)
     return stars.select("root", F.explode(F.array("node", "root"))).distinct().toDF("group", "node")
 

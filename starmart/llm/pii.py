@@ -182,7 +182,7 @@ def _replace(text: Column, spans: Column) -> Column:
                 span["start"] >= reach[i], F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
             ),
         )
-        parts = F.zip_with(excerpts(text, gaps), marks, lambda gap, mark: F.concat_ws("", gap, mark))
-        return F.array_join(parts, "")
+        pairs = F.zip_with(excerpts(text, gaps), marks, lambda gap, mark: F.array(gap, mark))
+        return F.array_join(F.flatten(pairs), "")
 
     return let(running(spans["end"], F.greatest), rewritten)

@@ -103,7 +103,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The predicted language of every document, by a model that never saw the ``held_out`` third."""
+    """Every document's predicted language, by a model that never saw the ``held_out`` third."""
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
     found = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
@@ -137,7 +137,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         )
     )
     found, trained = F.flatten("parts.turns"), F.array_join(F.flatten("parts.trained"), "")
-    lines = F.transform(found, lambda turn: F.concat(turn.role, F.lit("\n"), turn.text, F.lit("\n")))
+    line_end = F.lit("\n")
+    lines = F.transform(found, lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
     return whole.select(
         "conv_id",
         F.size(found).cast("long").alias("n_turns"),

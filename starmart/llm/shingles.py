@@ -36,7 +36,7 @@ def is_among(data: np.ndarray, members: bytes) -> np.ndarray:
 
 
 def eight_bytes(data: np.ndarray) -> np.ndarray:
-    """For each place up to the end, the eight bytes from there as a number; zeros follow the end."""
+    """For each place, the end included, the next eight bytes as a number; zeros follow the end."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
 

@@ -125,8 +125,8 @@ def write_shards(
 ) -> Shards:
     """Write the documents' tokens to the new ``folder``; its index comes last and marks it whole.
 
-    Documents follow one another by id, nulls first, and then by a hash, so the bytes don't depend on
-    the partitioning. Each ends with ``end_token``, which also pads the last sequence: a null or
+    Documents follow one another by id, nulls first, and then by a hash, so the bytes don't depend
+    on the partitioning. Each ends with ``end_token``, which also pads the last sequence: a null or
     empty text is that token alone, a long one spans sequences, and a repeated row comes twice.
     Other columns are ignored. No rows give an index and no shards.
 

@@ -109,11 +109,12 @@ def write_archives(
             store.move(f"{path}.open", path)
             yield pa.record_batch({"file": [name], "size": [size]})
 
-    return write_parquet(map_batches(pages, write, "file string, size long"), f"{folder}/{MANIFEST}")
+    written = map_batches(pages, write, "file string, size bigint")
+    return write_parquet(written, f"{folder}/{MANIFEST}")
 
 
 def find_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file`` and ``size`` of the archives in a folder's manifest, or else of all at ``path``."""
+    """The ``file`` and ``size`` of the archives at ``path``: by its manifest, if it has one."""
     if files.exists(spark, f"{path}/{MANIFEST}"):
         return spark.read.parquet(f"{path}/{MANIFEST}")
     found = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
