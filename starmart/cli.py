@@ -77,7 +77,8 @@ def _seeds(spark: SparkSession, args: argparse.Namespace) -> tuple[DataFrame, Da
 
 
 def _parser() -> argparse.ArgumentParser:
-    common, reading, writing, modelling = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    groups = [argparse.ArgumentParser(add_help=False) for _ in range(4)]
+    common, reading, writing, modelling = groups
     common.add_argument("--master", help="the Spark master; by default that of spark-submit")
     common.add_argument("--output", help="a new folder to write the whole result to as Parquet")
     common.add_argument("--show", type=int, default=50, help="rows to print without --output")

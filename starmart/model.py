@@ -251,7 +251,7 @@ TRACKED = (*TYPE_SLOTS, "generation_id", "band_id", *MEASURES)
 STAT_VERSIONS = Table(
     name="stat_versions",
     layer=RAW_LAYER,
-    description="One version of a creature's stats: an offer, or a fact that the history began with.",
+    description="One version of a creature's stats: an offer, or one of the first facts.",
     primary_key=("stat_id", OFFER_ID),
     fields=(Field(OFFER_ID, BIGINT), *FACTS.fields),
 )

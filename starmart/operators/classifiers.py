@@ -134,7 +134,7 @@ def _rule(reliability: Column, prediction: Column) -> Column:
 
 
 def _rules(ballots: DataFrame, label: str, folds: int) -> DataFrame:
-    """For each fold, clue and value, the ``rule`` that the other folds give, and their ``votes``."""
+    """For each fold, clue and value, the other folds' ``rule`` and their number of ``votes``."""
     votes = F.sum("votes").alias("votes")
     other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
     winner = F.max(F.struct("votes", label))

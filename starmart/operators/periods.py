@@ -11,7 +11,9 @@ from starmart.operators.numbering import number_within_groups
 from starmart.sources.scratch import materialize
 
 
-def periods(versions: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]) -> DataFrame:
+def periods(
+    versions: DataFrame, keys: Sequence[str], time: str, values: Sequence[str]
+) -> DataFrame:
     """One row for each run of versions with equal ``values``; null equals null.
 
     A key has one version for each ``time``. Its runs get ``version_no`` from 1, ``valid_from``, and

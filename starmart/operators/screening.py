@@ -84,7 +84,7 @@ def screen_rows(
 
 
 def store_screened(screened: DataFrame) -> DataFrame:
-    """Compute screened rows once, the valid ones apart. A filter before that converts text again."""
+    """Store screened rows, the valid ones apart. A filter before that would convert text again."""
     return materialize(screened, "screened", partition_by=[IS_VALID])
 
 

@@ -37,7 +37,7 @@ def begin_history(warehouse: Warehouse, facts: DataFrame) -> None:
 
 @scratch_scope()
 def record_revisions(warehouse: Warehouse, offers: DataFrame) -> None:
-    """Take a load of offered stats into the history, in one release. Offers seen before are skipped.
+    """Take a load of offered stats into the history in one release, skipping those it has.
 
     All versions are kept, since a late offer can make a change out of one that changed nothing. The
     periods are worked out anew only for the creatures that the load names.

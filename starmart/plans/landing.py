@@ -32,7 +32,7 @@ def landed_tables(
     current time. If ``strict``, a rejected record refuses the whole delivery.
     """
     if strict and (bad := delivery.rejected.drop("body").first()):
-        raise DeliveryRefused(f"Record {bad.record_no} of {bad.file_name} has a fault: {bad.reason}")
+        raise DeliveryRefused(f"Record {bad.record_no} of {bad.file_name} fails on {bad.reason}")
     added = {"raw_id": F.col("row_no") + after, "loaded_at": stamp(load_time or datetime.now())}
     return {
         STAGING: delivery.rows.withColumns(added),
@@ -49,7 +49,10 @@ def land(warehouse: Warehouse, delivery: Delivery, load_time: datetime | None =
 
 @scratch_scope()
 def append(
-    warehouse: Warehouse, records: DataFrame, load_time: datetime | None = None, strict: bool = False
+    warehouse: Warehouse,
+    records: DataFrame,
+    load_time: datetime | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Add the records that no load has taken yet to staging, and return what it then holds.
 

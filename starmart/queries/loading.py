@@ -43,7 +43,7 @@ def csv_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_append(
     spark: SparkSession, data_dir: str, second_delivery: datetime = datetime(2025, 1, 1)
 ) -> DataFrame:
-    """Add three daily loads of CSV records, the second repeating the first, to a copy of staging."""
+    """Add three daily loads of CSV records to staging, skipping those that an earlier one took."""
     warehouse = stored_copy(spark, data_dir, "append", STAGING)
     records = read_table(spark, data_dir, CSV_RECORDS)
     early = records.where(F.col("delivered_at") < stamp(second_delivery))

@@ -143,7 +143,7 @@ class KeyedOutput:
         self.spark.sql(f"CREATE OR REPLACE VIEW IDENTIFIER(:view) AS {query}", {"view": self.view})
 
     def _query(self, contents: Contents) -> str:
-        """If the changes are few enough to broadcast, rows that they don't touch aren't shuffled."""
+        """Where the changes are few enough to broadcast, the other rows aren't shuffled."""
 
         def rows_in(name: str) -> str:
             paths = (path.replace("`", "``") for path in contents.folders(name))

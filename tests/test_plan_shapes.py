@@ -143,7 +143,8 @@ def test_landing_shuffles_and_tests_each_body_once(spark, sample_dir, monkeypatc
 
 def test_staged_text_is_converted_once(spark, sample_dir, plan_of, capsys):
     seeds = read_star(spark, sample_dir)
-    modelling.screen(seeds[STAGING], seeds[GENERATIONS], Bands.read(seeds[BANDS])).explain("formatted")
+    screened = modelling.screen(seeds[STAGING], seeds[GENERATIONS], Bands.read(seeds[BANDS]))
+    screened.explain("formatted")
     matches_in_screening = capsys.readouterr().out.count("RLIKE")
     assert 0 < plan_of("quarantine_summary").count("RLIKE") <= matches_in_screening
     for built in modelling.screen_creatures(seeds[STAGING]):
@@ -152,9 +153,9 @@ def test_staged_text_is_converted_once(spark, sample_dir, plan_of, capsys):
 
 def test_the_published_model_keeps_its_access_paths(spark, warehouse):
     def facts(ids):
-        varied = {"generation_id": "id % 3 + 1", "type_1_id": "id % 4 + 1", "stat_id": "id"}
-        rows = ids.join(star_of(spark, {FACTS: [fact(1)]})[FACTS].drop("creature_id", *varied))
-        return rows.selectExpr("*", "id AS creature_id", *(f"{v} AS {k}" for k, v in varied.items()))
+        varied = {"generation_id": ids.id % 3 + 1, "type_1_id": ids.id % 4 + 1}
+        rows = ids.join(star_of(spark, {FACTS: [fact(1)]})[FACTS])
+        return rows.withColumns({"stat_id": ids.id, "creature_id": ids.id, **varied})
 
     def model(ids):
         links = ids.selectExpr("id AS creature_id", "id % 50 AS ability_id", "false AS is_hidden")
@@ -163,7 +164,8 @@ def test_the_published_model_keeps_its_access_paths(spark, warehouse):
     def assert_lookups_read_little():
         for table, key in ((FACTS, "generation_id"), (FACTS, "type_1_id"), (LINKS, "ability_id")):
             whole = spark.sql(f"SELECT creature_id, {key} FROM {warehouse.qualified(table)}")
-            (all_files, all_rows), (files, rows) = scanned(whole), scanned(whole.where(f"{key} = 2"))
+            all_files, all_rows = scanned(whole)
+            files, rows = scanned(whole.where(f"{key} = 2"))
             assert 0 < rows < 0.4 * all_rows
             assert table is LINKS or files < all_files / 2
 

@@ -97,7 +97,10 @@ EXPECTED = {
         (NEXT_DAY.date(), 1, 0, 1, 1, 0.0, 3),
         (None, 1, 1, 0, 0, 0.0, 4),
     ],
-    "staging_column_profile": [("hp", 0, 0, 3, 2, 3, "50", 3), ("type_2", 4, 0, 0, 0, None, None, 0)],
+    "staging_column_profile": [
+        ("hp", 0, 0, 3, 2, 3, "50", 3),
+        ("type_2", 4, 0, 0, 0, None, None, 0),
+    ],
     "staging_model_diff": [
         (1, "ana", 2, 1, 300, 300, "same"),
         (1, "ana-mega", None, 2, None, 400, "absent"),
@@ -128,7 +131,10 @@ EXPECTED = {
         ("Moss", "grow", 2, 100.0, 1),
         ("Moss", "blaze", 1, 50.0, 2),
     ],
-    "ability_power": [("blaze", 2, 1, 450.0, 500.0, 400.0, 1), ("grow", 2, 0, 350.0, 350.0, None, 0)],
+    "ability_power": [
+        ("blaze", 2, 1, 450.0, 500.0, 400.0, 1),
+        ("grow", 2, 0, 350.0, 350.0, None, 0),
+    ],
     "ability_pairs": [("blaze", "grow", 1, 2, 2, 0.75)],
     "above_type_average": [(2, "ana-mega", 1, 1, 400, 2, 350.0, 50.0)],
     "overall_power_rank": [
