@@ -28,12 +28,21 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """0, and then the result of ``combine`` after each of the integers in an array."""
-    return F.aggregate(
-        numbers,
-        F.array(F.lit(0)).cast("array<int>"),
-        lambda done, number: F.concat(done, F.array(combine(F.element_at(done, -1), number))),
-    )
+    """0, and then the result of the associative ``combine`` after each integer of an array.
+
+    Each pass doubles how far back the results reach. Appending to an array would copy it each time.
+    """
+
+    def extend(done: Column, step: Column) -> Column:
+        reach = F.call_function("shiftleft", F.lit(1), step)
+        return F.transform(
+            done, lambda own, i: F.when(i >= reach, combine(done[i - reach], own)).otherwise(own)
+        )
+
+    def scan(values: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values)).cast("int")), values, extend)
+
+    return let(F.concat(F.array(F.lit(0)), numbers).cast("array<int>"), scan)
 
 
 def excerpts(text: Column, spans: Column) -> Column:

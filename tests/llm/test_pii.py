@@ -67,7 +67,7 @@ def test_certain_spans_are_those_of_the_plain_patterns(spark, classifiers):
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(800)]
     texts += [*MASKED, *CLEAN, "a@b.c_d@e.f", "1 " * 50_000, "a@b" + ".c" * 20_000]
-    texts += [prose("long", 30_000) + " é x@y.z" * 2_000]
+    texts += [prose("long", 30_000) + " é x@y.z" * 50_000]
     found = by_id(pii.find_personal_data(docs_of(spark, enumerate(texts)), classifiers))
     for doc, text in enumerate(texts):
         assert [span[:3] for span in found[doc].spans if span.certain] == certain_spans(text)
