@@ -29,17 +29,26 @@ LEADERS = 16
 BLOCKS_PER_TILE_SIDE = 4
 
 
-def link_within_groups(members: DataFrame, payloads: DataFrame, compare: Comparison) -> DataFrame:
-    """Edges that connect exactly the nodes which chains of links within groups connect.
+def measure_groups(members: DataFrame) -> DataFrame:
+    """The stored ``size`` and ``blocks`` of each ``group`` that has several members.
 
-    ``members`` has ``group``, ``node`` and ``weight``, the share of a block that the node's payload
-    fills. ``payloads`` has ``node`` and a string or binary ``payload``.
+    ``members`` has ``group``, ``node`` and ``weight``, the share of a block that the node fills.
     """
     weight = F.greatest("weight", F.lit(1 / BLOCK_MEMBERS))
     sizes = members.groupBy("group").agg(
         F.count("*").alias("size"), F.ceil(F.sum(weight)).alias("blocks")
     )
-    sizes = materialize(sizes.where("size > 1"), "group-sizes")
+    return materialize(sizes.where("size > 1"), "group-sizes")
+
+
+def link_within_groups(
+    members: DataFrame, sizes: DataFrame, payloads: DataFrame, compare: Comparison
+) -> DataFrame:
+    """Edges that connect exactly the nodes which chains of links within groups connect.
+
+    ``sizes`` is :func:`measure_groups` of ``members``. ``payloads`` has ``node`` and a string or
+    binary ``payload``.
+    """
     members = salted_join(members.drop("weight"), sizes, ["group"], "node")
 
     draw, blocks = F.xxhash64("group", "node"), F.col("blocks")

@@ -15,12 +15,13 @@ from math import log, prod
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from starmart.frames import union_all
 from starmart.llm.columns import ids_and_texts
-from starmart.llm.linking import link_within_groups
+from starmart.llm.linking import link_within_groups, measure_groups
 from starmart.llm.ragged import Ragged, struct_of
 from starmart.llm.shingles import mix, shingle_sets
 from starmart.llm.tasks import text_function
@@ -29,6 +30,8 @@ from starmart.operators.skew import salted_join
 from starmart.sources.scratch import materialize
 
 BLOCK_SHINGLES = 1 << 17
+# A band or a shingle that more sets have is crowded. That changes the work, never a result.
+CROWD = 2_048
 
 _EMPTY = np.iinfo(np.uint64).max
 
@@ -141,7 +144,8 @@ def near_duplicate_groups(
     nodes = nodes.select("fingerprint", "first.*").withColumnRenamed("doc_id", "node")
     nodes = materialize(nodes, "sets")
 
-    links = _verified_links(_candidate_clusters(nodes, similarity), nodes, texts, similarity)
+    clusters = _candidate_clusters(nodes, texts, similarity)
+    links = _verified_links(clusters, nodes, texts, similarity)
     rows = sketched.select("doc_id", "n_shingles", "fingerprint")
     rows = salted_join(rows, nodes.select("fingerprint", "node"), ["fingerprint"], "doc_id")
     groups = connected_components(links.union(rows.select("doc_id", "node")))
@@ -195,28 +199,73 @@ def _sketch_texts(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return rows.withColumn("fingerprint", F.when(linkable, F.col("fingerprint")))
 
 
-def _candidate_clusters(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each ``node`` with the text that its set was made from, as ``payload``."""
+    found = texts.toDF("node", "payload", "version").join(nodes, ["node", "version"], "semi")
+    return found.dropDuplicates(["node", "version"])
+
+
+def _candidate_clusters(nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``group`` of every ``node`` that may be linked with another."""
     rows = similarity.band_rows
     bands = [
         F.xxhash64(F.lit(band), F.substring("sketch", band * rows + 1, rows))
         for band in range(similarity.bands)
     ]
-    buckets = nodes.select(F.explode(F.array(*bands)), "node", F.lit(0.0))
-    buckets = buckets.toDF("group", "node", "weight")
+    buckets = nodes.select(F.explode(F.array(*bands)), "node", "version", F.lit(0.0))
+    buckets = buckets.toDF("group", "node", "version", "weight")
+    sizes = measure_groups(buckets)
+    crowded = sizes.where(F.col("size") > CROWD)
+    if not crowded.isEmpty():
+        buckets = _thin_out(buckets, crowded, texts, similarity)
+        sizes = measure_groups(buckets)
+
     sketches = nodes.select("node", F.col("sketch").alias("payload"))
-    edges = link_within_groups(buckets, sketches, similarity.may_link)
+    edges = link_within_groups(buckets, sizes, sketches, similarity.may_link)
     stars = connected_components(edges)
     return stars.select("root", F.explode(F.array("node", "root"))).distinct().toDF("group", "node")
 
 
+def _thin_out(
+    buckets: DataFrame, crowded: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Move the sets that only boilerplate put into crowded buckets to buckets of rare shingles.
+
+    With shingles ordered from the rarest, two linked sets share one among their first few. If that
+    shingle is rare, they meet in its bucket. If it is crowded, both stay where they are.
+    """
+
+    def sets_of(batch: pa.Array) -> pa.Array:
+        sets = shingle_sets(Ragged.of_bytes(batch), similarity.shingle_words)
+        return Ragged(sets.values.view(np.int64), sets.offsets).to_lists()
+
+    owner = ["node", "version"]
+    buckets = materialize(salted_join(buckets, crowded, ["group"], "node", "left"), "buckets")
+    in_crowds = buckets.dropna(subset="size")
+    shingles = text_function(texts.sparkSession, sets_of, "array<bigint>")("payload")
+    held = _texts_of(in_crowds, texts).select(*owner, F.size(shingles), F.explode(shingles))
+    held = materialize(held.toDF(*owner, "n_shingles", "group"), "shingles")
+
+    counted = salted_join(held, held.groupBy("group").count(), ["group"], "node")
+    place = F.row_number().over(Window.partitionBy(*owner).orderBy("count", "group"))
+    may_lack = F.floor(F.col("n_shingles").cast("long") * (100 - similarity.percent) / 100)
+    first_few = counted.withColumn("place", place).where(F.col("place") <= may_lack + 1)
+    first_few = materialize(first_few.where("count > 1"), "rare-shingles")
+
+    is_rare = F.col("count") <= CROWD
+    parts = (
+        buckets.where(F.isnull("size")),
+        in_crowds.join(first_few.where(~is_rare), owner, "semi"),
+        first_few.where(is_rare).withColumn("weight", F.lit(0.0)),
+    )
+    return materialize(union_all(parts).select("group", "node", "weight"), "buckets")
+
+
 def _verified_links(
     clusters: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     weight = (F.col("n_shingles") / BLOCK_SHINGLES).alias("weight")
     members = clusters.join(nodes.select("node", "version", weight), "node")
     members = materialize(members, "candidates")
-    payloads = texts.toDF("node", "payload", "version").join(members, ["node", "version"], "semi")
-    payloads = payloads.dropDuplicates(["node", "version"]).drop("version")
-    payloads = materialize(payloads, "candidate-texts")
-    return link_within_groups(members.drop("version"), payloads, similarity.links)
+    payloads = materialize(_texts_of(members, texts).drop("version"), "candidate-texts")
+    return link_within_groups(members, measure_groups(members), payloads, similarity.links)

@@ -4,7 +4,7 @@ from itertools import combinations
 
 import numpy as np
 
-from starmart.llm import linking, queries
+from starmart.llm import linking, near_duplicates, queries
 from starmart.llm.near_duplicates import (
     Similarity,
     drop_near_duplicates,
@@ -89,6 +89,23 @@ def test_groups_of_many_blocks_lose_no_link(spark, monkeypatch, hot_keys):
     assert rows_of(found) == brute_force(docs, 85)
 
 
+def test_boilerplate_crowds_no_bucket_and_costs_no_link(spark, monkeypatch):
+    def noting_members(members, sizes, *rest):
+        crowds = members.join(sizes.where("size > 8"), "group")
+        in_crowds.append({row.node for row in crowds.collect()})
+        return linking.link_within_groups(members, sizes, *rest)
+
+    in_crowds = []
+    monkeypatch.setattr(near_duplicates, "CROWD", 8)
+    monkeypatch.setattr(near_duplicates, "link_within_groups", noting_members)
+    unrelated = [f"{prose('boilerplate', 100)} {prose(n, 25)}" for n in range(60)]
+    pairs = [f"{text} and more" for text in unrelated[:10]]
+    docs = list(enumerate([*unrelated, *pairs, *(edited(BASE, n, 1) for n in range(30))]))
+    found = near_duplicate_groups(docs_of(spark, docs), Similarity(85))
+    assert rows_of(found) == brute_force(docs, 85)
+    assert in_crowds[0] == set(range(70, 100))
+
+
 def test_one_row_of_each_group_stays(spark):
     other = prose("other", 30)
     rows = [(3, BASE), (2, edited(BASE, 0, 2)), (5, other), (5, other), (6, None), (None, BASE)]
