@@ -29,7 +29,7 @@ CLEAN = [
     "Licensed under the GNU General Public License, version 3.",
     "Released on 2024-03-01 at Saint John University, ISBN 0-306-40615-2.",
     f"See commit {'0f' * 20} for 3.14159265 and 256.1.1.1",
-    prose("clean", 200).title(),
+    prose("clean", 200, ("ku", "lo", "mi", "vé")).title(),
     "",
     None,
 ]
