@@ -21,7 +21,7 @@ from starmart.frames import collect_small
 from starmart.llm.columns import ids_and_texts, text_of
 from starmart.llm.ftrl import Ftrl, fit_temperature, softmax
 from starmart.llm.ragged import Ragged, struct_of
-from starmart.llm.tasks import map_batches, ship_library, text_function, text_slices
+from starmart.llm.tasks import map_batches, prepare_session, text_function, text_slices
 from starmart.sources.scratch import materialize, scratch_scope
 
 UNDETERMINED = "und"
@@ -196,7 +196,7 @@ def _train_epoch(
     examples: DataFrame, rule: Ftrl, state: np.ndarray, shards: int, seed: int
 ) -> np.ndarray:
     """The mean of the states that the shards reach from ``state``."""
-    ship_library(examples.sparkSession)
+    prepare_session(examples.sparkSession)
     start = examples.sparkSession.sparkContext.broadcast(state)
 
     def train(shard: pa.Table) -> pa.Table:

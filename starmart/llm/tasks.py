@@ -29,13 +29,25 @@ SLICE_BYTES = 1 << 19
 # What a row counts for beside its text, so that a slice of empty texts is bounded too.
 _ROW_BYTES = 64
 
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _shipped_to: set[str] = set()
 _shipping = Lock()
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Get a session ready to run this package's batch functions.
+
+    Unless it has a size of its own for Arrow batches, it is given a small one. Spark's default
+    would hold 64 MB of text for each task, once in the JVM and once in Python, to no gain.
+    """
+    _ship_library(spark)
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, once for each application."""
     package, context = Path(__file__).parents[1], spark.sparkContext
     with _shipping:
@@ -79,7 +91,7 @@ def text_function(
     slice_bytes: int = SLICE_BYTES,
 ) -> Callable[[Column], Column]:
     """A column function that applies ``compute`` to slices of texts, which must not be null."""
-    ship_library(spark)
+    prepare_session(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -95,7 +107,7 @@ def map_batches(
     schema: StructType | str,
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
