@@ -111,7 +111,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`conversation_digests` of all conversations."""
+    """Format all conversations, and give digests of the turns and loss masks read back."""
     return conversation_digests(read_corpus_table(spark, data_dir, "conversations"))
 
 
@@ -171,3 +171,20 @@ def training_shards(spark: SparkSession, data_dir: str) -> DataFrame:
         "n_tokens",
         F.sha2("tokens", 256).alias("tokens_sha256"),
     )
+
+
+QUERIES = {
+    query.__name__: query
+    for query in (
+        benchmark_contamination,
+        archived_pages,
+        near_duplicate_documents,
+        encoded_documents,
+        repeated_passages,
+        personal_data,
+        document_languages,
+        formatted_conversations,
+        document_quality,
+        training_shards,
+    )
+}
