@@ -21,6 +21,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import excerpts, let, running, text_of
+from starmart.operators.numbering import number_rows
+from starmart.operators.skew import salted_join
+from starmart.sources.scratch import materialize
 
 _OPEN_ROLE, _CLOSE_ROLE, _CLOSE_BLOCK = '<turn role="', '">\n', "</turn>\n"
 _OPEN_TEXT, _CLOSE_TEXT = "<text>", "</text>\n"
@@ -31,29 +34,36 @@ _ROLE_ESCAPES = (*_TEXT_ESCAPES, ('"', "&quot;"))
 def format_conversations(
     turns: DataFrame, trained_role: str = "assistant", turns_per_part: int = 1024
 ) -> DataFrame:
-    """``conv_id``, ``part``, its ``formatted`` text and the ``loss_spans`` within that.
+    """``conv_id``, ``part`` from 0, its ``formatted`` text, ``loss_spans`` and ``is_whole``.
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; other columns are ignored. A loss
     span is the ``start`` and exclusive ``end``, in code points, of one text of ``trained_role``.
 
-    A part holds a range of ``turns_per_part`` turn numbers, so an endless conversation is spread
-    over tasks; its parts in order, joined, are its whole text. Turns without a number come last, in
-    a part that is null. Equal numbers go by role and then text, and a repeated row is a further
-    turn. A null role or text is empty, and a long text stays whole. Rows without a ``conv_id`` are
-    one conversation, and no rows give no rows.
+    A conversation is one whole part, unless it has over ``turns_per_part`` turns. Then tasks format
+    its parts side by side, and those joined in order are its text. Turns without a number come
+    last, equal numbers go by role and then text, and a repeated row is a further turn. A null role
+    or text is empty, and a long text stays whole. Rows without a ``conv_id`` are one conversation,
+    and no rows give no rows.
     """
-    part = F.call_function("div", F.col("turn").cast("long"), F.lit(turns_per_part)).alias("part")
-    turn = F.struct("turn", text_of("role").alias("role"), text_of("text").alias("text"))
-    parts = turns.groupBy("conv_id", part).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
-    pieces = F.flatten(F.transform(_blocks(F.col("turns")), lambda b: _pieces(b, trained_role)))
-    result = let(
-        pieces,
-        lambda pieces: F.struct(
-            F.array_join(pieces["text"], "").alias("formatted"),
-            _loss_spans(pieces).alias("loss_spans"),
-        ),
-    )
-    return parts.select("conv_id", "part", F.inline(F.array(result)))
+    role, text = text_of("role").alias("role"), text_of("text").alias("text")
+    turns = turns.select("conv_id", F.struct(F.isnull("turn"), "turn", role, text).alias("turn"))
+    long = turns.groupBy("conv_id").count().where(F.col("count") > turns_per_part)
+    long = materialize(long, "long-conversations")
+
+    def formatted(rows: DataFrame, part: Column, is_whole: bool) -> DataFrame:
+        parts = rows.groupBy("conv_id", part.cast("long").alias("part"))
+        ordered = parts.agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+        result = F.inline(F.array(_render(F.col("turns"), trained_role)))
+        return ordered.select("conv_id", "part", result, F.lit(is_whole).alias("is_whole"))
+
+    if long.isEmpty():
+        return formatted(turns, F.lit(0), is_whole=True)
+    of_short, of_long = (_by_conversation(turns, long, how) for how in ("anti", "semi"))
+    numbered = number_rows(of_long, ["conv_id", "turn", "split"], "number")
+    firsts = numbered.groupBy("conv_id").agg(F.min("number").alias("first"))
+    part = F.expr(f"(number - first) div {turns_per_part}")
+    in_parts = formatted(_by_conversation(numbered, firsts, "inner"), part, is_whole=False)
+    return formatted(of_short, F.lit(0), is_whole=True).union(in_parts)
 
 
 def read_turns(formatted: Column) -> Column:
@@ -77,6 +87,21 @@ def read_loss_texts(formatted: Column, loss_spans: Column) -> Column:
     return F.transform(excerpts(formatted, loss_spans), lambda text: _unescape(text, _TEXT_ESCAPES))
 
 
+def _by_conversation(turns: DataFrame, conversations: DataFrame, how: str) -> DataFrame:
+    """A salted join. Even equal turns are spread, by the ``split`` of the input that holds them."""
+    located = turns.withColumn("split", F.spark_partition_id())
+    return salted_join(located, conversations, ["conv_id"], "split", how)
+
+
+def _render(turns: Column, trained_role: str) -> Column:
+    def joined(pieces: Column) -> Column:
+        text = F.array_join(pieces["text"], "")
+        return F.struct(text.alias("formatted"), _loss_spans(pieces).alias("loss_spans"))
+
+    by_block = F.transform(_blocks(turns), lambda block: _pieces(block, trained_role))
+    return let(F.flatten(by_block), joined)
+
+
 def _blocks(turns: Column) -> Column:
     """Sorted turns as runs of one role: an array of arrays of turns."""
 

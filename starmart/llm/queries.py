@@ -20,6 +20,7 @@ from starmart.llm import (
     training_order,
     warc,
 )
+from starmart.llm.chat_audit import conversation_digests
 from starmart.llm.pii_rules import CERTAIN_KINDS
 from starmart.llm.tokenizer import BpeTokenizer, tokenizer_file
 from starmart.sources.scratch import materialize, run_folder
@@ -112,41 +113,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format all conversations, and give digests of the turns and loss masks read back."""
-    return conversation_digests(read_corpus_table(spark, data_dir, "conversations"))
-
-
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format ``turns``, and describe each conversation by what can be read back from the output.
-
-    A digest needs all of a conversation in one place, so this report, unlike the formatting, holds
-    each conversation in one row. Both share one shuffle.
-    """
-    formatted = F.col("formatted")
-    read_back = F.struct(
-        F.isnull("part"),
-        "part",
-        chat.read_turns(formatted).alias("turns"),
-        chat.read_loss_texts(formatted, F.col("loss_spans")).alias("trained"),
-    )
-    whole = (
-        chat.format_conversations(turns.repartition("conv_id"))
-        .groupBy("conv_id")
-        .agg(
-            F.sort_array(F.collect_list(read_back)).alias("parts"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-        )
-    )
-    found, trained = F.flatten("parts.turns"), F.array_join(F.flatten("parts.trained"), "")
-    line_end = F.lit("\n")
-    lines = F.transform(found, lambda turn: F.concat(turn.role, line_end, turn.text, line_end))
-    return whole.select(
-        "conv_id",
-        F.size(found).cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length(trained).cast("long").alias("loss_chars"),
-        F.sha2(trained, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )
+    turns = read_corpus_table(spark, data_dir, "conversations")
+    return conversation_digests(chat.format_conversations(turns))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from hashlib import sha256
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import chat, queries
+from starmart.llm.chat_audit import conversation_digests
 from tests.llm.support import with_clashes
 from tests.support import frame, in_any_order, rows_of
 
@@ -16,8 +18,8 @@ ROWS = [
     (1, 3, "assistant", None),
     (1, 4, "assistant", "long " * 100_000),
     (2, None, "assistant", "no number"),
-    (2, 5_000, "assistant", "a later part"),
-    (2, -2_000, "user", "an earlier part"),
+    (2, 5_000, "assistant", "much later"),
+    (2, -2_000, "user", "much earlier"),
     (2, 7, "user", "tie b"),
     *[(2, 7, "user", "tie a")] * 2,
     (2, 7, None, "no role"),
@@ -44,7 +46,7 @@ def plain_digests(rows):
 
 def test_turns_of_one_role_share_a_block(spark):
     rows = [(1, 2, "assistant", "Yes & no"), (1, 1, "user", "é"), (1, 0, "user", "1 < 2?")]
-    [(_, _, formatted, spans)] = chat.format_conversations(turns_of(spark, rows)).collect()
+    [(_, _, formatted, spans, _)] = chat.format_conversations(turns_of(spark, rows)).collect()
     assert formatted == (
         '<turn role="user">\n<text>1 &lt; 2?</text>\n<text>é</text>\n</turn>\n'
         '<turn role="assistant">\n<text>Yes &amp; no</text>\n</turn>\n'
@@ -52,19 +54,22 @@ def test_turns_of_one_role_share_a_block(spark):
     assert [formatted[start:end] for start, end in spans] == ["Yes &amp; no"]
 
 
-def test_odd_turns_are_read_back_as_they_were_given(spark):
-    found = queries.conversation_digests(turns_of(spark, ROWS)).drop("formatted_chars")
+@pytest.mark.parametrize("turns_per_part", [4, 5_000])
+def test_odd_turns_are_read_back_as_they_were_given(spark, turns_per_part):
+    parts = chat.format_conversations(turns_of(spark, ROWS), turns_per_part=turns_per_part)
+    found = conversation_digests(parts).drop("formatted_chars")
     assert rows_of(found) == list(plain_digests(ROWS))
 
 
-def test_a_long_conversation_is_formatted_in_bounded_parts(spark):
-    parts = chat.format_conversations(turns_of(spark, ROWS)).where("conv_id = 4")
-    sizes = parts.select("part", F.size(chat.read_turns(F.col("formatted"))))
-    assert rows_of(sizes) == [(0, 1024), (1, 1024), (2, 952)]
+def test_long_conversations_are_formatted_in_bounded_parts(spark, hot_keys):
+    endless_copies = [(5, None, "user", "again")] * 1_500
+    parts = chat.format_conversations(turns_of(spark, ROWS + endless_copies)).where("NOT is_whole")
+    sizes = rows_of(parts, "conv_id", "part", F.size(chat.read_turns(F.col("formatted"))))
+    assert sizes == [(4, 0, 1024), (4, 1, 1024), (4, 2, 952), (5, 0, 1024), (5, 1, 476)]
 
 
 def test_no_turns_give_no_rows(spark):
-    assert queries.conversation_digests(turns_of(spark, [])).isEmpty()
+    assert conversation_digests(chat.format_conversations(turns_of(spark, []))).isEmpty()
 
 
 def test_the_query_reads_back_every_conversation(spark, sample_dir):
