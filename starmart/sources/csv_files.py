@@ -122,9 +122,10 @@ def read_csv_records(records: DataFrame, columns: Sequence[str], folder: str) ->
     judged = judge_records(records.select(*RECORD_KEY, "body"), len(columns))
     lines = judged.where("reason IS DISTINCT FROM 'bad_quoting'")
     lines = lines.select(F.concat_ws("", POSITION, F.lit(","), "body"))
-    longest_misfit = judged.where("reason = 'field_count'").agg(F.max(F.length("body")))
+    misfits = judged.where("reason = 'field_count'")
+    most_commas = misfits.agg(F.max(F.regexp_count("body", F.lit(","))))
     _, row_no, (widest,) = run_together(
-        spark, lambda: lines.write.text(folder), lambda: serial_number(judged), longest_misfit.first
+        spark, lambda: lines.write.text(folder), lambda: serial_number(judged), most_commas.first
     )
 
     parsed = spark.read.options(**_DIALECT).csv(

@@ -14,7 +14,7 @@ from starmart.operators.bands import Band, Bands, OverlappingBands
 from starmart.operators.dimensions import merge_members
 from starmart.operators.numbering import number_rows, number_within_groups
 from starmart.operators.ranking import leaders, leaders_with_partner, rank_scores
-from starmart.operators.skew import HotKeys, null_safe_join, salted_join
+from starmart.operators.skew import HotKeys, null_safe_join, salted_join, without_mass_copies
 from starmart.operators.upsert import newest, upsert
 from tests.brute_force import least_connected
 from tests.support import frame, rows_of
@@ -86,6 +86,11 @@ def test_ranks_across_the_whole_integer_range(spark):
     assert rows_of(ranked, "team", "score", "rank") == sorted(expected)
 
 
+def test_mass_copies_shrink_to_one_row(spark):
+    counts = without_mass_copies(skewed(spark), ["key"]).groupBy("key").count()
+    assert rows_of(counts.groupBy("count").agg(F.count("*"))) == [(1, 50_002)]
+
+
 def test_leaders_keep_ties_and_leave_gaps(spark):
     rows = frame(spark, "id int, score int", enumerate([9, 9, 8, 8, 7]))
     ranked = leaders(rows, "score", places=3)
