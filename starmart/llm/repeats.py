@@ -30,7 +30,13 @@ from starmart.llm.collection_bwt import MAX_STRING_BYTES, sort_suffixes
 from starmart.llm.columns import ids_and_texts
 from starmart.llm.ragged import Ragged, lists_of, offsets_of, ranges, run_offsets, struct_of
 from starmart.llm.shingles import eight_bytes, hash_spans, mix
-from starmart.llm.tasks import map_batches, merged, text_slices, whole_groups
+from starmart.llm.tasks import (
+    map_batches,
+    merged,
+    text_slices,
+    whole_groups,
+    without_lingering_shuffles,
+)
 from starmart.operators.skew import salted_join
 from starmart.sources import files
 from starmart.sources.scratch import materialize, temporary_folder
@@ -65,7 +71,7 @@ def remove_repeats(
         raise ValueError(f"A window has 16 to {2 * MAX_STRING_BYTES // 3} bytes")
     spark = docs.sparkSession
     rows = ids_and_texts(docs, id_column, text_column)
-    named = rows.dropna(subset="doc_id")
+    named = rows.where(F.isnotnull("doc_id"))
     digests = named.select("doc_id", F.sha2("text", 256), F.octet_length("text"))
     digests = materialize(digests.toDF("doc_id", "digest", "size"), "digests")
 
@@ -74,17 +80,19 @@ def remove_repeats(
     folder = files.qualify(spark, temporary_folder(spark, "suffixes"))
     search = _Search(min_bytes, buckets, _hot_anchors(named, min_bytes), folder)
 
-    # This one shuffle of the texts serves all three steps that read them.
-    texts = named.groupBy("doc_id").agg(F.max("text").alias("text"))
-    texts = texts.join(_later_copies(digests, min_bytes), "doc_id", "left")
-    originals = texts.where(F.isnull("is_copy")).drop("is_copy")
-
     places = "bucket bigint, doc_id array<bigint>, start array<int>"
-    anchors = map_batches(originals, search.deal_anchors, f"{places}, anchor array<int>")
+    anchors = map_batches(named, search.deal_anchors, f"{places}, anchor array<int>")
     marks = map_batches(_by_bucket(anchors), search.shared_anchors, "doc_id bigint, start int")
     marks = marks.groupBy("doc_id").agg(F.collect_list("start").alias("marks"))
-    marked = originals.join(marks, "doc_id")
-    pieces = map_batches(marked, search.deal_pieces, f"{places}, size array<int>, text array<binary>")
+    with without_lingering_shuffles(spark):
+        marks = materialize(marks, "marks")
+
+    # This one shuffle of the texts serves both for cutting pieces and for removing spans.
+    texts = named.groupBy("doc_id").agg(F.max("text").alias("text"))
+    texts = texts.join(_later_copies(digests, min_bytes), "doc_id", "left")
+    marked = texts.where(F.isnull("is_copy")).drop("is_copy").join(marks, "doc_id")
+    contents = "size array<int>, text array<binary>"
+    pieces = map_batches(marked, search.deal_pieces, f"{places}, {contents}")
     spans = map_batches(_by_bucket(pieces), search.repeats, "doc_id bigint, span bigint")
     spans = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
@@ -251,8 +259,9 @@ class _Search:
     def _marked_pieces(self, batches: Batches) -> Batches:
         for batch in text_slices(batches, _ANCHOR_SLICE_BYTES):
             texts, marks = Ragged.of_bytes(batch["text"]), Ragged.of_lists(batch["marks"])
-            marked = np.zeros(len(texts.values), bool)
-            marked[texts.offsets[marks.owners] + marks.values] = True
+            marked = np.zeros(len(texts.values) + 1, bool)
+            # Marks that stem from another text under the same id only add needless pieces.
+            marked.put(texts.offsets[marks.owners] + marks.values, True, mode="clip")
             pieces = Pieces.of(texts, self.window)
             pieces = self._with_hot_ones_split(pieces[marked[pieces.starts]], texts)
             for first in range(0, len(pieces.rows), _PIECES_AT_ONCE):
