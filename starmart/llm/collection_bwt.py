@@ -168,9 +168,10 @@ class _Extension:
         ranks += (self._seen - bounds)[symbol]
         self._found.append((symbol, ranks, np.where(ranks > 0, least + 1, 0), string_at[places]))
 
-        after_last = by_symbol[bounds[present] + counts[present] - 1] + 1
+        lasts = np.sort(by_symbol[bounds[present] + counts[present] - 1])
+        between = np.minimum.reduceat(common, lasts + 1)
         self._least_since_last = np.minimum(self._least_since_last, common.min())
-        self._least_since_last[present] = [common[start:].min() for start in after_last.tolist()]
+        self._least_since_last[symbols[lasts]] = np.minimum.accumulate(between[::-1])[::-1]
         self._seen += counts
 
     def changes(self) -> _Changes:

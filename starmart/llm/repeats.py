@@ -80,8 +80,8 @@ def remove_repeats(
     folder = files.qualify(spark, temporary_folder(spark, "suffixes"))
     search = _Search(min_bytes, buckets, _hot_anchors(named, min_bytes), folder)
 
-    places = "bucket bigint, doc_id array<bigint>, start array<int>"
-    anchors = map_batches(named, search.deal_anchors, f"{places}, anchor array<int>")
+    places = "bucket bigint, doc_id array<bigint>, start array<int>, anchor array<int>"
+    anchors = map_batches(named, search.deal_anchors, places)
     marks = map_batches(_by_bucket(anchors), search.shared_anchors, "doc_id bigint, start int")
     marks = marks.groupBy("doc_id").agg(F.collect_list("start").alias("marks"))
     with without_lingering_shuffles(spark):
@@ -212,24 +212,22 @@ class _Search:
     def deal_pieces(self, batches: Batches) -> Batches:
         """The marked pieces with their text, which is left empty where the piece is settled."""
         for batch in merged(self._marked_pieces(batches), _PIECE_BATCH_BYTES):
-            docs = batch["doc_id"].to_numpy()
+            docs, anchors = batch["doc_id"].to_numpy(), batch["anchor"].to_numpy()
             settled = _come_later(pc.dictionary_encode(batch["text"]), docs)
-            texts = pc.if_else(settled, b"", batch["text"])
-            entries = batch.select(["doc_id", "start", "size"]).append_column("text", texts)
-            keys = np.where(settled, _spread(docs), batch["anchor"].to_numpy())
-            yield self._in_buckets(entries, keys)
+            short = np.where(settled, 0, anchors >> 32).astype(np.int32)
+            entries = batch.set_column(2, "anchor", pa.array(short))
+            entries = entries.set_column(4, "text", pc.if_else(settled, b"", batch["text"]))
+            yield self._in_buckets(entries, np.where(settled, _spread(docs), anchors))
 
     def repeats(self, batches: Batches) -> Batches:
         """For each piece with repeated windows, their ``span`` as ``start << 32 | end``."""
         for batch in merged(whole_groups(batches, "bucket"), _PIECE_BATCH_BYTES):
-            docs, starts, sizes = (
+            docs, starts, sizes, anchors = (
                 batch[name].flatten().to_numpy().astype(np.int64)
-                for name in ("doc_id", "start", "size")
+                for name in ("doc_id", "start", "size", "anchor")
             )
             texts = pc.dictionary_encode(batch["text"].flatten())
-            first_docs = _first_documents(texts, docs)
-            earliest = self._earliest_documents(Ragged.of_bytes(texts.dictionary), first_docs)
-            earliest = earliest.take(texts.indices.to_numpy())
+            earliest = self._earliest_documents(texts, docs, anchors)
 
             # Any two windows of a piece overlap, so one span covers just its repeated ones.
             repeated = np.flatnonzero(earliest.values < np.repeat(docs, earliest.lengths))
@@ -241,15 +239,25 @@ class _Search:
             spans = pa.record_batch({"doc_id": docs, "span": starts << 32 | ends})
             yield spans.filter(found | settled)
 
-    def _earliest_documents(self, pieces: Ragged, first_docs: np.ndarray) -> Ragged:
-        """For each window of each piece, the first document that has it in any of the pieces."""
-        offsets = offsets_of(np.maximum(pieces.lengths - self.window + 1, 0))
-        windows = sort_suffixes(pieces, self.window, self.work_folder)
-        differs = windows.common < self.window
-        first_of_equal = np.minimum.reduceat(first_docs[windows.strings], np.flatnonzero(differs))
-        earliest = np.empty(offsets[-1], np.int64)
-        earliest[offsets[windows.strings] + windows.starts] = first_of_equal[differs.cumsum() - 1]
-        return Ragged(earliest, offsets)
+    def _earliest_documents(
+        self, texts: pa.DictionaryArray, docs: np.ndarray, anchors: np.ndarray
+    ) -> Ragged:
+        """For each window of each entry's piece, the first document that has it in any piece."""
+        pieces, piece_of = Ragged.of_bytes(texts.dictionary), texts.indices.to_numpy()
+        first_docs = _first_documents(texts, docs)
+        counts = np.maximum(pieces.lengths - self.window + 1, 0)
+        earliest = Ragged(np.repeat(first_docs, counts), offsets_of(counts))
+
+        # A piece can share windows only with another of its anchor, so a lone one needs no sorting.
+        anchor_of = np.empty(len(pieces), np.int64)
+        anchor_of[piece_of] = pc.dictionary_encode(anchors).indices.to_numpy()
+        rivals = np.flatnonzero(np.bincount(anchor_of)[anchor_of] > 1)
+        windows = sort_suffixes(pieces.take(rivals), self.window, self.work_folder)
+
+        holders, differs = rivals[windows.strings], windows.common < self.window
+        firsts = np.minimum.reduceat(first_docs[holders], np.flatnonzero(differs))
+        earliest.values[earliest.offsets[holders] + windows.starts] = firsts[differs.cumsum() - 1]
+        return earliest.take(piece_of)
 
     def _anchors(self, batches: Batches) -> Batches:
         for batch in text_slices(batches, _ANCHOR_SLICE_BYTES):
