@@ -7,8 +7,9 @@ corpus so that many small suffix arrays find exactly what one of the whole corpu
 1. A window's anchor is the half-length string within it that has the least hash, so equal windows
    have equal anchors. Successive windows with one anchor form a piece of text.
 2. Anchors are counted over the corpus. A piece whose anchor no other document has can't repeat.
-3. The other pieces are dealt by anchor into collections, whose suffixes are sorted column by
-   column (:mod:`starmart.llm.collection_bwt`). Common prefixes then tell the equal windows.
+3. The other pieces are dealt by anchor into collections, in which equal pieces count once. The
+   suffixes of those that share an anchor are sorted column by column
+   (:mod:`starmart.llm.collection_bwt`), and common prefixes then tell the equal windows.
 
 Hashes only choose where a piece goes; a collision costs work and never changes a result.
 """
