@@ -8,7 +8,7 @@ of a chain's length. Between passes each task also merges the edges that it hold
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from itertools import islice
+from itertools import cycle, islice
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +28,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """For a frame of two bigint columns, the least ``root`` that each other ``node`` reaches."""
     edges = edges.toDF("node", "root").where("node != root")
     edges = materialize(_merge_within_tasks(edges.distinct()), "edges")
+    steps = cycle((_large_star, lambda shortened: _merge_within_tasks(_small_star(shortened))))
     while not _are_stars(edges):
-        shortened = materialize(_large_star(edges), "edges")
-        edges = materialize(_merge_within_tasks(_small_star(shortened)), "edges")
+        edges = materialize(next(steps)(edges), "edges")
     return edges
 
 
