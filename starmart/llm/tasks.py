@@ -94,6 +94,7 @@ def text_function(
     prepare_session(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        _release_memory()
         for texts in batches:
             for rows in slices(texts, slice_bytes):
                 yield compute(texts[rows])
@@ -108,7 +109,18 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
     prepare_session(rows.sparkSession)
-    return rows.mapInArrow(compute, schema)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        _release_memory()
+        return compute(batches)
+
+    return rows.mapInArrow(task, schema)
+
+
+def _release_memory() -> None:
+    """Give back what a worker's earlier tasks have freed, which the allocators would hold on to."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def text_slices(
