@@ -181,7 +181,8 @@ FACTS = Table(
     layer=MODEL_LAYER,
     description="The stats, height and weight of one creature, keyed to its dimensions.",
     primary_key=("stat_id",),
-    partitioned_by=("generation_id", "type_1_id"),
+    # Types come first: Spark starts a listing job for every folder that has many subfolders.
+    partitioned_by=("type_1_id", "generation_id"),
     sorted_by=("stat_id",),
     fields=(
         Field("stat_id", BIGINT, required=True),

@@ -137,10 +137,11 @@ class Refresh:
 
         Tables prepared ``alongside``, such as the staging table itself, are in that release too.
         """
-        folders, invalid = self._folders(*MODEL_TABLES), invalid_rows(screened)
+        folders = {**(alongside or {}), **self._folders(*MODEL_TABLES)}
+        star, invalid = self.warehouse.star(folders), invalid_rows(screened)
         found, staged, refused = run_together(
             self.warehouse.spark,
-            lambda: inspect_tables(self.warehouse.star(folders).frames()),
+            lambda: inspect_tables(star.frames()),
             self.staging.count,
             invalid.count,
         )
@@ -149,9 +150,9 @@ class Refresh:
         if not staged - refused == found.sizes[CREATURES] == found.sizes[FACTS]:
             raise RefreshRefused(f"{staged - refused} valid rows don't reconcile: {found.sizes}")
         self.warehouse.quarantine(STAGING).write(invalid)
-        self.warehouse.publish({**(alongside or {}), **folders})
+        self.warehouse.publish(folders)
         self._progress.add({"published": self.build_id})
-        return self.warehouse.star()
+        return star
 
     @cached_property
     def _bands(self) -> Bands:

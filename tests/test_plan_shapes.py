@@ -179,6 +179,15 @@ def test_the_published_model_keeps_its_access_paths(spark, warehouse):
     assert_lookups_read_little()
 
 
+def test_facts_of_many_types_are_listed_by_one_job(spark, warehouse):
+    facts = (fact(n, type_1_id=n % 40, generation_id=n // 40) for n in range(120))
+    warehouse.replace({FACTS: star_of(spark, {FACTS: facts})[FACTS]})
+    tracker = spark.sparkContext.statusTracker()
+    before = set(tracker.getJobIdsForGroup())
+    assert len(warehouse.stored(FACTS).inputFiles()) == 120
+    assert len(set(tracker.getJobIdsForGroup()) - before) <= 1
+
+
 def test_a_hot_generation_is_written_by_many_tasks(spark, warehouse):
     warehouse.replace({FACTS: star_of(spark, {FACTS: map(fact, range(100))})[FACTS]})
     assert len(warehouse.read(FACTS).inputFiles()) > 4
