@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starmart.concurrency import map_together
 from starmart.frames import union_all
-from starmart.functions.logic import all_of, any_of
+from starmart.functions.logic import any_of
 from starmart.operators.skew import salted_join
 from starmart.spec import Field, Table
 
@@ -28,23 +28,17 @@ RULES = (NOT_NULL, PRIMARY_KEY, UNIQUE, FOREIGN_KEY, CHECK)
 
 def null_tests(table: Table) -> dict[str, Column]:
     """For each required column, whether it is null."""
-    return {f.name: F.isnull(f.name) for f in table.fields if f.required}
+    return _columns(_null_conditions(table))
 
 
 def range_tests(table: Table) -> dict[str, Column]:
     """For each column with a range rule, whether it is broken."""
-    return {f.name: F.expr(f"NOT ({f.check})") for f in table.fields if f.check}
-
-
-def length_tests(table: Table) -> dict[str, Column]:
-    """For each column with a length limit, whether its untrimmed text is longer."""
-    limited = (field for field in table.fields if field.max_length)
-    return {f.name: F.expr(f"length({f.name}) > {f.max_length}") for f in limited}
+    return _columns(_range_conditions(table))
 
 
 def row_tests(table: Table) -> dict[str, dict[str, Column]]:
     """The tests that need only the row itself, by rule and column."""
-    return {NOT_NULL: null_tests(table), CHECK: range_tests(table) | length_tests(table)}
+    return {rule: _columns(by_column) for rule, by_column in _row_conditions(table).items()}
 
 
 def failing(rows: DataFrame, tests: Mapping[str, Column], label: str) -> DataFrame:
@@ -106,15 +100,16 @@ def count_violations(table: Table, tables: Mapping[Table, DataFrame]) -> DataFra
         # A lookup that doesn't grow is checked in one task, and so needs no shuffle.
         return tables[source] if source.grows else tables[source].coalesce(1)
 
-    def count(rows: DataFrame, tests: dict[str, Column], references: Sequence[Field]) -> DataFrame:
+    def count(rows: DataFrame, tests: dict[str, str], references: Sequence[Field]) -> DataFrame:
         for field in references:
             match = f"_parent_{field.name}"
             parents = _parent_keys(field, read(field.parent)).distinct().toDF(match)
-            rows = rows.join(parents, F.col(field.name) == F.col(match), "left")
-            tests[f"{FOREIGN_KEY}:{field.name}"] = F.isnotnull(field.name) & F.isnull(match)
-        sums = (_rows_where(test).alias(name) for name, test in tests.items())
-        counts = rows.agg(_rows_where(F.lit(True)).alias("checked_rows"), *sums)
-        return counts.unpivot("checked_rows", list(tests), "name", "violations")
+            rows = rows.join(parents, F.expr(f"{field.name} = {match}"), "left")
+            tests[f"{FOREIGN_KEY}:{field.name}"] = f"{field.name} IS NOT NULL AND {match} IS NULL"
+        # As SQL text all rules take one call into the JVM, and as columns dozens each.
+        sums = ", ".join(f"'{name}', {_rows_where(test)}" for name, test in tests.items())
+        counts = rows.selectExpr(f"{_rows_where('true')} AS checked_rows", f"map({sums}) AS sums")
+        return counts.selectExpr("checked_rows", "explode(sums) AS (name, violations)")
 
     keys = {f"{PRIMARY_KEY}:{', '.join(table.primary_key)}": table.primary_key}
     keys |= {f"{UNIQUE}:{column}": (column,) for column in table.unique_columns}
@@ -122,18 +117,18 @@ def count_violations(table: Table, tables: Mapping[Table, DataFrame]) -> DataFra
     for name, key in keys.items():
         from_key = [field for field in references if field.parent.grows and field.name in key]
         references = [field for field in references if field not in from_key]
-        is_repeated = (F.col("count") > 1) & all_of(map(F.isnotnull, key))
+        is_repeated = " AND ".join(["count > 1", *(f"{column} IS NOT NULL" for column in key)])
         parts.append(count(read(table).groupBy(*key).count(), {name: is_repeated}, from_key))
 
     of_single_rows = {
         f"{rule}:{column}": test
-        for rule, by_column in row_tests(table).items()
+        for rule, by_column in _row_conditions(table).items()
         for column, test in by_column.items()
     }
     parts.append(count(read(table).withColumn("count", F.lit(1)), of_single_rows, references))
-    return union_all(parts).select(
-        F.substring_index("name", ":", 1).alias("rule"),
-        F.substring_index("name", ":", -1).alias("column_name"),
+    return union_all(parts).selectExpr(
+        "substring_index(name, ':', 1) AS rule",
+        "substring_index(name, ':', -1) AS column_name",
         "violations",
         "checked_rows",
     )
@@ -159,8 +154,29 @@ def inspect_tables(tables: Mapping[Table, DataFrame]) -> Inspection:
     return Inspection({t: rows[0].checked_rows for t, rows in found.items()}, Counter(breaches))
 
 
-def _rows_where(test: Column) -> Column:
-    return F.coalesce(F.sum(F.when(test, F.col("count"))), F.lit(0))
+def _null_conditions(table: Table) -> dict[str, str]:
+    return {f.name: f"{f.name} IS NULL" for f in table.fields if f.required}
+
+
+def _range_conditions(table: Table) -> dict[str, str]:
+    return {f.name: f"NOT ({f.check})" for f in table.fields if f.check}
+
+
+def _length_conditions(table: Table) -> dict[str, str]:
+    return {f.name: f"length({f.name}) > {f.max_length}" for f in table.fields if f.max_length}
+
+
+def _row_conditions(table: Table) -> dict[str, dict[str, str]]:
+    checks = _range_conditions(table) | _length_conditions(table)
+    return {NOT_NULL: _null_conditions(table), CHECK: checks}
+
+
+def _columns(conditions: Mapping[str, str]) -> dict[str, Column]:
+    return {name: F.expr(condition) for name, condition in conditions.items()}
+
+
+def _rows_where(condition: str) -> str:
+    return f"coalesce(sum(if({condition}, count, 0)), 0)"
 
 
 def _parent_keys(field: Field, parents: DataFrame) -> DataFrame:
