@@ -1,7 +1,8 @@
 """From raw documents to token ids: identify, deduplicate, decontaminate, mask and encode.
 
 A stage takes a session, the documents that the stage before it kept, and the folder of the input
-tables. All but the last return the columns of the documents.
+tables. All but the last return the columns of the documents, further ones of any name included.
+Every stage reads long texts whole, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -20,29 +21,42 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     """Drop the documents whose language is in doubt, and give the others the one found.
 
     The model learns from the documents that come with a language. If none does there is nothing to
-    judge by, and all stay.
+    judge by, and all stay. Otherwise a text that is null or has no letter goes, a tie is settled
+    for the first language by name, and each repeated row is judged like the first.
     """
     model = language.fit_language_model(docs)
     return language.keep_identified(docs, model) if model.languages else docs
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near duplicates."""
+    """Keep the document with the least id of each group of near duplicates.
+
+    A row without an id or without a word is linked with nothing. Of rows with one id, one stays.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the table ``benchmark``."""
+    """Drop the documents that hold an item of the table ``benchmark``.
+
+    A null or empty text holds none. Only the text counts, so repeated rows stay or go together.
+    """
     return decontamination.drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and bring ``n_chars`` up to date."""
+    """Replace personal data by the name of its kind, and bring ``n_chars`` up to date.
+
+    Every row stays, repeated or not. A null text stays null, and so has a null ``n_chars``.
+    """
     return pii.mask_personal_data(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's ``doc_id``, token ``ids`` and ``n_tokens``."""
+    """Each row's ``doc_id``, token ``ids`` and ``n_tokens``.
+
+    A null or empty text has no tokens. Null and repeated ids are passed on.
+    """
     encoded = bpe.encode_documents(docs, BpeTokenizer.from_file(tokenizer_file(WORD_TOKENIZER)))
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 

@@ -2,6 +2,7 @@
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -12,11 +13,29 @@ from tests.support import frame, in_any_order, rows_of
 
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 ITEM = prose("item", 30)
+ODD_ROWS = [
+    (1, None, "aa"),
+    (2, "", None),
+    *[(3, prose("twice", 60), "aa")] * 2,
+    (4, prose("long", 20_000), None),
+    (None, prose("no id", 60), "aa"),
+]
+IDS_KEPT_OF_ODD_ROWS = {
+    "language_id": [3, 3, 4, None],
+    "near_duplicates": [1, 2, 3, 4, None],
+    "decontamination": [1, 2, 3, 3, 4, None],
+    "personal_data": [1, 2, 3, 3, 4, None],
+    "bpe_encoding": [1, 2, 3, 3, 4, None],
+}
 
 
-def run_on(spark, folder, rows):
+def write_inputs(spark, folder, rows):
     with_clashes(frame(spark, DOCUMENTS, rows)).write.parquet(f"{folder}/documents.parquet")
     pq.write_table(pa.table({"item_id": [1], "text": [ITEM]}), folder / "benchmark.parquet")
+
+
+def run_on(spark, folder, rows):
+    write_inputs(spark, folder, rows)
     return corpus_pipeline.run(spark, str(folder))
 
 
@@ -40,5 +59,17 @@ def test_clean_documents_are_encoded_and_planted_ones_are_not(spark, tmp_path):
     )
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_takes_odd_rows_that_no_other_has_removed(spark, tmp_path, name, stage):
+    write_inputs(spark, tmp_path, ODD_ROWS)
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    result = stage(spark, docs, str(tmp_path))
+    assert rows_of(result, "doc_id") == in_any_order((doc,) for doc in IDS_KEPT_OF_ODD_ROWS[name])
+    if stage is corpus_pipeline.encode:
+        assert rows_of(result.where("n_tokens = 0"), "doc_id") == [(1,), (2,)]
+    else:
+        assert result.dtypes == docs.dtypes
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     assert run_on(spark, tmp_path, []).isEmpty()
