@@ -18,8 +18,11 @@ MIN_RANGES = 8
 
 def write_table(rows: DataFrame, table: Table, target: Snapshots) -> str:
     """Write a new version in the table's declared layout, and return its folder."""
-    keys, path = [*table.partitioned_by, *table.sorted_by], target.next_path()
-    save_parquet(_in_ranges(rows, keys) if keys else rows, path, table.partitioned_by)
+    folders, order, path = table.partitioned_by, table.sorted_by, target.next_path()
+    if folders or order:
+        # Ranges go by the inner folder first, so tasks share the small files of rare outer values.
+        rows = _in_ranges(rows, [*reversed(folders), *order]).sortWithinPartitions(*folders, *order)
+    save_parquet(rows, path, folders)
     return path
 
 
