@@ -6,14 +6,16 @@ signature of the length that its lowest similarity needs. Signatures come from o
 the leading bits of a shingle's hash name its bin, and a bin keeps its least hash. An item that
 agrees with a document in any bin is a candidate, and is verified on the full sets.
 
-The items are indexed in blocks of a bounded size and broadcast. Documents are never shuffled.
+The items are indexed in blocks of a bounded size and broadcast. Documents are never shuffled. A
+phrase that many items share, such as the wording of a question, would make all of them candidates
+for any document with it. So it is left out of the index, and their signatures grow to make up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import pairwise, starmap
 from math import ceil
 
 import numpy as np
@@ -29,9 +31,13 @@ from starmart.llm.tasks import text_function
 
 # A block holds at most so many bytes of items beside its largest one.
 BLOCK_BYTES = 8 << 20
+# A shingle that more items of a block have is crowded. That changes the work, never a result.
+CROWD = 32
 
 _MATCHES = "array<struct<item_id bigint, item_shingles bigint, shared_shingles bigint>>"
 _FILTER_BITS = 22
+# Enough for any text, as a Spark string has fewer than 2 ** 31 bytes.
+_PARTITIONS = 32
 
 
 @dataclass(frozen=True)
@@ -53,20 +59,30 @@ class Containment:
     def sets(self, texts: pa.Array) -> Ragged:
         return shingle_sets(Ragged.of_bytes(texts), self.shingle_words, WHITE_SPACE + PUNCTUATION)
 
-    def bin_width(self, doc_sizes: np.ndarray, item_sizes: np.ndarray) -> np.ndarray:
+    def needed(self, item_sizes: np.ndarray) -> np.ndarray:
+        """How many shingles a document must have of items of these sizes."""
+        return (item_sizes * self.percent + 99) // 100
+
+    def bin_width(
+        self, doc_sizes: np.ndarray, item_sizes: np.ndarray, left_out: np.ndarray | int = 0
+    ) -> np.ndarray:
         """How many hashes share a bin when sets of these sizes are compared.
 
-        A partition holds the sizes from a power of two up to the next. With ``load`` shingles for
-        each bin, a shared one loses its bin with a chance below ``load / 2``, and the item escapes
-        only if all of them do.
+        With ``load`` shingles for each bin, a shared one loses its bin with a chance below
+        ``load / 2``. The item escapes only if all of them do that aren't ``left_out`` of the index.
         """
-        doc_power, item_power = np.frexp(doc_sizes)[1], np.frexp(item_sizes)[1]
-        shared = np.ceil(2.0 ** (item_power - 1) * self.percent / 100)
+        doc_power, item_power = _partition(doc_sizes), _partition(item_sizes)
+        shared = np.maximum(self.needed(2.0 ** (item_power - 1)) - left_out, 1)
         load = 2 * self.miss ** (1 / shared)
         bits = np.ceil(np.log2((2.0**doc_power + 2.0**item_power) / load)).clip(1, 64)
         return np.uint64(1) << (64 - bits).astype(np.uint64)
 
 
+def _partition(sizes: np.ndarray) -> np.ndarray:
+    """Partition ``n`` holds the sizes from ``2 ** (n - 1)`` up to, but without, ``2 ** n``."""
+    return np.frexp(sizes)[1]
+
+
 def _lead(sets: Ragged) -> np.ndarray:
     """For each hash of sorted sets, a number that reaches every bin width at which it is least."""
     lead = sets.values ^ np.roll(sets.values, 1)
@@ -74,6 +90,19 @@ def _lead(sets: Ragged) -> np.ndarray:
     return lead
 
 
+def _stock_shingles(sets: Ragged, needed: np.ndarray) -> np.ndarray:
+    """Which shingles the index can do without: each set's commonest ones, if they are crowded.
+
+    They are fewer than the ``needed`` ones, so a document that holds the item has another too.
+    """
+    _, numbers, counts = np.unique(sets.values, return_inverse=True, return_counts=True)
+    holders = counts[numbers]
+    commonest_first = np.lexsort((-holders, sets.owners))
+    spare = np.zeros(len(holders), bool)
+    spare[commonest_first[ranges(sets.starts, np.maximum(needed - 1, 0))]] = True
+    return spare & (holders > CROWD)
+
+
 class ItemIndex:
     """The signatures of a block of items. Bins nest, so one sorted list serves all lengths."""
 
@@ -81,43 +110,55 @@ class ItemIndex:
         self._rule, self._ids = rule, items["item_id"].combine_chunks()
         self._sets = rule.sets(items["text"].combine_chunks())
         self._sizes = self._sets.lengths
-        self._smallest = self._sizes[self._sizes > 0].min(initial=1 << 30, keepdims=True)
+        stock = _stock_shingles(self._sets, rule.needed(self._sizes))
+        self._left_out = self._sets.sums(stock)
+
         order = self._sets.values.argsort()
+        order = order[~stock[order]]
         self._hashes, self._leads = self._sets.values[order], _lead(self._sets)[order]
         self._items = self._sets.owners[order]
         self._occupied = np.zeros(1 << _FILTER_BITS, bool)
         self._occupied[self._hashes >> 64 - _FILTER_BITS] = True
 
-    def candidates(self, docs: Ragged) -> tuple[np.ndarray, np.ndarray]:
-        """The documents, in rising order, and the items whose signatures agree in a bin."""
+        # For each partition of documents, the bins of the longest signature that an item asks for.
+        kinds = np.unique(np.stack([self._sizes, self._left_out])[:, self._sizes > 0], axis=1)
+        least_sizes = 1 << np.arange(_PARTITIONS)[:, None] >> 1
+        self._narrowest = rule.bin_width(least_sizes, *kinds).min(axis=1, initial=1 << 63)
+
+    def candidates(self, docs: Ragged) -> Iterator[tuple[int, np.ndarray]]:
+        """Each document whose signature agrees with that of items in a bin, and those items.
+
+        They come one by one and in rising order, so the block's size bounds the memory.
+        """
         sizes, leads = docs.lengths, _lead(docs)
-        in_signature = leads >= np.repeat(self._rule.bin_width(sizes, self._smallest), sizes)
+        in_signature = leads >= np.repeat(self._narrowest[_partition(sizes)], sizes)
         occupied = self._occupied[(docs.values >> 64 - _FILTER_BITS).view(np.int64)]
         probes = np.flatnonzero(in_signature & occupied)
         first = self._hashes.searchsorted(docs.values[probes])
         hits = self._hashes.searchsorted(docs.values[probes], "right") - first
-        probes, entries = np.repeat(probes, hits), ranges(first, hits)
-        rows, items = docs.offsets.searchsorted(probes, "right") - 1, self._items[entries]
-        width = self._rule.bin_width(sizes[rows], self._sizes[items])
-        agree = (leads[probes] >= width) & (self._leads[entries] >= width)
-        return np.divmod(np.unique(rows[agree] << 32 | items[agree]), 1 << 32)
+        probes, first, hits = probes[hits > 0], first[hits > 0], hits[hits > 0]
+        rows = docs.offsets.searchsorted(probes, "right") - 1
+        for own in starmap(slice, pairwise(run_offsets(rows).tolist())):
+            row, entries = rows[own.start], ranges(first[own], hits[own])
+            items = self._items[entries]
+            width = self._rule.bin_width(sizes[row], self._sizes[items], self._left_out[items])
+            lead = np.minimum(np.repeat(leads[probes[own]], hits[own]), self._leads[entries])
+            if len(agreeing := np.unique(items[lead >= width])):
+                yield row, agreeing
 
     def search(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it holds."""
-        docs = self._rule.sets(texts)
-        rows, items = self.candidates(docs)
-        shared = np.zeros(len(items), np.int64)
-        for start, end in pairwise(run_offsets(rows).tolist()):
-            doc, wanted = docs[rows[start]], self._sets.take(items[start:end])
-            held = doc[doc[:-1].searchsorted(wanted.values)] == wanted.values
-            shared[start:end] = wanted.sums(held)
-        found = 100 * shared >= self._rule.percent * self._sizes[items]
+        docs, found = self._rule.sets(texts), [np.zeros((3, 0), np.int64)]
+        for row, items in self.candidates(docs):
+            doc, wanted = docs[row], self._sets.take(items)
+            shared = wanted.sums(doc[doc[:-1].searchsorted(wanted.values)] == wanted.values)
+            checked = np.stack([np.full(len(items), row), items, shared])
+            found.append(checked[:, shared >= self._rule.needed(wanted.lengths)])
+        rows, items, shared = np.hstack(found)
         matches = struct_of(
-            item_id=self._ids.take(items[found]),
-            item_shingles=self._sizes[items[found]],
-            shared_shingles=shared[found],
+            item_id=self._ids.take(items), item_shingles=self._sizes[items], shared_shingles=shared
         )
-        return lists_of(matches, rows[found].searchsorted(np.arange(len(docs) + 1)))
+        return lists_of(matches, rows.searchsorted(np.arange(len(docs) + 1)))
 
 
 def find_contamination(

@@ -3,10 +3,16 @@
 import string
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from starmart.llm import decontamination, queries
-from starmart.llm.decontamination import Containment, drop_contaminated, find_contamination
+from starmart.llm.decontamination import (
+    Containment,
+    ItemIndex,
+    drop_contaminated,
+    find_contamination,
+)
 from tests.llm.support import docs_of, edited, prose, shingles_of, with_clashes
 from tests.support import frame, in_any_order, rows_of
 
@@ -64,6 +70,29 @@ def test_longer_documents_and_shorter_items_get_longer_signatures():
     assert widths[0] > widths[1] > widths[2]
 
 
+def test_a_phrase_that_many_items_share_makes_no_candidates():
+    opening, rule = prose("opening", 9), Containment()
+    texts = [f"{opening} {prose(number, 20)}" for number in range(300)]
+    index = ItemIndex(pa.table({"item_id": range(300), "text": texts}), rule)
+    docs = pa.array([f"{prose('before', 50)} {opening}", f"{prose('before', 50)} {texts[7]}"])
+    assert [(row, items.tolist()) for row, items in index.candidates(rule.sets(docs))] == [(1, [7])]
+
+
+@pytest.mark.parametrize("percent", [1, 50, 100])
+def test_items_with_a_shared_phrase_are_found_right_at_the_limit(spark, percent):
+    opening = prose("opening", 24)
+    items = [(number, f"{opening} {prose(number, number % 50)}") for number in range(100)]
+    # Each item's first words, as many as give the needed shingles or one fewer.
+    docs = []
+    for number, text in items:
+        needed = Containment(percent).needed(len(shingles_of(text)))
+        for lacking in (0, 1):
+            excerpt = " ".join(text.split()[: needed + 4 - lacking])
+            docs.append((2 * number + lacking, f"{prose(f'doc {number}', 5 * number)} {excerpt}"))
+    found = find_contamination(docs_of(spark, docs), items_of(spark, items), Containment(percent))
+    assert rows_of(found, *COUNTS) == brute_force(docs, items, percent)
+
+
 def test_empty_tables_give_no_matches(spark):
     assert find_contamination(docs_of(spark, []), items_of(spark, ITEMS)).isEmpty()
     assert drop_contaminated(docs_of(spark, DOCS), items_of(spark, [])).count() == len(DOCS)
