@@ -129,9 +129,10 @@ def read_archives(archives: DataFrame) -> DataFrame:
     decoded body of an HTTP message, null for a revisit, or else the block.
 
     Damage gives a row with a ``problem`` and no payload: ``missing_segment``,
-    ``conflicting_segments``, ``wrong_total_length``, ``bad_http_framing``, or ``unreadable_rest``
-    where a file can't be read on. A segmented record that is stored twice counts once, and any
-    other each time. Only the segments are shuffled; a reassembled record has to fit in a row.
+    ``conflicting_segments``, ``wrong_total_length``, ``bad_http_framing``,
+    ``unidentified_segment`` for each segment that has no id, or ``unreadable_rest`` where a file
+    can't be read on. A segmented record that is stored twice counts once, and any other each time.
+    Only the segments are shuffled; a reassembled record has to fit in a row.
     """
     spread = archives.select("file").dropna().distinct().repartition(shuffle_partitions(archives))
     whole = map_batches(spread, _whole_records, from_arrow_schema(_RECORD))
@@ -214,26 +215,34 @@ def _records_of(page: dict, layout: Layout, stamp: str) -> Iterator[bytes]:
 
 
 def _scan(batches: Iterator[pa.RecordBatch], segmented: bool) -> Iterator[dict]:
-    """The stored records that are segments, or those that aren't, with the block as payload."""
+    """The stored segments that name their record, or all the rest, with the block as payload."""
     for name in (name for batch in batches for name in batch["file"].to_pylist()):
         store, path = open_store(name)
         with store.open_input_stream(path, None, _BATCH_BYTES) as source:
             stream = gzip.open(source) if name.endswith(".gz") else io.BufferedReader(source)
             try:
                 for fields, block in read_records(stream):
-                    if ("warc-segment-number" in fields) == segmented:
+                    if bool(_origin_of(fields)) == segmented:
                         yield _row_of(fields) | {"file": name, "payload": block}
             except (Malformed, EOFError, gzip.BadGzipFile, zlib.error):
                 if not segmented:
                     yield {"file": name, "problem": "unreadable_rest", "payload": None}
 
 
+def _origin_of(fields: dict[str, str]) -> str | None:
+    """The id of the record that a segment belongs to; None if it is no segment or names none."""
+    if "warc-segment-number" not in fields:
+        return None
+    return fields.get("warc-segment-origin-id") or fields.get("warc-record-id") or None
+
+
 def _row_of(fields: dict[str, str]) -> dict:
-    row = {column: fields.get(name) for column, name in _FIELDS.items()}
-    return row | {
-        "origin": fields.get("warc-segment-origin-id", row["record_id"]),
-        "number": fields.get("warc-segment-number"),
+    origin, number = _origin_of(fields), fields.get("warc-segment-number")
+    return {column: fields.get(name) for column, name in _FIELDS.items()} | {
+        "origin": origin,
+        "number": number,
         "total": fields.get("warc-segment-total-length"),
+        "problem": "unidentified_segment" if number is not None and not origin else None,
     }
 
 

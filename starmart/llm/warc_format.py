@@ -10,6 +10,7 @@ LINE_END = b"\r\n"
 
 _MAX_HEADER_LINE = 1 << 20
 _READ_BYTES = 1 << 24
+_LENGTH = re.compile("[0-9]{1,32}")
 _END_OF_HEADERS = re.compile(rb"\r?\n\r?\n")
 _CHUNKED = re.compile(rb"(?im)^transfer-encoding:[^\r\n]*\bchunked[ \t]*\r?$")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\r\n]*)?\r\n")
@@ -42,7 +43,7 @@ def read_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name = name.strip().lower()
                 fields[name] = value.strip()
         length = fields.get("content-length", "")
-        if not line or not length.isdecimal():
+        if not line or not _LENGTH.fullmatch(length):
             raise Malformed("A record's header is cut short or has no length")
         yield fields, _read_exactly(stream, int(length))
 

@@ -94,6 +94,20 @@ def test_segments_are_ordered_and_verified(spark, tmp_path):
     ]
 
 
+def test_segments_without_an_id_are_not_taken_for_one_record(spark, tmp_path):
+    unrelated = [segment(None, 1, b"a"), segment(None, 2, b"b", 2), segment("", 3, b"c")]
+    (tmp_path / "a.warc").write_bytes(b"".join(unrelated))
+    records = warc.read_archives(warc.find_archives(spark, str(tmp_path)))
+    assert rows_of(records, "problem", "payload") == [("unidentified_segment", None)] * 3
+
+
+def test_an_absurd_length_ends_only_its_file(spark, tmp_path):
+    absurd = b"WARC/1.1\r\nContent-Length: " + b"9" * 5_000 + b"\r\n\r\n"
+    (tmp_path / "a.warc").write_bytes(record_bytes({}, b"sound") + absurd)
+    records = warc.read_archives(warc.find_archives(spark, str(tmp_path)))
+    assert rows_of(records, "problem", "payload") == [("unreadable_rest", None), (None, b"sound")]
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     assert warc.read_archives(warc.write_archives(pages_of(spark, []), str(tmp_path))).isEmpty()
 
