@@ -1,17 +1,19 @@
 """Learn a classifier from the votes of unreliable labelers, with no labels to go by.
 
 Everything here works on the count of each distinct pattern of votes. With ``n`` cues that table has
-at most ``2 ** n`` rows, however large the corpus that Spark counted.
+at most ``2 ** n`` rows, however large the corpus that Spark counted. Only the proportions of the
+counts matter, so a small and a large corpus of the same mix give the same classifier.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-# What is believed before any vote is seen, and for how many candidates that belief counts. Labelers
-# are taken to be precise but often silent, so that one undisputed vote is enough.
+# What is believed before any vote is seen, and for how many candidates in a thousand that belief
+# counts. Labelers are taken to be precise but often silent.
 PRIOR_SHARE = 0.2
 PRIOR_RIGHT_VOTE = 0.4
 PRIOR_WRONG_VOTE = 0.005
@@ -40,33 +42,92 @@ class Reliabilities:
         return np.append(np.log(self.on_true / self.on_false) - silent, prior + silent.sum())
 
 
+def _per_thousand(counts: np.ndarray) -> np.ndarray:
+    """The mix that ``counts`` describe, which is the same for a corpus of any size."""
+    return counts / (counts.sum() or 1) * 1000
+
+
 def estimate_reliabilities(
-    votes: np.ndarray, counts: np.ndarray, in_favour: np.ndarray
+    votes: np.ndarray, counts: np.ndarray, in_favour: np.ndarray, families: Sequence[int] = ()
 ) -> tuple[Reliabilities, np.ndarray]:
     """Expectation-maximisation after Dawid and Skene (1979); also each pattern's chance to be true.
 
-    A candidate with no vote in its favour is held to be false, which keeps the two classes from
-    trading places or splitting the false candidates between them. A rare pattern says little about
-    its labelers, so its chance is drawn to the plain rule that an undisputed vote is right.
+    A candidate with no vote in its favour is held to be false, which keeps the classes from
+    trading places or splitting the false candidates between them.
+
+    One class can't hold labelers that seldom or never vote together: it would keep one and call
+    the others noise. So each labeler numbered in ``families`` has a latent class of its own, true
+    or false as its vote is. Such a vote in favour can be wrong only where another disputes it.
     """
 
     def rate(weights: np.ndarray, events: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
+        weights = _per_thousand(weights)
         return (weights @ events + PRIOR_WEIGHT * prior) / (weights.sum() + PRIOR_WEIGHT)
 
-    supported = votes[:, in_favour].any(axis=1)
-    chance = undisputed = (supported & ~votes[:, ~in_favour].any(axis=1)).astype(float)
-    right, wrong = PRIOR_RIGHT_VOTE, PRIOR_WRONG_VOTE
+    mix, own = _per_thousand(counts), np.isin(np.arange(len(in_favour)), families)
+    supported, disputed = votes[:, in_favour].any(axis=1), votes[:, ~in_favour].any(axis=1)
+    doubtful = disputed | ~votes[:, own & in_favour].any(axis=1)
+    on_true = np.where(in_favour, PRIOR_RIGHT_VOTE, PRIOR_WRONG_VOTE)
+    on_false = np.where(in_favour, PRIOR_WRONG_VOTE, PRIOR_RIGHT_VOTE)
+    # A false family is one of look-alikes, such as places named after people, so it draws votes.
+    on_family = np.where(in_favour[:, None], PRIOR_WRONG_VOTE, on_true)
+    np.fill_diagonal(on_family, 1)
+
+    # The classes: the false and the true one that all labelers share, and then the families. A
+    # true family takes no disputed candidates, as look-alikes would take over a small one.
+    in_family = votes * ~np.outer(disputed, in_favour)
+    is_true = np.append([False, True], in_favour[own])
+    open_to = np.column_stack([doubtful, supported, in_family[:, own]])
+    priors = np.vstack([on_false, on_true, on_family[own]])
+    start = open_to * (is_true == (supported & ~disputed)[:, None])
+    member = _memberships(votes, mix, open_to, start, priors)
+    chance = member @ is_true
+    found = Reliabilities(
+        rate(mix, chance, PRIOR_SHARE),
+        rate(mix * chance, votes, on_true),
+        rate(mix * (member @ ~is_true), votes, on_false),
+    )
+    return found, chance
+
+
+def _memberships(
+    votes: np.ndarray, mix: np.ndarray, open_to: np.ndarray, start: np.ndarray, priors: np.ndarray
+) -> np.ndarray:
+    """Each pattern's chance to be of each of the latent classes that are ``open_to`` it.
+
+    The ``priors`` of a class's vote rates weigh in proportion to the candidates that it is open to,
+    so a rare class is judged like a common one.
+    """
+    belief = np.where(open_to.any(axis=0), PRIOR_WEIGHT * (mix @ open_to) / 1000, 1)
+    member = start / start.sum(axis=1, keepdims=True)
+    while True:
+        sizes = mix @ member
+        rates = (member.T * mix @ votes + belief[:, None] * priors) / (sizes + belief)[:, None]
+        joint = open_to * sizes * np.where(votes[:, None], rates, 1 - rates).prod(axis=2)
+        member, before = joint / joint.sum(axis=1, keepdims=True), member
+        if np.abs(member - before).max(initial=0) < _TOLERANCE:
+            return member
+
+
+def fit_classifier(
+    features: np.ndarray,
+    counts: np.ndarray,
+    chance: np.ndarray,
+    start: np.ndarray,
+    settled: np.ndarray,
+) -> np.ndarray:
+    """:func:`fit_logistic` on the mix, such that no ``settled`` pattern is given up for being rare.
+
+    Every pattern has some weight beside its share. A settled one on the wrong side gains more until
+    none is left there, so a plane must be able to part the true settled patterns from the false.
+    """
+    emphasis = _per_thousand(counts) + PRIOR_WEIGHT
     while True:
-        found = Reliabilities(
-            rate(counts, chance, PRIOR_SHARE),
-            rate(counts * chance, votes, np.where(in_favour, right, wrong)),
-            rate(counts * (1 - chance), votes, np.where(in_favour, wrong, right)),
-        )
-        weights = found.weights()
-        expected, before = supported * _sigmoid(votes @ weights[:-1] + weights[-1]), chance
-        chance = (counts * expected + PRIOR_WEIGHT * undisputed) / (counts + PRIOR_WEIGHT)
-        if np.abs(chance - before).max(initial=0) < _TOLERANCE:
-            return found, chance
+        weights = fit_logistic(features, emphasis, chance, start)
+        missed = settled & ((features @ weights[:-1] + weights[-1] > 0) != (chance > 0.5))
+        if not missed.any():
+            return weights
+        emphasis[missed] *= 2
 
 
 def fit_logistic(

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.logic import any_of
 from starmart.llm.columns import excerpts, ids_and_texts, let, running, text_of
-from starmart.llm.label_model import Reliabilities, estimate_reliabilities, fit_logistic
+from starmart.llm.label_model import Reliabilities, estimate_reliabilities, fit_classifier
 from starmart.llm.pii_rules import CERTAIN_KINDS, CONTEXT_CHARS, VOTED_KINDS, Cue, Kind
 
 _SPAN_FIELDS = ("kind", "start", "end", "certain")
@@ -34,14 +34,20 @@ class SpanClassifier:
 
     @classmethod
     def fit(cls, kind: Kind, patterns: Mapping[int, int]) -> SpanClassifier:
-        """From the number of candidates with each pattern, in which bit ``i`` is cue ``i``."""
+        """From the number of candidates with each pattern, in which bit ``i`` is cue ``i``.
+
+        Each labeler knows candidates that the others don't, such as phone numbers beside social
+        security numbers, and so stands for a family of its own.
+        """
         codes, counts = np.array(sorted(patterns.items()), np.int64).reshape(-1, 2).T
         features = (codes[:, None] >> np.arange(len(kind.cues)) & 1).astype(float)
         labelers = len(kind.votes_for) + len(kind.votes_against)
         in_favour = np.arange(labelers) < len(kind.votes_for)
-        reliabilities, chance = estimate_reliabilities(features[:, :labelers], counts, in_favour)
+        votes, families = features[:, :labelers], range(labelers)
+        reliabilities, chance = estimate_reliabilities(votes, counts, in_favour, families)
         start = np.insert(reliabilities.weights(), -1, np.zeros(len(kind.traits)))
-        return cls(kind, reliabilities, fit_logistic(features, counts, chance, start))
+        settled = ~(votes[:, in_favour].any(axis=1) & votes[:, ~in_favour].any(axis=1))
+        return cls(kind, reliabilities, fit_classifier(features, counts, chance, start, settled))
 
     def accepts(self, candidate: Column) -> Column:
         *weights, intercept = self.weights.tolist()

@@ -33,6 +33,31 @@ CLEAN = [
     "",
     None,
 ]
+# For each kind, made-up counts of the cue patterns of personal data and of harmless candidates.
+MIXES = {
+    "name": (
+        {"given_name surname": 9, "given_name": 6, "after_title": 4, "after_introduction": 3},
+        {"": 200, "starts_sentence": 40, "place_or_body": 20, "given_name place_or_body": 2},
+    ),
+    "personal_number": (
+        {
+            "national_phone": 12,
+            "national_phone after_phone_word": 6,
+            "after_phone_word leading_zero": 2,
+            "social_security": 4,
+            "social_security after_identity_word": 2,
+        },
+        {"": 20, "only_digits": 30, "date_or_years": 15, "after_product_word only_digits": 5},
+    ),
+    "secret": (
+        {"key_prefix": 5, "bank_account": 3, "after_secret_word hexadecimal quoted assigned": 16},
+        {"in_path": 30, "uuid": 8, "after_digest_word hexadecimal": 6},
+    ),
+    "spelled_email": (
+        {"common_domain": 8, "common_domain mail_provider": 3, "after_mail_word": 2},
+        {"": 10},
+    ),
+}
 
 
 def certain_spans(text):
@@ -101,6 +126,38 @@ def test_the_classifier_learns_a_trait_that_goes_with_the_votes():
     assert learned.weights[quoted] > 0 > learned.weights[in_path]
 
 
+def accepted_patterns(name, counts):
+    """Of patterns given as the names of their cues, those that a classifier of them accepts."""
+    [kind] = [kind for kind in VOTED_KINDS if kind.name == name]
+    bits = {cues: [list(kind.cues).index(cue) for cue in cues.split()] for cues in counts}
+    coded = {sum(1 << bit for bit in bits[cues]): count for cues, count in counts.items()}
+    weights = pii.SpanClassifier.fit(kind, coded).weights
+    return {cues for cues in counts if weights[bits[cues]].sum() + weights[-1] > 0}
+
+
+@pytest.mark.parametrize("factor", [1, 10, 100, 10_000])
+@pytest.mark.parametrize("name", MIXES)
+def test_the_same_mix_gives_the_same_spans_at_any_size(name, factor):
+    personal, harmless = MIXES[name]
+    counts = {cues: count * factor for cues, count in (personal | harmless).items()}
+    assert accepted_patterns(name, counts) == set(personal)
+
+
+@pytest.mark.parametrize("name", MIXES)
+@pytest.mark.parametrize("few", [1, 500])
+def test_a_rare_family_is_kept_beside_common_ones(name, few):
+    personal, harmless = MIXES[name]
+    counts = {cues: count * 10_000 for cues, count in (personal | harmless).items()}
+    for rare in personal:
+        assert accepted_patterns(name, counts | {rare: few}) == set(personal)
+
+
+def test_a_large_corpus_is_masked_like_a_small_one(spark):
+    expected = {**MASKED, **{text: text for text in CLEAN}}
+    masked = pii.mask_personal_data(docs_of(spark, enumerate([*expected] * 300)))
+    assert Counter(row.text for row in masked.collect()) == Counter([*expected.values()] * 300)
+
+
 def test_no_documents_give_no_rows(spark):
     assert pii.find_personal_data(docs_of(spark, [])).isEmpty()
 
