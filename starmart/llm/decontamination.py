@@ -14,7 +14,7 @@ for any document with it. So it is left out of the index, and their signatures g
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise, starmap
 from math import ceil
 
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from starmart.frames import union_all
 from starmart.llm.columns import ids_and_texts, text_of
 from starmart.llm.ragged import Ragged, lists_of, ranges, run_offsets, struct_of
-from starmart.llm.shingles import PUNCTUATION, WHITE_SPACE, shingle_sets
+from starmart.llm.shingles import PUNCTUATION, WHITE_SPACE, shingles, word_hashes
 from starmart.llm.tasks import text_function
 
 # A block holds at most so many bytes of items beside its largest one.
@@ -56,8 +56,14 @@ class Containment:
         if not 0 < self.percent <= 100:
             raise ValueError("The containment must be above 0 and at most 100 percent")
 
+    def words(self, texts: pa.Array) -> Ragged:
+        return word_hashes(Ragged.of_bytes(texts), WHITE_SPACE + PUNCTUATION)
+
     def sets(self, texts: pa.Array) -> Ragged:
-        return shingle_sets(Ragged.of_bytes(texts), self.shingle_words, WHITE_SPACE + PUNCTUATION)
+        return self.sets_of_words(self.words(texts))
+
+    def sets_of_words(self, words: Ragged) -> Ragged:
+        return shingles(words, self.shingle_words).counted()[0]
 
     def needed(self, item_sizes: np.ndarray) -> np.ndarray:
         """How many shingles a document must have of items of these sizes."""
@@ -104,7 +110,7 @@ def _stock_shingles(sets: Ragged, needed: np.ndarray) -> np.ndarray:
 
 
 class ItemIndex:
-    """The signatures of a block of items. Bins nest, so one sorted list serves all lengths."""
+    """Signatures of items at one shingle width. Bins nest, so one list serves all lengths."""
 
     def __init__(self, items: pa.Table, rule: Containment):
         self._rule, self._ids = rule, items["item_id"].combine_chunks()
@@ -146,19 +152,39 @@ class ItemIndex:
             if len(agreeing := np.unique(items[lead >= width])):
                 yield row, agreeing
 
-    def search(self, texts: pa.Array) -> pa.Array:
-        """For each text, the items that it holds."""
-        docs, found = self._rule.sets(texts), [np.zeros((3, 0), np.int64)]
+    def matches(self, words: Ragged) -> tuple[np.ndarray, pa.StructArray]:
+        """For each item held by a document of these words, the document's row and the match."""
+        docs, found = self._rule.sets_of_words(words), [np.zeros((3, 0), np.int64)]
         for row, items in self.candidates(docs):
             doc, wanted = docs[row], self._sets.take(items)
             shared = wanted.sums(doc[doc[:-1].searchsorted(wanted.values)] == wanted.values)
             checked = np.stack([np.full(len(items), row), items, shared])
             found.append(checked[:, shared >= self._rule.needed(wanted.lengths)])
         rows, items, shared = np.hstack(found)
-        matches = struct_of(
+        return rows, struct_of(
             item_id=self._ids.take(items), item_shingles=self._sizes[items], shared_shingles=shared
         )
-        return lists_of(matches, rows.searchsorted(np.arange(len(docs) + 1)))
+
+
+class BlockIndex:
+    """A block of items. One with too few words for a shingle is sought at its own width."""
+
+    def __init__(self, items: pa.Table, rule: Containment):
+        lengths = rule.words(items["text"].combine_chunks()).lengths
+        widths = np.where(lengths > 0, np.minimum(lengths, rule.shingle_words), rule.shingle_words)
+        self._rule = rule
+        self._indexes = [
+            ItemIndex(items.filter(widths == width), replace(rule, shingle_words=width))
+            for width in np.unique(widths).tolist() or [rule.shingle_words]
+        ]
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        """For each text, the items that it holds."""
+        words = self._rule.words(texts)
+        rows, matches = zip(*(index.matches(words) for index in self._indexes))
+        rows, matches = np.concatenate(rows), pa.concat_arrays(matches)
+        order = rows.argsort(kind="stable")
+        return lists_of(matches.take(order), rows[order].searchsorted(np.arange(len(words) + 1)))
 
 
 def find_contamination(
@@ -172,9 +198,9 @@ def find_contamination(
 
     The columns are ``doc_id``, ``item_id``, ``item_shingles``, ``shared_shingles`` and their ratio,
     ``containment``. Texts of any length count whole, and one that is null or has no word matches
-    nothing. An item shorter than a shingle is found only in a document of just its words. Null ids
-    are passed on, a repeated item counts once, and a repeated document is reported each time.
-    Other columns are ignored, and an empty table on either side gives no rows.
+    nothing. An item shorter than a shingle counts as one, and is found wherever all its words stand
+    in a row. Null ids are passed on, a repeated item counts once, and a repeated document is
+    reported each time. Other columns are ignored, and an empty table on either side gives no rows.
     """
     texts = ids_and_texts(docs, id_column, text_column)
     found = (texts.select("doc_id", F.inline(find("text"))) for find in _searches(items, rule))
@@ -206,7 +232,7 @@ def _searches(items: DataFrame, rule: Containment) -> list[Callable[[Column], Co
 
     def search_for(number: int) -> Callable[[Column], Column]:
         members = items.where(block == number).toArrow()
-        index = spark.sparkContext.broadcast(ItemIndex(members, rule))
+        index = spark.sparkContext.broadcast(BlockIndex(members, rule))
         return text_function(spark, lambda texts: index.value.search(texts), _MATCHES)
 
     return [search_for(number) for number in range(blocks)]

@@ -79,9 +79,13 @@ def shingles(words: Ragged, width: int) -> Ragged:
     return Ragged(mix(windows[ranges(starts, counts)]), offsets_of(counts))
 
 
-def shingle_sets(texts: Ragged, width: int, separators: bytes = WHITE_SPACE) -> Ragged:
-    """Each text's distinct shingles in rising order, with A to Z taken as lower case."""
+def word_hashes(texts: Ragged, separators: bytes = WHITE_SPACE) -> Ragged:
+    """A hash of each word of each text, with A to Z taken as lower case."""
     starts, ends = find_words(texts, separators)
     lowered = np.frombuffer(texts.values.tobytes().lower(), np.uint8)
-    words = Ragged(hash_spans(lowered, starts, ends), starts.searchsorted(texts.offsets))
-    return shingles(words, width).counted()[0]
+    return Ragged(hash_spans(lowered, starts, ends), starts.searchsorted(texts.offsets))
+
+
+def shingle_sets(texts: Ragged, width: int, separators: bytes = WHITE_SPACE) -> Ragged:
+    """Each text's distinct shingles in rising order, with A to Z taken as lower case."""
+    return shingles(word_hashes(texts, separators), width).counted()[0]

@@ -13,7 +13,7 @@ from starmart.llm.decontamination import (
     drop_contaminated,
     find_contamination,
 )
-from tests.llm.support import docs_of, edited, prose, shingles_of, with_clashes
+from tests.llm.support import docs_of, edited, prose, shingles_of, with_clashes, words_of
 from tests.support import frame, in_any_order, rows_of
 
 COUNTS = ("doc_id", "item_id", "item_shingles", "shared_shingles")
@@ -41,7 +41,11 @@ def items_of(spark, rows):
 def brute_force(docs, items, percent=50):
     spaces = str.maketrans(dict.fromkeys(string.punctuation, " "))
     wanted = [(item, shingles_of((text or "").translate(spaces))) for item, text in set(items)]
-    held = [(doc, shingles_of((text or "").translate(spaces))) for doc, text in docs]
+    widths = {min(len(words_of((text or "").translate(spaces))), 5) for _, text in items} - {0}
+    held = [
+        (doc, set().union(*(shingles_of((text or "").translate(spaces), n) for n in widths)))
+        for doc, text in docs
+    ]
     return in_any_order(
         (doc, item, len(needle), len(needle & haystack))
         for doc, haystack in held
@@ -65,6 +69,21 @@ def test_clean_documents_stay_with_all_their_columns(spark):
     assert rows_of(clean) == [row for row in rows_of(docs) if row[0] not in dirty]
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = items_of(spark, [(1, "oak"), (2, "red fox"), (3, "a b c"), (4, "w x y z"), ITEMS[5]])
+    texts = [
+        f"W x, y z {prose(0, 5_000)} Oak!",
+        f"{ITEMS[5][1]} red fox a b c {prose(1, 50)}",
+        "oaks fox red a b d c w x y",
+        "z red",
+        "fox",
+    ]
+    docs = docs_of(spark, enumerate(texts), partitions=1)
+    found = rows_of(find_contamination(docs, items), "doc_id", "item_id", "containment")
+    assert found == in_any_order([(0, 1, 1.0), (0, 4, 1.0), (1, 2, 1.0), (1, 3, 1.0), (1, 5, 1.0)])
+    assert rows_of(drop_contaminated(docs, items), "doc_id") == [(2,), (3,), (4,)]
+
+
 def test_longer_documents_and_shorter_items_get_longer_signatures():
     widths = Containment().bin_width(np.array([100, 100, 10_000]), np.array([64, 8, 8]))
     assert widths[0] > widths[1] > widths[2]
