@@ -6,15 +6,19 @@ signature of the length that its lowest similarity needs. Signatures come from o
 the leading bits of a shingle's hash name its bin, and a bin keeps its least hash. An item that
 agrees with a document in any bin is a candidate, and is verified on the full sets.
 
-The items are indexed in blocks of a bounded size and broadcast. Documents are never shuffled. A
-phrase that many items share, such as the wording of a question, would make all of them candidates
-for any document with it. So it is left out of the index, and their signatures grow to make up.
+Tasks index the items in blocks of a bounded size and store them in the shared folder. A task that
+searches documents reads one block, so no process ever holds them all. A phrase that many items
+share, such as the wording of a question, would make all of them candidates for any document with
+it. So it is left out of the index, and their signatures grow to make up.
 """
 
 from __future__ import annotations
 
+import pickle
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import pairwise, starmap
 from math import ceil
 
@@ -27,7 +31,9 @@ from starmart.frames import union_all
 from starmart.llm.columns import ids_and_texts, text_of
 from starmart.llm.ragged import Ragged, lists_of, ranges, run_offsets, struct_of
 from starmart.llm.shingles import PUNCTUATION, WHITE_SPACE, shingles, word_hashes
-from starmart.llm.tasks import text_function
+from starmart.llm.tasks import open_store, prepare_session, text_function
+from starmart.sources import files
+from starmart.sources.scratch import materialize, temporary_folder
 
 # A block holds at most so many bytes of items beside its largest one.
 BLOCK_BYTES = 8 << 20
@@ -175,7 +181,7 @@ class BlockIndex:
         self._rule = rule
         self._indexes = [
             ItemIndex(items.filter(widths == width), replace(rule, shingle_words=width))
-            for width in np.unique(widths).tolist() or [rule.shingle_words]
+            for width in np.unique(widths).tolist()
         ]
 
     def search(self, texts: pa.Array) -> pa.Array:
@@ -187,6 +193,22 @@ class BlockIndex:
         return lists_of(matches.take(order), rows[order].searchsorted(np.arange(len(words) + 1)))
 
 
+class _StoredIndex:
+    """The file of a :class:`BlockIndex`, which a task reads at its first search."""
+
+    def __init__(self, path: str):
+        self._path = path
+
+    @cached_property
+    def _index(self) -> BlockIndex:
+        store, path = open_store(self._path)
+        with store.open_input_stream(path) as stream:
+            return pickle.loads(stream.read())
+
+    def search(self, texts: pa.Array) -> pa.Array:
+        return self._index.search(texts)
+
+
 def find_contamination(
     docs: DataFrame,
     items: DataFrame,
@@ -211,10 +233,18 @@ def find_contamination(
 def drop_contaminated(
     docs: DataFrame, items: DataFrame, rule: Containment = Containment(), text_column: str = "text"
 ) -> DataFrame:
-    """The rows, with all their columns, in which :func:`find_contamination` finds no item."""
-    for find in _searches(items, rule):
-        docs = docs.where(F.size(find(text_of(text_column))) == 0)
-    return docs
+    """The rows, with all their columns, in which :func:`find_contamination` finds no item.
+
+    With one block of items that is a filter. Several are searched apart, and the rows are joined
+    with the digests of the texts that hold an item, which shuffles them only if those are many.
+    """
+    searches, text = _searches(items, rule), text_of(docs[text_column])
+    if len(searches) == 1:
+        return docs.where(F.size(searches[0](text)) == 0)
+    digest = F.unhex(F.sha2(text, 256))
+    found = (docs.where(F.size(find(text)) > 0).select(digest.alias("digest")) for find in searches)
+    dirty = materialize(union_all(found).distinct(), "contaminated")
+    return docs.join(dirty, digest == dirty["digest"], "left_anti")
 
 
 def _searches(items: DataFrame, rule: Containment) -> list[Callable[[Column], Column]]:
@@ -230,9 +260,18 @@ def _searches(items: DataFrame, rule: Containment) -> list[Callable[[Column], Co
             break
         blocks = ceil(1.1 * blocks * largest / BLOCK_BYTES)
 
-    def search_for(number: int) -> Callable[[Column], Column]:
-        members = items.where(block == number).toArrow()
-        index = spark.sparkContext.broadcast(BlockIndex(members, rule))
-        return text_function(spark, lambda texts: index.value.search(texts), _MATCHES)
-
-    return [search_for(number) for number in range(blocks)]
+    prepare_session(spark)
+    folder = files.qualify(spark, temporary_folder(spark, "item-index"))
+
+    def store_index(members: pa.Table) -> pa.Table:
+        # Each attempt has a file of its own, and only that of a successful one is named.
+        target = f"{folder}/{uuid.uuid4().hex}"
+        store, path = open_store(target)
+        with store.open_output_stream(path) as stream:
+            stream.write(pickle.dumps(BlockIndex(members, rule)))
+        return pa.table({"path": [target]})
+
+    by_block = items.withColumn("block", block).groupBy("block")
+    stored = by_block.applyInArrow(store_index, "path string").collect()
+    searches = [text_function(spark, _StoredIndex(row.path).search, _MATCHES) for row in stored]
+    return searches or [lambda text: F.array().cast(_MATCHES)]

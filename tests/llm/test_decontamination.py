@@ -84,6 +84,19 @@ def test_short_items_are_found_inside_longer_documents(spark):
     assert rows_of(drop_contaminated(docs, items), "doc_id") == [(2,), (3,), (4,)]
 
 
+def test_many_blocks_are_indexed_by_tasks_and_never_held_together(spark, monkeypatch):
+    def refuse(*args):
+        pytest.fail("The items were gathered in one process")
+
+    docs, items = docs_of(spark, [*DOCS, (52, "clean"), (None, "clean")]), ITEMS + ODD_ITEMS
+    monkeypatch.setattr(decontamination, "BLOCK_BYTES", 2_000)
+    monkeypatch.setattr(type(docs), "toArrow", refuse)
+    monkeypatch.setattr(type(spark.sparkContext), "broadcast", refuse)
+    clean = drop_contaminated(docs, items_of(spark, items))
+    assert "EvalPython" not in clean._jdf.queryExecution().simpleString()
+    assert rows_of(clean) == [row for row in rows_of(docs) if not brute_force([row[:2]], items)]
+
+
 def test_longer_documents_and_shorter_items_get_longer_signatures():
     widths = Containment().bin_width(np.array([100, 100, 10_000]), np.array([64, 8, 8]))
     assert widths[0] > widths[1] > widths[2]
