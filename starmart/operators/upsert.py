@@ -17,9 +17,11 @@ def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Data
     """For each key, the row with the greatest ``version``, in which null is least.
 
     This is an aggregate and not a window, so the revisions of a hot key shrink before the shuffle.
+    The keys stay outside the aggregate, so a later join on them doesn't shuffle the rows again.
     """
-    winner = F.max_by(F.struct("*"), F.struct(*version))
-    return rows.groupBy(*keys).agg(winner.alias("winner")).select("winner.*")
+    others = (name for name in rows.columns if name not in keys)
+    winner = F.max_by(F.struct(*others), F.struct(*version)).alias("winner")
+    return rows.groupBy(*keys).agg(winner).select(*keys, "winner.*").select(rows.columns)
 
 
 def upsert(

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.concurrency import run_together
+from starmart.frames import partitions_for, union_all
 from starmart.functions.logic import first_label
 from starmart.model import (
     ABILITIES,
@@ -29,9 +30,13 @@ from starmart.operators.screening import invalid_rows, store_screened, valid_row
 from starmart.operators.upsert import ACTION, INSERTED, KEPT, UPDATED, newest
 from starmart.plans import modelling
 from starmart.plans.refresh import RefreshRefused
+from starmart.sources.scratch import Buckets, materialize, materialize_in_buckets
 from starmart.sources.warehouse import Warehouse
 from starmart.spec import Table
 
+# Tells the screened rows apart, even where a delivery repeats a raw_id.
+_ROW = "_row"
+
 
 def merge_delivery(
     warehouse: Warehouse, staging: DataFrame, load_time: datetime | None = None
@@ -42,11 +47,18 @@ def merge_delivery(
     with that pair, the last one if there are several, and replaces its fact and links. Invalid rows
     are quarantined. The merge is refused if it leaves any rule broken more often than before.
     Returns the ``creature_id`` and ``action`` of each winner.
+
+    Winners and their keys are worked out from the identifying columns alone. The keys then join the
+    screened rows bucket by bucket, so the wide rows are not shuffled.
     """
     star = warehouse.star()
     screened = modelling.screen(staging, star[GENERATIONS], Bands.read(star[BANDS]), load_time)
-    screened = store_screened(screened)
-    winners = _with_keys(newest(valid_rows(screened), NATURAL_KEY, ["raw_id"]), star)
+    buckets = Buckets(partitions_for(staging.select("raw_id")), _ROW)
+    screened = store_screened(screened.withColumn(_ROW, F.monotonically_increasing_id()), buckets)
+    valid = valid_rows(screened)
+    keys = _keys(newest(valid.select(*NATURAL_KEY, "raw_id", _ROW), NATURAL_KEY, ["raw_id"]), star)
+    keys = materialize_in_buckets(keys, "keys", buckets)
+    winners, replaced = valid.join(keys, _ROW), _replaced_ids(keys, star)
 
     types, abilities = run_together(
         warehouse.spark,
@@ -60,7 +72,7 @@ def merge_delivery(
     }
 
     def merged(table: Table) -> DataFrame:
-        untouched = star[table].join(winners.select("creature_id"), "creature_id", "anti")
+        untouched = star[table].join(replaced, "creature_id", "anti")
         return untouched.unionByName(delivered[table].select(table.columns))
 
     contents = {TYPES: types, ABILITIES: abilities} | {table: merged(table) for table in delivered}
@@ -68,8 +80,7 @@ def merge_delivery(
     _refuse_new_breaches(star, warehouse.star(prepared))
     warehouse.quarantine(STAGING).write(invalid_rows(screened))
     warehouse.publish(prepared)
-    action = first_label({INSERTED: F.isnull("stored_id")}, otherwise=UPDATED)
-    return winners.select("creature_id", action.alias(ACTION))
+    return keys.select("creature_id", ACTION)
 
 
 def merge_report(star: Star, actions: DataFrame) -> DataFrame:
@@ -91,21 +102,34 @@ def merge_report(star: Star, actions: DataFrame) -> DataFrame:
     )
 
 
-def _with_keys(winners: DataFrame, star: Star) -> DataFrame:
-    """The stored winners with their ``creature_id`` and ``stat_id``; new ones follow all others."""
-    known = star[CREATURES].groupBy(*NATURAL_KEY).agg(F.max("creature_id").alias("stored_id"))
-    facts = star[FACTS].groupBy(F.col("creature_id").alias("stored_id"))
-    known = known.join(facts.agg(F.max("stat_id").alias("stored_stat_id")), "stored_id", "left")
-    numbered = number_rows(winners.join(known, list(NATURAL_KEY), "left"), ["raw_id"], "serial")
+def _keys(winners: DataFrame, star: Star) -> DataFrame:
+    """Each winner's ``creature_id``, ``stat_id`` and ``action``; new ids follow all others."""
+    facts = star[FACTS].groupBy("creature_id").agg(F.max("stat_id").alias("stat_id"))
+    creatures = star[CREATURES].join(facts, "creature_id", "left")
+    known = creatures.groupBy(*NATURAL_KEY).agg(
+        F.max("creature_id").alias("stored_id"),
+        F.max_by("stat_id", "creature_id").alias("stored_stat_id"),
+    )
+    matched = winners.join(known, list(NATURAL_KEY), "left").drop(*NATURAL_KEY)
 
     def key(table: Table, stored: str) -> Column:
         return F.coalesce(stored, F.col("serial") + greatest_id(star[table], *table.primary_key))
 
-    return numbered.withColumns(
-        {"creature_id": key(CREATURES, "stored_id"), "stat_id": key(FACTS, "stored_stat_id")}
+    return number_rows(matched, ["raw_id"], "serial").select(
+        _ROW,
+        key(CREATURES, "stored_id").alias("creature_id"),
+        key(FACTS, "stored_stat_id").alias("stat_id"),
+        first_label({INSERTED: F.isnull("stored_id")}, otherwise=UPDATED).alias(ACTION),
     )
 
 
+def _replaced_ids(keys: DataFrame, star: Star) -> DataFrame:
+    """The winners' ids that a stored row may hold. If they are few, Spark can broadcast them."""
+    held = union_all(star[table].select("creature_id") for table in (CREATURES, FACTS, LINKS))
+    may_be_held = F.col("creature_id") <= greatest_id(held, "creature_id")
+    return materialize(keys.select("creature_id").where(may_be_held), "replaced")
+
+
 def _refuse_new_breaches(before: Star, after: Star) -> None:
     breaches = inspect_tables(after.frames()).breaches
     if breaches and (new := breaches - inspect_tables(before.frames()).breaches):

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from pathlib import Path
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,13 @@ _log = logging.getLogger(__name__)
 _made_in_scope: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_scope")
 
 
+class Buckets(NamedTuple):
+    """A ``number`` of buckets, over which rows are dealt by the hash of the column ``key``."""
+
+    number: int
+    key: str
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names for checkpoints.
 
@@ -72,3 +80,18 @@ def materialize(rows: DataFrame, label: str, partition_by: Sequence[str] = ()) -
     so a later join broadcasts the table only if it is small and shuffles it otherwise.
     """
     return write_parquet(rows, f"{temporary_folder(rows.sparkSession, label)}/rows", partition_by)
+
+
+def materialize_in_buckets(rows: DataFrame, label: str, buckets: Buckets) -> DataFrame:
+    """:func:`materialize`, so that tables with equal ``buckets`` join on the key without a shuffle.
+
+    Storing them takes none either, as each task writes a file of its own to each bucket.
+    """
+    spark, name = rows.sparkSession, f"scratch_{uuid.uuid4().hex}"
+    path = f"{temporary_folder(spark, label)}/rows"
+    rows.write.bucketBy(buckets.number, buckets.key).saveAsTable(name, format="parquet", path=path)
+    # Only the catalog can tell Spark of buckets. The opened table outlives its entry there.
+    try:
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE {name}")

@@ -6,12 +6,13 @@ import pytest
 
 from starmart.model import BANDS, CREATURES, CSV_RECORDS, FACTS, GENERATIONS, LINKS, STAGING
 from starmart.operators.bands import Bands
-from starmart.plans import maintenance, modelling
+from starmart.operators.upsert import newest
+from starmart.plans import maintenance, merging, modelling
 from starmart.plans.access_paths import colocate_by_creature
 from starmart.queries import all_queries
 from starmart.sources import csv_files
 from starmart.sources.tables import read_star, read_table
-from tests.support import creature, fact, link, rows_of, star_of
+from tests.support import creature, fact, frame, link, rows_of, staged, star_of
 
 QUERIES = all_queries()
 
@@ -151,6 +152,39 @@ def test_staged_text_is_converted_once(spark, sample_dir, plan_of, capsys):
         assert STAGING.name not in "".join(built.inputFiles())
 
 
+def test_the_newest_rows_join_on_their_keys_without_another_shuffle(spark, as_on_a_cluster):
+    revisions = frame(spark, "version int, id long", [(1, 0), (2, 0), (1, 1), (3, None)])
+    joined = newest(revisions, ["id"], ["version"]).join(spark.range(2), "id", "left")
+    assert physical_plan(joined).toString().count("Exchange") == 2
+    assert rows_of(joined) == [(0, 2), (1, 1), (None, 3)]
+
+
+def test_a_merge_shuffles_no_descriptions(spark, warehouse, monkeypatch, request, capsys):
+    size, threshold = 10_000, "spark.sql.autoBroadcastJoinThreshold"
+    warehouse.replace(star_of(spark, {CREATURES: [creature(1)], FACTS: [fact(1)]}).frames())
+    delivery = frame(spark, STAGING, [staged(n + 1, flavor_text=f"text {n}") for n in range(size)])
+    write = type(delivery).write.fget
+
+    def explain_and_write(rows):
+        rows.explain("formatted")
+        return write(rows)
+
+    monkeypatch.setattr(type(delivery), "write", property(explain_and_write))
+    # The lookups are small enough to be broadcast, and the delivery's keys are not.
+    spark.conf.set(threshold, "20k")
+    request.addfinalizer(lambda: spark.conf.unset(threshold))
+    merging.merge_delivery(warehouse, delivery)
+
+    plans = capsys.readouterr().out
+    shuffled = re.findall(r"\) Exchange\nInput (.*)", plans)
+    assert shuffled and not any("flavor_text" in columns for columns in shuffled)
+    assert "Bucketed: true" in plans
+    assert rows_of(warehouse.read(CREATURES), "creature_id", "flavor_text") == [
+        (1, "text 0"),
+        *((n + 2, f"text {n}") for n in range(1, size)),
+    ]
+
+
 def test_the_published_model_keeps_its_access_paths(spark, warehouse):
     def facts(ids):
         varied = {"generation_id": ids.id % 3 + 1, "type_1_id": ids.id % 4 + 1}

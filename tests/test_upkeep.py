@@ -141,6 +141,23 @@ def test_a_delivery_is_merged_whole_and_keeps_its_keys_when_repeated(spark, ware
     assert model() == merged
 
 
+def test_a_merge_takes_copies_once_and_hands_on_no_stray_links(spark, warehouse):
+    known = {"catalog_number": "1", "name": "creature-1"}
+    stored = {
+        CREATURES: [creature(1), creature(2, catalog_number=1, name="creature-1")],
+        FACTS: [fact(1, stat_id=70)],
+        # No creature has this id until the delivery adds one.
+        LINKS: [link(4, 1)],
+    }
+    warehouse.replace(star_of(spark, stored).frames())
+    tables = spark.catalog.listTables()
+    delivery = frame(spark, STAGING, [staged(10, **known), staged(11)] * 2)
+    assert rows_of(merging.merge_delivery(warehouse, delivery)) == [(2, "updated"), (4, "inserted")]
+    assert rows_of(warehouse.read(FACTS), "creature_id", "stat_id") == [(1, 70), (2, 71), (4, 72)]
+    assert warehouse.read(LINKS).isEmpty()
+    assert spark.catalog.listTables() == tables
+
+
 def test_a_late_offer_corrects_the_history_and_a_repeated_load_does_not(spark, warehouse):
     def day(number):
         return NOON + timedelta(days=number)
